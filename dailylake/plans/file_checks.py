@@ -1,0 +1,97 @@
+"""Inspect inbox files without loading them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dailylake.functions.csv import inferred_type
+from dailylake.functions.encodings import marked_encoding
+from dailylake.operators.skew import lookup
+from dailylake.runtime import materialize
+from dailylake.schemas import DECLARED
+from dailylake.sources import csv_files
+from dailylake.sources.inbox import FILE_SLOT, of_tables, table_files, with_last_of_slot
+
+
+def encodings(inbox: DataFrame) -> DataFrame:
+    """Each table file's encoding and, if it decodes, its characters and how many are not ASCII."""
+    return csv_files.with_text(table_files(inbox)).selectExpr(
+        "file_id",
+        "encoding",
+        f"{marked_encoding('file_bytes')} IS NOT NULL AS has_bom",
+        "bigint(length(text)) AS char_count",
+        r"bigint(length(regexp_replace(text, r'[\x00-\x7F]++', ''))) AS non_ascii_count",
+    )
+
+
+def headers(inbox: DataFrame) -> DataFrame:
+    """Lost and unexpected columns in each file of a declared table."""
+    return csv_files.opened(table_files(of_tables(inbox, DECLARED))).selectExpr(
+        "file_id",
+        "table_name",
+        "array_join(missing_columns, ',') AS missing_columns",
+        "array_join(extra_columns, ',') AS extra_columns",
+        "valid AS accepted",
+    )
+
+
+def inferred_schemas(inbox: DataFrame) -> DataFrame:
+    """The type of each column of each table file, judged on all of the file's values."""
+    with_header = csv_files.opened(table_files(inbox)).where("size(header) > 0")
+    keys = ["file_id", "position", "column_name"]
+    return csv_files.column_evidence(csv_files.blocks(with_header), keys).selectExpr(
+        *keys, f"{inferred_type('evidence')} AS data_type", "value_count", "missing_count"
+    )
+
+
+def schema_drift(inbox: DataFrame) -> DataFrame:
+    """Columns that appear, vanish or change type between an inbox's consecutive landed files."""
+    valid = materialize(
+        csv_files.opened(table_files(inbox)).where("valid").select("file_id", "modified_at", *FILE_SLOT)
+    )
+    previous = "lag(file_id) OVER (PARTITION BY inbox_id, table_name ORDER BY ingest_date)"
+    compared = (
+        with_last_of_slot(valid, valid)
+        .where("is_last")
+        .selectExpr("file_id", "table_name", f"{previous} AS previous_file_id")
+        .where("previous_file_id IS NOT NULL")
+        .selectExpr("*", "explode(array(file_id, previous_file_id)) AS described")
+    )
+    types = inferred_schemas(inbox).withColumnRenamed("file_id", "described")
+    return (
+        compared.join(types, "described")
+        .groupBy("file_id", "column_name", "table_name", "previous_file_id")
+        .agg(
+            F.expr("max(if(described = file_id, NULL, data_type)) AS old_type"),
+            F.expr("max(if(described = file_id, data_type, NULL)) AS new_type"),
+        )
+        .where("old_type IS DISTINCT FROM new_type")
+    )
+
+
+def resent(inbox: DataFrame) -> DataFrame:
+    """Files whose very bytes the same inbox had sent before under the same name.
+
+    Only a SHA-256 digest of each file is shuffled.
+    """
+    content = ["inbox_id", "table_name", "digest"]
+    files = materialize(
+        table_files(inbox)
+        .where("size_bytes > 0")
+        .selectExpr("file_id", "modified_at", "inbox_id", "table_name", "sha2(file_bytes, 256) AS digest")
+    )
+    originals = (
+        files.groupBy(*content)
+        .agg(F.expr("min(struct(modified_at, file_id)) AS original"), F.expr("count(*) AS uploads"))
+        .where("uploads > 1")
+    )
+    return (
+        lookup(files, originals, content)
+        .where("file_id <> original.file_id")
+        .selectExpr(
+            "file_id",
+            "inbox_id",
+            "table_name",
+            "original.file_id AS original_file_id",
+            "datediff(date(modified_at), date(original.modified_at)) AS days_later",
+        )
+    )
