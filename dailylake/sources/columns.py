@@ -31,7 +31,8 @@ class AddedColumn:
     """A column that is not declared.
 
     `stored_as` is its name as sent, plus a number if Spark, which ignores case, would
-    otherwise confuse it with another column.
+    otherwise confuse it with another column. A `${`, which Spark SQL would take for a
+    variable, is broken up.
     """
 
     stored_as: str
@@ -65,7 +66,8 @@ class TableColumns:
         taken.update(name.lower() for name in self.stored_names.values())
         for name, bits in sorted(evidence.items()):
             if name not in added:
-                spellings = chain([name or "unnamed"], (f"{name}_{n}" for n in count(2)))
+                plain = name.replace("${", "$_{") or "unnamed"
+                spellings = chain([plain], (f"{plain}_{n}" for n in count(2)))
                 added[name] = AddedColumn(next(s for s in spellings if s.lower() not in taken), 0)
                 taken.add(added[name].stored_as.lower())
             added[name] = AddedColumn(added[name].stored_as, added[name].evidence | bits)

@@ -3,9 +3,11 @@
 They go through Hadoop's API, so they work for every path that Spark itself can read.
 """
 
+import hashlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,18 @@ from pyspark.sql.types import StructType
 from dailylake.functions.sql import identifier
 from dailylake.runtime import scratch_path
 
+_LONGEST_FOLDER_NAME = 200
+
+
+def folder_name(name: str) -> str:
+    """A folder for a non-empty name. Senders choose table names, so none may hide or escape."""
+    folder = quote(name, safe="")
+    if folder[0] in "._":
+        folder = f"%{ord(folder[0]):02X}{folder[1:]}"
+    if len(folder) > _LONGEST_FOLDER_NAME:
+        folder = f"{folder[:100]}-{hashlib.sha256(name.encode()).hexdigest()}"
+    return folder
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

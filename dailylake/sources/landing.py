@@ -6,13 +6,11 @@
     <root>/runs/                                    the run log
 """
 
-import hashlib
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
-from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dailylake.functions.sql import literal
 from dailylake.runtime import concurrently
 from dailylake.schemas import landed_schema, require, required_columns
-from dailylake.sources.files import exists, no_rows, replacing, write_empty_partition
+from dailylake.sources.files import exists, folder_name, no_rows, replacing, write_empty_partition
 from dailylake.sources.run_log import RunLog
 
 Tables = Mapping[str, DataFrame]
 
-_LONGEST_FOLDER_NAME = 200
-
-
-def folder_name(table: str) -> str:
-    """A table's folder. Names come from senders, so they must not hide or leave the zone."""
-    name = quote(table, safe="")
-    if name[0] in "._":
-        name = f"%{ord(name[0]):02X}{name[1:]}"
-    if len(name) > _LONGEST_FOLDER_NAME:
-        name = f"{name[:100]}-{hashlib.sha256(table.encode()).hexdigest()}"
-    return name
-
 
 def arrived(rows: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The drops from `first` to `last`, both included; other partitions are not read."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.sql import literal
 from dailylake.schemas import struct_of
-from dailylake.sources.files import appending, read_table
+from dailylake.sources.files import appending, folder_name, read_table
 
 # The first day of business: where a job that has never run starts reading.
 FIRST_DAY = date(2021, 8, 14)
@@ -45,11 +45,9 @@ class RunLog:
 
     def record(self, job: str, run_date: date) -> None:
         """Log a run; call this only after its output is written."""
-        if not job.isidentifier():
-            raise ValueError(f"a job name has only letters, digits and underscores: {job!r}")
-        run = self.spark.sql(f"SELECT {literal(run_date)} AS run_date, now() AS finished_at")
-        appending(run).save(f"{self.path}/job_name={job}")
+        run = self.spark.sql(f"SELECT {literal(job)} AS job_name, {literal(run_date)} AS run_date, now() AS finished_at")
+        appending(run).save(f"{self.path}/writer={folder_name(job)}")
 
     def extend(self, runs: DataFrame) -> None:
         """Take over runs that were logged elsewhere."""
-        appending(runs.select("job_name", "run_date"), "job_name").save(self.path)
+        appending(runs.select("job_name", "run_date")).save(f"{self.path}/writer=import")
