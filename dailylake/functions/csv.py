@@ -5,10 +5,12 @@ does not say why a record is bad. Inbox files differ in all of these from one to
 they are cut with built-in string functions instead, all files in one scan.
 
 Commas separate fields; double quotes may enclose a field that holds commas, line breaks or
-doubled quotes. A quote elsewhere is plain text. All quantifiers are possessive, so matching
+doubled quotes. A quote elsewhere is plain text. Repeated groups are possessive, so matching
 takes constant stack however long a field is.
 """
 
+import re
+
 from dailylake.functions.sql import literals
 
 # Words that spreadsheets and databases write for a missing value.
@@ -33,12 +35,15 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"({_QUOTED}|[^,]*+),"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_CELL = rf"({_QUOTED}|[^,]*),"
 _WHOLE_NUMBER = r"^ *+[+-]?\d++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# Spellings that are in range for certain. Nearly all numbers are written like this.
+_PLAIN_NUMBER = {"int": r"-?\d{1,9}", "bigint": r"-?\d{1,18}", "double": r"-?\d{1,18}(?:\.\d+)?"}
+
 # What a value proves about its column, as bits that merge with OR.
 _NOT_WHOLE, _NOT_NUMBER, _NOT_BOOLEAN = 1, 2, 4
 TEXT_EVIDENCE = _NOT_WHOLE | _NOT_NUMBER | _NOT_BOOLEAN
@@ -61,15 +66,28 @@ def first_record(text: str) -> str:
     return f"regexp_extract({text}, r'{_RECORD}', 0)"
 
 
+def cells(record: str) -> str:
+    """The fields of a record, still in their quotes."""
+    return f"""if(contains({record}, '"'),
+                  regexp_extract_all(concat({record}, ','), r'{_CELL}', 1),
+                  split({record}, ',', -1))"""
+
+
+def unquoted(cell: str) -> str:
+    return f"""if({cell} LIKE '"%"', replace(substr({cell}, 2, length({cell}) - 2), '\\"\\"', '"'), {cell})"""
+
+
 def fields(record: str) -> str:
     """The unquoted fields of a record."""
-    return f"""
-        if(contains({record}, '"'),
-           transform(regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1),
-                     field -> if(field LIKE '"%"',
-                                 replace(substr(field, 2, length(field) - 2), '\\"\\"', '"'),
-                                 field)),
-           split({record}, ',', -1))"""
+    return f"transform({cells(record)}, cell -> {unquoted('cell')})"
+
+
+def plain_cell_pattern(data_type: str) -> str:
+    """A regular expression for cells that fit `data_type` beyond doubt. Others may fit too."""
+    if data_type not in _PLAIN_NUMBER:
+        return rf'(?>{_QUOTED}|[^,"]*)'
+    value = "|".join([_PLAIN_NUMBER[data_type], *map(re.escape, MISSING_WORDS)])
+    return f'(?:{value}|"(?:{value})")'
 
 
 def is_missing(field: str) -> str:

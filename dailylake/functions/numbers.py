@@ -20,9 +20,9 @@ def exact_difference(left: str, right: str) -> str:
     return f"coalesce(double({_decimal(left)} - {_decimal(right)}), {left} - {right})"
 
 
-def exact_midpoint(left: str, right: str) -> str:
-    """The double that stands for the decimal mean of two values."""
-    return f"coalesce(double(({_decimal(left)} + {_decimal(right)}) * 0.5), {left} / 2 + {right} / 2)"
+def rounded_midpoint(left: str, right: str) -> str:
+    """The decimal mean of two values, rounded half-even to two places."""
+    return f"coalesce(double(bround(({_decimal(left)} + {_decimal(right)}) * 0.5, 2)), {left} / 2 + {right} / 2)"
 
 
 def to_cents(value: str) -> str:
@@ -47,17 +47,6 @@ def rest(value: str) -> str:
              ELSE 0 END"""
 
 
-def half_cents(estimate: str) -> str:
-    """The odd number of half cents next to `estimate`; null where doubles cannot tell cents."""
-    return f"""CASE WHEN abs({estimate}) < 9e12
-                    THEN cast(2 * floor({estimate} * 100) + 1 AS decimal(16, 0)) END"""
-
-
-def settle_cents(estimate: str, halves: str, beyond: str) -> str:
-    """Round half-even to two places, given on which side of `halves` the true value lies."""
-    return f"coalesce(rint(double({halves}) / 2 + signum({beyond}) / 4) / 100 + 0D, {estimate})"
-
-
 def sum_parts(name: str, value: str, weight: str = "1") -> list[str]:
     """Aggregates `<name>_units` and `<name>_rest`, which make up an exact weighted sum."""
     return [
@@ -68,12 +57,17 @@ def sum_parts(name: str, value: str, weight: str = "1") -> list[str]:
 
 def exact_sum(name: str) -> str:
     """The double that stands for the decimal sum held in the `sum_parts` called `name`."""
-    return f"(double({name}_units / 1000000) + {name}_rest)"
+    return f"(double({name}_units * 0.000001) + {name}_rest)"
 
 
 def rounded_sum(name: str) -> str:
     """The sum held in the `sum_parts` called `name`, rounded half-even to two places."""
-    estimate = f"(double({name}_units) / 1e6 + {name}_rest)"
-    halves = half_cents(estimate)
-    beyond = f"double({name}_units - {halves} * 5000) + {name}_rest * 1e6"
-    return settle_cents(estimate, halves, beyond)
+    return rounded_total(f"{name}_units", f"{name}_rest")
+
+
+def rounded_total(units: str, rest: str) -> str:
+    """A sum of `units` and a sum of `rest`, together rounded half-even to two places."""
+    whole = f"{units} * 0.000001"
+    return f"""coalesce(CASE WHEN {rest} = 0 THEN double(bround({whole}, 2))
+                             ELSE double(bround({_decimal(whole)} + {_decimal(rest)}, 2)) END,
+                        double({whole}) + {rest})"""

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.csv import TEXT_EVIDENCE
-from dailylake.functions.sql import is_in, literal
+from dailylake.functions.sql import identifier, is_in, literal
 from dailylake.operators.skew import broadcast_if_small, lookup
 from dailylake.runtime import concurrently, materialize
 from dailylake.schemas import DECLARED, struct_of
 from dailylake.sources import csv_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ORIGIN, ColumnCatalog, TableColumns
-from dailylake.sources.files import appending, exists, no_rows, read_table, staging_folder
+from dailylake.sources.files import appending, exists, read_table, staging_folder
 from dailylake.sources.inbox import FILE_IDENTITY, FILE_SLOT, of_tables, table_files, with_last_of_slot
 from dailylake.sources.landing import LandingZone, arrived, by_arrival_day
 from dailylake.sources.run_log import RunLog
@@ -43,6 +43,7 @@ QUARANTINE = struct_of(
 )
 
 _ORIGIN_OF_BLOCK = ("inbox_id", "ingest_date")
+_ABOUT_FILE = ("file_path", "size_bytes", "modified_at", "encoding", "valid", "known")
 
 
 def ingest(
@@ -67,17 +68,20 @@ def ingest(
     """
     archive = Archive(zone)
     files = arrived(table_files(inbox), last=run_date)
-    triaged = _triage(files, archive, consumed)
-    is_new = "status IN ('landed', 'replaced')"
-    new_count = triaged.where(is_new).count()
-    if new_count:
-        statuses = broadcast_if_small(triaged.where(is_new).select("file_id", "status"), new_count)
-        counts = _load(files.join(statuses, "file_id"), triaged.where("status = 'landed'"), zone)
-    else:
-        counts = no_rows(zone.spark, struct_of(dict.fromkeys(("file_id", "good_rows", "bad_rows"), "bigint")))
-    outcomes = triaged.join(counts, "file_id", "left")
-    if new_count:
-        archive.record(outcomes.where("good_rows IS NOT NULL"), run_date)
+    with staging_folder(zone.spark, "ingest") as folder:
+        staged = _stage(_with_known(files, archive, consumed), folder)
+        outcomes = materialize(_triage(staged, archive))
+        new = outcomes.where("status IN ('landed', 'replaced')")
+        if new_count := new.count():
+            new_ids = broadcast_if_small(new.select("file_id", "status"), new_count)
+            landing = staged.join(new_ids.where("status = 'landed'"), "file_id", "semi")
+            steps = [
+                partial(_land_tables, landing, outcomes.where("status = 'landed'"), zone),
+                partial(quarantine, staged, zone),
+                partial(archive.store, files.join(new_ids, "file_id", "semi")),
+            ]
+            concurrently(zone.spark, steps)
+            archive.record(new, run_date)
     (run_log or zone.run_log).record(JOB, run_date)
     return outcomes
 
@@ -93,56 +97,55 @@ def read_quarantine(zone: LandingZone) -> DataFrame:
     return read_table(zone.spark, zone.path("quarantine"), QUARANTINE)
 
 
-def _triage(files: DataFrame, archive: Archive, consumed: DataFrame | None) -> DataFrame:
-    """Decide each file's status from its header and the ledger; no file content is shuffled."""
-    headers = materialize(
-        csv_files.opened(files).select(
-            "file_id", *FILE_IDENTITY, "table_name", "ingest_date", "encoding", "header", "valid"
-        )
-    )
-    ledger = archive.ledger()
-    known = ledger.select(*FILE_IDENTITY)
+def _with_known(files: DataFrame, archive: Archive, consumed: DataFrame | None) -> DataFrame:
+    """Add `known` for the files that were consumed before, and blank their content."""
+    entries = archive.ledger().select(*FILE_IDENTITY)
     if consumed is not None:
-        known = known.union(consumed.select(*FILE_IDENTITY))
-    marked = lookup(headers, known.distinct().selectExpr("*", "true AS known"), FILE_IDENTITY, "left")
-    upload = [*FILE_SLOT, "modified_at", "file_id"]
-    contenders = marked.where("valid OR known").select(*upload).union(ledger.select(*upload))
-    status = """CASE WHEN known THEN 'skipped' WHEN NOT valid THEN 'failed'
-                     WHEN is_last THEN 'landed' ELSE 'replaced' END"""
-    return materialize(
-        with_last_of_slot(marked, contenders)
-        .withColumn("status", F.expr(status))
-        .drop("known", "valid", "is_last")
+        entries = entries.union(consumed.select(*FILE_IDENTITY))
+    listing = ["inbox_id", "file_path", "modified_at"]
+    known = entries.join(files.select(*listing), listing, "semi").distinct()
+    count = known.count()
+    if not count:
+        return files.selectExpr("*", "false AS known")
+    return files.join(
+        broadcast_if_small(known.selectExpr("*", "true AS known"), count), list(FILE_IDENTITY), "left"
+    ).withColumns({"known": F.expr("known IS NOT NULL"), "file_bytes": F.expr("if(known, X'', file_bytes)")})
+
+
+def _stage(files: DataFrame, folder: str) -> DataFrame:
+    """Parse and validate the files once, into a table of blocks that is partitioned by table."""
+    checked = _checked_blocks(files, *_ABOUT_FILE).selectExpr(
+        "*", "size(records) AS good_rows", "size(bad_records) AS bad_rows", "md5(table_name) AS table_key"
     )
-
-
-def _load(files: DataFrame, landed: DataFrame, zone: LandingZone) -> DataFrame:
-    """Write everything that comes of the new `files` and return their record counts."""
-    spark = zone.spark
-    with staging_folder(spark, "ingest") as folder:
-        checked = _checked_blocks(files, "status").selectExpr("*", "md5(table_name) AS table_key")
-        appending(checked, "table_key").option("compression", "snappy").save(folder)
-        staged = spark.read.schema(checked.schema).parquet(folder)
-        counts = staged.groupBy("file_id").agg(
-            F.expr("sum(size(records)) AS good_rows"), F.expr("sum(size(bad_records)) AS bad_rows")
-        )
-        steps = [
-            partial(materialize, counts),
-            partial(_land_tables, staged.where("status = 'landed'"), landed, zone),
-            partial(quarantine, staged, zone),
-            partial(Archive(zone).store, files),
-        ]
-        return concurrently(spark, steps)[0]
+    appending(checked, "table_key").option("compression", "snappy").save(folder)
+    return files.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def _checked_blocks(files: DataFrame, *keep: str) -> DataFrame:
-    """Validated blocks of `files`. A name that a header repeats gets its position appended."""
+    """Validated blocks of `files`; an invalid file gives a single empty block.
+
+    A name that a header repeats gets its position appended, so that no column is lost.
+    """
     unique_names = """transform(header, (name, i) ->
                           if(array_position(header, name) = i + 1, name, concat(name, '_', i + 1)))"""
-    readable = csv_files.opened(files).withColumn("header", F.expr(unique_names))
+    readable = csv_files.opened(files).withColumns(
+        {"header": F.expr(unique_names), "text": F.expr("if(valid, text, '')")}
+    )
     return csv_files.validated(csv_files.blocks(readable, [*_ORIGIN_OF_BLOCK, *keep]))
 
 
+def _triage(staged: DataFrame, archive: Archive) -> DataFrame:
+    """One row per staged file, with its status and, if it is new and valid, its record counts."""
+    upload = [*FILE_SLOT, "modified_at", "file_id"]
+    contenders = staged.where("valid OR known").select(*upload).union(archive.ledger().select(*upload))
+    files = staged.groupBy("file_id", *FILE_SLOT, *_ABOUT_FILE, "header").agg(
+        *(F.expr(f"sum(if(valid, {count}, NULL)) AS {count}") for count in ("good_rows", "bad_rows"))
+    )
+    status = """CASE WHEN known THEN 'skipped' WHEN NOT valid THEN 'failed'
+                     WHEN is_last THEN 'landed' ELSE 'replaced' END"""
+    return with_last_of_slot(files, contenders).withColumn("status", F.expr(status)).drop("known", "valid", "is_last")
+
+
 def _land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> None:
     """Route the staged blocks to their tables, widening each table's columns as needed.
 
@@ -154,7 +157,7 @@ def _land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> Non
         zone.spark,
         [
             catalog.load,
-            partial(_undeclared_columns, staged),
+            partial(_undeclared_columns, staged, landed),
             landed.groupBy("table_name").agg(F.collect_set("ingest_date")).collect,
         ],
     )
@@ -165,7 +168,7 @@ def _land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> Non
         own = staged.where(f"table_key = md5({literal(table)})")
         slots = landed.where(f"table_name = {literal(table)}").select(*_ORIGIN_OF_BLOCK)
         if columns.retypes(earlier):
-            writes.append(partial(_rebuild_table, own, slots, columns, zone))
+            writes.append(partial(_rebuild_table, own, slots, earlier, columns, zone))
             retyped.append(columns)
         else:
             writes.append(partial(_extend_table, own, slots, table_days, columns, zone))
@@ -176,12 +179,13 @@ def _land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> Non
     catalog.save(retyped)
 
 
-def _undeclared_columns(staged: DataFrame) -> dict[str, dict[str, int]]:
+def _undeclared_columns(staged: DataFrame, landed: DataFrame) -> dict[str, dict[str, int]]:
     """Type evidence by table and name for the columns that are not declared."""
     declared = f"table_key IN ({', '.join(f'md5({literal(table)})' for table in DECLARED)})"
     keys = ["table_name", "column_name"]
     inferred = csv_files.column_evidence(staged.where(f"NOT {declared}"), keys).select(*keys, "evidence")
-    as_text = staged.where(declared).selectExpr("table_name", "explode(header)", str(TEXT_EVIDENCE))
+    headers = landed.where(is_in("table_name", DECLARED))
+    as_text = headers.selectExpr("table_name", "explode(header)", str(TEXT_EVIDENCE))
     evidence = defaultdict(dict)
     for table, name, bits in inferred.union(as_text.distinct()).collect():
         if name not in DECLARED.get(table, ()):
@@ -211,18 +215,26 @@ def _extend_table(
     appending(by_arrival_day(rows.where(f"NOT {is_outdated}")), "ingest_date").save(path)
 
 
-def _rebuild_table(checked: DataFrame, slots: DataFrame, columns: TableColumns, zone: LandingZone) -> None:
+def _rebuild_table(
+    checked: DataFrame, slots: DataFrame, earlier: TableColumns, columns: TableColumns, zone: LandingZone
+) -> None:
     """Land a table again from the archive because a column needs a wider type.
 
-    Casting the stored values would not do: a code such as 007 has lost its zeros by then.
+    Casting the stored values would not do, as a code such as 007 has lost its zeros by then.
+    Only migrated rows, of which the archive has no file, are cast.
     """
     archive = Archive(zone)
     entries = archive.landed_files().where(f"table_name = {literal(columns.table)}")
-    earlier = (
+    archived = (
         table_files(of_tables(archive.files(), [columns.table]))
         .join(entries.join(slots, list(_ORIGIN_OF_BLOCK), "anti"), "file_id", "semi")
         .dropDuplicates(["file_id"])
     )
+    recast = {
+        column.stored_as: F.expr(f"cast({identifier(column.stored_as)} AS {columns.types[name]})")
+        for name, column in earlier.added.items()
+    }
+    migrated = earlier.read(zone).where("file_id IS NULL").withColumns(recast)
+    rows = _rows(_checked_blocks(archived), columns).union(_rows(checked, columns))
     days = [row.ingest_date for row in entries.select("ingest_date").distinct().collect()]
-    rows = _rows(_checked_blocks(earlier), columns).union(_rows(checked, columns))
-    zone.write_drops(columns.table, rows, days)
+    zone.write_drops(columns.table, materialize(rows.unionByName(migrated, allowMissingColumns=True)), days)

@@ -1,31 +1,75 @@
 """Take over a landing zone that files its drops in bare `YYYY/MM/DD` folders.
 
-Spark cannot prune such folders, and the arrival day is in the path only.
+Spark cannot prune such folders, the arrival day is in the path only, and each day's column
+types were guessed from that day's file alone.
 """
 
+from collections import defaultdict
+from functools import partial, reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailylake.functions.csv import TYPE_BY_EVIDENCE
 from dailylake.functions.moments import day_folder
 from dailylake.functions.numbers import finite, rounded_sum, sum_parts
+from dailylake.functions.sql import identifier
+from dailylake.runtime import concurrently
+from dailylake.schemas import DECLARED
+from dailylake.sources.columns import ColumnCatalog, TableColumns
+from dailylake.sources.files import matching
 from dailylake.sources.landing import LandingZone
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+_DAY_OF_FILE = r"date(regexp_replace(_metadata.file_path, r'.*/(\d{4})/(\d\d)/(\d\d)/[^/]+$', '$1-$2-$3'))"
+_EVIDENCE = {data_type: bits for bits, data_type in TYPE_BY_EVIDENCE.items()}
 
 
-def read_day_folders(spark: SparkSession, table_folder: str) -> DataFrame:
-    """The Parquet files under `<table_folder>/YYYY/MM/DD/`, with that day as `ingest_date`."""
-    day = r"regexp_extract(_metadata.file_path, r'/(\d{4}/\d\d/\d\d)/[^/]+$', 1)"
-    return (
-        spark.read.option("mergeSchema", "true")
-        .parquet(f"{table_folder}/{_DAY_FOLDERS}")
-        .selectExpr("*", f"date(replace({day}, '/', '-')) AS ingest_date")
-    )
+def migrate_table(old_root: str, zone: LandingZone, table: str) -> None:
+    """Copy `<old_root>/<table>/YYYY/MM/DD/` into `zone`; the old folders stay as they are.
+
+    All rows and columns are kept, under the types that the ingest would give them, so it can
+    carry on with the table. Migrate a table before its first ingest.
+    """
+    parts = _read_by_schema(zone.spark, matching(zone.spark, f"{old_root}/{table}/{_DAY_FOLDERS}"))
+    if not parts:
+        return
+    columns = TableColumns(table, {})
+    for part in parts:
+        columns = columns.widened(
+            {
+                name: _EVIDENCE[kind if kind in _EVIDENCE and table not in DECLARED else "string"]
+                for name, kind in part.dtypes
+                if name not in DECLARED.get(table, ())
+            }
+        )
+    ColumnCatalog(zone).save([columns])
+    zone.write_drops(table, reduce(DataFrame.union, (_conformed(part, columns) for part in parts)))
 
 
-def migrate_table(old_root: str, zone: LandingZone, table: str) -> None:
-    """Copy one table into `zone` with all its rows and columns; the old folders stay as they are."""
-    zone.write_drops(table, read_day_folders(zone.spark, f"{old_root}/{table}"))
+def _read_by_schema(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
+    """The folders as one table or, if their types clash, as one table per schema."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*folders)] if folders else []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    alike = defaultdict(list)
+    for folder, day in zip(folders, concurrently(spark, (partial(spark.read.parquet, path) for path in folders))):
+        alike[day.schema].append(folder)
+    return [spark.read.schema(schema).parquet(*paths) for schema, paths in alike.items()]
+
+
+def _conformed(part: DataFrame, columns: TableColumns) -> DataFrame:
+    return part.selectExpr(
+        *(
+            f"cast({identifier(name) if name in part.columns else 'NULL'} AS {kind})"
+            f" AS {identifier(columns.stored_names.get(name, name))}"
+            for name, kind in columns.types.items()
+        ),
+        f"{_DAY_OF_FILE} AS ingest_date",
+    )
 
 
 def payment_control_totals(payments: DataFrame) -> DataFrame:

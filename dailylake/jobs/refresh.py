@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dailylake.operators.skew import lookup
 from dailylake.operators.statistics import summarize
@@ -120,10 +119,8 @@ def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
 
 def _summarize(report: DailyReport, tables: Tables) -> tuple[DataFrame, int]:
     """The report's rows and its number of undated pairs, from one pass over the inputs."""
-    summary = materialize(
-        summarize(report.observe(tables), report.keys, report.measures, counts=PAIR_COUNT)
-    )
-    unreadable = summary.where("date IS NULL").agg(F.sum("pair_count")).first()[0] or 0
+    summary = materialize(summarize(report.observe(tables), report.keys, report.measures, counts=PAIR_COUNT))
+    unreadable = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)").first()[0]
     if unreadable:
         log.warning("%s: %d pairs have no readable creation time", report.name, unreadable)
     return summary.dropna(subset=report.keys), unreadable

@@ -15,9 +15,12 @@ from dailylake.operators.versions import latest_rows
 from dailylake.plans.channels import merge_sightings, sightings
 from dailylake.runtime import concurrently
 from dailylake.schemas import DECLARED, landed_schema, struct_of
-from dailylake.sources.files import exists, read_table, replacing
+from dailylake.sources.files import read_table, replacing
 from dailylake.sources.landing import by_arrival_day
 
+# Every task writes a file per bucket; beyond this many, a further shuffle is the lesser evil.
+_FILES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class CurrentTable:
@@ -41,11 +44,12 @@ class CurrentTable:
     def upsert(self, batch: DataFrame) -> None:
         bucket = f"int(pmod({self.key} DIV {self.keys_per_range}, {self.buckets})) AS bucket"
         rows = batch.where(f"{self.key} IS NOT NULL").select(*self.schema.names)
-        if exists(self.spark, self.path):
-            touched = [row.bucket for row in rows.selectExpr(bucket).distinct().collect()]
-            rows = rows.union(self._stored().where(is_in("bucket", touched)).drop("bucket"))
-        merged = self.merge(rows).selectExpr(*self.schema.names, bucket)
-        replacing(merged.hint("rebalance", "bucket"), "bucket").save(self.path)
+        touched = [row.bucket for row in rows.selectExpr(bucket).distinct().collect()]
+        stored = self._stored().where(is_in("bucket", touched)).drop("bucket")
+        merged = self.merge(rows.union(stored)).selectExpr(*self.schema.names, bucket)
+        if len(touched) > _FILES_PER_TASK:
+            merged = merged.hint("rebalance", "bucket")
+        replacing(merged, "bucket").save(self.path)
 
     def _stored(self) -> DataFrame:
         return read_table(self.spark, self.path, StructType([*self.schema, *struct_of({"bucket": "int"})]))

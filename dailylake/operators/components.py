@@ -1,19 +1,20 @@
 """Connected components by repeated contraction.
 
 In each pass every node picks the neighbour (or itself) with the least hash, nodes with the
-same pick merge, and edges inside a merged node disappear. A fresh hash per pass shrinks the
-graph by a constant factor in expectation whatever its shape, so the number of passes grows
-with the logarithm of the largest component and the passes get cheaper as they go
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-"""
+same pick merge, and edges inside a merged node disappear. A fresh hash shrinks the graph by
+a constant factor in expectation whatever its shape, so the number of passes grows with the
+logarithm of the largest component and the passes get cheaper as they go (Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020).
 
-from itertools import count
+Each hash serves two passes. After the first, a hub bears the least hash around it, so in the
+second all its neighbours merge into it at once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.operators.skew import lookup
-from dailylake.runtime import materialize
+from dailylake.runtime import materialize, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,13 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Nodes that only have loops are left out.
     """
     merges = []
-    edges = materialize(_both_ways(edges))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        picks = materialize(_picks(edges, seed))
+    edges = store(_tidy(edges), "edges")
+    while not edges.isEmpty():
+        picks = materialize(_picks(edges, seed=len(merges) // 2))
         merges.append(picks)
-        edges = materialize(_both_ways(_renamed(_renamed(edges.where("a < b"), "a", picks), "b", picks)))
+        edges = store(_tidy(_renamed(_renamed(edges, "a", picks), "b", picks)), "edges")
     labels = edges.selectExpr("a AS node", "b AS component")
     for picks in reversed(merges):
         later = labels.selectExpr("node AS pick", "component")
@@ -38,19 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where("a <> b")
-        .selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        .distinct()
-    )
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> str:
         return f"struct(xxhash64({node}, {seed}) AS rank, {node} AS node)"
 
-    return edges.groupBy(F.expr("a AS node")).agg(
+    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    return both_ways.groupBy(F.expr("a AS node")).agg(
         F.expr(f"min(least({ranked('a')}, {ranked('b')})).node AS pick")
     )
 

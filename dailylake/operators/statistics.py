@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.numbers import exact_midpoint, finite, to_cents
+from dailylake.functions.numbers import finite, rounded_midpoint
 from dailylake.functions.sql import identifier
 from dailylake.operators.ordering import running_total
 from dailylake.operators.totals import merged, of_values, with_statistics
@@ -23,7 +23,7 @@ from dailylake.runtime import materialize, parallelism
 
 STATISTICS = ("sum", "mean", "median", "min", "max", "std", "var")
 
-VALUES_PER_TASK = 500_000
+VALUES_PER_TASK = 1_000_000
 
 
 def observations(
@@ -68,7 +68,7 @@ def summarize(
     counts = counts or {}
     series = [*keys, "measure"]
     counted = materialize(histogram(observed, keys))
-    sliced = _has_longer_group(counted, keys, values_per_task)
+    sliced = not counted.groupBy(*keys).count().where(f"count > {values_per_task}").isEmpty()
     if not sliced:
         counted = counted.repartition(parallelism(observed.sparkSession), *keys)
     ranked = running_total(counted, series, "value", "if(value IS NULL, 0, weight)", sliced=sliced)
@@ -83,10 +83,8 @@ def summarize(
             *(F.expr(f"sum(if({test}, row_count, 0)) AS `#{name}`") for name, test in counts.items()),
         )
     )
-    median = exact_midpoint("lower_middle", "upper_middle")
-    figures = with_statistics(totals, rounded).selectExpr(
-        "*", f"{to_cents(median) if rounded else median} AS median"
-    )
+    median = rounded_midpoint("lower_middle", "upper_middle") if rounded else "lower_middle / 2 + upper_middle / 2"
+    figures = with_statistics(totals, rounded).selectExpr("*", f"{median} AS median")
     return one_row_per_group(
         figures, keys, measures, STATISTICS, {name: f"#{name}" for name in counts}
     )
@@ -121,9 +119,3 @@ def one_row_per_group(
             for at, source, name in cells
         )
     )
-
-
-def _has_longer_group(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    if rows.count() <= limit:
-        return False
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.numbers import half_cents, rest, settle_cents, to_cents, units
+from dailylake.functions.numbers import rest, rounded_total, to_cents, units
 from dailylake.functions.sql import identifier
 
 # Each part of the totals, and the aggregate function that merges it.
@@ -35,8 +35,8 @@ _SPREAD_BEYOND = """double(try_subtract(
                         excess_square)) / n + rest_spread * 1e12"""
 
 # For each figure, a number with the sign of its true value minus the half cent next to it.
+# `<figure>_halves` is that half cent, as an odd number of half cents.
 _BEYOND_HALF_CENT = {
-    "sum": "double(units - sum_halves * 5000) + rest * 1e6",
     "mean": "double(units - mean_halves * 5000 * n) + rest * 1e6",
     "var": _SPREAD_BEYOND.format(mark="var_halves * 5000000000"),
     "std": _SPREAD_BEYOND.format(mark="std_halves * std_halves * 25000000"),
@@ -81,20 +81,27 @@ def with_statistics(totals: DataFrame, rounded: bool = True) -> DataFrame:
     kept = [identifier(name) for name in totals.columns]
     estimates = _estimates(totals)
     if not rounded:
-        return estimates.selectExpr(*kept, *_BEYOND_HALF_CENT, "least AS min", "greatest AS max")
-    return estimates.selectExpr(
-        "*", *(f"{half_cents(name)} AS {name}_halves" for name in _BEYOND_HALF_CENT)
-    ).selectExpr(
+        return estimates.selectExpr(*kept, "sum", "mean", "var", "std", "least AS min", "greatest AS max")
+    halves = "CASE WHEN abs({0}) < 1e12 THEN cast(2 * floor({0} * 100) + 1 AS decimal(16, 0)) END AS {0}_halves"
+    # From 10^12 on, which variances do reach, an estimate may be off by whole cents.
+    large_var = """double(bround(try_divide(centred - floor(try_divide(excess_square, n)), freedom), -10) / 1e12BD)
+                   + rest_spread / freedom"""
+    return estimates.selectExpr("*", *map(halves.format, _BEYOND_HALF_CENT)).selectExpr(
         *kept,
-        *(
-            f"{settle_cents(name, f'{name}_halves', beyond)} AS {name}"
-            for name, beyond in _BEYOND_HALF_CENT.items()
-        ),
+        f"{rounded_total('units', 'rest')} AS sum",
+        f"coalesce({_settled('mean')}, {to_cents('mean')}) AS mean",
+        f"coalesce({_settled('var')}, {to_cents(f'coalesce({large_var}, var)')}) AS var",
+        f"coalesce({_settled('std')}, {to_cents('std')}) AS std",
         f"{to_cents('least')} AS min",
         f"{to_cents('greatest')} AS max",
     )
 
 
+def _settled(figure: str) -> str:
+    """Round half-even to two places, letting integers tell on which side of the half cent it lies."""
+    return f"rint(double({figure}_halves) / 2 + signum({_BEYOND_HALF_CENT[figure]}) / 4) / 100 + 0D"
+
+
 def _estimates(totals: DataFrame) -> DataFrame:
     """The figures in double precision, next to the integers that settle their rounding.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dailylake.functions.encodings import FALLBACK
 from dailylake.functions.sql import literals
 from dailylake.operators.skew import lookup
-from dailylake.runtime import materialize
+from dailylake.runtime import materialize, parallelism
 from dailylake.sources.csv_files import with_text
 from dailylake.sources.inbox import FILES, table_files
 
@@ -28,7 +28,7 @@ CODE_PAGES = (
 # The most frequent non-ASCII letters of the scripts that these code pages serve.
 COMMON_LETTERS = {
     "Latin": "áàâãäåçéèêíñóôõöúüßąćčęěğıłńřśşšżž",
-    "Cyrillic": "оеаинтсрвлкмдпу",
+    "Cyrillic": "оеаинтсрвлкмдпуяыьгзбчй",
     "Greek": "αοετινσρκπμληάέίό",
     "Hebrew": "יוהלארתבמש",
     "Arabic": "اليمونرتبعدة",
@@ -38,8 +38,9 @@ COMMON_LETTERS = {
 _PRIOR = (
     (f"[{''.join(COMMON_LETTERS.values())}]", 2e-2),
     (r"[ぁ-ヿ]", 4e-3),
-    (r"[\p{IsHan}\p{IsHangul}｡-ﾟ]", 2e-4),
-    (r"[\p{L}€£°–—‘’“”«» ]", 2e-3),
+    (r"[\p{IsHangul}｡-ﾟ]", 2e-4),
+    (r"\p{IsHan}", 1e-4),
+    (r"[\p{L}€£°–—‘’“”«»\xA0]", 2e-3),
     (r"\P{C}", 1e-4),
 )
 _CONTROL_PRIOR = 1e-9
@@ -47,7 +48,7 @@ _CONTROL_PRIOR = 1e-9
 # What real words avoid: a symbol between letters, a capital after a small letter, a run of
 # accented letters, and Latin letters next to those of another script.
 _MISSPELLINGS = (
-    r"\p{L}[^\p{L}\x00-\x7F’–— ]++\p{L}",
+    r"\p{L}[^\p{L}\x00-\x7F’–—\xA0]++\p{L}",
     r"\p{Ll}\p{Lu}",
     r"[\p{IsLatin}&&[^\x00-\x7F]]{3}",
     r"\p{IsLatin}[\p{L}&&\P{IsLatin}]|[\p{L}&&\P{IsLatin}]\p{IsLatin}",
@@ -84,14 +85,15 @@ def _decoded(inbox: DataFrame) -> DataFrame:
 def _choices(files: DataFrame) -> DataFrame:
     """The best `encoding` and its `margin` for each file that needs a guess."""
     # No code page uses a byte below 0x40 inside a character, so these are safe to split at.
-    word = r"(?<![^\x00-\x3F])[\x40-\x7F]*+[^\x00-\x3F]++"
-    words = materialize(
-        files.selectExpr("file_id", "guessed", f"explode(regexp_extract_all(text, r'{word}', 0)) AS word")
-        .groupBy(F.expr("CASE WHEN guessed THEN file_id END AS file_id"), "word")
+    word = r"(?<![\x40-\xFF])[\x40-\x7F]*+[\x40-\xFF]+"
+    doubtful = materialize(
+        files.where("guessed")
+        .selectExpr("file_id", f"explode(regexp_extract_all(text, r'{word}', 0)) AS word")
+        .groupBy("file_id", "word")
         .count()
     )
-    doubtful = words.where("file_id IS NOT NULL")
-    scores = _scored_readings(doubtful.select("word").distinct(), _character_shares(words.where("file_id IS NULL")))
+    words = doubtful.select("word").distinct().repartition(parallelism(files.sparkSession))
+    scores = _scored_readings(words, _character_shares(files.where("NOT guessed")))
     return (
         lookup(doubtful, scores, ["word"])
         .groupBy("file_id", "preference", "encoding")
@@ -107,12 +109,12 @@ def _choices(files: DataFrame) -> DataFrame:
     )
 
 
-def _character_shares(words: DataFrame) -> DataFrame:
+def _character_shares(files: DataFrame) -> DataFrame:
     """The `share` of each non-ASCII character; at most one row per Unicode code point."""
     return (
-        words.selectExpr("count", f"explode({_non_ascii('word')}) AS letter")
+        files.selectExpr(f"explode({_non_ascii('text')}) AS letter")
         .groupBy("letter")
-        .agg(F.expr("sum(count) AS uses"))
+        .agg(F.expr("count(*) AS uses"))
         .selectExpr("letter", "uses / sum(uses) OVER (PARTITION BY length(letter)) AS share")
     )
 
@@ -137,7 +139,7 @@ def _scored_readings(words: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _non_ascii(text: str) -> str:
-    return rf"regexp_extract_all({text}, r'[^\x00-\x7F]', 0)"
+    return rf"regexp_extract_all(regexp_replace({text}, r'[\x00-\x7F]+', ''), '(?s).', 0)"
 
 
 def _decode(content: Column | str, encoding: str) -> Column:

@@ -11,7 +11,7 @@ from dailylake.functions.moments import day_folder, days_between
 from dailylake.functions.numbers import finite
 from dailylake.functions.sql import identifier, identifiers, literal, literals
 from dailylake.schemas import RECORD_ID
-from dailylake.sources.columns import ColumnCatalog, TableColumns
+from dailylake.sources.columns import AddedColumn, ColumnCatalog, TableColumns
 from dailylake.sources.landing import LandingZone, Tables
 
 DROP = ("table_name", "ingest_date")
@@ -140,11 +140,12 @@ def column_totals(zone: LandingZone, sent: DataFrame) -> DataFrame:
     """
     catalog = ColumnCatalog(zone)
 
+    def size(column: AddedColumn) -> str:
+        value = identifier(column.stored_as)
+        return f"double(length({value}))" if column.data_type == "string" else f"double({value})"
+
     def cells(columns: TableColumns) -> DataFrame:
-        listed = [
-            f"{literal(name)}, double({'length' if column.data_type == 'string' else ''}({identifier(column.stored_as)}))"
-            for name, column in columns.added.items()
-        ]
+        listed = [f"{literal(name)}, {size(column)}" for name, column in columns.added.items()]
         return columns.read(zone).selectExpr(
             literal(columns.table), "ingest_date", f"stack({len(listed)}, {', '.join(listed)})"
         )

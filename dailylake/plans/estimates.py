@@ -6,10 +6,10 @@ Nothing of a recent row's outcome reaches a model, so the results double as a he
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.moments import parse_moment
@@ -17,7 +17,7 @@ from dailylake.functions.numbers import finite
 from dailylake.functions.sql import literal
 from dailylake.operators.skew import lookup, salted_join
 from dailylake.plans.facts import DELIVERED, DISTANCE, FINISHED
-from dailylake.runtime import concurrently, materialize
+from dailylake.runtime import concurrently, materialize, store
 from dailylake.sources.landing import last_arrival
 
 RECENT_DAYS = 14
@@ -28,6 +28,8 @@ WILD_FACTOR = 25
 # A channel or store starts out with this many orders' worth of the overall cancel rate.
 PRIOR_ORDERS = 100
 
+_TIMES = (*(f"int(watch = {watch})" for watch in range(8)), "weekend")
+
 
 def estimate_delivery_costs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The `actual_cost` and `estimated_cost` of every recent finished, delivered pair.
@@ -55,28 +57,23 @@ def estimate_delivery_costs(orders: DataFrame, deliveries: DataFrame) -> DataFra
             "cost",
             f"round({_plausible('way', top_distance)} / 1000, 1) AS km",
             f"if(way IS NULL, round({_plausible('order_delivery_fee', top_fee)}), NULL) AS fee",
-            "hour(created_at) DIV 3 AS watch",
-            "int(weekday(created_at) >= 5) AS weekend",
+            "watch",
+            "weekend",
         )
     )
-    times = [*_indicators("watch", range(8)), "weekend"]
-    features = _vector(["km", "int(km IS NULL)", "fee", *times, *(f"km * {time}" for time in times)])
+    terms = ["km", "int(km IS NULL)", "fee", *_TIMES, *(f"km * {time}" for time in _TIMES)]
     training = materialize(
         known.where("NOT recent AND cost IS NOT NULL")
         .groupBy("km", "fee", "watch", "weekend")
         .agg(F.expr(f"avg(least(greatest(cost, 0), {top_cost}D)) AS label"), F.expr("count(*) AS weight"))
-        .withColumn("features", features)
+        .withColumn("features", _vector(terms))
     )
-    recent = known.where("recent")
-    if training.isEmpty():
-        scored = recent.selectExpr("*", "double(NULL) AS estimated_cost")
-    else:
+    estimate = "double(NULL)"
+    if not training.isEmpty():
         model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-2).fit(training)
-        scored = model.transform(recent.withColumn("features", features)).selectExpr(
-            "*", f"round(least(greatest(prediction, 0), {top_cost}D), 2) AS estimated_cost"
-        )
+        estimate = f"round(least(greatest({_linear(model, terms)}, 0), {top_cost}D), 2)"
     return salted_join(
-        scored.selectExpr(link, "order_id", "cost AS actual_cost", "estimated_cost"),
+        known.where("recent").selectExpr(link, "order_id", "cost AS actual_cost", f"{estimate} AS estimated_cost"),
         legs.select(link, "delivery_id"),
         link,
     ).select("order_id", "delivery_id", "actual_cost", "estimated_cost")
@@ -103,30 +100,42 @@ def estimate_cancellations(orders: DataFrame) -> DataFrame:
     if base_rate in (None, 0, 1):
         return decided.where("recent").selectExpr(*result).withColumn("probability", F.lit(base_rate).cast("double"))
 
-    amount, fee = _plausible("order_amount", top_amount), _plausible("order_delivery_fee", top_fee)
-    terms = [f"ln({amount})", f"int({amount} IS NULL)", fee, "int(weekday(created_at) >= 5)"]
-    terms += _indicators("hour(created_at) DIV 3", range(8))
+    described = materialize(
+        decided.selectExpr(
+            "order_id",
+            "ingest_date",
+            "recent",
+            "label",
+            "channel_id",
+            "store_id",
+            f"{_plausible('order_amount', top_amount)} AS amount",
+            f"{_plausible('order_delivery_fee', top_fee)} AS fee",
+            "watch",
+            "weekend",
+        )
+    )
+    past = described.where("NOT recent")
+    terms = ["ln(amount)", "int(amount IS NULL)", "fee", *_TIMES]
     for key in ("channel_id", "store_id"):
         record = past.groupBy(key).agg(F.expr(f"count(*) AS {key}_orders"), F.expr(f"sum(label) AS {key}_canceled"))
-        decided = lookup(decided, record, [key], "left")
+        described = lookup(described, store(record, "cancel-rates"), [key], "left")
         canceled = f"{key}_canceled - if(recent, 0, label) + {PRIOR_ORDERS * base_rate}D"
         seen = f"{key}_orders - if(recent, 0, 1) + {PRIOR_ORDERS}"
         terms.append(f"ln(({canceled}) / ({seen}) / {base_rate}D)")
-    described = decided.withColumn("features", _vector(terms))
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(
-        materialize(described.where("NOT recent").select("label", "features"))
-    )
-    scored = model.transform(described.where("recent"))
-    return scored.withColumn("probability", F.round(vector_to_array("probability")[1], 6)).selectExpr(
-        *result, "probability"
-    )
+    training = materialize(described.where("NOT recent").select("label", _vector(terms).alias("features")))
+    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(training)
+    probability = f"round(1 / (1 + exp(-({_linear(model, terms)}))), 6)"
+    return described.where("recent").selectExpr(*result, f"{probability} AS probability")
 
 
 def _with_time_and_age(orders: DataFrame) -> DataFrame:
-    """Add `created_at`, and `recent` for the rows of the last `RECENT_DAYS` arrival days."""
+    """Add the three-hour `watch` of the day, `weekend`, and `recent` for the last arrival days."""
     last_old_day = (last_arrival(orders) or date.max) - timedelta(days=RECENT_DAYS)
-    return orders.withColumns(
-        {"created_at": parse_moment("order_moment_created"), "recent": F.expr(f"ingest_date > {literal(last_old_day)}")}
+    return orders.withColumn("created_at", parse_moment("order_moment_created")).selectExpr(
+        "*",
+        "hour(created_at) DIV 3 AS watch",
+        "int(weekday(created_at) >= 5) AS weekend",
+        f"ingest_date > {literal(last_old_day)} AS recent",
     )
 
 
@@ -139,10 +148,15 @@ def _plausible(column: str, limit: float) -> str:
     return f"CASE WHEN {column} > 0 AND {column} <= {limit}D THEN {column} END"
 
 
-def _indicators(expression: str, levels: Sequence[int]) -> list[str]:
-    return [f"int({expression} = {level})" for level in levels]
+def _or_zero(term: str) -> str:
+    return f"coalesce(double({term}), 0)"
+
+
+def _vector(terms: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(map(_or_zero, terms))})"))
 
 
-def _vector(terms: Sequence[str]):
-    """A feature vector in which a missing term is 0."""
-    return array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({term}), 0)' for term in terms)})"))
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, terms: Sequence[str]) -> str:
+    """A fitted model's weighted sum as a plain expression, so that scoring builds no vectors."""
+    weighted = (f"{weight}D * {_or_zero(term)}" for weight, term in zip(model.coefficients.toArray(), terms))
+    return " + ".join([f"{model.intercept}D", *weighted])

@@ -19,7 +19,7 @@ def encodings(inbox: DataFrame) -> DataFrame:
         "encoding",
         f"{marked_encoding('file_bytes')} IS NOT NULL AS has_bom",
         "bigint(length(text)) AS char_count",
-        r"bigint(length(regexp_replace(text, r'[\x00-\x7F]++', ''))) AS non_ascii_count",
+        r"bigint(length(regexp_replace(text, r'[\x00-\x7F]+', ''))) AS non_ascii_count",
     )
 
 

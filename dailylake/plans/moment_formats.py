@@ -28,6 +28,9 @@ _CLOCK = r"(?:(T|,? )(\d\d?):(\d\d)(?::(\d\d(?:\.\d{1,9})?))?( ?[AaPp][Mm])?Z?)?
 _WRITTEN = rf"^{_PART}{_GAP}{_PART}{_GAP}{_PART}{_CLOCK}\z"
 _TOKENS = ("part_0", "gap_0", "part_1", "gap_1", "part_2", "gap_2", "hours", "minutes", "seconds", "half_day")
 
+# In a shape, a short number or a fraction is one digit, while longer numbers keep their length.
+_SHAPE_DIGITS = r"(?<=\d{5}\.|:\d\d\.)\d+|(?<!\d)\d\d?(?!\d)|\d"
+
 # Clocks that count from an epoch: where they start, and the seconds in one step.
 _COUNTERS = {
     "spreadsheet days": ("1899-12-30", "86400"),
@@ -42,7 +45,7 @@ def guess_formats(orders: DataFrame) -> DataFrame:
     `supporting_rows` counts the rows which that format reads plausibly. The guessed columns
     are null for junk, for impossible dates and for dates far from the row's arrival.
     """
-    shape = r"regexp_replace(regexp_replace(text, r'(?<!\d)\d\d?(?!\d)|(?<=\d{5}\.|:\d\d\.)\d+|\d', '9'), r'\p{L}+', 'a')"
+    shape = rf"regexp_replace(regexp_replace(text, r'{_SHAPE_DIGITS}', '9'), r'\p{{L}}+', 'a')"
     rejected = (
         dated(orders)
         .where("date IS NULL AND order_moment_created IS NOT NULL")

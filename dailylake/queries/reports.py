@@ -14,7 +14,6 @@ from dailylake.plans.reports import (
     DailyReport,
 )
 from dailylake.runtime import concurrently, materialize, scratch_path
-from dailylake.sources.landing import last_arrival
 from dailylake.sources.published import DAY, PublishedReport
 from dailylake.sources.run_log import FIRST_DAY, RunLog, mark_of
 from dailylake.sources.snapshot import Snapshot
@@ -55,7 +54,7 @@ def payment_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     rows = runs.replay_payment_runs(snapshot.runs(), snapshot.tables(*PAYMENT_REPORT.inputs))
     report = PublishedReport(spark, scratch_path(spark, "replay"), rows.schema, PAYMENT_REPORT.keys)
-    report.write_days(rows)
+    report.write_days(materialize(rows))
     return report.read()
 
 
@@ -118,4 +117,4 @@ def _trial_folders(report: DailyReport, snapshot: Snapshot) -> tuple[str, RunLog
 
 
 def _run_date(report: DailyReport, snapshot: Snapshot) -> date:
-    return last_arrival(*snapshot.tables(*report.inputs).values()) or FIRST_DAY
+    return snapshot.zone.last_drop(report.inputs) or FIRST_DAY

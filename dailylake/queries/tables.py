@@ -11,8 +11,7 @@ from dailylake.plans.channels import type_history
 from dailylake.plans.moment_formats import guess_formats
 from dailylake.plans.reports import CHANNEL_REPORT, REPORTS
 from dailylake.plans.runs import mark_changes
-from dailylake.runtime import scratch_path
-from dailylake.sources.files import appending, read_table
+from dailylake.runtime import scratch_path, store
 from dailylake.sources.landing import LandingZone, arrived, last_arrival, periods
 from dailylake.sources.run_log import RunLog, mark_of
 from dailylake.sources.snapshot import Snapshot
@@ -41,18 +40,18 @@ def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pairs behind the channel report as a table."""
     tables = Snapshot(spark, data_dir).tables("orders", "channels", "deliveries")
-    return _stored(facts.delivered_order_facts(**tables), "delivered-orders")
+    return store(facts.delivered_order_facts(**tables), "delivered-orders")
 
 
 def paid_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pairs behind the payment report as a table."""
     tables = Snapshot(spark, data_dir).tables("orders", "payments")
-    return _stored(facts.paid_order_facts(**tables), "paid-orders")
+    return store(facts.paid_order_facts(**tables), "paid-orders")
 
 
 def channel_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods in which each channel had each type as a table."""
-    return _stored(type_history(Snapshot(spark, data_dir).table("channels")), "channel-history")
+    return store(type_history(Snapshot(spark, data_dir).table("channels")), "channel-history")
 
 
 def current_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +85,6 @@ def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_changes(snapshot.runs(), run_log.runs())
 
 
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_path(rows.sparkSession, purpose)
-    appending(rows).save(path)
-    return read_table(rows.sparkSession, path, rows.schema)
-
-
 def _merge_in_batches(drops: DataFrame, merge: Callable[[DataFrame, str], None]) -> str:
     folder = scratch_path(drops.sparkSession, "current")
     for first, last in periods([drops], 2):

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.plans import delivery_views, order_views, payment_views
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT
-from dailylake.runtime import scratch_path
-from dailylake.sources.files import appending, read_table
+from dailylake.runtime import store
 from dailylake.sources.landing import Tables
 from dailylake.sources.snapshot import Snapshot
 
@@ -68,9 +67,7 @@ def daily_total_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary of each day's payments and answer monthly quantiles from those."""
     summaries = payment_views.daily_amount_summaries(_payment_tables(spark, data_dir))
-    path = scratch_path(spark, "payment-summaries")
-    appending(summaries).save(path)
-    return payment_views.monthly_quantiles(read_table(spark, path, summaries.schema))
+    return payment_views.monthly_quantiles(store(summaries, "payment-summaries"))
 
 
 def payment_fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ class Archive:
 
     def store(self, files: DataFrame) -> None:
         """Copy table files into the archive, by arrival day."""
-        appending(files.select(*FILES.names, "ingest_date"), "ingest_date").save(self.zone.path("archive"))
+        copies = appending(files.select(*FILES.names, "ingest_date"), "ingest_date")
+        copies.option("compression", "zstd").save(self.zone.path("archive"))
 
     def record(self, outcomes: DataFrame, run_date: date) -> None:
         """Enter files as consumed; call this only after their rows are written."""

@@ -20,6 +20,9 @@ RECORDS_PER_BLOCK = 256
 
 _NUMERIC_TYPES = ("bigint", "int", "double")
 
+# Matching a whole record takes stack for each field, so wider files are checked field by field.
+_WIDEST_PATTERN = 200
+
 
 def _by_table(values: Mapping[str, str], otherwise: str) -> str:
     cases = " ".join(f"WHEN {literal(table)} THEN {value}" for table, value in values.items())
@@ -96,19 +99,10 @@ def validated(cut: DataFrame) -> DataFrame:
     A record is bad if it has more or fewer fields than the header, or if a declared numeric
     column holds something that is neither missing nor a number of its type.
     """
-    fits = " ".join(f"WHEN '{kind}' THEN {csv.is_number('field', kind)}" for kind in _NUMERIC_TYPES)
-    first_misfit = f"""array_position(zip_with(cells, types, (field, type) ->
-                           {csv.is_missing("field")} OR CASE type {fits} ELSE true END), false)"""
-    verdict = f"""CASE WHEN size(cells) < size(header) THEN -1
-                       WHEN size(cells) > size(header) THEN -2
-                       ELSE int({first_misfit}) END"""
+    types = f"transform(header, name -> get({_DECLARED_TYPES}, int(array_position({_DECLARED}, name)) - 1))"
     judged = _computed_once(
-        _computed_once(
-            cut,
-            types=f"""transform(header, name ->
-                          get({_DECLARED_TYPES}, int(array_position({_DECLARED}, name)) - 1))""",
-        ),
-        verdicts=f"transform(transform(records, record -> {csv.fields('record')}), cells -> {verdict})",
+        _computed_once(cut, types=types, plain_record=_plain_record_pattern(types)),
+        verdicts=f"transform(records, record -> if(regexp_instr(record, plain_record) = 1, 0, {_verdict('record')}))",
     )
     return judged.selectExpr(
         *(name for name in cut.columns if name != "records"),
@@ -123,6 +117,24 @@ def validated(cut: DataFrame) -> DataFrame:
     )
 
 
+def _plain_record_pattern(types: str) -> str:
+    """One expression per header that clears most records without cutting them into fields."""
+    numeric = " ".join(f"WHEN '{kind}' THEN {literal(csv.plain_cell_pattern(kind))}" for kind in _NUMERIC_TYPES)
+    cells = f"transform({types}, type -> CASE type {numeric} ELSE {literal(csv.plain_cell_pattern('string'))} END)"
+    return rf"CASE WHEN size(header) <= {_WIDEST_PATTERN} THEN concat('^', array_join({cells}, ','), r'\z') END"
+
+
+def _verdict(record: str) -> str:
+    """0 for a good record, -1 or -2 for too few or too many fields, else the first bad position."""
+    fits = " ".join(f"WHEN '{kind}' THEN {csv.is_number('field', kind)}" for kind in _NUMERIC_TYPES)
+    return f"""
+        CASE signum(size({csv.cells(record)}) - size(header))
+             WHEN -1 THEN -1
+             WHEN 1 THEN -2
+             ELSE int(array_position(zip_with({csv.fields(record)}, types, (field, type) ->
+                      {csv.is_missing("field")} OR CASE type {fits} ELSE true END), false)) END"""
+
+
 def bad_records(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per bad record of `validated` blocks, with its place, the reason and its text."""
     return checked.selectExpr("file_id", "table_name", *keep, "inline(bad_records)")
@@ -144,13 +156,16 @@ def bind(
         "records",
         f"transform(array({literals(types)}), name -> int(array_position(header, name)) - 1) AS places",
     )
-    cells = placed.selectExpr(
-        *keep, "places", f"explode(transform(records, record -> {csv.fields('record')})) AS cells"
+    fields = (
+        placed.selectExpr(*keep, "places", "explode(records) AS record")
+        .selectExpr(*keep, "places", f"{csv.cells('record')} AS cells")
+        .selectExpr(*keep, *(f"get(cells, places[{i}]) AS cell_{i}" for i in range(len(types))))
+        .selectExpr(*keep, *(f"{csv.unquoted(f'cell_{i}')} AS field_{i}" for i in range(len(types))))
     )
-    return cells.selectExpr(
+    return fields.selectExpr(
         *keep,
         *(
-            f"{csv.typed(f'get(cells, places[{i}])', kind)} AS {identifier(rename.get(name, name))}"
+            f"{csv.typed(f'field_{i}', kind)} AS {identifier(rename.get(name, name))}"
             for i, (name, kind) in enumerate(types.items())
         ),
     )
@@ -162,22 +177,15 @@ def column_evidence(cut: DataFrame, keys: Sequence[str]) -> DataFrame:
     `keys` may use the blocks' columns, `position` (from 1) and `column_name`. Records that
     do not have the header's field count are ignored; columns without records are listed too.
     """
-    fitting = f"""filter(transform(records, record -> {csv.fields("record")}),
-                         cells -> size(cells) = size(header))"""
     carried = [name for name in cut.columns if name in keys]
+    # A record of nulls is added to every block so that each column is seen at least once.
+    cells = f"if(record IS NULL, array_repeat(string(NULL), size(header)), {csv.cells('record')})"
     return (
-        cut.selectExpr(
-            *carried,
-            "header",
-            f"explode(array_append({fitting}, array_repeat(string(NULL), size(header)))) AS cells",
-        )
-        .selectExpr(*carried, "header", "posexplode(cells) AS (place, field)")
-        .selectExpr(
-            *carried,
-            "place + 1 AS position",
-            "header[place] AS column_name",
-            f"CASE WHEN field IS NOT NULL THEN {csv.type_evidence('field')} END AS evidence",
-        )
+        cut.selectExpr(*carried, "header", "explode(array_append(records, NULL)) AS record")
+        .selectExpr(*carried, "header", f"{cells} AS cells")
+        .selectExpr(*carried, "header", "posexplode(if(size(cells) = size(header), cells, NULL)) AS (place, cell)")
+        .selectExpr("*", "place + 1 AS position", "header[place] AS column_name", f"{csv.unquoted('cell')} AS field")
+        .selectExpr("*", f"CASE WHEN field IS NOT NULL THEN {csv.type_evidence('field')} END AS evidence")
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(bit_or(evidence), 0) AS evidence"),

@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute and with its scheme."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, located = _locate(spark, pattern)

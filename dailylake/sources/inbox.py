@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from dailylake.functions.moments import day_folder
 from dailylake.functions.sql import is_in
 from dailylake.operators.skew import lookup
 from dailylake.schemas import struct_of
+from dailylake.sources.files import exists, qualified
 
 FILES = struct_of(
     {
@@ -33,13 +35,13 @@ def read_inbox(spark: SparkSession, folder: str, inbox_id: int = 0) -> DataFrame
     Spark lists neither empty files nor names that start with `_` or `.`. Arrival times are
     the modification times in the session's time zone.
     """
-    return _as_files(_list(spark, folder), f"bigint({inbox_id:d})")
+    return _as_files(_list(spark, folder, "*.csv"), f"bigint({inbox_id:d})")
 
 
 def read_inboxes(spark: SparkSession, root: str) -> DataFrame:
     """`read_inbox` for every folder `<root>/<inbox id>/`, in one scan."""
     inbox_id = r"try_cast(regexp_extract(path, r'/(\d+)/[^/]+$', 1) AS bigint)"
-    return _as_files(_list(spark, f"{root.rstrip('/')}/[0-9]*"), inbox_id).where("inbox_id IS NOT NULL")
+    return _as_files(_list(spark, root, "[0-9]*/*.csv"), inbox_id).where("inbox_id IS NOT NULL")
 
 
 def table_files(files: DataFrame) -> DataFrame:
@@ -89,8 +91,16 @@ def with_last_of_slot(files: DataFrame, contenders: DataFrame) -> DataFrame:
     )
 
 
-def _list(spark: SparkSession, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(pattern)
+def _list(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The files that match `pattern` under `root`, but not those in folders that match it."""
+    pattern = f"{qualified(spark, root).rstrip('/')}/{pattern}"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        return reader.load(pattern).where(f"regexp_count(path, '/') = {pattern.count('/')}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not exists(spark, root):
+            raise
+    return reader.load([])
 
 
 def _as_files(listed: DataFrame, inbox_id: str) -> DataFrame:

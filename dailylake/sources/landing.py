@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.functions.sql import literal
 from dailylake.runtime import concurrently
-from dailylake.schemas import landed_schema, require, required_columns
-from dailylake.sources.files import exists, folder_name, no_rows, replacing, write_empty_partition
+from dailylake.schemas import landed_schema, require, required_columns, struct_of
+from dailylake.sources.files import exists, folder_name, no_rows, read_table, replacing, write_empty_partition
 from dailylake.sources.run_log import RunLog
 
 Tables = Mapping[str, DataFrame]
@@ -104,6 +104,11 @@ class LandingZone:
         reads = (partial(self.read, table, first, last) for table in tables)
         return dict(zip(tables, concurrently(self.spark, reads)))
 
+    def last_drop(self, tables: Iterable[str]) -> date | None:
+        """The latest arrival day of any of the tables."""
+        days = struct_of({"ingest_date": "date"})
+        return last_arrival(*(read_table(self.spark, self.table_path(table), days) for table in tables))
+
     def write_drops(self, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Store whole drops. Each day in `rows` replaces that day; other days stay.
 

@@ -45,7 +45,7 @@ class RunLog:
 
     def record(self, job: str, run_date: date) -> None:
         """Log a run; call this only after its output is written."""
-        run = self.spark.sql(f"SELECT {literal(job)} AS job_name, {literal(run_date)} AS run_date, now() AS finished_at")
+        run = self.spark.sql(f"SELECT {literal(job)}, {literal(run_date)}, now()").toDF(*RUNS.names)
         appending(run).save(f"{self.path}/writer={folder_name(job)}")
 
     def extend(self, runs: DataFrame) -> None:

@@ -30,11 +30,12 @@ def ingest_files(files: DataFrame, table: str, folder: str) -> DataStreamWriter:
         arrivals = csv_files.opened(batch)
         checked = materialize(csv_files.validated(csv_files.blocks(arrivals.where("valid"), ["ingest_date"])))
         rows = csv_files.bind(checked, DECLARED[table], ["file_id", "ingest_date"])
+        bad = csv_files.bad_records(checked).hint("rebalance")
         concurrently(
             batch.sparkSession,
             [
                 partial(append_batch, by_arrival_day(rows), output_path(folder), batch_id, "ingest_date"),
-                partial(append_batch, csv_files.bad_records(checked).hint("rebalance"), f"{folder}/quarantine", batch_id),
+                partial(append_batch, bad, f"{folder}/quarantine", batch_id),
             ],
         )
         append_batch(arrivals.select("file_id", *FILE_IDENTITY, "encoding", "valid"), f"{folder}/consumed", batch_id)

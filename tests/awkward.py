@@ -42,11 +42,11 @@ _FILES = [
     ("orders.csv", 14, 3, _ORDERS.replace(",", ";")),
     ("orders.csv", 15, 1, f'{_ORDERS}\n2021,11,13,2021-11-13,1,3,3,FINISHED,1,1,1,"{"x,""y" * 20000}"'),
     ("deliveries.csv", 13, 1, f"{_DELIVERIES}\n1,DELIVERED,1.5\n1.0,DELIVERED,1\n2,DELIVERED,1d\n2,,Infinity"),
-    ("deliveries.csv", 13, 1, f'{_DELIVERIES}\n"1","DELIVERED","NULL"\n2,DELIVERED,7\n٣,x,1\n1,x,0x10\n1,x,\t1\n,,\n""'),
-    ("deliveries.csv", 14, 1, f"﻿{_DELIVERIES}\n3,DELIVERED,2 \n9223372036854775808,😀,1\n".encode("utf-16-be")),
-    ("deliveries.csv", 15, 1, f"﻿{_DELIVERIES}\n".encode("utf-16-le") + b"\x00\xd8\x41\x00"),
-    ("deliveries.csv", 15, 2, f"﻿{_DELIVERIES}\n".encode("utf-16-le") + b"1"),
-    ("deliveries.csv", 16, 1, f"﻿{_DELIVERIES}\n".encode() + b"1,\xe9,1"),
+    ("deliveries.csv", 13, 1, f'{_DELIVERIES}\n"1",DELIVERED,"NULL"\n2,DELIVERED,7\n٣,x,1\n1,x,0x10\n1,x,\t1\n,,\n""'),
+    ("deliveries.csv", 14, 1, f"\ufeff{_DELIVERIES}\n3,DELIVERED,2 \n9223372036854775808,😀,1\n".encode("utf-16-be")),
+    ("deliveries.csv", 15, 1, f"\ufeff{_DELIVERIES}\n".encode("utf-16-le") + b"\x00\xd8\x41\x00"),
+    ("deliveries.csv", 15, 2, f"\ufeff{_DELIVERIES}\n".encode("utf-16-le") + b"1"),
+    ("deliveries.csv", 16, 1, f"\ufeff{_DELIVERIES}\n".encode() + b"1,\xe9,1"),
     ("deliveries.csv", 17, 1, _DELIVERIES),
     ("payments.csv", 13, 1, f"{_PAYMENTS},Note,note,inbox_id,a.b `c`\n1,1,0,CASH,PAID,A,b,07,'${{x}}'\n"),
     ("payments.csv", 14, 1, f"{_PAYMENTS},Note,note,inbox_id,a.b `c`\n1,1,0,CASH,PAID,A,b,07,'${{x}}'\n"),
@@ -99,7 +99,7 @@ def _additions(dice: random.Random) -> dict[str, list[dict]]:
             "order_created_day": dice.choice([created.day] * 9 + [None, -3, 0]),
             "order_created_month": created.month,
             "order_created_year": created.year,
-            "order_note": dice.choice([None, "", "😀", "￿"]),
+            "order_note": dice.choice([None, "", "😀", "\uffff"]),
             "ingest_date": arrival(),
         }
 
@@ -149,12 +149,13 @@ def _additions(dice: random.Random) -> dict[str, list[dict]]:
         {**file, "size_bytes": len(file["file_bytes"]) + off, "archived_on": date(2021, 11, 14)}
         for file, off in [(files[3], 0), (files[3], 0), (files[5], 0), (files[7], 1)]
     ]
+    runs = [{"job_name": name, "run_date": date(2021, 8, 1)} for name in ("payment_report", "", "relatório/1")]
     return {
         "landed_orders": with_repeats(order, 250),
         "landed_deliveries": with_repeats(delivery, 40),
         "landed_payments": with_repeats(payment, 60),
         "landed_channels": with_repeats(channel, 40),
-        "job_runs": [{"job_name": name, "run_date": date(2021, 8, 1)} for name in ("payment_report", "", "relatório/1")],
+        "job_runs": runs,
         "inbox_files": files,
         "archived_files": consumed,
     }

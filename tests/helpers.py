@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +49,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for a job that is killed midway."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, times: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the first calls of a function raise `Stop`, before or `after` doing their work."""
+    original, calls = getattr(owner, name), count()
+
+    def interrupted(*arguments):
+        if next(calls) >= times:
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise Stop
+
+    with patch.object(owner, name, interrupted):
+        yield
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a snapshot."""
     connection = duckdb.connect()

@@ -187,6 +187,6 @@ def test_nightly_run(spark, data_dir, files, landed):
 
 
 def test_stream_ingest_deliveries(spark, data_dir, files):
-    valid = [file for file in files if file.valid]
-    expected = [(file.file_id, file.day, *file.declared_values(record)) for file, record in records(valid, "deliveries")]
+    loaded = records([file for file in files if file.valid], "deliveries")
+    expected = [(file.file_id, file.day, *file.declared_values(record)) for file, record in loaded]
     assert_same_rows(streams.stream_ingest_deliveries(spark, data_dir), expected)
