@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from dailylake.plans.reports import REPORTS
 from dailylake.sources.inbox import read_inbox, read_inboxes
 from dailylake.sources.landing import LandingZone
 
+_LARGE_FILE_BYTES = 64 * 2**20
+
 _REFRESHES = {"all": publish_all, "late": refresh_late, "window": refresh_window}
 
 
@@ -53,8 +56,8 @@ def _migrate(zone: LandingZone, options: argparse.Namespace) -> dict:
 
 
 def _inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    files = read_inbox(spark, options.inbox) if options.inbox else read_inboxes(spark, options.inboxes)
-    return in_unicode(files) if options.guess_code_pages else files
+    read = partial(read_inbox, spark, options.inbox) if options.inbox else partial(read_inboxes, spark, options.inboxes)
+    return in_unicode(read()) if options.guess_code_pages else read(split_above=_LARGE_FILE_BYTES)
 
 
 def _file_counts(outcomes: DataFrame) -> dict[str, int]:

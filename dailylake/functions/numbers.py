@@ -47,12 +47,20 @@ def rest(value: str) -> str:
              ELSE 0 END"""
 
 
-def sum_parts(name: str, value: str, weight: str = "1") -> list[str]:
-    """Aggregates `<name>_units` and `<name>_rest`, which make up an exact weighted sum."""
-    return [
-        f"coalesce(sum({units(value)} * {weight}), 0) AS {name}_units",
-        f"coalesce(sum({rest(value)} * {weight}), 0) AS {name}_rest",
-    ]
+def parts_of(name: str, value: str, weight: str = "1") -> dict[str, str]:
+    """The columns `<name>_units` and `<name>_rest` of a finite or null value times its weight."""
+    return {f"{name}_units": f"{units(value)} * {weight}", f"{name}_rest": f"{rest(value)} * {weight}"}
+
+
+def sum_parts(name: str, value: str) -> list[str]:
+    """Aggregates that add up the `parts_of` a value, and so make up its exact sum."""
+    return [f"coalesce(sum({part}), 0) AS {column}" for column, part in parts_of(name, value).items()]
+
+
+def merge_parts(name: str, condition: str = "true") -> list[str]:
+    """Aggregates that add up the `sum_parts` called `name` of the rows that meet `condition`."""
+    columns = (f"{name}_units", f"{name}_rest")
+    return [f"coalesce(sum({column}) FILTER (WHERE {condition}), 0) AS {column}" for column in columns]
 
 
 def exact_sum(name: str) -> str:

@@ -77,7 +77,7 @@ def ingest(
             landing = staged.join(new_ids.where("status = 'landed'"), "file_id", "semi")
             steps = [
                 partial(_land_tables, landing, outcomes.where("status = 'landed'"), zone),
-                partial(quarantine, staged, zone),
+                partial(quarantine, _numbered_bad_records(staged), zone),
                 partial(archive.store, files.join(new_ids, "file_id", "semi")),
             ]
             concurrently(zone.spark, steps)
@@ -86,9 +86,8 @@ def ingest(
     return outcomes
 
 
-def quarantine(checked: DataFrame, zone: LandingZone) -> None:
-    """Add the bad records of validated blocks to the zone's quarantine, each once."""
-    bad = csv_files.bad_records(checked, _ORIGIN_OF_BLOCK)
+def quarantine(bad: DataFrame, zone: LandingZone) -> None:
+    """Add bad records, with the columns of `QUARANTINE`, to the zone's quarantine, each once."""
     unseen = bad.join(read_quarantine(zone), ["ingest_date", "file_id", "record_no"], "anti")
     appending(by_arrival_day(unseen.select(*QUARANTINE.names)), "ingest_date").save(zone.path("quarantine"))
 
@@ -134,6 +133,21 @@ def _checked_blocks(files: DataFrame, *keep: str) -> DataFrame:
     return csv_files.validated(csv_files.blocks(readable, [*_ORIGIN_OF_BLOCK, *keep]))
 
 
+def _numbered_bad_records(staged: DataFrame) -> DataFrame:
+    """The staged bad records, counted through all parts of their file."""
+    earlier = "PARTITION BY file_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    bad = csv_files.bad_records(staged, [*_ORIGIN_OF_BLOCK, "part"])
+    offsets = (
+        staged.groupBy("file_id", "part")
+        .agg(F.expr("sum(good_rows + bad_rows) AS records"))
+        .selectExpr("file_id", "part", f"sum(records) OVER ({earlier}) AS before")
+        .where("before > 0")
+    )
+    return bad.join(offsets, ["file_id", "part"], "left").withColumn(
+        "record_no", F.expr("record_no + coalesce(before, 0)")
+    )
+
+
 def _triage(staged: DataFrame, archive: Archive) -> DataFrame:
     """One row per staged file, with its status and, if it is new and valid, its record counts."""
     upload = [*FILE_SLOT, "modified_at", "file_id"]
@@ -228,7 +242,7 @@ def _rebuild_table(
     archived = (
         table_files(of_tables(archive.files(), [columns.table]))
         .join(entries.join(slots, list(_ORIGIN_OF_BLOCK), "anti"), "file_id", "semi")
-        .dropDuplicates(["file_id"])
+        .dropDuplicates(["file_id", "part"])
     )
     recast = {
         column.stored_as: F.expr(f"cast({identifier(column.stored_as)} AS {columns.types[name]})")

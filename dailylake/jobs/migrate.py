@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.csv import TYPE_BY_EVIDENCE
 from dailylake.functions.moments import day_folder
-from dailylake.functions.numbers import finite, rounded_sum, sum_parts
+from dailylake.functions.numbers import finite, merge_parts, rounded_sum, sum_parts
 from dailylake.functions.sql import identifier
 from dailylake.runtime import concurrently
 from dailylake.schemas import DECLARED
@@ -83,7 +83,8 @@ def payment_control_totals(payments: DataFrame) -> DataFrame:
         per_payment.groupBy("ingest_date")
         .agg(
             F.expr("count(payment_id) AS distinct_payments"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("row_count", "amount_units", "amount_rest")),
+            F.expr("sum(row_count) AS row_count"),
+            *map(F.expr, merge_parts("amount")),
         )
         .withColumn("folder", day_folder("ingest_date"))
         .selectExpr(

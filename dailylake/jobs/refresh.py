@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dailylake.operators.pruning import near_keys_of
 from dailylake.operators.skew import lookup
 from dailylake.operators.statistics import summarize
 from dailylake.plans.facts import CREATED_DAY
@@ -82,7 +84,8 @@ def refresh_late(
         return _waiting(report, missing)
     days = materialize(report.affected_days(tables, since or run_log.mark(report.name)))
     if exists(zone.spark, folder):
-        tables = {**tables, "orders": orders_on(tables["orders"], days)}
+        orders = orders_on(tables["orders"], days)
+        tables = {**tables, "orders": orders, report.partner: near_keys_of(tables[report.partner], orders, report.link)}
     rows, unreadable = _summarize(report, tables)
     published(zone.spark, report, folder).rewrite(rows, days)
     run_log.record(report.name, run_date)
@@ -119,7 +122,9 @@ def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
 
 def _summarize(report: DailyReport, tables: Tables) -> tuple[DataFrame, int]:
     """The report's rows and its number of undated pairs, from one pass over the inputs."""
-    summary = materialize(summarize(report.observe(tables), report.keys, report.measures, counts=PAIR_COUNT))
+    is_reported = " AND ".join(f"{key} IS NOT NULL" for key in report.keys)
+    observed = report.observe(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
+    summary = materialize(summarize(observed, report.keys, report.measures, counts=PAIR_COUNT))
     unreadable = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)").first()[0]
     if unreadable:
         log.warning("%s: %d pairs have no readable creation time", report.name, unreadable)

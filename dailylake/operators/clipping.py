@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dailylake.operators.skew import lookup
 from dailylake.operators.statistics import VALUES_PER_TASK
 from dailylake.operators.totals import merged, of_values, with_statistics
-from dailylake.runtime import materialize, parallelism
+from dailylake.runtime import materialize
 
 # A value exactly on the limit stays, even if floating point puts it a hair beyond.
 _SLACK = 1 + 1e-12
@@ -73,11 +73,7 @@ def _within_tasks(counted: DataFrame, key: str, limit: float) -> DataFrame:
             }
         )
 
-    return (
-        counted.repartition(parallelism(counted.sparkSession), key)
-        .groupBy(key)
-        .applyInArrow(clip, f"{key} {dict(counted.dtypes)[key]}, {_FIGURES}")
-    )
+    return counted.groupBy(key).applyInArrow(clip, f"{key} {dict(counted.dtypes)[key]}, {_FIGURES}")
 
 
 def _across_tasks(counted: DataFrame, key: str, limit: float) -> DataFrame:

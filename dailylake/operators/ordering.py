@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.sql import identifier, identifiers, literals
-from dailylake.runtime import materialize, parallelism
+from dailylake.runtime import materialize, tasks_for
 
 
 def running_total(
-    rows: DataFrame, groups: Sequence[str], order: str, amount: str, *, sliced: bool = False
+    rows: DataFrame, groups: Sequence[str], order: str, amount: str, *, slices: int = 0
 ) -> DataFrame:
     """Add each group's `total` of `amount` and its `running` sum in ascending `order`.
 
-    One task sorts a whole group unless `sliced` is set. Then the rows are cut into ranges of
-    equal size, each is summed on its own, and only the ranges' sums meet in one task.
+    One task sorts a whole group unless a number of `slices` is given. Then the rows are cut
+    into ranges of equal size, each is summed on its own, and only those sums meet in one task.
     """
-    if not sliced:
+    if not slices:
         return rows.selectExpr("*", *_window_sums(amount, groups, order))
     place = [*groups, "slice"]
-    slices = materialize(
-        rows.repartitionByRange(parallelism(rows.sparkSession), *groups, order).selectExpr(
+    sliced = materialize(
+        rows.repartitionByRange(slices, *groups, order).selectExpr(
             "*", "spark_partition_id() AS slice"
         )
     ).selectExpr("*", f"struct({identifiers(place)}) AS place")
     offsets = (
-        slices.groupBy(*place)
+        sliced.groupBy(*place)
         .agg(F.expr(f"sum({amount}) AS in_slice"))
         .selectExpr("*", *_window_sums("in_slice", groups, "slice"))
         .selectExpr(
@@ -35,7 +35,7 @@ def running_total(
         )
     )
     window = f"PARTITION BY place ORDER BY {identifier(order)} ROWS UNBOUNDED PRECEDING"
-    return slices.join(offsets, "place").selectExpr(
+    return sliced.join(offsets, "place").selectExpr(
         *map(identifier, rows.columns),
         f"before + sum({amount}) OVER ({window}) AS running",
         "total",
@@ -47,10 +47,10 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Sorted ranges are numbered in parallel; only one count per range is collected.
     """
-    count = parallelism(rows.sparkSession)
+    rows = materialize(rows)
+    count = tasks_for(rows.sparkSession, rows.count())
     slices = materialize(
-        materialize(rows)
-        .repartitionByRange(count, *order)
+        rows.repartitionByRange(count, *order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS serial")
     )

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.functions.numbers import finite, parts_of
 from dailylake.functions.sql import identifier, is_in
-from dailylake.operators.skew import JoinProfile, profile_join, salted_join, with_salt
+from dailylake.operators.skew import JoinProfile, join_on_salt, profile_join, salted_join, with_salt
 from dailylake.operators.statistics import histogram, observations
 
 
@@ -51,9 +52,36 @@ def observe_pairs(
     if not profile.crowded:
         return _by_join(left, right, key, also_on, profile)
     crowded = is_in(identifier(key), profile.crowded)
-    return _by_join(
-        left.where(f"NOT {crowded}"), right.where(f"NOT {crowded}"), key, also_on, profile
-    ).unionByName(_by_weight(left.where(crowded), right.where(crowded), key, also_on, profile))
+    others = replace(profile, heavy={k: sizes for k, sizes in profile.heavy.items() if k not in profile.crowded})
+    joined = _by_join(left.where(f"NOT {crowded}"), right.where(f"NOT {crowded}"), key, also_on, others)
+    return joined.union(_by_weight(left.where(crowded), right.where(crowded), key, also_on, profile))
+
+
+def sum_pairs(left: Side, right: Side, key: str, profile: JoinProfile | None = None) -> DataFrame:
+    """Partial sums over the inner join on `key`, for callers that need no median.
+
+    The result has both sides' groups, `pairs`, and the `sum_parts` of each of the right
+    side's measures. Where ids are crowded, each side is totalled per id before the join.
+    """
+    profile = profile or profile_join(left.rows, right.rows, key)
+    parts = {
+        name: part
+        for measure in right.measures
+        for name, part in parts_of(measure, finite(identifier(measure)), right.weight).items()
+    }
+
+    def totalled(side: Side, amounts: dict[str, str]) -> DataFrame:
+        if profile.multiplies:
+            sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
+            return side.rows.groupBy(key, *side.groups).agg(*sums)
+        return side.rows.selectExpr(key, *side.groups, *(f"{amount} AS {name}" for name, amount in amounts.items()))
+
+    pairs = salted_join(
+        totalled(left, {"m": left.weight}), totalled(right, {"n": right.weight, **parts}), key, profile=profile
+    )
+    return pairs.selectExpr(
+        *left.groups, *right.groups, "bigint(m) * n AS pairs", *(f"m * {name} AS {name}" for name in parts)
+    )
 
 
 def _by_join(
@@ -88,15 +116,9 @@ def _by_weight(
         partners = other.rows.groupBy(*on, *other.groups).agg(
             F.expr(f"sum({other.weight}) AS partners")
         )
-        return (
-            with_salt(values, key, profile, split=heavy)
-            .join(with_salt(partners, key, profile, copy=heavy).hint("merge"), [*on, "salt"])
-            .selectExpr(
-                *map(identifier, [*also_on, *left.groups, *right.groups]),
-                "measure",
-                "value",
-                "weight * partners AS weight",
-            )
+        salted = with_salt(values, key, profile, split=heavy), with_salt(partners, key, profile, copy=heavy)
+        return join_on_salt(*salted, on, multiplies=True).selectExpr(
+            *map(identifier, [*also_on, *left.groups, *right.groups]), "measure", "value", "weight * partners AS weight"
         )
 
     sides = [(left, right, 0), (right, left, len(left.measures))]

@@ -3,7 +3,6 @@
 Everything here only decides where rows meet. The joined rows are the same in every case.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.sql import identifier, identifiers, is_in
+from dailylake.runtime import full_width
 
 BROADCAST_ROWS = 200_000
 
 # Work, in rows or pairs, that one key may bring to one task before it is salted.
 WORK_PER_SALT = 25_000
-MAX_SALTS = 4096
 MAX_HEAVY_KEYS = 1000
 
-# Heavy keys are spotted among one key in a hundred, so looking for them shuffles next to nothing.
-_PROBE_RATE = 0.01
-_PROBED_PAIRS_NOISE = 100
-_TOLERATED_FAN_OUT = 4
+# Pairs per row up to which producing the pairs is cheaper than counting partners first.
+TOLERATED_FAN_OUT = 4
+
+# Heavy keys stand out among one row in a hundred, so looking for them shuffles next to nothing.
+# Fewer pairs than `_CHANCE_PAIRS` among those rows may be chance.
+_PROBE_STEP = 100
+_CHANCE_PAIRS = 100
 
 
 @dataclass(frozen=True)
@@ -36,48 +38,53 @@ class JoinProfile:
 
     heavy: Mapping[int, tuple[int, int]] = field(default_factory=dict)
     fans_out: bool = False
+    max_salts: int = 64
 
     @property
     def crowded(self) -> list[int]:
         """Heavy keys that repeat on both sides, so that their pairs outnumber their rows."""
-        return [key for key, sizes in self.heavy.items() if min(sizes) > _TOLERATED_FAN_OUT]
+        return [key for key, sizes in self.heavy.items() if min(sizes) > TOLERATED_FAN_OUT]
+
+    @property
+    def multiplies(self) -> bool:
+        """Whether a plain join would give far more pairs than there are rows."""
+        return self.fans_out or bool(self.crowded)
 
     def salts(self, key: int) -> int:
-        """Over how many tasks a heavy key is spread; a power of two."""
+        """Into how many parts a heavy key is split; few different numbers occur."""
         left, right = self.heavy[key]
-        needed = math.ceil(max(left * right, left + right) / WORK_PER_SALT)
-        return min(1 << max(needed - 1, 0).bit_length(), MAX_SALTS)
+        needed = max(left * right, left + right) // WORK_PER_SALT
+        return min(1 << needed.bit_length(), self.max_salts)
 
 
 def profile_join(left: DataFrame, right: DataFrame, key: str) -> JoinProfile:
-    """Find the heavy values of the integer column `key`, reading that column alone."""
+    """Find the heavy values of the integer column `key` and count their rows exactly.
+
+    Suspects come from a probe of the keys. A key that it overlooks is joined like any other.
+    """
     keys = (
         left.selectExpr(f"{identifier(key)} AS key", "1 AS m", "0 AS n")
         .union(right.selectExpr(identifier(key), "0", "1"))
         .where("key IS NOT NULL")
     )
     sums = [F.expr("sum(m) AS m"), F.expr("sum(n) AS n")]
-    suspect = f"m + n > {WORK_PER_SALT * _PROBE_RATE} OR double(m) * n > {_PROBED_PAIRS_NOISE}"
+    is_suspect = f"m + n > {WORK_PER_SALT // _PROBE_STEP} OR double(m) * n > {_CHANCE_PAIRS}"
+    # One row for all ordinary keys together, under a null key, and then the worst suspects.
     probed = (
-        keys.sample(_PROBE_RATE, seed=0)
+        keys.sample(1 / _PROBE_STEP, seed=0)
         .groupBy("key")
         .agg(*sums)
-        .groupBy(F.expr(f"CASE WHEN {suspect} THEN key END AS key"))
+        .groupBy(F.expr(f"CASE WHEN {is_suspect} THEN key END AS key"))
         .agg(F.expr("sum(m + n) AS rows"), F.expr("sum(double(m) * n) AS pairs"))
         .orderBy(F.expr("key IS NOT NULL"), F.expr("-(rows + pairs)"))
         .take(MAX_HEAVY_KEYS + 1)
     )
     fans_out = len(probed) > MAX_HEAVY_KEYS or any(
-        row.key is None and row.pairs * (1 / _PROBE_RATE) > _tolerated_pairs(row.rows)
-        for row in probed
+        (row.pairs - _CHANCE_PAIRS) * _PROBE_STEP > TOLERATED_FAN_OUT * row.rows for row in probed if row.key is None
     )
     suspects = [row.key for row in probed if row.key is not None]
     counted = keys.where(is_in("key", suspects)).groupBy("key").agg(*sums).collect() if suspects else []
-    return JoinProfile({row.key: (row.m, row.n) for row in counted}, fans_out)
-
-
-def _tolerated_pairs(probed_rows: int) -> float:
-    return _TOLERATED_FAN_OUT * probed_rows + _PROBED_PAIRS_NOISE / _PROBE_RATE
+    return JoinProfile({row.key: (row.m, row.n) for row in counted}, fans_out, 8 * full_width(left.sparkSession))
 
 
 def with_salt(
@@ -125,8 +132,15 @@ def salted_join(
     profile = profile or profile_join(left, right, key)
     if not profile.heavy:
         return left.join(right.hint("merge"), [key, *also_on])
-    left, right = salt_both(left, right, key, profile)
-    return left.join(right.hint("merge"), [key, *also_on, "salt"]).drop("salt")
+    return join_on_salt(*salt_both(left, right, key, profile), [key, *also_on], profile.multiplies)
+
+
+def join_on_salt(left: DataFrame, right: DataFrame, keys: Sequence[str], multiplies: bool) -> DataFrame:
+    """Join salted sides. Spark sizes tasks by their input, so a join that `multiplies` is kept wide."""
+    on = [*keys, "salt"]
+    if multiplies:
+        left, right = (side.repartition(full_width(side.sparkSession), *on) for side in (left, right))
+    return left.join(right.hint("merge"), on).drop("salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -19,7 +19,7 @@ from dailylake.functions.numbers import finite, rounded_midpoint
 from dailylake.functions.sql import identifier
 from dailylake.operators.ordering import running_total
 from dailylake.operators.totals import merged, of_values, with_statistics
-from dailylake.runtime import materialize, parallelism
+from dailylake.runtime import materialize, tasks_for
 
 STATISTICS = ("sum", "mean", "median", "min", "max", "std", "var")
 
@@ -67,11 +67,7 @@ def summarize(
     """
     counts = counts or {}
     series = [*keys, "measure"]
-    counted = materialize(histogram(observed, keys))
-    sliced = not counted.groupBy(*keys).count().where(f"count > {values_per_task}").isEmpty()
-    if not sliced:
-        counted = counted.repartition(parallelism(observed.sparkSession), *keys)
-    ranked = running_total(counted, series, "value", "if(value IS NULL, 0, weight)", sliced=sliced)
+    ranked = _ranked(materialize(histogram(observed, keys)), keys, values_per_task)
     totals = (
         of_values(ranked, [*series, "running", "total"])
         .selectExpr("*", "least AS value")
@@ -119,3 +115,13 @@ def one_row_per_group(
             for at, source, name in cells
         )
     )
+
+
+def _ranked(counted: DataFrame, keys: Sequence[str], values_per_task: int) -> DataFrame:
+    """Add to a histogram the `running` and `total` number of values of each group and measure."""
+    size = counted.count()
+    tasks = tasks_for(counted.sparkSession, size)
+    series, filled = [*keys, "measure"], "if(value IS NULL, 0, weight)"
+    if size <= values_per_task or counted.groupBy(*keys).count().where(f"count > {values_per_task}").isEmpty():
+        return running_total(counted.repartition(tasks, *keys), series, "value", filled)
+    return running_total(counted, series, "value", filled, slices=max(tasks, size // VALUES_PER_TASK))

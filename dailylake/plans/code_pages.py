@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from dailylake.functions.encodings import FALLBACK
 from dailylake.functions.sql import literals
 from dailylake.operators.skew import lookup
-from dailylake.runtime import materialize, parallelism
+from dailylake.runtime import cores, materialize
 from dailylake.sources.csv_files import with_text
-from dailylake.sources.inbox import FILES, table_files
+from dailylake.sources.inbox import table_files
 
 # Python codec names, in the order of preference among equally good readings.
 CODE_PAGES = (
@@ -68,7 +68,7 @@ def guess_code_pages(inbox: DataFrame) -> DataFrame:
 def in_unicode(inbox: DataFrame) -> DataFrame:
     """The table files of `inbox`, legacy ones re-encoded as UTF-8, ready to be ingested."""
     content = F.expr("if(guessed, encode(text, 'UTF-8'), file_bytes)")
-    return _decoded(inbox).withColumn("file_bytes", content).select(*FILES.names)
+    return _decoded(inbox).withColumn("file_bytes", content).select(*inbox.columns)
 
 
 def _decoded(inbox: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _choices(files: DataFrame) -> DataFrame:
         .groupBy("file_id", "word")
         .count()
     )
-    words = doubtful.select("word").distinct().repartition(parallelism(files.sparkSession))
+    words = doubtful.select("word").distinct().repartition(cores(files.sparkSession))
     scores = _scored_readings(words, _character_shares(files.where("NOT guessed")))
     return (
         lookup(doubtful, scores, ["word"])

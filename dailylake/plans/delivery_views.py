@@ -106,7 +106,7 @@ def cost_per_km(tables: Tables) -> DataFrame:
     profile = profile_join(orders, legs, _LINK)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
-        if profile.crowded or profile.fans_out:
+        if profile.multiplies:
             return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
         return rows.selectExpr("*", f"1 AS {name}")
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from dailylake.functions.sql import literal
 from dailylake.operators.pairing import Side, observe_pairs
+from dailylake.operators.pruning import near_keys_of
 from dailylake.operators.skew import lookup, profile_join
 from dailylake.operators.statistics import STATISTICS, summarize
 from dailylake.plans.channels import retyped_since
@@ -81,12 +82,9 @@ class DailyReport:
         is_new = f"ingest_date >= {literal(mark)}"
         orders = tables["orders"].withColumnsRenamed(CREATED_DAY)
         earlier = orders.where(f"NOT {is_new}")
-        new_links = tables[self.partner].where(is_new).select(self.link).distinct()
-        touched = (
-            orders.where(is_new)
-            .union(lookup(earlier, new_links, [self.link], "semi"))
-            .selectExpr(*DAY, "true AS changed")
-        )
+        new_links = tables[self.partner].where(is_new).select(self.link)
+        relinked = lookup(near_keys_of(earlier, new_links, self.link), new_links.distinct(), [self.link], "semi")
+        touched = orders.where(is_new).union(relinked).selectExpr(*DAY, "true AS changed")
         if "channels" in self.inputs:
             retyped = lookup(earlier, retyped_since(tables["channels"], mark), ["channel_id"])
             touched = touched.union(retyped.select(*DAY, "changed"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.moments import days_between
-from dailylake.functions.numbers import rounded_sum, sum_parts
+from dailylake.functions.numbers import merge_parts, rounded_sum
 from dailylake.functions.sql import is_in, literal, literals
-from dailylake.operators.pairing import Side, observe_pairs
+from dailylake.operators.pairing import Side, observe_pairs, sum_pairs
 from dailylake.operators.skew import lookup, profile_join
 from dailylake.operators.statistics import summarize
 from dailylake.plans.drops import drop_sizes
@@ -101,7 +101,7 @@ def missed_payments(runs: DataFrame, tables: Tables) -> DataFrame:
     last_run = windows.agg(F.max("run_date")).first()[0]
     is_pending = f"later > {literal(last_run)}" if last_run else "true"
     reach = _window_days(windows).groupBy(F.expr("ingest_date AS earlier")).agg(F.expr("max(run_date) AS reach"))
-    pairs = observe_pairs(
+    pairs = sum_pairs(
         Side(finished(tables["orders"]).withColumnRenamed("ingest_date", "ordered"), ["date", "ordered"]),
         Side(tables["payments"].where(PAID), ["payment_method", "ingest_date"], ["payment_amount"]),
         "payment_order_id",
@@ -114,10 +114,10 @@ def missed_payments(runs: DataFrame, tables: Tables) -> DataFrame:
         )
         .groupBy(*keys)
         .agg(
-            *(F.expr(f"sum(if(fate = '{fate}', weight, 0)) AS {fate}_pairs") for fate in fates),
-            *map(F.expr, sum_parts("missed", "if(fate = 'missed', value, NULL)", "weight")),
+            *(F.expr(f"sum(if(fate = '{fate}', pairs, 0)) AS {fate}_pairs") for fate in fates),
+            *map(F.expr, merge_parts("payment_amount", "fate = 'missed'")),
         )
-        .selectExpr(*keys, *(f"{fate}_pairs" for fate in fates), f"{rounded_sum('missed')} AS missed_amount")
+        .selectExpr(*keys, *(f"{fate}_pairs" for fate in fates), f"{rounded_sum('payment_amount')} AS missed_amount")
     )
 
 

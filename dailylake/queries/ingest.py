@@ -80,8 +80,9 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bad records of all valid files to a quarantine table and list them."""
     valid = csv_files.opened(table_files(Snapshot(spark, data_dir).inbox())).where("valid")
     zone = _empty_zone(spark)
-    quarantine(csv_files.validated(csv_files.blocks(valid, ["inbox_id", "ingest_date"])), zone)
-    return read_quarantine(zone).drop("record_text", "inbox_id", "ingest_date")
+    origin = ["inbox_id", "ingest_date"]
+    quarantine(csv_files.bad_records(csv_files.validated(csv_files.blocks(valid, origin)), origin), zone)
+    return read_quarantine(zone).drop("record_text", *origin)
 
 
 def inbox_to_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
+
+_ROWS_PER_TASK = 200_000
+_FEWEST_ROWS_PER_TASK = 10_000
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="dailylake-")
     if not context.getCheckpointDir():
@@ -52,11 +59,19 @@ def store(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Task count for stages whose cost is not told by their bytes, so must not be coalesced."""
-    return max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def full_width(spark: SparkSession) -> int:
+    """The task count of a shuffle that adaptive execution does not coalesce."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """A task count for rows that cost far more work than their bytes would make Spark think."""
+    wanted = max(cores(spark), row_count // _ROWS_PER_TASK)
+    return min(wanted, full_width(spark), row_count // _FEWEST_ROWS_PER_TASK + 2)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dailylake.functions.sql import literal
 from dailylake.schemas import struct_of
 from dailylake.sources.files import appending, read_table
-from dailylake.sources.inbox import FILES, with_last_of_slot
+from dailylake.sources.inbox import FILE_PARTS, with_last_of_slot
 from dailylake.sources.landing import LandingZone
 
 LEDGER = struct_of(
@@ -49,11 +49,11 @@ class Archive:
 
     def files(self) -> DataFrame:
         """The copies, in the shape of an inbox. A run that was stopped may have left one twice."""
-        return read_table(self.zone.spark, self.zone.path("archive"), FILES).select(*FILES.names)
+        return read_table(self.zone.spark, self.zone.path("archive"), FILE_PARTS).select(*FILE_PARTS.names)
 
     def store(self, files: DataFrame) -> None:
         """Copy table files into the archive, by arrival day."""
-        copies = appending(files.select(*FILES.names, "ingest_date"), "ingest_date")
+        copies = appending(files.select(*FILE_PARTS.names, "ingest_date"), "ingest_date")
         copies.option("compression", "zstd").save(self.zone.path("archive"))
 
     def record(self, outcomes: DataFrame, run_date: date) -> None:

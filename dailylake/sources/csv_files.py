@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dailylake.functions import csv
 from dailylake.functions.encodings import decoded, detected_encoding
 from dailylake.functions.sql import identifier, literal, literals
-from dailylake.runtime import parallelism
 from dailylake.schemas import DECLARED, required_columns
 
 RECORDS_PER_BLOCK = 256
@@ -79,7 +78,7 @@ def blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Every file gives at least one block. `first_record_no` numbers a block's first record,
     counting from 1 after the header.
     """
-    carried = ["file_id", "table_name", "header", *keep]
+    carried = ["file_id", "part", "table_name", "header", *keep]
     starts = f"sequence(1, greatest(size(records) - 1, 1), {RECORDS_PER_BLOCK})"
     return (
         files.selectExpr(*carried, f"{csv.records('text')} AS records")
@@ -89,7 +88,7 @@ def blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                     bigint(start) AS first_record_no,
                     slice(records, start + 1, {RECORDS_PER_BLOCK}) AS records)))""",
         )
-        .repartition(parallelism(files.sparkSession), "file_id", "first_record_no")
+        .repartition("file_id", "part", "first_record_no")
     )
 
 

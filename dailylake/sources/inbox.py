@@ -1,16 +1,19 @@
 """Inboxes as a table of files, one row per upload, with the columns of `FILES`."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dailylake.functions.moments import day_folder
 from dailylake.functions.sql import is_in
 from dailylake.operators.skew import lookup
 from dailylake.schemas import struct_of
 from dailylake.sources.files import exists, qualified
+from dailylake.sources.large_files import as_parts, read_chunks, utf_16_files
 
 FILES = struct_of(
     {
@@ -22,6 +25,9 @@ FILES = struct_of(
     }
 )
 
+# The same for an inbox whose large files come in parts.
+FILE_PARTS = StructType([*FILES, *struct_of({"size_bytes": "bigint", "part": "bigint"})])
+
 # The same path comes every day, so only all of these together identify an upload.
 FILE_IDENTITY = ("inbox_id", "file_path", "size_bytes", "modified_at")
 
@@ -29,33 +35,34 @@ FILE_IDENTITY = ("inbox_id", "file_path", "size_bytes", "modified_at")
 FILE_SLOT = ("inbox_id", "table_name", "ingest_date")
 
 
-def read_inbox(spark: SparkSession, folder: str, inbox_id: int = 0) -> DataFrame:
+def read_inbox(spark: SparkSession, folder: str, inbox_id: int = 0, split_above: int | None = None) -> DataFrame:
     """The `.csv` files that lie directly in `folder`.
 
     Spark lists neither empty files nor names that start with `_` or `.`. Arrival times are
     the modification times in the session's time zone.
+
+    Files of more than `split_above` bytes are read in parallel and come as several rows, one
+    per `part`, each with the whole file's `size_bytes`. The ingest treats them as one file.
     """
-    return _as_files(_list(spark, folder, "*.csv"), f"bigint({inbox_id:d})")
+    return _as_files(_read(spark, folder, "*.csv", split_above), f"bigint({inbox_id:d})")
 
 
-def read_inboxes(spark: SparkSession, root: str) -> DataFrame:
+def read_inboxes(spark: SparkSession, root: str, split_above: int | None = None) -> DataFrame:
     """`read_inbox` for every folder `<root>/<inbox id>/`, in one scan."""
-    inbox_id = r"try_cast(regexp_extract(path, r'/(\d+)/[^/]+$', 1) AS bigint)"
-    return _as_files(_list(spark, root, "[0-9]*/*.csv"), inbox_id).where("inbox_id IS NOT NULL")
+    inbox_id = r"try_cast(regexp_extract(uri, r'/(\d+)/[^/]+$', 1) AS bigint)"
+    return _as_files(_read(spark, root, "[0-9]*/*.csv", split_above), inbox_id).where("inbox_id IS NOT NULL")
 
 
 def table_files(files: DataFrame) -> DataFrame:
-    """The files that feed a table, with their `table_name`, `ingest_date` and `size_bytes`.
+    """The files that feed a table, with `table_name`, `ingest_date`, `size_bytes` and `part`.
 
     These lie directly in the inbox and are named `<table>.csv`, the suffix in lower case.
     """
+    whole = () if "part" in files.columns else ("bigint(length(file_bytes)) AS size_bytes", "0L AS part")
     return files.where(
         "endswith(file_path, '.csv') AND file_path <> '.csv' AND NOT contains(file_path, '/')"
     ).selectExpr(
-        "*",
-        "substr(file_path, 1, length(file_path) - 4) AS table_name",
-        "date(modified_at) AS ingest_date",
-        "bigint(length(file_bytes)) AS size_bytes",
+        "*", "substr(file_path, 1, length(file_path) - 4) AS table_name", "date(modified_at) AS ingest_date", *whole
     )
 
 
@@ -91,23 +98,38 @@ def with_last_of_slot(files: DataFrame, contenders: DataFrame) -> DataFrame:
     )
 
 
-def _list(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _read(spark: SparkSession, root: str, pattern: str, split_above: int | None) -> DataFrame:
     """The files that match `pattern` under `root`, but not those in folders that match it."""
     pattern = f"{qualified(spark, root).rstrip('/')}/{pattern}"
+    is_direct = f"regexp_count(_metadata.file_path, '/+') = {len(re.findall('/+', pattern))}"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     try:
-        return reader.load(pattern).where(f"regexp_count(path, '/') = {pattern.count('/')}")
+        listed = reader.load(pattern).where(is_direct)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND" or not exists(spark, root):
             raise
-    return reader.load([])
+        listed = reader.load([])
+
+    def whole(files: DataFrame) -> DataFrame:
+        return files.selectExpr("_metadata.file_path AS uri", "modificationTime", "length", "0L AS part", "content")
+
+    is_large = f"_metadata.file_size > {split_above}"
+    if split_above is None or listed.where(is_large).isEmpty():
+        return whole(listed)
+    chunks = read_chunks(spark, pattern, f"{is_direct} AND {is_large}")
+    uncut = utf_16_files(chunks)
+    return whole(listed.where(f"NOT {is_large} OR {is_in('_metadata.file_path', uncut)}")).union(
+        as_parts(chunks.where(f"NOT {is_in('uri', uncut)}"))
+    )
 
 
 def _as_files(listed: DataFrame, inbox_id: str) -> DataFrame:
     return listed.selectExpr(
-        "xxhash64(path, modificationTime, length) AS file_id",
+        "xxhash64(uri, modificationTime, length) AS file_id",
         f"{inbox_id} AS inbox_id",
-        "substring_index(path, '/', -1) AS file_path",
+        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_path",
         "cast(modificationTime AS timestamp_ntz) AS modified_at",
         "content AS file_bytes",
+        "length AS size_bytes",
+        "part",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dailylake.functions.sql import is_in
-from dailylake.runtime import concurrently, parallelism
+from dailylake.runtime import concurrently, cores
 from dailylake.sources.files import matching, read_table, replacing, write_empty_partition
 
 DAY = ("year", "month", "day")
@@ -48,7 +48,7 @@ class PublishedReport:
         """Replace each day present in `rows` by one file in key order; leave other days alone."""
         arranged = (
             rows.select(*self.schema.names)
-            .repartition(parallelism(self.spark), *DAY)
+            .repartition(cores(self.spark), *DAY)
             .sortWithinPartitions(*self.keys)
         )
         replacing(arranged, *DAY).save(self.path)

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from dailylake.runtime import concurrently
+from dailylake.runtime import concurrently, cores, is_local
 from dailylake.sources.landing import arrived, periods
 
-# State lives on the executors' disks instead of their heaps, and a batch saves only its changes.
+# State lives on the executors' disks instead of their heaps, a batch saves only its changes,
+# and no write is preceded by a read just to count rows. A session's own settings come first.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,9 +39,17 @@ class Feed:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
-    """Start `job` from its checkpoint, let it process all that has arrived, and stop it."""
-    with _unless_set(spark, STATE_SETTINGS):
+def catch_up(spark: SparkSession, job: DataStreamWriter, more_to_come: bool = False) -> None:
+    """Start `job` from its checkpoint, let it process all that has arrived, and stop it.
+
+    A closing batch acts on the final watermark, unless another run is about to do so anyway.
+    """
+    settings = dict(STATE_SETTINGS)
+    if more_to_come:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
+    with _unless_set(spark, settings):
         query = job.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -53,9 +63,10 @@ def replay(
     over through its checkpoint.
     """
     spark = history[0][0].spark
-    for first, last in periods([rows for _, rows in history], batches):
+    spans = periods([rows for _, rows in history], batches)
+    for number, (first, last) in enumerate(spans, 1):
         concurrently(spark, (partial(feed.send, arrived(rows, first, last)) for feed, rows in history))
-        catch_up(spark, job(*(feed.stream() for feed, _ in history)))
+        catch_up(spark, job(*(feed.stream() for feed, _ in history)), more_to_come=number < len(spans))
 
 
 @contextmanager

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dailylake.jobs.refresh import published
-from dailylake.operators.skew import lookup
-from dailylake.operators.statistics import histogram, observations, one_row_per_group, summarize
-from dailylake.operators.totals import MERGE_WITH, merged, of_values, totals_by, with_statistics
+from dailylake.operators.pairing import Side, observe_pairs
+from dailylake.operators.pruning import near_keys_of
+from dailylake.operators.statistics import histogram, one_row_per_group, summarize
+from dailylake.operators.totals import merged, totals_by, with_statistics
 from dailylake.plans.facts import DELIVERED, DISTANCE, finished, with_channel_type
 from dailylake.plans.reports import PAYMENT_REPORT
 from dailylake.runtime import materialize
 from dailylake.schemas import struct_of
-from dailylake.sources.files import appending, read_table
+from dailylake.sources.files import read_table, replacing
 from dailylake.sources.published import DAY, on_days
 from dailylake.streaming.sinks import append_batch, output_path, to_batches
 
@@ -42,9 +43,8 @@ def keep_payment_report(payments: DataFrame, orders: DataFrame, folder: str) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = orders.sparkSession
-        counted = materialize(
-            histogram(report.observe({"orders": orders, "payments": batch}).dropna(subset=report.keys), report.keys)
-        )
+        observed = report.observe({"orders": near_keys_of(orders, batch, report.link), "payments": batch})
+        counted = materialize(histogram(observed.dropna(subset=report.keys), report.keys))
         append_batch(counted.sortWithinPartitions(*DAY), histograms, batch_id)
         days = map(tuple, counted.select(*DAY).distinct().collect())
         so_far = read_table(spark, histograms, counted.schema).where(on_days(days))
@@ -58,24 +58,24 @@ def keep_channel_totals(
 ) -> DataStreamWriter:
     """Keep a table of `CHANNEL_TOTALS`, the running figures per order date and channel type.
 
-    The state is one row of exact totals per day, type and measure. Orders are totalled per
-    delivery id beforehand, so a delivery meets one row however many orders share its id.
+    The state is one row of exact totals per day, type and measure. Each batch adds its pairs
+    to the totals that the batch before it left in `<folder>/totals`. A streaming aggregate
+    could not do the join with the same care for hot delivery ids.
     """
-    link, series = "delivery_order_id", [*_TOTAL_KEYS, "measure"]
-    typed = with_channel_type(finished(orders), channels).dropna(subset=[link, *_TOTAL_KEYS])
-    amounts = totals_by(observations(typed, [link, *_TOTAL_KEYS], ["order_amount"]), [link, *series])
-    legs = observations(deliveries.where(DELIVERED), [link], [DISTANCE]).select(link, "value")
-    pairs = lookup(legs, amounts, [link]).selectExpr(
-        *_TOTAL_KEYS, "value", "row_count AS weight", f"struct(measure, {', '.join(MERGE_WITH)}) AS amounts"
-    )
-    both = of_values(pairs, [*_TOTAL_KEYS, "amounts"]).selectExpr(
-        *_TOTAL_KEYS, f"inline(array(amounts, struct(1 AS measure, {', '.join(MERGE_WITH)})))"
-    )
+    link, series, states = "delivery_order_id", [*_TOTAL_KEYS, "measure"], f"{folder}/totals"
 
-    def write(totals: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        typed = with_channel_type(finished(near_keys_of(orders, batch, link)), channels)
+        observed = observe_pairs(
+            Side(typed, _TOTAL_KEYS, ["order_amount"]), Side(batch.where(DELIVERED), measures=[DISTANCE]), link
+        )
+        added = totals_by(observed.dropna(subset=_TOTAL_KEYS), series)
+        before = read_table(orders.sparkSession, f"{states}/batch_id={batch_id - 1}", added.schema)
+        totals = materialize(added.union(before).groupBy(*series).agg(*merged()))
+        append_batch(totals, states, batch_id)
         figures = one_row_per_group(
             with_statistics(totals), _TOTAL_KEYS, _TOTAL_MEASURES, _TOTAL_STATISTICS, {"pair_count": "row_count"}
         )
-        appending(figures).mode("overwrite").save(output_path(folder))
+        replacing(figures.selectExpr("*", "year(date) AS year"), "year").save(output_path(folder))
 
-    return to_batches(both.groupBy(*series).agg(*merged()), folder, write).outputMode("complete")
+    return to_batches(deliveries, folder, write)

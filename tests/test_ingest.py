@@ -1,16 +1,20 @@
-"""What the ingest leaves behind over several runs, stops included."""
+"""What the ingest leaves behind over several runs, stops included. The broken files are made up."""
 
+from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from dailylake.jobs.ingest import ingest, read_quarantine
+from dailylake.sources import large_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.files import folder_name
+from dailylake.sources.inbox import read_inboxes
 from dailylake.sources.run_log import FIRST_DAY
-from tests.helpers import Stop, assert_same_rows, data_files, day, inbox, stopping, upload
+from tests.helpers import Stop, assert_same_rows, data_files, day, inbox, settings, stopping, upload
 
 CHANNELS = "channel_id,channel_type\n"
 
@@ -37,7 +41,7 @@ def test_a_run_lands_archives_and_records_and_a_rerun_changes_nothing(zone):
 
     assert run(zone, uploads, 1) == {1: "skipped", 2: "failed"}
     assert data_files(zone.table_path("channels")) == {written}
-    assert_same_rows(Archive(zone).files(), [tuple(uploads[0].values())])
+    assert_same_rows(Archive(zone).files().select(*uploads[0]), [tuple(uploads[0].values())])
     assert_same_rows(read_quarantine(zone).select("file_id", "record_no", "record_text"), [(1, 2, "x,DIRECT")])
 
 
@@ -102,3 +106,25 @@ def test_table_folders_are_plain_visible_names(name):
     folder = folder_name(name)
     assert folder[0] not in "._" and len(folder) < 255 and folder.isascii()
     assert not set(folder) & set("/*[]{}?:\\")
+
+
+@pytest.mark.parametrize("lines_per_chunk", [2, 50])
+def test_files_that_are_read_in_parts_land_like_whole_ones(zone, tmp_path, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr(large_files, "LINES_PER_CHUNK", lines_per_chunk)
+    kinds = {i: "a\r\n\n" * (i % 3) + ('"é"' if i == 90 else "b,") for i in range(1, 101)}
+    records = [f'''{"?" if i % 40 == 0 else i},"{kind.replace('"', '""')}"\r\n''' for i, kind in kinds.items()]
+    encodings = ["utf-8", "utf-8-sig", "latin-1", "utf-16"]
+    for inbox_id, encoding in enumerate(encodings):
+        (tmp_path / str(inbox_id)).mkdir()
+        (tmp_path / f"{inbox_id}/channels.csv").write_bytes("".join(["\n\n", CHANNELS, *records]).encode(encoding))
+    with settings(zone.spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        files = read_inboxes(zone.spark, str(tmp_path), split_above=100)
+    assert files.count() > 10
+    outcomes = ingest(files, zone, date.max).select("inbox_id", "status", "good_rows", "bad_rows")
+    inboxes = range(len(encodings))
+    assert_same_rows(outcomes, [(inbox_id, "landed", 98, 2) for inbox_id in inboxes])
+    assert_same_rows(
+        table(zone, "channels", "inbox_id", "channel_id", "channel_type"),
+        [(inbox_id, i, kind) for inbox_id in inboxes for i, kind in kinds.items() if i % 40],
+    )
+    assert_same_rows(read_quarantine(zone).select("inbox_id", "record_no"), product(inboxes, (40, 80)))

@@ -17,6 +17,7 @@ READABLE = {
     "10/10/1582": datetime(1582, 10, 10),
 }
 
+# Made-up junk and near misses.
 UNREADABLE = [
     *(None, "", "today", "2021", "2021-9-5", "0000-01-01", "2021-09-31", "2/29/2021", "13/1/2021", "1/2/21"),
     *("2021-09-05 24:00:00", "2021-09-05 10:00", "2021-09-05 10:00:60", "2021-09-05 10:00:00Z", "\t2021-09-05"),

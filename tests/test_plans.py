@@ -3,6 +3,7 @@
 import re
 
 from dailylake.jobs.refresh import orders_on
+from dailylake.operators import pruning
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT
 from dailylake.sources.snapshot import Snapshot
 from tests.helpers import day, delivery, final_plan, frame, landed, settings
@@ -35,3 +36,20 @@ def test_affected_days_reach_the_scan(spark, data_dir):
     with settings(spark, WHOLE_PLANS):
         plan = final_plan(orders_on(Snapshot(spark, data_dir).table("orders"), days))
     assert "In(order_created_day, [1,2])" in plan
+
+
+def test_key_ranges_cover_every_key_and_skip_the_wide_gaps(spark):
+    keys = [-(2**63), 2**63 - 1, *(i * 10**16 + j for i in range(100) for j in (0, 5))]
+    ranges = pruning.key_ranges(frame(spark, "k bigint", [(key,) for key in [*keys, None]]), "k")
+    assert len(ranges) == pruning.MAX_RANGES
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys)
+    assert sum(high - low for low, high in ranges) < 10**18
+
+
+def test_the_keys_of_recent_rows_reach_the_scan_of_a_long_history(spark, tmp_path):
+    spark.range(100_000, numPartitions=8).write.parquet(str(tmp_path / "history"))
+    recent = frame(spark, "id bigint", [(7,), (99_998,), (99_999,)])
+    with settings(spark, {**WHOLE_PLANS, "spark.sql.files.maxPartitionBytes": "1k"}):
+        near = pruning.near_keys_of(spark.read.parquet(str(tmp_path / "history")), recent, "id")
+        assert "GreaterThanOrEqual(id,99998)" in final_plan(near)
+    assert sorted(row.id for row in near.collect()) == [7, 99_998, 99_999]

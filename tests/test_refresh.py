@@ -7,6 +7,7 @@ import pytest
 
 from dailylake.jobs import refresh
 from dailylake.jobs.refresh import publish_all, published, refresh_late, refresh_window
+from dailylake.operators import pruning
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT
 from dailylake.schemas import MissingColumnError
 from dailylake.sources.run_log import FIRST_DAY, RunLog
@@ -87,7 +88,8 @@ def test_a_report_waits_for_its_inputs_and_keeps_its_mark(zone, folder, job):
     assert zone.run_log.mark("payment_report") == FIRST_DAY
 
 
-def test_a_late_payment_rewrites_just_its_day_even_across_a_stop(zone, folder):
+def test_a_late_payment_rewrites_just_its_day_even_across_a_stop(zone, folder, monkeypatch):
+    monkeypatch.setattr(pruning, "worth_pruning", lambda _: True)
     drop(zone, orders=[order(1, 1, 2), order(2, 2, 3)], payments=[payment(1, 2), payment(2, 3)])
     refresh_late(PAYMENT_REPORT, zone, folder, day(5))
     other_day = data_files(Path(folder, "year=2021/month=9/day=2"))

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from dailylake.operators.components import connected_components
-from dailylake.operators.pairing import Side, observe_pairs
+from dailylake.operators.pairing import Side, observe_pairs, sum_pairs
 from dailylake.operators.skew import JoinProfile, lookup, profile_join, salted_join, with_salt
 from dailylake.operators.statistics import histogram
 from tests.helpers import assert_same_rows, final_plan, frame, rows_of, settings
@@ -46,9 +46,18 @@ def test_a_salted_join_gives_every_pair_once(sides, profile):
     assert_same_rows(salted_join(left, right, "k", profile=profile), pairs)
 
 
+@pytest.mark.parametrize("profile", PROFILES.values(), ids=PROFILES)
+def test_partial_sums_cover_every_pair(sides, profile):
+    left, right, pairs = sides
+    summed = sum_pairs(Side(left, ["g"]), Side(right, ["h"], ["y"]), "k", profile).where("g = 'a' AND h = 'b'")
+    values = [y or 0 for _, g, _, h, y in pairs if (g, h) == ("a", "b")]
+    assert rows_of(summed.selectExpr("sum(pairs)", "sum(y_units)")) == [(len(values), sum(values) * 10**6)]
+
+
 def test_a_key_with_a_third_of_both_sides_is_weighed_not_multiplied(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "double(id % 100) AS x")
-    assert profile_join(rows, rows, "k") == JoinProfile({-1: (100_000, 100_000)})
+    profile = profile_join(rows, rows, "k")
+    assert (profile.heavy, profile.fans_out) == ({-1: (100_000, 100_000)}, False)
     observed = observe_pairs(Side(rows, measures=["x"]), Side(rows.toDF("k", "y"), measures=["y"]), "k")
     count, weight = observed.selectExpr("count(*)", "sum(weight)").first()
     assert weight == 2 * (100_000**2 + 200_000)

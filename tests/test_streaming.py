@@ -13,7 +13,7 @@ from dailylake.streaming import ingest, payments, reports
 from dailylake.streaming.feeds import Feed, catch_up
 from dailylake.streaming.matching import ALERTS, MATCHES, alert_unpaid_orders, match_deliveries
 from dailylake.streaming.sinks import read_output
-from tests.helpers import assert_same_rows, day, delivery, frame, landed, order, payment, stopping, upload
+from tests.helpers import assert_same_rows, channel, day, delivery, frame, landed, order, payment, stopping, upload
 
 HOT = JoinProfile({1: (100_000, 1), 2: (1, 100_000)})
 
@@ -77,6 +77,15 @@ def test_a_repeated_batch_counts_no_payment_twice(spark, tmp_path):
     assert_same_rows(figures, [(1, 12.0, 6.0), (2, 11.0, 11.0)])
 
 
+def test_a_repeated_batch_counts_no_delivery_twice(spark, tmp_path):
+    known = {"orders": [order(1, 1, 1)], "channels": [channel(1, "OWN", 1)]}
+    job = partial(reports.keep_channel_totals, **{table: landed(spark, table, rows) for table, rows in known.items()})
+    trial = Trial(spark, tmp_path, job, "deliveries")
+    trial.batch([delivery(1, 1)])
+    stop_after_writing(trial, reports, [delivery(1, 30)])
+    assert_same_rows(trial.output(reports.CHANNEL_TOTALS, "pair_count", "order_amount_sum"), [(2, 20.0)])
+
+
 def test_a_repeated_batch_loads_no_file_twice(spark, tmp_path):
     trial = Trial(spark, tmp_path, partial(ingest.ingest_files, table="channels"), "files")
     files = [upload(1, "channels.csv", "channel_id,channel_type\n1,A\nbad\n"), upload(2, "channels.csv", "no header")]
