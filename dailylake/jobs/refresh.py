@@ -124,7 +124,7 @@ def _summarize(report: DailyReport, tables: Tables) -> tuple[DataFrame, int]:
     """The report's rows and its number of undated pairs, from one pass over the inputs."""
     is_reported = " AND ".join(f"{key} IS NOT NULL" for key in report.keys)
     observed = report.observe(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
-    summary = materialize(summarize(observed, report.keys, report.measures, counts=PAIR_COUNT))
+    summary = materialize(summarize(observed, report.keys, report.measures, may_be_null=report.keys, counts=PAIR_COUNT))
     unreadable = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)").first()[0]
     if unreadable:
         log.warning("%s: %d pairs have no readable creation time", report.name, unreadable)

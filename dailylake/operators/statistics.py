@@ -55,19 +55,22 @@ def summarize(
     keys: Sequence[str],
     measures: Sequence[str],
     *,
+    may_be_null: Sequence[str] = (),
     rounded: bool = True,
     counts: dict[str, str] | None = None,
     values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """One row per group with `<measure>_<statistic>` columns for all seven statistics.
 
-    Null values are skipped but keep their group alive; a null key is a group of its own.
-    `counts` adds columns that count the rows whose first measure meets a SQL condition on
-    `value`. The histogram is computed right away; the rest of the plan is lazy.
+    Null values are skipped but keep their group alive. A null key drops its rows, unless it
+    is among `may_be_null`. `counts` adds columns that count the rows whose first measure
+    meets a SQL condition on `value`. The histogram is computed right away; the rest is lazy.
     """
     counts = counts or {}
     series = [*keys, "measure"]
-    ranked = _ranked(materialize(histogram(observed, keys)), keys, values_per_task)
+    # Filtering any earlier would have Spark work out computed keys twice for every row.
+    counted = materialize(histogram(observed, keys)).dropna(subset=[key for key in keys if key not in may_be_null])
+    ranked = _ranked(counted, keys, values_per_task)
     totals = (
         of_values(ranked, [*series, "running", "total"])
         .selectExpr("*", "least AS value")
@@ -123,5 +126,8 @@ def _ranked(counted: DataFrame, keys: Sequence[str], values_per_task: int) -> Da
     tasks = tasks_for(counted.sparkSession, size)
     series, filled = [*keys, "measure"], "if(value IS NULL, 0, weight)"
     if size <= values_per_task or counted.groupBy(*keys).count().where(f"count > {values_per_task}").isEmpty():
-        return running_total(counted.repartition(tasks, *keys), series, "value", filled)
+        # Spark sorts fast by a leading number and slowly by further columns. Rows that come in
+        # value order and lead with a hash of their series take half the time.
+        prepared = counted.repartition(tasks, *keys).sortWithinPartitions("value")
+        return running_total(prepared.withColumn("lead", F.xxhash64(*series)), ["lead", *series], "value", filled)
     return running_total(counted, series, "value", filled, slices=max(tasks, size // VALUES_PER_TASK))

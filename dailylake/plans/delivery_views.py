@@ -32,9 +32,7 @@ def by_single_channel(tables: Tables) -> DataFrame:
     """The channel statistics per day and channel, with the channel's current name and type."""
     channels = current_channels(tables["channels"]).select("channel_id", "channel_name", "channel_type")
     keys = ["date", "channel_id"]
-    observed = observe_deliveries(
-        tables["orders"], tables["deliveries"], keys, enrich=lambda orders: orders.dropna(subset=keys)
-    )
+    observed = observe_deliveries(tables["orders"], tables["deliveries"], keys)
     summary = summarize(observed, keys, DELIVERY_MEASURES, counts=PAIR_COUNT)
     return lookup(summary, channels, ["channel_id"]).select(
         "date", *channels.columns, "pair_count", *CHANNEL_REPORT.figures
@@ -57,7 +55,7 @@ def by_type_at_the_time(tables: Tables) -> DataFrame:
 
     keys = CHANNEL_REPORT.keys
     observed = observe_deliveries(tables["orders"], tables["deliveries"], keys, enrich=with_period)
-    return summarize(observed.dropna(subset=keys), keys, DELIVERY_MEASURES)
+    return summarize(observed, keys, DELIVERY_MEASURES)
 
 
 def once_per_order(tables: Tables) -> DataFrame:
@@ -71,8 +69,7 @@ def once_per_order(tables: Tables) -> DataFrame:
     )
     orders = finished(latest_rows(tables["orders"].drop("order_note"), "order_id"))
     delivered = lookup(with_channel_type(orders, tables["channels"]), distances, [_LINK])
-    keys = CHANNEL_REPORT.keys
-    return summarize_rows(delivered.dropna(subset=keys), keys, DELIVERY_MEASURES)
+    return summarize_rows(delivered, CHANNEL_REPORT.keys, DELIVERY_MEASURES)
 
 
 def margin_by_distance(tables: Tables) -> DataFrame:
@@ -84,15 +81,14 @@ def margin_by_distance(tables: Tables) -> DataFrame:
     band = f"CASE WHEN {finite(DISTANCE)} >= 0 THEN floor({DISTANCE} / 1000) END"
     orders = finished(tables["orders"]).withColumn("margin", F.expr(margin))
     legs = tables["deliveries"].where(DELIVERED).withColumn("distance_km", F.expr(band))
-    typed = with_channel_type(orders, tables["channels"]).where("channel_type IS NOT NULL")
     observed = observe_pairs(
-        Side(typed, ["channel_type"], ["margin"]),
+        Side(with_channel_type(orders, tables["channels"]), ["channel_type"], ["margin"]),
         Side(legs, ["distance_km"]),
         _LINK,
         profile=profile_join(orders, legs, _LINK),
     )
     counts = {**PAIR_COUNT, "loss_count": "value < 0"}
-    return summarize(observed, ["channel_type", "distance_km"], ["margin"], counts=counts)
+    return summarize(observed, ["channel_type", "distance_km"], ["margin"], may_be_null=["distance_km"], counts=counts)
 
 
 def cost_per_km(tables: Tables) -> DataFrame:
@@ -112,7 +108,7 @@ def cost_per_km(tables: Tables) -> DataFrame:
 
     costs = with_channel_type(orders, tables["channels"]).select(_LINK, *keys, "order_delivery_cost")
     pairs = salted_join(
-        counted(costs.dropna(subset=keys), "orders"),
+        counted(costs, "orders"),
         counted(legs.select(_LINK, DISTANCE), "legs"),
         _LINK,
         profile=profile,

@@ -24,6 +24,7 @@ RECENT_DAYS = 14
 
 # A value beyond this multiple of the geometric mean is taken for a slip of unit or finger.
 WILD_FACTOR = 25
+_LARGEST_LIMIT = 1e15
 
 # A channel or store starts out with this many orders' worth of the overall cancel rate.
 PRIOR_ORDERS = 100
@@ -141,7 +142,7 @@ def _with_time_and_age(orders: DataFrame) -> DataFrame:
 
 def _wild_limits(rows: DataFrame, columns: Sequence[str]) -> list[float]:
     limits = (f"coalesce(round({WILD_FACTOR} * exp(avg(ln({finite(name)}))), 2), 0)" for name in columns)
-    return list(rows.selectExpr(*limits).first())
+    return [min(limit, _LARGEST_LIMIT) for limit in rows.selectExpr(*limits).first()]
 
 
 def _plausible(column: str, limit: float) -> str:

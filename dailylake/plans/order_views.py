@@ -42,7 +42,7 @@ def date_problems(orders: DataFrame) -> DataFrame:
 def store_summary(orders: DataFrame) -> DataFrame:
     """Statistics of amount and delivery cost per store and day, sorted and numbered."""
     keys = ["store_id", "date"]
-    summary = summarize_rows(finished(orders).dropna(subset=keys), keys, ["order_amount", "order_delivery_cost"])
+    summary = summarize_rows(finished(orders), keys, ["order_amount", "order_delivery_cost"])
     return numbered(summary, keys, "position").select(*keys, "position", *summary.columns[len(keys) :])
 
 

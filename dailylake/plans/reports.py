@@ -69,7 +69,7 @@ class DailyReport:
 
     def build(self, tables: Tables) -> DataFrame:
         """The report over `tables`. Pairs with a null in any key drop out."""
-        return summarize(self.observe(tables).dropna(subset=self.keys), self.keys, self.measures)
+        return summarize(self.observe(tables), self.keys, self.measures)
 
     def affected_days(self, tables: Tables, mark: date) -> DataFrame:
         """The `(year, month, day)` whose figures the drops from `mark` on may have changed.
@@ -96,7 +96,7 @@ def observe_deliveries(
     deliveries: DataFrame,
     groups: Sequence[str],
     *,
-    enrich: Callable[[DataFrame], DataFrame],
+    enrich: Callable[[DataFrame], DataFrame] = lambda orders: orders,
     weight: str = "1",
 ) -> DataFrame:
     """Observations of the four delivery measures over finished, delivered pairs.

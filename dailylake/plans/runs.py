@@ -84,7 +84,7 @@ def replay_payment_runs(runs: DataFrame, tables: Tables) -> DataFrame:
         profile=profile_join(orders, paid, link),
     )
     return (
-        summarize(observed.dropna(subset=keys), keys, PAYMENT_MEASURES)
+        summarize(observed, keys, PAYMENT_MEASURES)
         .selectExpr("*", "max(run_date) OVER (PARTITION BY year, month, day) AS last_run")
         .where("run_date = last_run")
         .select(*PAYMENT_REPORT.schema.names, "run_date")

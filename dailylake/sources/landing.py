@@ -33,27 +33,24 @@ def arrived(rows: DataFrame, first: date | None = None, last: date | None = None
     return rows
 
 
-def arrival_span(tables: Iterable[DataFrame]) -> tuple[date | None, date | None]:
-    """The least and the greatest `ingest_date` in any of the tables."""
-    days = reduce(DataFrame.union, (rows.select("ingest_date") for rows in tables))
-    return tuple(days.selectExpr("min(ingest_date)", "max(ingest_date)").first())
-
-
 def last_arrival(*tables: DataFrame) -> date | None:
-    return arrival_span(tables)[1]
+    """The greatest `ingest_date` in any of the tables."""
+    days = reduce(DataFrame.union, (rows.select("ingest_date") for rows in tables))
+    return days.selectExpr("max(ingest_date)").first()[0]
 
 
 def periods(tables: Iterable[DataFrame], count: int) -> list[tuple[date | None, date | None]]:
-    """Cut the arrival days of `tables` into at most `count` consecutive ranges."""
-    first, last = arrival_span(tables)
-    if first is None:
-        return [(None, None)]
-    span = (last - first).days + 1
-    length = math.ceil(span / count)
-    return [
-        (first + timedelta(days=start), first + timedelta(days=min(start + length, span) - 1))
-        for start in range(0, span, length)
-    ]
+    """Cut time into at most `count` ranges of arrival days, open at both ends.
+
+    The last range holds the last drop of every table, so a job that is fed range by range
+    ends on news from all its inputs.
+    """
+    spans = reduce(DataFrame.union, (rows.selectExpr("min(ingest_date) a", "max(ingest_date) b") for rows in tables))
+    first, last = spans.selectExpr("min(a)", "min(b)").first()
+    days = (last - first).days + 1 if first else 1
+    length = math.ceil(days / count)
+    starts = [first + timedelta(days=offset) for offset in range(length, days, length)]
+    return list(zip([None, *starts], [*(start - timedelta(days=1) for start in starts), None]))
 
 
 def by_arrival_day(rows: DataFrame) -> DataFrame:

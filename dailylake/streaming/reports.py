@@ -44,7 +44,7 @@ def keep_payment_report(payments: DataFrame, orders: DataFrame, folder: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = orders.sparkSession
         observed = report.observe({"orders": near_keys_of(orders, batch, report.link), "payments": batch})
-        counted = materialize(histogram(observed.dropna(subset=report.keys), report.keys))
+        counted = materialize(histogram(observed, report.keys)).dropna(subset=report.keys)
         append_batch(counted.sortWithinPartitions(*DAY), histograms, batch_id)
         days = map(tuple, counted.select(*DAY).distinct().collect())
         so_far = read_table(spark, histograms, counted.schema).where(on_days(days))

@@ -86,8 +86,10 @@ def test_astronomical_values_fall_back_to_double_precision(spark):
 
 def test_missing_values_are_skipped_but_keep_their_group(spark):
     rows = [("a", math.nan), ("a", None), ("a", math.inf), (None, 2.0), (None, -math.inf)]
-    result = summarize_rows(frame(spark, "g string, x double", rows), ["g"], ["x"], counts={"rows": "true"})
+    values = frame(spark, "g string, x double", rows)
+    result = summarize_rows(values, ["g"], ["x"], may_be_null=["g"], counts={"rows": "true"})
     assert_same_rows(result, [("a", 3, 0.0, *[None] * 6), (None, 2, *[2.0] * 5, None, None)])
+    assert_same_rows(summarize_rows(values, ["g"], ["x"]), [("a", 0.0, *[None] * 6)])
 
 
 def test_rows_are_numbered_and_returned_in_key_order(spark):
