@@ -6,43 +6,25 @@ a file replaces whatever its inbox had in that table and day, so a run that stop
 is finished by running it again.
 """
 
-from collections import defaultdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.csv import TEXT_EVIDENCE
-from dailylake.functions.sql import identifier, is_in, literal
-from dailylake.operators.skew import broadcast_if_small, lookup
+from dailylake.jobs.routing import land_tables, table_key
+from dailylake.operators.skew import broadcast_if_small
 from dailylake.runtime import concurrently, materialize
-from dailylake.schemas import DECLARED, struct_of
 from dailylake.sources import csv_files
 from dailylake.sources.archive import Archive
-from dailylake.sources.columns import ORIGIN, ColumnCatalog, TableColumns
-from dailylake.sources.files import appending, exists, read_table, staging_folder
-from dailylake.sources.inbox import FILE_IDENTITY, FILE_SLOT, of_tables, table_files, with_last_of_slot
-from dailylake.sources.landing import LandingZone, arrived, by_arrival_day
+from dailylake.sources.files import appending, staging_folder
+from dailylake.sources.inbox import FILE_IDENTITY, FILE_SLOT, table_files, with_last_of_slot
+from dailylake.sources.landing import LandingZone, arrived
+from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import RunLog
 
 JOB = "ingest"
 
-QUARANTINE = struct_of(
-    {
-        "file_id": "bigint",
-        "record_no": "bigint",
-        "table_name": "string",
-        "reason": "string",
-        "bad_column": "string",
-        "bad_value": "string",
-        "record_text": "string",
-        "inbox_id": "bigint",
-        "ingest_date": "date",
-    }
-)
-
-_ORIGIN_OF_BLOCK = ("inbox_id", "ingest_date")
 _ABOUT_FILE = ("file_path", "size_bytes", "modified_at", "encoding", "valid", "known")
 
 
@@ -76,8 +58,8 @@ def ingest(
             new_ids = broadcast_if_small(new.select("file_id", "status"), new_count)
             landing = staged.join(new_ids.where("status = 'landed'"), "file_id", "semi")
             steps = [
-                partial(_land_tables, landing, outcomes.where("status = 'landed'"), zone),
-                partial(quarantine, _numbered_bad_records(staged), zone),
+                partial(land_tables, landing, outcomes.where("status = 'landed'"), zone),
+                partial(Quarantine(zone).add, _numbered_bad_records(staged)),
                 partial(archive.store, files.join(new_ids, "file_id", "semi")),
             ]
             concurrently(zone.spark, steps)
@@ -86,16 +68,6 @@ def ingest(
     return outcomes
 
 
-def quarantine(bad: DataFrame, zone: LandingZone) -> None:
-    """Add bad records, with the columns of `QUARANTINE`, to the zone's quarantine, each once."""
-    unseen = bad.join(read_quarantine(zone), ["ingest_date", "file_id", "record_no"], "anti")
-    appending(by_arrival_day(unseen.select(*QUARANTINE.names)), "ingest_date").save(zone.path("quarantine"))
-
-
-def read_quarantine(zone: LandingZone) -> DataFrame:
-    return read_table(zone.spark, zone.path("quarantine"), QUARANTINE)
-
-
 def _with_known(files: DataFrame, archive: Archive, consumed: DataFrame | None) -> DataFrame:
     """Add `known` for the files that were consumed before, and blank their content."""
     entries = archive.ledger().select(*FILE_IDENTITY)
@@ -113,30 +85,17 @@ def _with_known(files: DataFrame, archive: Archive, consumed: DataFrame | None)
 
 def _stage(files: DataFrame, folder: str) -> DataFrame:
     """Parse and validate the files once, into a table of blocks that is partitioned by table."""
-    checked = _checked_blocks(files, *_ABOUT_FILE).selectExpr(
-        "*", "size(records) AS good_rows", "size(bad_records) AS bad_rows", "md5(table_name) AS table_key"
+    checked = csv_files.checked_blocks(files, _ABOUT_FILE).selectExpr(
+        "*", "size(records) AS good_rows", "size(bad_records) AS bad_rows", f"{table_key('table_name')} AS table_key"
     )
     appending(checked, "table_key").option("compression", "snappy").save(folder)
     return files.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
-def _checked_blocks(files: DataFrame, *keep: str) -> DataFrame:
-    """Validated blocks of `files`; an invalid file gives a single empty block.
-
-    A name that a header repeats gets its position appended, so that no column is lost.
-    """
-    unique_names = """transform(header, (name, i) ->
-                          if(array_position(header, name) = i + 1, name, concat(name, '_', i + 1)))"""
-    readable = csv_files.opened(files).withColumns(
-        {"header": F.expr(unique_names), "text": F.expr("if(valid, text, '')")}
-    )
-    return csv_files.validated(csv_files.blocks(readable, [*_ORIGIN_OF_BLOCK, *keep]))
-
-
 def _numbered_bad_records(staged: DataFrame) -> DataFrame:
     """The staged bad records, counted through all parts of their file."""
     earlier = "PARTITION BY file_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    bad = csv_files.bad_records(staged, [*_ORIGIN_OF_BLOCK, "part"])
+    bad = csv_files.bad_records(staged)
     offsets = (
         staged.groupBy("file_id", "part")
         .agg(F.expr("sum(good_rows + bad_rows) AS records"))
@@ -158,97 +117,3 @@ def _triage(staged: DataFrame, archive: Archive) -> DataFrame:
     status = """CASE WHEN known THEN 'skipped' WHEN NOT valid THEN 'failed'
                      WHEN is_last THEN 'landed' ELSE 'replaced' END"""
     return with_last_of_slot(files, contenders).withColumn("status", F.expr(status)).drop("known", "valid", "is_last")
-
-
-def _land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> None:
-    """Route the staged blocks to their tables, widening each table's columns as needed.
-
-    New columns enter the catalog before any row has them, and wider types only after all
-    rows have them, so that a run which follows a stop sees what is left to do.
-    """
-    catalog = ColumnCatalog(zone)
-    before, evidence, days = concurrently(
-        zone.spark,
-        [
-            catalog.load,
-            partial(_undeclared_columns, staged, landed),
-            landed.groupBy("table_name").agg(F.collect_set("ingest_date")).collect,
-        ],
-    )
-    writes, extended, retyped = [], [], []
-    for table, table_days in days:
-        earlier = before.get(table, TableColumns(table, {}))
-        columns = earlier.widened(evidence[table])
-        own = staged.where(f"table_key = md5({literal(table)})")
-        slots = landed.where(f"table_name = {literal(table)}").select(*_ORIGIN_OF_BLOCK)
-        if columns.retypes(earlier):
-            writes.append(partial(_rebuild_table, own, slots, earlier, columns, zone))
-            retyped.append(columns)
-        else:
-            writes.append(partial(_extend_table, own, slots, table_days, columns, zone))
-            if columns != before.get(table):
-                extended.append(columns)
-    catalog.save(extended)
-    concurrently(zone.spark, writes)
-    catalog.save(retyped)
-
-
-def _undeclared_columns(staged: DataFrame, landed: DataFrame) -> dict[str, dict[str, int]]:
-    """Type evidence by table and name for the columns that are not declared."""
-    declared = f"table_key IN ({', '.join(f'md5({literal(table)})' for table in DECLARED)})"
-    keys = ["table_name", "column_name"]
-    inferred = csv_files.column_evidence(staged.where(f"NOT {declared}"), keys).select(*keys, "evidence")
-    headers = landed.where(is_in("table_name", DECLARED))
-    as_text = headers.selectExpr("table_name", "explode(header)", str(TEXT_EVIDENCE))
-    evidence = defaultdict(dict)
-    for table, name, bits in inferred.union(as_text.distinct()).collect():
-        if name not in DECLARED.get(table, ()):
-            evidence[table][name] = bits
-    return evidence
-
-
-def _rows(checked: DataFrame, columns: TableColumns) -> DataFrame:
-    return csv_files.bind(checked, columns.types, list(ORIGIN), columns.stored_names)
-
-
-def _extend_table(
-    checked: DataFrame, slots: DataFrame, days: list[date], columns: TableColumns, zone: LandingZone
-) -> None:
-    """Append the new rows, rewriting only days that hold earlier rows of the same inboxes."""
-    path = zone.table_path(columns.table)
-    rows = _rows(checked, columns)
-    outdated = []
-    if exists(zone.spark, path):
-        stored = columns.read(zone).where(is_in("ingest_date", days))
-        clashes = stored.select(*_ORIGIN_OF_BLOCK).distinct().join(slots, list(_ORIGIN_OF_BLOCK), "semi")
-        outdated = [row.ingest_date for row in clashes.select("ingest_date").distinct().collect()]
-    is_outdated = is_in("ingest_date", outdated)
-    if outdated:
-        kept = lookup(stored.where(is_outdated), slots, _ORIGIN_OF_BLOCK, "anti")
-        zone.write_drops(columns.table, kept.unionByName(rows.where(is_outdated)), outdated)
-    appending(by_arrival_day(rows.where(f"NOT {is_outdated}")), "ingest_date").save(path)
-
-
-def _rebuild_table(
-    checked: DataFrame, slots: DataFrame, earlier: TableColumns, columns: TableColumns, zone: LandingZone
-) -> None:
-    """Land a table again from the archive because a column needs a wider type.
-
-    Casting the stored values would not do, as a code such as 007 has lost its zeros by then.
-    Only migrated rows, of which the archive has no file, are cast.
-    """
-    archive = Archive(zone)
-    entries = archive.landed_files().where(f"table_name = {literal(columns.table)}")
-    archived = (
-        table_files(of_tables(archive.files(), [columns.table]))
-        .join(entries.join(slots, list(_ORIGIN_OF_BLOCK), "anti"), "file_id", "semi")
-        .dropDuplicates(["file_id", "part"])
-    )
-    recast = {
-        column.stored_as: F.expr(f"cast({identifier(column.stored_as)} AS {columns.types[name]})")
-        for name, column in earlier.added.items()
-    }
-    migrated = earlier.read(zone).where("file_id IS NULL").withColumns(recast)
-    rows = _rows(_checked_blocks(archived), columns).union(_rows(checked, columns))
-    days = [row.ingest_date for row in entries.select("ingest_date").distinct().collect()]
-    zone.write_drops(columns.table, materialize(rows.unionByName(migrated, allowMissingColumns=True)), days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dailylake.functions.numbers import rounded_sum, sum_parts
 from dailylake.functions.sql import identifier, literal
-from dailylake.jobs.ingest import JOB, ingest, quarantine, read_quarantine
+from dailylake.jobs.ingest import JOB, ingest
 from dailylake.jobs.nightly import run_night
 from dailylake.jobs.refresh import publish_all, published
 from dailylake.operators.versions import latest_rows
@@ -20,6 +20,7 @@ from dailylake.sources.columns import ColumnCatalog, TableColumns
 from dailylake.sources.files import appending, read_table
 from dailylake.sources.inbox import of_tables, table_files
 from dailylake.sources.landing import LandingZone, arrived, last_arrival
+from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import FIRST_DAY
 from dailylake.sources.snapshot import Snapshot
 
@@ -78,11 +79,10 @@ def land_undeclared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bad records of all valid files to a quarantine table and list them."""
-    valid = csv_files.opened(table_files(Snapshot(spark, data_dir).inbox())).where("valid")
-    zone = _empty_zone(spark)
-    origin = ["inbox_id", "ingest_date"]
-    quarantine(csv_files.bad_records(csv_files.validated(csv_files.blocks(valid, origin)), origin), zone)
-    return read_quarantine(zone).drop("record_text", *origin)
+    files = table_files(Snapshot(spark, data_dir).inbox())
+    quarantine = Quarantine(_empty_zone(spark))
+    quarantine.add(csv_files.bad_records(csv_files.checked_blocks(files)))
+    return quarantine.read().drop("record_text", "inbox_id", "ingest_date")
 
 
 def inbox_to_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:

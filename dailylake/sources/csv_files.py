@@ -116,6 +116,17 @@ def validated(cut: DataFrame) -> DataFrame:
     )
 
 
+def checked_blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Table files, `opened`, cut into `blocks` and `validated`; an invalid one gives an empty block.
+
+    A name that a header repeats gets its position appended, so that no column is lost.
+    """
+    unique_names = """transform(header, (name, i) ->
+                          if(array_position(header, name) = i + 1, name, concat(name, '_', i + 1)))"""
+    readable = opened(files).withColumns({"header": F.expr(unique_names), "text": F.expr("if(valid, text, '')")})
+    return validated(blocks(readable, ["inbox_id", "ingest_date", *keep]))
+
+
 def _plain_record_pattern(types: str) -> str:
     """One expression per header that clears most records without cutting them into fields."""
     numeric = " ".join(f"WHEN '{kind}' THEN {literal(csv.plain_cell_pattern(kind))}" for kind in _NUMERIC_TYPES)
@@ -134,9 +145,9 @@ def _verdict(record: str) -> str:
                       {csv.is_missing("field")} OR CASE type {fits} ELSE true END), false)) END"""
 
 
-def bad_records(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per bad record of `validated` blocks, with its place, the reason and its text."""
-    return checked.selectExpr("file_id", "table_name", *keep, "inline(bad_records)")
+def bad_records(checked: DataFrame) -> DataFrame:
+    """One row per bad record of `checked_blocks`, with its place, the reason and its text."""
+    return checked.selectExpr("file_id", "part", "inbox_id", "table_name", "ingest_date", "inline(bad_records)")
 
 
 def bind(

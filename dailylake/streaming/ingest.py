@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dailylake.runtime import concurrently, materialize
 from dailylake.schemas import DECLARED, struct_of
 from dailylake.sources import csv_files
-from dailylake.sources.inbox import FILE_IDENTITY, of_tables, table_files
+from dailylake.sources.inbox import of_tables, table_files
 from dailylake.sources.landing import by_arrival_day
 from dailylake.streaming.sinks import append_batch, output_path, to_batches
 
@@ -27,8 +27,8 @@ def ingest_files(files: DataFrame, table: str, folder: str) -> DataStreamWriter:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = csv_files.opened(batch)
-        checked = materialize(csv_files.validated(csv_files.blocks(arrivals.where("valid"), ["ingest_date"])))
+        about_file = ["file_path", "size_bytes", "modified_at", "encoding", "valid"]
+        checked = materialize(csv_files.checked_blocks(batch, about_file))
         rows = csv_files.bind(checked, DECLARED[table], ["file_id", "ingest_date"])
         bad = csv_files.bad_records(checked).hint("rebalance")
         concurrently(
@@ -38,6 +38,7 @@ def ingest_files(files: DataFrame, table: str, folder: str) -> DataStreamWriter:
                 partial(append_batch, bad, f"{folder}/quarantine", batch_id),
             ],
         )
-        append_batch(arrivals.select("file_id", *FILE_IDENTITY, "encoding", "valid"), f"{folder}/consumed", batch_id)
+        consumed = checked.where("first_record_no = 1").select("file_id", "inbox_id", *about_file)
+        append_batch(consumed, f"{folder}/consumed", batch_id)
 
     return to_batches(table_files(of_tables(files, [table])), folder, write)

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from dailylake.jobs.ingest import ingest, read_quarantine
+from dailylake.jobs.ingest import ingest
 from dailylake.sources import large_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.files import folder_name
 from dailylake.sources.inbox import read_inboxes
+from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import FIRST_DAY
 from tests.helpers import Stop, assert_same_rows, data_files, day, inbox, settings, stopping, upload
 
@@ -42,7 +43,7 @@ def test_a_run_lands_archives_and_records_and_a_rerun_changes_nothing(zone):
     assert run(zone, uploads, 1) == {1: "skipped", 2: "failed"}
     assert data_files(zone.table_path("channels")) == {written}
     assert_same_rows(Archive(zone).files().select(*uploads[0]), [tuple(uploads[0].values())])
-    assert_same_rows(read_quarantine(zone).select("file_id", "record_no", "record_text"), [(1, 2, "x,DIRECT")])
+    assert_same_rows(Quarantine(zone).read().select("file_id", "record_no", "record_text"), [(1, 2, "x,DIRECT")])
 
 
 def test_a_later_file_replaces_only_its_own_inbox_and_day(zone):
@@ -83,7 +84,7 @@ def test_runs_that_stop_before_the_ledger_neither_lose_nor_double_rows(zone):
     assert run(zone, uploads, 1) == {1: "landed", 2: "landed"}
     assert_same_rows(table(zone, "channels", "channel_id"), [(1,), (1,)])
     assert_same_rows(table(zone, "zones", "code"), [(7,)])
-    assert read_quarantine(zone).count() == 1
+    assert Quarantine(zone).read().count() == 1
 
 
 def test_long_wide_and_sloppy_files_keep_all_their_records(zone):
@@ -98,7 +99,7 @@ def test_long_wide_and_sloppy_files_keep_all_their_records(zone):
     assert_same_rows(table(zone, "channels", "channel_id", "channel_type"), good)
     assert_same_rows(table(zone, "wide", *names), [tuple(names)])
     assert_same_rows(table(zone, "sloppy", "size", "size_2", "unnamed"), [('12" pizza', 1, "x"), ('"open', 2, "y")])
-    assert_same_rows(read_quarantine(zone).select("file_id", "record_no"), [(1, 700), (2, 2)])
+    assert_same_rows(Quarantine(zone).read().select("file_id", "record_no"), [(1, 700), (2, 2)])
 
 
 @pytest.mark.parametrize("name", ["..", ".", "_x", "a/b", "a*[b]", "s3:x", "é" * 300])
@@ -127,4 +128,4 @@ def test_files_that_are_read_in_parts_land_like_whole_ones(zone, tmp_path, monke
         table(zone, "channels", "inbox_id", "channel_id", "channel_type"),
         [(inbox_id, i, kind) for inbox_id in inboxes for i, kind in kinds.items() if i % 40],
     )
-    assert_same_rows(read_quarantine(zone).select("inbox_id", "record_no"), product(inboxes, (40, 80)))
+    assert_same_rows(Quarantine(zone).read().select("inbox_id", "record_no"), product(inboxes, (40, 80)))
