@@ -13,7 +13,7 @@ from dailylake.jobs.ingest import ingest
 from dailylake.jobs.migrate import migrate_table
 from dailylake.jobs.nightly import run_night
 from dailylake.jobs.refresh import Run, publish_all, refresh_late, refresh_window
-from dailylake.plans.code_pages import in_unicode
+from dailylake.plans.code_pages import in_unicode, with_known_code_pages
 from dailylake.plans.reports import REPORTS
 from dailylake.sources.inbox import read_inbox, read_inboxes
 from dailylake.sources.landing import LandingZone
@@ -57,6 +57,8 @@ def _migrate(zone: LandingZone, options: argparse.Namespace) -> dict:
 
 def _inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     read = partial(read_inbox, spark, options.inbox) if options.inbox else partial(read_inboxes, spark, options.inboxes)
+    if options.code_page:
+        return with_known_code_pages(read(), dict(options.code_page))
     return in_unicode(read()) if options.guess_code_pages else read(split_above=_LARGE_FILE_BYTES)
 
 
@@ -76,9 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="folder of <table>.csv files")
     source.add_argument("--inboxes", help="folder of such folders, each named by its inbox id")
-    files.add_argument(
+    legacy = files.add_mutually_exclusive_group()
+    legacy.add_argument(
         "--guess-code-pages", action="store_true", help="guess the code page of non-Unicode files; default ISO-8859-1"
     )
+    legacy.add_argument(
+        "--code-page", nargs=2, action="append", metavar=("TABLE", "CODEC"), help="name it for one table instead"
+    )
 
     parser = argparse.ArgumentParser(prog="dailylake", description="Land CSV files and publish daily reports.")
     commands = parser.add_subparsers(dest="command", required=True)

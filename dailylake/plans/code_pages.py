@@ -6,12 +6,14 @@ in the Unicode files of the same inboxes and in writing at large, and its spelli
 things that real words avoid. A file takes the code page that reads all its words best.
 """
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.encodings import FALLBACK
-from dailylake.functions.sql import literals
+from dailylake.functions.encodings import FALLBACK, detected_encoding
+from dailylake.functions.sql import literal, literals
 from dailylake.operators.skew import lookup
 from dailylake.runtime import cores, materialize
 from dailylake.sources.csv_files import with_text
@@ -71,6 +73,16 @@ def in_unicode(inbox: DataFrame) -> DataFrame:
     return _decoded(inbox).withColumn("file_bytes", content).select(*inbox.columns)
 
 
+def with_known_code_pages(inbox: DataFrame, by_table: Mapping[str, str]) -> DataFrame:
+    """`in_unicode` without guessing, for tables whose legacy code page is known by its codec name."""
+    codec = " ".join(f"WHEN {literal(f'{table}.csv')} THEN {literal(name)}" for table, name in by_table.items())
+    is_legacy = f"{detected_encoding('file_bytes')} = '{FALLBACK}'"
+    files = inbox.selectExpr("*", f"CASE WHEN {is_legacy} THEN CASE file_path {codec} END END AS codec")
+    content = F.coalesce(F.encode(_decode("file_bytes", "codec"), "UTF-8"), "file_bytes")
+    recoded = files.where("codec IS NOT NULL").withColumn("file_bytes", content)
+    return files.where("codec IS NULL").union(recoded).drop("codec")
+
+
 def _decoded(inbox: DataFrame) -> DataFrame:
     files = with_text(table_files(inbox)).selectExpr("*", f"encoding = '{FALLBACK}' AS guessed")
     legacy = (

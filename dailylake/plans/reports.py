@@ -52,7 +52,7 @@ class DailyReport:
     link: str
     category: str
     measures: tuple[str, ...]
-    observe: Callable[[Tables], DataFrame]
+    observe: Callable[..., DataFrame]
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -98,10 +98,12 @@ def observe_deliveries(
     *,
     enrich: Callable[[DataFrame], DataFrame] = lambda orders: orders,
     weight: str = "1",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Observations of the four delivery measures over finished, delivered pairs.
 
-    `enrich` adds channel columns to the finished orders, which supply all `groups`.
+    `enrich` adds channel columns to the finished orders, which supply all `groups`. The two
+    rows of a pair must also agree in the columns `also_on`.
     """
     key = "delivery_order_id"
     orders, legs = finished(orders), deliveries.where(DELIVERED)
@@ -109,7 +111,8 @@ def observe_deliveries(
         Side(enrich(orders), groups, ORDER_MEASURES, weight),
         Side(legs, measures=[DISTANCE]),
         key,
-        profile=profile_join(orders, legs, key),
+        also_on,
+        profile_join(orders, legs, key),
     )
 
 
@@ -123,38 +126,57 @@ def observe_by_channel_type(tables: Tables, groups: Sequence[str] = ORDER_DAY) -
     )
 
 
+def observe_by_listing(tables: Tables, also_on: Sequence[str] = ()) -> DataFrame:
+    """`observe_deliveries` with a pair counting once for every row that lists its channel."""
+    listings = tables["channels"].groupBy("channel_id", "channel_type", *also_on).agg(F.expr("count(*) AS listings"))
+    return observe_deliveries(
+        tables["orders"],
+        tables["deliveries"],
+        [*ORDER_DAY, "channel_type"],
+        enrich=lambda orders: lookup(orders, listings, ["channel_id", *also_on]),
+        weight="listings",
+        also_on=also_on,
+    )
+
+
 def observe_by_method(
-    tables: Tables, groups: Sequence[str] = ORDER_DAY, measures: Sequence[str] = PAYMENT_MEASURES
+    tables: Tables,
+    groups: Sequence[str] = ORDER_DAY,
+    measures: Sequence[str] = PAYMENT_MEASURES,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Observations of finished, paid pairs by the order's `groups` and the payment method."""
     return observe_pairs(
         Side(finished(tables["orders"]), groups),
         Side(tables["payments"].where(PAID), ["payment_method"], measures),
         "payment_order_id",
+        also_on,
     )
 
 
-def _observe_every_listing(tables: Tables) -> DataFrame:
-    listings = tables["channels"].groupBy("channel_id", "channel_type").agg(F.expr("count(*) AS listings"))
-    return observe_deliveries(
-        tables["orders"],
-        tables["deliveries"],
-        [*ORDER_DAY, "channel_type"],
-        enrich=lambda orders: lookup(orders, listings, ["channel_id"]),
-        weight="listings",
-    )
+def _null_as_id(rows: DataFrame, key: str) -> DataFrame:
+    """Make a null `key` joinable: it becomes 0, and `no_<key>` tells it from a real 0."""
+    return rows.withColumns({f"no_{key}": F.expr(f"{key} IS NULL"), key: F.expr(f"coalesce({key}, 0)")})
 
 
-def _observe_with_null_links(tables: Tables) -> DataFrame:
-    link = {
-        "unlinked": F.expr("payment_order_id IS NULL"),
-        "payment_order_id": F.expr("coalesce(payment_order_id, 0)"),
-    }
-    return observe_pairs(
-        Side(finished(tables["orders"]).withColumns(link), ORDER_DAY),
-        Side(tables["payments"].where(PAID).withColumns(link), ["payment_method"], PAYMENT_MEASURES),
-        "payment_order_id",
-        also_on=["unlinked"],
+def _observe_payments_with_null_ids(tables: Tables) -> DataFrame:
+    joinable = {name: _null_as_id(rows, "payment_order_id") for name, rows in tables.items()}
+    return observe_by_method(joinable, also_on=["no_payment_order_id"])
+
+
+def _observe_deliveries_with_null_ids(tables: Tables) -> DataFrame:
+    link, channel = "delivery_order_id", ["channel_id", "no_channel_id"]
+    types = (
+        _null_as_id(tables["channels"], "channel_id")
+        .groupBy(*channel)
+        .agg(F.expr("max(struct(ingest_date, channel_type)).channel_type AS channel_type"))
+    )
+    return observe_deliveries(
+        _null_as_id(tables["orders"], link),
+        _null_as_id(tables["deliveries"], link),
+        [*ORDER_DAY, "channel_type"],
+        enrich=lambda orders: lookup(_null_as_id(orders, "channel_id"), types, channel),
+        also_on=[f"no_{link}"],
     )
 
 
@@ -181,7 +203,11 @@ PAYMENT_REPORT = DailyReport(
 REPORTS = {report.name: report for report in (CHANNEL_REPORT, PAYMENT_REPORT)}
 
 # Variants that reproduce figures published under looser rules. In the first, every channel
-# row joins, so a channel listed twice counts twice. In the second, all orders without a
-# payment id pair with all payments without one.
-CHANNEL_REPORT_PER_LISTING = replace(CHANNEL_REPORT, observe=_observe_every_listing)
-PAYMENT_REPORT_WITH_NULL_LINKS = replace(PAYMENT_REPORT, observe=_observe_with_null_links)
+# row joins, so a channel listed twice counts twice. In the others, null is an id like any
+# other, so all orders without one pair with all partners without one.
+CHANNEL_REPORT_PER_LISTING = replace(CHANNEL_REPORT, observe=observe_by_listing)
+CHANNEL_REPORT_WITH_NULL_IDS = replace(CHANNEL_REPORT, observe=_observe_deliveries_with_null_ids)
+PAYMENT_REPORT_WITH_NULL_IDS = replace(PAYMENT_REPORT, observe=_observe_payments_with_null_ids)
+
+# The reports as runs over a window of drops compute them.
+WINDOWED_REPORTS = {report.name: report for report in (CHANNEL_REPORT_PER_LISTING, PAYMENT_REPORT)}

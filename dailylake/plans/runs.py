@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from dailylake.functions.moments import days_between
 from dailylake.functions.numbers import merge_parts, rounded_sum
 from dailylake.functions.sql import is_in, literal, literals
-from dailylake.operators.pairing import Side, observe_pairs, sum_pairs
-from dailylake.operators.skew import lookup, profile_join
+from dailylake.operators.pairing import Side, sum_pairs
+from dailylake.operators.skew import lookup
 from dailylake.operators.statistics import summarize
 from dailylake.plans.drops import drop_sizes
-from dailylake.plans.facts import ORDER_DAY, PAID, PAYMENT_MEASURES, finished
-from dailylake.plans.reports import PAYMENT_REPORT, REPORTS, DailyReport
-from dailylake.runtime import concurrently
+from dailylake.plans.facts import PAID, finished
+from dailylake.plans.reports import PAYMENT_REPORT, REPORTS, WINDOWED_REPORTS, DailyReport
+from dailylake.runtime import concurrently, materialize
 from dailylake.sources.landing import Tables, arrived
 from dailylake.sources.run_log import FIRST_DAY, marks
 
@@ -68,26 +68,19 @@ def mark_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def replay_payment_runs(runs: DataFrame, tables: Tables) -> DataFrame:
-    """The payment report as its windowed runs left it, with the `run_date` that wrote each day.
+def replay_runs(job: str, runs: DataFrame, tables: Tables) -> DataFrame:
+    """A report as its windowed runs left it, with the `run_date` that last wrote each day.
 
     All runs are computed in one pass, with the run as a further join and group key.
     """
-    link, keys = "payment_order_id", [*PAYMENT_REPORT.keys, "run_date"]
-    days = _window_days(run_windows(runs, [PAYMENT_REPORT.name])).select("ingest_date", "run_date")
-    orders, paid = finished(tables["orders"]), tables["payments"].where(PAID)
-    observed = observe_pairs(
-        Side(lookup(orders, days, ["ingest_date"]), ORDER_DAY),
-        Side(lookup(paid, days, ["ingest_date"]), ["payment_method"], PAYMENT_MEASURES),
-        link,
-        also_on=["run_date"],
-        profile=profile_join(orders, paid, link),
-    )
+    report = WINDOWED_REPORTS[job]
+    days = materialize(_window_days(run_windows(runs, [job])).select("ingest_date", "run_date"))
+    by_run = {name: lookup(rows, days, ["ingest_date"]) for name, rows in tables.items()}
     return (
-        summarize(observed, keys, PAYMENT_MEASURES)
+        summarize(report.observe(by_run, also_on=["run_date"]), [*report.keys, "run_date"], report.measures)
         .selectExpr("*", "max(run_date) OVER (PARTITION BY year, month, day) AS last_run")
         .where("run_date = last_run")
-        .select(*PAYMENT_REPORT.schema.names, "run_date")
+        .select(*report.schema.names, "run_date")
     )
 
 

@@ -9,8 +9,9 @@ from dailylake.plans import payment_views, runs
 from dailylake.plans.reports import (
     CHANNEL_REPORT,
     CHANNEL_REPORT_PER_LISTING,
+    CHANNEL_REPORT_WITH_NULL_IDS,
     PAYMENT_REPORT,
-    PAYMENT_REPORT_WITH_NULL_LINKS,
+    PAYMENT_REPORT_WITH_NULL_IDS,
     DailyReport,
 )
 from dailylake.runtime import concurrently, materialize, scratch_path
@@ -49,13 +50,14 @@ def payment_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh_late(PAYMENT_REPORT, Snapshot(spark, data_dir))
 
 
+def channel_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the channel report as the logged windowed runs left it."""
+    return _replay(CHANNEL_REPORT, Snapshot(spark, data_dir))
+
+
 def payment_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payment report as the logged windowed runs left it."""
-    snapshot = Snapshot(spark, data_dir)
-    rows = runs.replay_payment_runs(snapshot.runs(), snapshot.tables(*PAYMENT_REPORT.inputs))
-    report = PublishedReport(spark, scratch_path(spark, "replay"), rows.schema, PAYMENT_REPORT.keys)
-    report.write_days(materialize(rows))
-    return report.read()
+    return _replay(PAYMENT_REPORT, Snapshot(spark, data_dir))
 
 
 def payment_corrected_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +75,14 @@ def payment_corrected_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
+def channel_report_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report under the old rule that missing ids match each other."""
+    return CHANNEL_REPORT_WITH_NULL_IDS.build(Snapshot(spark, data_dir).tables(*CHANNEL_REPORT.inputs))
+
+
 def payment_report_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment report under the old rule that missing ids match each other."""
-    return PAYMENT_REPORT_WITH_NULL_LINKS.build(Snapshot(spark, data_dir).tables(*PAYMENT_REPORT.inputs))
+    return PAYMENT_REPORT_WITH_NULL_IDS.build(Snapshot(spark, data_dir).tables(*PAYMENT_REPORT.inputs))
 
 
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,13 @@ def _refresh_late(report: DailyReport, snapshot: Snapshot) -> DataFrame:
     return flagged.selectExpr(*report.schema.names, "coalesce(changed, false) AS refreshed")
 
 
+def _replay(report: DailyReport, snapshot: Snapshot) -> DataFrame:
+    rows = materialize(runs.replay_runs(report.name, snapshot.runs(), snapshot.tables(*report.inputs)))
+    publication = PublishedReport(snapshot.spark, scratch_path(snapshot.spark, "replay"), rows.schema, report.keys)
+    publication.write_days(rows)
+    return publication.read()
+
+
 def _trial_folders(report: DailyReport, snapshot: Snapshot) -> tuple[str, RunLog]:
     root = scratch_path(snapshot.spark, report.name)
     return f"{root}/report", RunLog(snapshot.spark, f"{root}/runs")

@@ -1,5 +1,7 @@
 """The results of `reports`, stated in DuckDB's SQL."""
 
+from collections.abc import Sequence
+
 from dailylake.queries import sql_parts as sql
 
 
@@ -24,6 +26,18 @@ def _flagged(report: str, is_affected: str) -> str:
                ON (r.year, r.month, r.day) = (a.year, a.month, a.day)"""
 
 
+def _by_run(pairs: str, job: str) -> str:
+    return f"""(
+        SELECT * FROM {pairs} JOIN {sql.windows(job)}
+        ON ingest_date BETWEEN window_start AND run_date AND partner_date BETWEEN window_start AND run_date)"""
+
+
+def _replayed(pairs: str, keys: Sequence[str], measures: Sequence[str]) -> str:
+    return f"""
+        SELECT * EXCLUDE (run_date), run_date FROM ({sql.summary(pairs, [*keys, "run_date"], measures)})
+        QUALIFY run_date = max(run_date) OVER (PARTITION BY year, month, day)"""
+
+
 _CHANNEL_MARK, _PAYMENT_MARK = sql.mark("channel_report"), sql.mark("payment_report")
 _NEW_TO_CHANNELS, _NEW_TO_PAYMENTS = f"ingest_date >= {_CHANNEL_MARK}", f"ingest_date >= {_PAYMENT_MARK}"
 
@@ -54,17 +68,30 @@ PAYMENT_LATE_REFRESH = _flagged(
         OR payment_order_id IN (SELECT payment_order_id FROM landed_payments WHERE {_NEW_TO_PAYMENTS})""",
 )
 
-_PAIRS_BY_RUN = f"""(
-    SELECT * FROM {sql.paid_pairs()} JOIN {sql.windows("payment_report")}
-    ON ingest_date BETWEEN window_start AND run_date AND partner_date BETWEEN window_start AND run_date)"""
+CHANNEL_RUN_REPLAY = _replayed(
+    f"""(SELECT p.*, c.channel_type FROM {_by_run(sql.delivered_pairs(), "channel_report")} p
+         JOIN landed_channels c ON p.channel_id = c.channel_id AND c.ingest_date BETWEEN window_start AND run_date)""",
+    sql.CHANNEL_KEYS,
+    sql.DELIVERY_MEASURES,
+)
 
-PAYMENT_RUN_REPLAY = f"""
-    SELECT * EXCLUDE (run_date), run_date
-    FROM ({sql.summary(_PAIRS_BY_RUN, [*sql.PAYMENT_KEYS, "run_date"], sql.PAYMENT_MEASURES)})
-    QUALIFY run_date = max(run_date) OVER (PARTITION BY year, month, day)"""
+PAYMENT_RUN_REPLAY = _replayed(_by_run(sql.paid_pairs(), "payment_report"), sql.PAYMENT_KEYS, sql.PAYMENT_MEASURES)
 
 PAYMENT_CORRECTED_REPORT = _payment_report(sql.paid_pairs(sql.latest("orders"), sql.latest("payments")))
 
+CHANNEL_REPORT_NULL_KEYS = sql.summary(
+    f"""(SELECT o.*, d.delivery_distance_meters, c.channel_type
+         FROM {sql.dated()} o
+         JOIN landed_deliveries d ON o.delivery_order_id IS NOT DISTINCT FROM d.delivery_order_id
+         JOIN (SELECT * FROM landed_channels
+               QUALIFY row_number() OVER (PARTITION BY channel_id
+                                          ORDER BY ingest_date DESC, channel_type DESC NULLS LAST) = 1) c
+           ON o.channel_id IS NOT DISTINCT FROM c.channel_id
+         WHERE order_status = 'FINISHED' AND delivery_status = 'DELIVERED')""",
+    sql.CHANNEL_KEYS,
+    sql.DELIVERY_MEASURES,
+)
+
 PAYMENT_REPORT_NULL_KEYS = _payment_report(sql.paid_pairs(equals="IS NOT DISTINCT FROM"))
 
 _DIFFERING = " + ".join(

@@ -19,11 +19,13 @@ from dailylake.sources.inbox import FILES
 
 
 def local_session(shared_folder: Path) -> SparkSession:
-    """A session in a zone far from UTC whose clocks change within the data's dates."""
+    """A session tuned for many short jobs, in a zone far from UTC whose clocks change within the data's dates."""
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

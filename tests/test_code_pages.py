@@ -1,4 +1,4 @@
-from dailylake.plans.code_pages import guess_code_pages
+from dailylake.plans.code_pages import guess_code_pages, with_known_code_pages
 from dailylake.queries import files
 from tests import plain_csv
 from tests.helpers import assert_same_rows, inbox, upload
@@ -25,6 +25,13 @@ def test_text_survives_a_trip_through_legacy_code_pages(spark):
     assert_same_rows(read, expected)
 
 
+def test_a_known_code_page_applies_to_the_legacy_files_of_its_table(spark):
+    legacy = "Pão".encode("cp850")
+    sent = inbox(spark, [upload(1, "stores.csv", legacy), upload(2, "stores.csv", "Pão"), upload(3, "x.csv", legacy)])
+    recoded = with_known_code_pages(sent, {"stores": "cp850"}).select("file_id", "file_bytes")
+    assert_same_rows(recoded, [(1, "Pão".encode()), (2, "Pão".encode()), (3, legacy)])
+
+
 def test_latin_1_files_keep_their_reading(spark, data_dir):
     texts = dict(files.guess_legacy_encodings(spark, data_dir).select("file_id", "text").collect())
     table_files = plain_csv.table_files(data_dir)
