@@ -16,9 +16,7 @@ _WELL_FORMED = {
 
 def marked_encoding(content: str) -> str:
     """The encoding that the leading byte-order mark names; null without one."""
-    cases = " ".join(
-        f"WHEN startswith({content}, X'{mark}') THEN '{name}'" for name, mark in BYTE_ORDER_MARKS.items()
-    )
+    cases = " ".join(f"WHEN startswith({content}, X'{mark}') THEN '{name}'" for name, mark in BYTE_ORDER_MARKS.items())
     return f"CASE {cases} END"
 
 

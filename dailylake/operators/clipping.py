@@ -34,9 +34,7 @@ def clipped_statistics(
     limit = deviations * _SLACK
     counted = materialize(values.groupBy(key, "value").agg(F.expr("count(*) AS weight")))
     sizes = materialize(
-        counted.groupBy(key).agg(
-            F.expr("sum(weight) AS size"), F.expr(f"count(*) > {values_per_task} AS is_long")
-        )
+        counted.groupBy(key).agg(F.expr("sum(weight) AS size"), F.expr(f"count(*) > {values_per_task} AS is_long"))
     )
     long_groups = sizes.where("is_long").select(key)
     if long_groups.isEmpty():

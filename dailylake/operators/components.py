@@ -31,9 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("a AS node", "b AS component")
     for picks in reversed(merges):
         later = labels.selectExpr("node AS pick", "component")
-        labels = lookup(picks, later, ["pick"], "left").selectExpr(
-            "node", "coalesce(component, pick) AS component"
-        )
+        labels = lookup(picks, later, ["pick"], "left").selectExpr("node", "coalesce(component, pick) AS component")
     return labels
 
 
@@ -46,9 +44,7 @@ def _picks(edges: DataFrame, seed: int) -> DataFrame:
         return f"struct(xxhash64({node}, {seed}) AS rank, {node} AS node)"
 
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return both_ways.groupBy(F.expr("a AS node")).agg(
-        F.expr(f"min(least({ranked('a')}, {ranked('b')})).node AS pick")
-    )
+    return both_ways.groupBy(F.expr("a AS node")).agg(F.expr(f"min(least({ranked('a')}, {ranked('b')})).node AS pick"))
 
 
 def _renamed(edges: DataFrame, end: str, picks: DataFrame) -> DataFrame:

@@ -10,9 +10,7 @@ from dailylake.functions.sql import identifier, identifiers, literals
 from dailylake.runtime import materialize, tasks_for
 
 
-def running_total(
-    rows: DataFrame, groups: Sequence[str], order: str, amount: str, *, slices: int = 0
-) -> DataFrame:
+def running_total(rows: DataFrame, groups: Sequence[str], order: str, amount: str, *, slices: int = 0) -> DataFrame:
     """Add each group's `total` of `amount` and its `running` sum in ascending `order`.
 
     One task sorts a whole group unless a number of `slices` is given. Then the rows are cut
@@ -22,17 +20,13 @@ def running_total(
         return rows.selectExpr("*", *_window_sums(amount, groups, order))
     place = [*groups, "slice"]
     sliced = materialize(
-        rows.repartitionByRange(slices, *groups, order).selectExpr(
-            "*", "spark_partition_id() AS slice"
-        )
+        rows.repartitionByRange(slices, *groups, order).selectExpr("*", "spark_partition_id() AS slice")
     ).selectExpr("*", f"struct({identifiers(place)}) AS place")
     offsets = (
         sliced.groupBy(*place)
         .agg(F.expr(f"sum({amount}) AS in_slice"))
         .selectExpr("*", *_window_sums("in_slice", groups, "slice"))
-        .selectExpr(
-            f"struct({identifiers(place)}) AS place", "running - in_slice AS before", "total"
-        )
+        .selectExpr(f"struct({identifiers(place)}) AS place", "running - in_slice AS before", "total")
     )
     window = f"PARTITION BY place ORDER BY {identifier(order)} ROWS UNBOUNDED PRECEDING"
     return sliced.join(offsets, "place").selectExpr(

@@ -84,16 +84,12 @@ def sum_pairs(left: Side, right: Side, key: str, profile: JoinProfile | None = N
     )
 
 
-def _by_join(
-    left: Side, right: Side, key: str, also_on: Sequence[str], profile: JoinProfile
-) -> DataFrame:
+def _by_join(left: Side, right: Side, key: str, also_on: Sequence[str], profile: JoinProfile) -> DataFrame:
     def narrowed(side: Side, weight: str) -> DataFrame:
         columns = dict.fromkeys([key, *also_on, *side.groups, *side.measures])
         return side.rows.selectExpr(*map(identifier, columns), f"{side.weight} AS {weight}")
 
-    pairs = salted_join(
-        narrowed(left, "left_weight"), narrowed(right, "right_weight"), key, also_on, profile
-    )
+    pairs = salted_join(narrowed(left, "left_weight"), narrowed(right, "right_weight"), key, also_on, profile)
     return observations(
         pairs,
         [*also_on, *left.groups, *right.groups],
@@ -102,20 +98,14 @@ def _by_join(
     )
 
 
-def _by_weight(
-    left: Side, right: Side, key: str, also_on: Sequence[str], profile: JoinProfile
-) -> DataFrame:
+def _by_weight(left: Side, right: Side, key: str, also_on: Sequence[str], profile: JoinProfile) -> DataFrame:
     on = [key, *also_on]
     heavy = list(profile.heavy)
 
     def weighted(side: Side, other: Side, first_measure: int) -> DataFrame:
         keys = [*on, *side.groups]
-        values = histogram(
-            observations(side.rows, keys, side.measures, side.weight, first_measure), keys
-        )
-        partners = other.rows.groupBy(*on, *other.groups).agg(
-            F.expr(f"sum({other.weight}) AS partners")
-        )
+        values = histogram(observations(side.rows, keys, side.measures, side.weight, first_measure), keys)
+        partners = other.rows.groupBy(*on, *other.groups).agg(F.expr(f"sum({other.weight}) AS partners"))
         salted = with_salt(values, key, profile, split=heavy), with_salt(partners, key, profile, copy=heavy)
         return join_on_salt(*salted, on, multiplies=True).selectExpr(
             *map(identifier, [*also_on, *left.groups, *right.groups]), "measure", "value", "weight * partners AS weight"

@@ -42,9 +42,7 @@ def quantile_summaries(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def pooled_quantiles(
-    summaries: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
+def pooled_quantiles(summaries: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Pool the summaries that agree on `keys`; return their exact counts and named quantiles."""
     points = (
         summaries.selectExpr("*", "posexplode(points) AS (part, sketch)")

@@ -92,7 +92,8 @@ def with_salt(
 ) -> DataFrame:
     """Add a `salt` column: rows of `split` keys get one salt each, those of `copy` keys all.
 
-    The salt is a hash of the row, so a task that is run again sends it to the same place.
+    The salt is a hash of the row and its partition. Exact copies are thus spread as well, and
+    a task that is run again after a failure sends every row to the same place.
     """
 
     def salts(keys: Sequence[int]) -> str:
@@ -102,16 +103,14 @@ def with_salt(
         cases = " ".join(f"WHEN {is_in(identifier(key), v)} THEN {n}" for n, v in by_count.items())
         return f"CASE {cases} ELSE 1 END" if cases else "1"
 
-    own = f"int(pmod(xxhash64({identifiers(rows.columns)}), {salts(split)}))" if split else "0"
+    own = f"int(pmod(xxhash64(spark_partition_id(), {identifiers(rows.columns)}), {salts(split)}))" if split else "0"
     if not copy:
         return rows.selectExpr("*", f"{own} AS salt")
     every = f"if({is_in(identifier(key), copy)}, sequence(0, {salts(copy)} - 1), array({own}))"
     return rows.selectExpr("*", f"explode({every}) AS salt")
 
 
-def salt_both(
-    left: DataFrame, right: DataFrame, key: str, profile: JoinProfile
-) -> tuple[DataFrame, DataFrame]:
+def salt_both(left: DataFrame, right: DataFrame, key: str, profile: JoinProfile) -> tuple[DataFrame, DataFrame]:
     """Salt the sides of an inner join: each heavy key is split where it has more rows."""
     more_left = [value for value, (m, n) in profile.heavy.items() if m >= n]
     more_right = [value for value, (m, n) in profile.heavy.items() if m < n]

@@ -89,9 +89,7 @@ def summarize(
     )
 
 
-def summarize_rows(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], **options
-) -> DataFrame:
+def summarize_rows(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], **options) -> DataFrame:
     """`summarize` for plain rows in which each measure is a column."""
     return summarize(observations(rows, keys, measures), keys, measures, **options)
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from dailylake.functions.numbers import rest, rounded_total, to_cents, units
 from dailylake.functions.sql import identifier
 
-# Each part of the totals, and the aggregate function that merges it.
-MERGE_WITH = {
+# Each part of the totals, and the aggregate function that merges it. `rough_squares` repeats
+# `unit_squares` in floating point: it tells when that has overflowed, and then stands in.
+_MERGE_WITH = {
     "row_count": "sum",
     "value_count": "sum",
     "units": "sum",
@@ -30,6 +31,7 @@ MERGE_WITH = {
     "greatest": "max",
 }
 
+# The sum of squared deviations minus what it would be if the variance were `mark`.
 _SPREAD_BEYOND = """double(try_subtract(
                         try_multiply(try_subtract(centred, try_multiply({mark}, freedom)), n),
                         excess_square)) / n + rest_spread * 1e12"""
@@ -64,7 +66,7 @@ def of_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merged() -> list[Column]:
     """Aggregate expressions that add up totals under their own names."""
-    return [F.expr(f"{merge}({part}) AS {part}") for part, merge in MERGE_WITH.items()]
+    return [F.expr(f"{merge}({part}) AS {part}") for part, merge in _MERGE_WITH.items()]
 
 
 def totals_by(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +108,9 @@ def _estimates(totals: DataFrame) -> DataFrame:
     """The figures in double precision, next to the integers that settle their rounding.
 
     Squares are re-centred on a whole number beside the mean, still in integers, so the
-    variance suffers no cancellation and no product outgrows the sum of squares itself.
+    variance suffers no cancellation and no product outgrows the sum of squares itself. With
+    `excess` the sum of `u - centre` and `centred` that of its square, the squared deviations
+    from the mean add up to `centred - excess^2 / n`, plus `rest_spread` for the rests.
     """
     return (
         totals.selectExpr(
@@ -120,9 +124,8 @@ def _estimates(totals: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "try_multiply(excess, excess) AS excess_square",
-            "CASE WHEN rough_squares < 4e25 THEN unit_squares - centre * (units + excess) END"
-            " AS centred",
-            "rest_squares - (2 * unit_sum + rest) * rest / n AS rest_spread",
+            "CASE WHEN rough_squares < 4e25 THEN unit_squares - centre * (units + excess) END AS centred",
+            "if(least = greatest, 0, rest_squares - (2 * unit_sum + rest) * rest / n) AS rest_spread",
         )
         .selectExpr(
             "*",

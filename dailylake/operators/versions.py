@@ -35,7 +35,5 @@ def latest_rows(rows: DataFrame, key: str, ties: Sequence[str] = ()) -> DataFram
         .where(f"{identifier(key)} IS NOT NULL")
         .groupBy(key)
         .agg(F.expr(f"max(struct({identifiers(ranking)})) AS latest"))
-        .selectExpr(
-            *(identifier(name) if name == key else f"latest.{identifier(name)}" for name in rows.columns)
-        )
+        .selectExpr(*(identifier(name) if name == key else f"latest.{identifier(name)}" for name in rows.columns))
     )

@@ -31,9 +31,7 @@ def merge_sightings(seen: DataFrame) -> DataFrame:
             F.expr("max(struct(last_seen, channel_type, channel_name)) AS newest"),
             F.expr("min(first_seen) AS first_seen"),
         )
-        .selectExpr(
-            "channel_id", "newest.channel_name", "newest.channel_type", "first_seen", "newest.last_seen"
-        )
+        .selectExpr("channel_id", "newest.channel_name", "newest.channel_type", "first_seen", "newest.last_seen")
     )
 
 

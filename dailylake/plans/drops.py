@@ -37,9 +37,7 @@ def calendar(tables: Tables) -> DataFrame:
     """Every table on every day from the first drop to the last, so that gaps stand out."""
     sizes = drop_sizes(tables)
     days = (
-        sizes.agg(
-            F.expr("min(if(row_count > 0, ingest_date, NULL)) AS first"), F.expr("max(ingest_date) AS last")
-        )
+        sizes.agg(F.expr("min(if(row_count > 0, ingest_date, NULL)) AS first"), F.expr("max(ingest_date) AS last"))
         .select(F.explode(days_between("first", "last")).alias("ingest_date"))
         .selectExpr(f"explode(array({literals(tables)})) AS table_name", "ingest_date")
         .withColumn("folder", day_folder("ingest_date"))

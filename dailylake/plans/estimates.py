@@ -26,6 +26,9 @@ RECENT_DAYS = 14
 WILD_FACTOR = 25
 _LARGEST_LIMIT = 1e15
 
+# A delivery id with more order rows than this says nothing about the way to any one of them.
+ORDERS_PER_TRIP = 10
+
 # A channel or store starts out with this many orders' worth of the overall cancel rate.
 PRIOR_ORDERS = 100
 
@@ -36,8 +39,8 @@ def estimate_delivery_costs(orders: DataFrame, deliveries: DataFrame) -> DataFra
     """The `actual_cost` and `estimated_cost` of every recent finished, delivered pair.
 
     Cost is linear in the distance driven for the order, with a base and a rate per kilometre
-    that depend on the time of day and on the weekend. Where no distance is plausible, the
-    delivery fee stands in for it.
+    that depend on the time of day and on the weekend. Where the distance is missing, wild
+    or that of a whole tour of orders, the delivery fee stands in for it.
     """
     link = "delivery_order_id"
     orders = _with_time_and_age(orders).where(FINISHED).withColumn("cost", F.expr(finite("order_delivery_cost")))
@@ -50,19 +53,15 @@ def estimate_delivery_costs(orders: DataFrame, deliveries: DataFrame) -> DataFra
         ],
     )
     ways = legs.groupBy(link).agg(F.expr(f"sum(DISTINCT {_plausible(DISTANCE, top_distance)}) AS way"))
+    tours = orders.groupBy(link).count().where(f"count > {ORDERS_PER_TRIP}")
+    ways = ways.join(tours, link, "left").selectExpr(
+        link, f"if(count IS NULL, round({_plausible('way', top_distance)} / 1000, 1), NULL) AS km"
+    )
+    fee = f"if(km IS NULL, round({_plausible('order_delivery_fee', top_fee)}), NULL) AS fee"
     known = materialize(
-        lookup(orders, ways, [link]).selectExpr(
-            "order_id",
-            link,
-            "recent",
-            "cost",
-            f"round({_plausible('way', top_distance)} / 1000, 1) AS km",
-            f"if(way IS NULL, round({_plausible('order_delivery_fee', top_fee)}), NULL) AS fee",
-            "watch",
-            "weekend",
-        )
+        lookup(orders, ways, [link]).selectExpr("order_id", link, "recent", "cost", "km", fee, "watch", "weekend")
     )
-    terms = ["km", "int(km IS NULL)", "fee", *_TIMES, *(f"km * {time}" for time in _TIMES)]
+    terms = ["km", "int(km IS NULL)", "fee", "int(fee IS NULL)", *_TIMES, *(f"km * {time}" for time in _TIMES)]
     training = materialize(
         known.where("NOT recent AND cost IS NOT NULL")
         .groupBy("km", "fee", "watch", "weekend")

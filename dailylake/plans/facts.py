@@ -53,19 +53,13 @@ def delivered_order_facts(orders: DataFrame, channels: DataFrame, deliveries: Da
     key = "delivery_order_id"
     orders = finished_orders(orders).drop("payment_order_id")
     legs = without_non_finite(deliveries.where(DELIVERED).select("delivery_id", key, DISTANCE))
-    pairs = salted_join(
-        with_channel_type(orders, channels), legs, key, profile=profile_join(orders, legs, key)
-    )
-    return pairs.select(
-        "order_id", "delivery_id", key, "channel_id", "channel_type", *ORDER_DAY, *DELIVERY_MEASURES
-    )
+    pairs = salted_join(with_channel_type(orders, channels), legs, key, profile=profile_join(orders, legs, key))
+    return pairs.select("order_id", "delivery_id", key, "channel_id", "channel_type", *ORDER_DAY, *DELIVERY_MEASURES)
 
 
 def paid_order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per pair of a finished order and a paid payment."""
     key = "payment_order_id"
     paid = payments.where(PAID).select("payment_id", key, "payment_method", *PAYMENT_MEASURES)
-    pairs = salted_join(
-        finished(orders).select("order_id", key, *ORDER_DAY), without_non_finite(paid), key
-    )
+    pairs = salted_join(finished(orders).select("order_id", key, *ORDER_DAY), without_non_finite(paid), key)
     return pairs.select("order_id", "payment_id", key, *ORDER_DAY, "payment_method", *PAYMENT_MEASURES)

@@ -17,9 +17,7 @@ from dailylake.runtime import materialize
 def creation_times(orders: DataFrame) -> DataFrame:
     """Each order's creation time as text, as a timestamp and as a day."""
     created_at = parse_moment("order_moment_created").alias("created_at")
-    return orders.select("order_id", "order_moment_created", created_at).selectExpr(
-        "*", "date(created_at) AS date"
-    )
+    return orders.select("order_id", "order_moment_created", created_at).selectExpr("*", "date(created_at) AS date")
 
 
 def date_problems(orders: DataFrame) -> DataFrame:

@@ -40,9 +40,7 @@ def _profile(table: str, column: str) -> str:
         FROM landed_{table} GROUP BY ALL"""
 
 
-LANDING_COLUMN_PROFILE = _union(
-    _profile(table, column) for table, columns in sql.COLUMNS.items() for column in columns
-)
+LANDING_COLUMN_PROFILE = _union(_profile(table, column) for table, columns in sql.COLUMNS.items() for column in columns)
 
 REPEATED_ROWS_AUDIT = _union(
     f"""SELECT '{table}' AS table_name, ingest_date, sum(copies)::BIGINT AS row_count,

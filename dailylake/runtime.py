@@ -48,14 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` as a Parquet table in the shared folder and read it back.
 
     Loops need this instead of `materialize`. A checkpoint inherits its plan's estimated size,
     which every join multiplies, until merely computing the estimate stalls the planner.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -57,9 +57,7 @@ DECLARED = {
 }
 
 # Declared columns that a sender may leave out; the two reports need all others.
-OPTIONAL = frozenset(
-    {"order_id", "store_id", "order_note", "delivery_id", "driver_id", "payment_id", "channel_name"}
-)
+OPTIONAL = frozenset({"order_id", "store_id", "order_note", "delivery_id", "driver_id", "payment_id", "channel_name"})
 
 RECORD_ID = {"orders": "order_id", "deliveries": "delivery_id", "payments": "payment_id"}
 

@@ -59,6 +59,4 @@ class Archive:
     def record(self, outcomes: DataFrame, run_date: date) -> None:
         """Enter files as consumed; call this only after their rows are written."""
         entries = outcomes.withColumns({"consumed_at": F.now(), "archived_on": F.expr(literal(run_date))})
-        appending(entries.select(*LEDGER.names).hint("rebalance"), "archived_on").save(
-            self.zone.path("ledger")
-        )
+        appending(entries.select(*LEDGER.names).hint("rebalance"), "archived_on").save(self.zone.path("ledger"))

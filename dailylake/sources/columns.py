@@ -21,9 +21,7 @@ from dailylake.sources.landing import LandingZone
 # Where each landed row came from.
 ORIGIN = {"file_id": "bigint", "inbox_id": "bigint", "ingest_date": "date"}
 
-_ENTRIES = struct_of(
-    {"table_name": "string", "column_name": "string", "stored_as": "string", "evidence": "int"}
-)
+_ENTRIES = struct_of({"table_name": "string", "column_name": "string", "stored_as": "string", "evidence": "int"})
 
 
 @dataclass(frozen=True)

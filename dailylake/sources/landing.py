@@ -93,9 +93,7 @@ class LandingZone:
         )
         return arrived(typed, first, last)
 
-    def read_all(
-        self, tables: Iterable[str], first: date | None = None, last: date | None = None
-    ) -> Tables:
+    def read_all(self, tables: Iterable[str], first: date | None = None, last: date | None = None) -> Tables:
         """`read` for several tables, whose files are listed side by side."""
         tables = list(tables)
         reads = (partial(self.read, table, first, last) for table in tables)

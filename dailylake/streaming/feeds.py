@@ -54,9 +54,7 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, more_to_come: bool = Fa
     query.awaitTermination()
 
 
-def replay(
-    history: Sequence[tuple[Feed, DataFrame]], job: Callable[..., DataStreamWriter], batches: int = 3
-) -> None:
+def replay(history: Sequence[tuple[Feed, DataFrame]], job: Callable[..., DataStreamWriter], batches: int = 3) -> None:
     """Backfill a streaming job: send each feed its history in arrival order, batch by batch.
 
     `job` takes one stream per feed. It is started anew for every batch and carries its state

@@ -82,7 +82,7 @@ def alert_unpaid_orders(
         link,
         profile,
         split=heavy,
-    ).withColumn("salt", F.expr(f"if({link} IS NULL, hash(order_id), salt)"))
+    ).withColumn("salt", F.expr(f"if({link} IS NULL, hash(order_id, spark_partition_id()), salt)"))
     paid_days = _counting(_timed(payments, "p"), PAID, link).dropDuplicates([link, "arrived_at"])
     unpaid = (
         waiting.alias("o")

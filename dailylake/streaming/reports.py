@@ -53,9 +53,7 @@ def keep_payment_report(payments: DataFrame, orders: DataFrame, folder: str) ->
     return to_batches(payments, folder, write)
 
 
-def keep_channel_totals(
-    deliveries: DataFrame, orders: DataFrame, channels: DataFrame, folder: str
-) -> DataStreamWriter:
+def keep_channel_totals(deliveries: DataFrame, orders: DataFrame, channels: DataFrame, folder: str) -> DataStreamWriter:
     """Keep a table of `CHANNEL_TOTALS`, the running figures per order date and channel type.
 
     The state is one row of exact totals per day, type and measure. Each batch adds its pairs

@@ -75,6 +75,11 @@ def test_a_hot_key_is_spread_evenly_over_its_salts(spark):
     assert [size for _, size in rows_of(sizes)] == pytest.approx([20_000] * 4, rel=0.05)
 
 
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(80_000, numPartitions=40).selectExpr("7L AS k")
+    assert with_salt(copies, "k", JoinProfile({7: (80_000, 1)}), split=[7]).distinct().count() == 4
+
+
 def test_a_lookup_in_a_grouped_table_can_be_split_at_run_time(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS payload")
     small_limits = {
