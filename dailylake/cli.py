@@ -15,6 +15,7 @@ from dailylake.jobs.nightly import run_night
 from dailylake.jobs.refresh import Run, publish_all, refresh_late, refresh_window
 from dailylake.plans.code_pages import in_unicode, with_known_code_pages
 from dailylake.plans.reports import REPORTS
+from dailylake.queries.catalog import QUERIES
 from dailylake.sources.inbox import read_inbox, read_inboxes
 from dailylake.sources.landing import LandingZone
 
@@ -32,27 +33,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    print(json.dumps(options.job(LandingZone(spark, options.zone), options), sort_keys=True))
+    print(json.dumps(options.job(spark, options), sort_keys=True))
 
 
-def _ingest(zone: LandingZone, options: argparse.Namespace) -> dict:
-    return {"files": _file_counts(ingest(_inbox(zone.spark, options), zone, options.run_date))}
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
+    outcomes = ingest(_inbox(spark, options), LandingZone(spark, options.zone), options.run_date)
+    return {"files": _file_counts(outcomes)}
 
 
-def _report(zone: LandingZone, options: argparse.Namespace) -> dict:
-    folder = f"{options.reports}/{options.name}"
+def _report(spark: SparkSession, options: argparse.Namespace) -> dict:
+    zone, folder = LandingZone(spark, options.zone), f"{options.reports}/{options.name}"
     return {options.name: _describe(_REFRESHES[options.mode](REPORTS[options.name], zone, folder, options.run_date))}
 
 
-def _nightly(zone: LandingZone, options: argparse.Namespace) -> dict:
-    night = run_night(_inbox(zone.spark, options), zone, options.reports, options.run_date)
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> dict:
+    night = run_night(_inbox(spark, options), LandingZone(spark, options.zone), options.reports, options.run_date)
     return {"files": _file_counts(night.files), **{name: _describe(run) for name, run in night.reports.items()}}
 
 
-def _migrate(zone: LandingZone, options: argparse.Namespace) -> dict:
-    for table in options.tables:
-        migrate_table(options.old_zone, zone, table)
-    return {"migrated": options.tables}
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> dict:
+    zone = LandingZone(spark, options.zone)
+    return {"migrated_days": {table: migrate_table(options.old_zone, zone, table) for table in options.tables}}
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
+    QUERIES[options.name](spark, options.snapshot).write.parquet(options.out)
+    return {"rows": spark.read.parquet(options.out).count()}
 
 
 def _inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,13 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, parents=[zone, *options])
+        added = commands.add_parser(name, help=purpose, parents=options)
         added.set_defaults(job=job)
         return added
 
-    command("ingest", _ingest, "land the new files of the inboxes", dated, files)
-    command("nightly", _nightly, "ingest, then bring both reports up to date", dated, files, reports)
-    report = command("report", _report, "publish one report", dated, reports)
+    command("ingest", _ingest, "land the new files of the inboxes", zone, dated, files)
+    command("nightly", _nightly, "ingest, then bring both reports up to date", zone, dated, files, reports)
+    report = command("report", _report, "publish one report", zone, dated, reports)
     report.add_argument("name", choices=REPORTS)
     report.add_argument(
         "--mode",
@@ -104,7 +110,11 @@ def _parser() -> argparse.ArgumentParser:
         default="late",
         help="all: rewrite everything; late: rewrite the affected days; window: use only the drops since the mark",
     )
-    migrate = command("migrate", _migrate, "take over tables that are filed in YYYY/MM/DD folders")
+    migrate = command("migrate", _migrate, "take over tables that are filed in YYYY/MM/DD folders", zone)
     migrate.add_argument("--old-zone", required=True, help="folder that holds <table>/YYYY/MM/DD/")
     migrate.add_argument("tables", nargs="+")
+    query = command("query", _query, "run a ready-made query over a folder of exported tables")
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--snapshot", required=True, help="folder of exported tables")
+    query.add_argument("--out", required=True, help="new folder for the result, as Parquet")
     return parser

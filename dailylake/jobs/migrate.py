@@ -26,15 +26,16 @@ _DAY_OF_FILE = r"date(regexp_replace(_metadata.file_path, r'.*/(\d{4})/(\d\d)/(\
 _EVIDENCE = {data_type: bits for bits, data_type in TYPE_BY_EVIDENCE.items()}
 
 
-def migrate_table(old_root: str, zone: LandingZone, table: str) -> None:
+def migrate_table(old_root: str, zone: LandingZone, table: str) -> int:
     """Copy `<old_root>/<table>/YYYY/MM/DD/` into `zone`; the old folders stay as they are.
 
     All rows and columns are kept, under the types that the ingest would give them, so it can
-    carry on with the table. Migrate a table before its first ingest.
+    carry on with the table. Migrate a table before its first ingest. Returns the number of days.
     """
-    parts = _read_by_schema(zone.spark, matching(zone.spark, f"{old_root}/{table}/{_DAY_FOLDERS}"))
-    if not parts:
-        return
+    folders = matching(zone.spark, f"{old_root}/{table}/{_DAY_FOLDERS}")
+    if not folders:
+        return 0
+    parts = _read_by_schema(zone.spark, folders)
     columns = TableColumns(table, {})
     for part in parts:
         columns = columns.widened(
@@ -46,12 +47,13 @@ def migrate_table(old_root: str, zone: LandingZone, table: str) -> None:
         )
     ColumnCatalog(zone).save([columns])
     zone.write_drops(table, reduce(DataFrame.union, (_conformed(part, columns) for part in parts)))
+    return len(folders)
 
 
 def _read_by_schema(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
     """The folders as one table or, if their types clash, as one table per schema."""
     try:
-        return [spark.read.option("mergeSchema", "true").parquet(*folders)] if folders else []
+        return [spark.read.option("mergeSchema", "true").parquet(*folders)]
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise

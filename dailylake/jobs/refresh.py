@@ -21,7 +21,7 @@ from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.files import exists
 from dailylake.sources.landing import LandingZone, Tables
 from dailylake.sources.published import DAY, PublishedReport, on_days
-from dailylake.sources.run_log import RunLog
+from dailylake.sources.run_log import FIRST_DAY, RunLog
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +55,19 @@ def published(spark: SparkSession, report: DailyReport, folder: str) -> Publishe
 def publish_all(
     report: DailyReport, zone: LandingZone, folder: str, run_date: date, run_log: RunLog | None = None
 ) -> Run:
-    """Replace the whole report by the one over all drops up to `run_date`."""
+    """Replace the whole report by the one over all drops up to `run_date`.
+
+    An edition from before the mark belongs in a new folder, since refreshes resume from the mark.
+    """
+    run_log = run_log or zone.run_log
+    if exists(zone.spark, folder) and max(run_date, FIRST_DAY) < run_log.mark(report.name):
+        raise ValueError(f"{folder} already holds {report.name} beyond {run_date}")
     tables = zone.read_all(report.inputs, last=run_date)
     if missing := _never_landed(zone, tables):
         return _waiting(report, missing)
     rows, unreadable = _summarize(report, tables)
     published(zone.spark, report, folder).rewrite(rows)
-    (run_log or zone.run_log).record(report.name, run_date)
+    run_log.record(report.name, run_date)
     return Run(unreadable_pairs=unreadable)
 
 

@@ -1,6 +1,6 @@
 """From inbox files to landed tables and on to the reports."""
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +9,14 @@ from dailylake.functions.numbers import rounded_sum, sum_parts
 from dailylake.functions.sql import identifier, literal
 from dailylake.jobs.ingest import JOB, ingest
 from dailylake.jobs.nightly import run_night
-from dailylake.jobs.refresh import publish_all, published
+from dailylake.jobs.refresh import Run, publish_all, published
 from dailylake.operators.versions import latest_rows
 from dailylake.plans.drops import column_totals
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT, REPORTS, DailyReport
-from dailylake.runtime import scratch_path
+from dailylake.runtime import concurrently, scratch_path
 from dailylake.schemas import DECLARED, struct_of
 from dailylake.sources import csv_files
 from dailylake.sources.columns import ColumnCatalog, TableColumns
-from dailylake.sources.files import appending, read_table
 from dailylake.sources.inbox import of_tables, table_files
 from dailylake.sources.landing import LandingZone, arrived, last_arrival
 from dailylake.sources.quarantine import Quarantine
@@ -100,23 +99,22 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Snapshot(spark, data_dir).inbox()
     files = table_files(inbox)
     zone = _empty_zone(spark)
-    reports_root, diary = zone.path("reports"), zone.path("nights")
+    diary = []
     for (day,) in sorted(files.select("ingest_date").distinct().collect()):
-        night = run_night(arrived(files, day, day).select(*inbox.columns), zone, reports_root, day)
-        figures = night.files.where("status = 'landed'").selectExpr(
-            *_job(day, JOB, "done"), "coalesce(sum(good_rows), 0)", "double(NULL)"
-        )
-        for name, run in night.reports.items():
-            report = REPORTS[name]
-            rows = published(spark, report, f"{reports_root}/{name}").read()
-            totals = rows.selectExpr("count(*) AS row_count", *sum_parts("amount", report.figures[0]))
-            figures = figures.union(totals.selectExpr(*_job(day, name, run.status), "row_count", rounded_sum("amount")))
-        appending(figures.toDF(*_NIGHTS.names)).save(diary)
-    return read_table(spark, diary, _NIGHTS)
-
-
-def _job(day: date, name: str, status: str) -> list[str]:
-    return [literal(day), literal(name), literal(status)]
+        night = run_night(arrived(files, day, day).select(*inbox.columns), zone, zone.path("reports"), day)
+        notes = [partial(_ingest_note, night.files), *(partial(_report_note, zone, *r) for r in night.reports.items())]
+        diary += [(day, *note) for note in concurrently(spark, notes)]
+    return spark.createDataFrame(diary, _NIGHTS)
+
+
+def _ingest_note(outcomes: DataFrame) -> tuple:
+    return JOB, "done", outcomes.where("status = 'landed'").selectExpr("coalesce(sum(good_rows), 0)").first()[0], None
+
+
+def _report_note(zone: LandingZone, name: str, run: Run) -> tuple:
+    rows = published(zone.spark, REPORTS[name], zone.path(f"reports/{name}")).read()
+    totals = rows.selectExpr("count(*) AS row_count", *sum_parts("amount", REPORTS[name].figures[0]))
+    return name, run.status, *totals.selectExpr("row_count", rounded_sum("amount")).first()
 
 
 def _empty_zone(spark: SparkSession) -> LandingZone:

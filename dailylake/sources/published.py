@@ -60,10 +60,10 @@ class PublishedReport:
         Parquet reader sees it gone. `rows` is evaluated twice and should be materialized.
         """
         published = self._published_days()
-        self.write_days(rows)
         if not published:
-            return
-        emptied = published - set(map(tuple, rows.select(*DAY).distinct().collect()))
+            return self.write_days(rows)
+        filled, _ = concurrently(self.spark, [rows.select(*DAY).distinct().collect, partial(self.write_days, rows)])
+        emptied = published - set(map(tuple, filled))
         if emptied and days is not None:
             emptied = set(map(tuple, days.where(on_days(emptied)).select(*DAY).collect()))
         write_empty = partial(write_empty_partition, self.spark, self.path, self.schema)

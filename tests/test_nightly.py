@@ -12,6 +12,7 @@ from dailylake.jobs.nightly import run_night
 from dailylake.sources.archive import Archive
 from dailylake.sources.inbox import manifest, read_inbox, read_inboxes
 from tests.helpers import Stop, assert_same_rows, day, inbox, stopping, upload
+from tests.plain_csv import table_files
 
 ORDERS = (
     "channel_id,delivery_order_id,payment_order_id,order_status,order_amount,order_delivery_fee,"
@@ -75,3 +76,18 @@ def test_a_failed_job_is_tried_once_more(zone):
         run_night(files, zone, zone.path("reports"), day(1), retry_seconds=0)
     assert zone.read("orders").count() == 1
     assert [row.job_name for row in zone.run_log.runs().collect()] == ["ingest"]
+
+
+def test_the_command_line_runs_single_jobs_and_queries(spark, data_dir, tmp_path, capsys):
+    def run(*arguments):
+        main(arguments)
+        return json.loads(capsys.readouterr().out)
+
+    put(tmp_path / "inboxes/1/orders.csv", ORDERS.format(1).encode())
+    put(tmp_path / "inboxes/2/payments.csv", PAYMENTS.format(11, "CARTÃO").encode("cp850"))
+    inboxes, zone, reports, out = (f"--{name}={tmp_path / name}" for name in ("inboxes", "zone", "reports", "out"))
+    assert run("ingest", inboxes, zone, "--code-page", "payments", "cp850") == {"files": {"landed": 2}}
+    assert run("report", "payment_report", zone, reports, "--mode=window")["payment_report"]["status"] == "done"
+    assert payment_sums(tmp_path / "reports") == [(day(1), "CARTÃO", 11.0)]
+    assert run("migrate", "stores", zone, f"--old-zone={tmp_path}") == {"migrated_days": {"stores": 0}}
+    assert run("query", "inbox_manifest", f"--snapshot={data_dir}", out) == {"rows": len(table_files(data_dir))}

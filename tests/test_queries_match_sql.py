@@ -4,11 +4,24 @@ from importlib import import_module
 
 import pytest
 
+from dailylake.operators import skew
 from tests.helpers import assert_same_rows
 
 # Results that are not rounded, and so may differ in their last digits.
 UNROUNDED = {"cost_per_km_summary", "daily_total_anomalies", "payment_fee_rates", "arrival_lag_profile"}
 
+# One query for each way in which large tables are joined.
+JOINING = {
+    "channel_run_replay",
+    "payment_report_null_keys",
+    "cost_per_km_summary",
+    "delivery_margin_by_distance",
+    "delivered_order_facts",
+    "window_missed_payments",
+    "stream_order_delivery_match",
+    "stream_unpaid_orders",
+}
+
 
 def stated_queries():
     for topic in ("reports", "views", "tables", "audits", "files", "streams"):
@@ -18,8 +31,19 @@ def stated_queries():
                 yield pytest.param(queries[name.lower()], sql, id=name.lower())
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, duck, data_dir, query, sql):
+def check(spark, duck, data_dir, query, sql):
     result, expected = query(spark, data_dir), duck.sql(sql)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall(), 1e-9 if query.__name__ in UNROUNDED else 0.0)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query_matches_its_sql(spark, duck, data_dir, query, sql):
+    check(spark, duck, data_dir, query, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in stated_queries() if case.id in JOINING])
+def test_results_stay_the_same_when_repeated_ids_count_as_hot(spark, duck, data_dir, monkeypatch, query, sql):
+    for name, value in {"_PROBE_STEP": 1, "_CHANCE_PAIRS": 12, "WORK_PER_SALT": 10, "TOLERATED_FAN_OUT": 2}.items():
+        monkeypatch.setattr(skew, name, value)
+    check(spark, duck, data_dir, query, sql)

@@ -88,6 +88,15 @@ def test_a_report_waits_for_its_inputs_and_keeps_its_mark(zone, folder, job):
     assert zone.run_log.mark("payment_report") == FIRST_DAY
 
 
+def test_publishing_again_adds_no_rows_and_cannot_go_back_in_time(zone, folder):
+    drop(zone, orders=[order(1, 1, 2)], payments=[payment(1, 2)])
+    for _ in range(2):
+        publish_all(PAYMENT_REPORT, zone, folder, day(5))
+    with pytest.raises(ValueError, match="beyond 2021-09-04"):
+        publish_all(PAYMENT_REPORT, zone, folder, day(4))
+    assert_same_rows(sums(zone, PAYMENT_REPORT, folder), [(1, "CASH", 11.0)])
+
+
 def test_a_late_payment_rewrites_just_its_day_even_across_a_stop(zone, folder, monkeypatch):
     monkeypatch.setattr(pruning, "worth_pruning", lambda _: True)
     drop(zone, orders=[order(1, 1, 2), order(2, 2, 3)], payments=[payment(1, 2), payment(2, 3)])
