@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.jobs.ingest import ingest
 from dailylake.jobs.migrate import migrate_table
-from dailylake.jobs.nightly import run_night
-from dailylake.jobs.refresh import Run, publish_all, refresh_late, refresh_window
+from dailylake.jobs.nightly import bring_up_to_date, run_night
+from dailylake.jobs.refresh import Run, publish_all, refresh_window
 from dailylake.plans.code_pages import in_unicode, with_known_code_pages
 from dailylake.plans.reports import REPORTS
 from dailylake.queries.catalog import QUERIES
@@ -21,7 +21,7 @@ from dailylake.sources.landing import LandingZone
 
 _LARGE_FILE_BYTES = 64 * 2**20
 
-_REFRESHES = {"all": publish_all, "late": refresh_late, "window": refresh_window}
+_REFRESHES = {"all": publish_all, "late": bring_up_to_date, "window": refresh_window}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

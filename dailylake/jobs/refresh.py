@@ -81,8 +81,9 @@ def refresh_late(
 ) -> Run:
     """Rewrite, from all history, just the days that the drops since the mark affect.
 
-    Afterwards the report equals the one of `publish_all`, however late the rows were.
-    `since` overrides the mark, for drops that were filed under an earlier day.
+    Afterwards the report equals the one of `publish_all`, however late the rows were, as long
+    as no drop has lost rows; `nightly.bring_up_to_date` sees to that case. `since` overrides
+    the mark as the first day whose drops are new.
     """
     run_log = run_log or zone.run_log
     tables = zone.read_all(report.inputs, last=run_date)

@@ -1,6 +1,6 @@
 """Ready-made questions and trial runs over a *snapshot*: a folder of exported tables.
 
-Every public function here takes `(spark, data_dir)` and returns a DataFrame. A snapshot is
-only read; jobs write to a new folder in the shared scratch space. Beside most modules lies a
-`*_sql` module that states the same results in DuckDB's SQL.
+Every query takes `(spark, data_dir)` and returns a DataFrame; `catalog` lists them by name. A
+snapshot is only read; jobs write to a new folder in the shared scratch space. Beside most
+modules lies a `*_sql` module that states the same results in DuckDB's SQL.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailylake.plans import file_checks
+from dailylake.plans import file_audits
 from dailylake.plans.code_pages import guess_code_pages
 from dailylake.sources.inbox import manifest
 from dailylake.sources.snapshot import Snapshot
@@ -15,7 +15,7 @@ def inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and the character counts of every table file."""
-    return file_checks.encodings(Snapshot(spark, data_dir).inbox())
+    return file_audits.encodings(Snapshot(spark, data_dir).inbox())
 
 
 def guess_legacy_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,19 +25,19 @@ def guess_legacy_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and unexpected columns in every file of a declared table."""
-    return file_checks.headers(Snapshot(spark, data_dir).inbox())
+    return file_audits.headers(Snapshot(spark, data_dir).inbox())
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every table file, inferred from its content."""
-    return file_checks.inferred_schemas(Snapshot(spark, data_dir).inbox())
+    return file_audits.inferred_schemas(Snapshot(spark, data_dir).inbox())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that appear, vanish or change type from one drop to the next."""
-    return file_checks.schema_drift(Snapshot(spark, data_dir).inbox())
+    return file_audits.schema_drift(Snapshot(spark, data_dir).inbox())
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were sent again unchanged, whose records would count twice."""
-    return file_checks.resent(Snapshot(spark, data_dir).inbox())
+    return file_audits.resent(Snapshot(spark, data_dir).inbox())

@@ -22,6 +22,9 @@ _NUMERIC_TYPES = ("bigint", "int", "double")
 # Matching a whole record takes stack for each field, so wider files are checked field by field.
 _WIDEST_PATTERN = 200
 
+# Verdicts on a record. A positive one is the position of its first bad number.
+_GOOD, _TOO_FEW, _TOO_MANY = 0, -1, -2
+
 
 def _by_table(values: Mapping[str, str], otherwise: str) -> str:
     cases = " ".join(f"WHEN {literal(table)} THEN {value}" for table, value in values.items())
@@ -99,16 +102,17 @@ def validated(cut: DataFrame) -> DataFrame:
     column holds something that is neither missing nor a number of its type.
     """
     types = f"transform(header, name -> get({_DECLARED_TYPES}, int(array_position({_DECLARED}, name)) - 1))"
+    verdict = f"if(regexp_instr(record, plain_record) = 1, {_GOOD}, {_verdict('record')})"
     judged = _computed_once(
         _computed_once(cut, types=types, plain_record=_plain_record_pattern(types)),
-        verdicts=f"transform(records, record -> if(regexp_instr(record, plain_record) = 1, 0, {_verdict('record')}))",
+        verdicts=f"transform(records, record -> {verdict})",
     )
     return judged.selectExpr(
         *(name for name in cut.columns if name != "records"),
-        "filter(records, (record, i) -> verdicts[i] = 0) AS records",
-        f"""array_compact(transform(records, (record, i) -> CASE WHEN verdicts[i] <> 0 THEN struct(
+        f"filter(records, (record, i) -> verdicts[i] = {_GOOD}) AS records",
+        f"""array_compact(transform(records, (record, i) -> CASE WHEN verdicts[i] <> {_GOOD} THEN struct(
                 first_record_no + i AS record_no,
-                CASE verdicts[i] WHEN -1 THEN 'too_few_fields' WHEN -2 THEN 'too_many_fields'
+                CASE verdicts[i] WHEN {_TOO_FEW} THEN 'too_few_fields' WHEN {_TOO_MANY} THEN 'too_many_fields'
                                  ELSE 'bad_number' END AS reason,
                 get(header, verdicts[i] - 1) AS bad_column,
                 get({csv.fields("record")}, verdicts[i] - 1) AS bad_value,
@@ -135,12 +139,12 @@ def _plain_record_pattern(types: str) -> str:
 
 
 def _verdict(record: str) -> str:
-    """0 for a good record, -1 or -2 for too few or too many fields, else the first bad position."""
+    """The verdict on any record, found field by field."""
     fits = " ".join(f"WHEN '{kind}' THEN {csv.is_number('field', kind)}" for kind in _NUMERIC_TYPES)
     return f"""
         CASE signum(size({csv.cells(record)}) - size(header))
-             WHEN -1 THEN -1
-             WHEN 1 THEN -2
+             WHEN -1 THEN {_TOO_FEW}
+             WHEN 1 THEN {_TOO_MANY}
              ELSE int(array_position(zip_with({csv.fields(record)}, types, (field, type) ->
                       {csv.is_missing("field")} OR CASE type {fits} ELSE true END), false)) END"""
 

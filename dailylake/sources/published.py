@@ -61,7 +61,8 @@ class PublishedReport:
         """
         published = self._published_days()
         if not published:
-            return self.write_days(rows)
+            self.write_days(rows)
+            return
         filled, _ = concurrently(self.spark, [rows.select(*DAY).distinct().collect, partial(self.write_days, rows)])
         emptied = published - set(map(tuple, filled))
         if emptied and days is not None:

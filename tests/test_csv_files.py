@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from dailylake.plans import file_checks
+from dailylake.plans import file_audits
 from dailylake.schemas import DECLARED
 from dailylake.sources import csv_files
 from dailylake.sources.inbox import table_files
@@ -62,6 +62,6 @@ def test_texts_and_inferred_types_agree(spark, uploads, files):
     texts = csv_files.with_text(inbox(spark, uploads)).select("file_id", "encoding", "text")
     assert_same_rows(texts, [(file.file_id, file.encoding, file.text) for file in files])
     assert_same_rows(
-        file_checks.inferred_schemas(inbox(spark, uploads)).select("file_id", "column_name", "data_type"),
+        file_audits.inferred_schemas(inbox(spark, uploads)).select("file_id", "column_name", "data_type"),
         [(file.file_id, *column) for file in files for column in file.inferred.items()],
     )
