@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.operators.skew import lookup
-from dailylake.runtime import materialize, store
+from dailylake.runtime import store, tidy
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected edges `(a, b)`: one row `(node, component)` each.
 
     The label is one of the component's nodes. Nodes that only have loops are left out.
     """
     merges = []
-    edges = store(_tidy(edges), "edges")
+    edges = store(_simple(edges), "edges")
     while not edges.isEmpty():
-        picks = materialize(_picks(edges, seed=len(merges) // 2))
+        picks = store(_picks(edges, seed=len(merges) // 2), "picks")
         merges.append(picks)
-        edges = store(_tidy(_renamed(_renamed(edges, "a", picks), "b", picks)), "edges")
+        edges = store(_simple(_renamed(_renamed(edges, "a", picks), "b", picks)), "edges")
     labels = edges.selectExpr("a AS node", "b AS component")
     for picks in reversed(merges):
         later = labels.selectExpr("node AS pick", "component")
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
+def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 

@@ -158,6 +158,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, F.expr(condition), how).drop(*restated)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
+    """Add to every row totals of its group, like a window that no group can overload.
+
+    Each total is a pair of `min`, `max` or `sum` and an expression. Groups are split by a hash
+    of the column `spread_by`, and only one row per part meets in a task. Keys must not be null.
+    """
+    part = [*map(identifier, keys), "group_part"]
+    parts = 8 * full_width(rows.sparkSession)
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({identifier(spread_by)}), {parts})) AS group_part")
+    whole = f"OVER (PARTITION BY {identifiers(keys)})"
+    merged = (
+        salted.groupBy(*part)
+        .agg(*(F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in totals.items()))
+        .selectExpr(*part, *(f"{merge}({name}) {whole} AS {name}" for name, (merge, _) in totals.items()))
+    )
+    return salted.join(merged, [*keys, "group_part"]).drop("group_part")
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted size allows it."""
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +19,9 @@ CONCURRENT_ACTIONS = 16
 _ROWS_PER_TASK = 200_000
 _FEWEST_ROWS_PER_TASK = 10_000
 
+# The folders that `store` and `materialize` have made inside the innermost `releasing_intermediates`.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -37,6 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for any path that Spark can read."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -45,7 +57,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _intermediates.get()) is not None:
+        made.append(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -55,10 +70,38 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     which every join multiplies, until merely computing the estimate stalls the planner.
     """
     path = scratch_path(rows.sparkSession, purpose)
+    if (made := _intermediates.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the `with` block what `store` and `materialize` wrote inside it."""
+    made: list[str] = []
+    scope = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(scope)
+        for path in made:
+            system, located = locate(spark, path)
+            system.delete(located, True)
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator, whose first argument is a DataFrame, leave only its result in the shared folder."""
+
+    @wraps(operator)
+    def tidied(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outer = copy_context()
+        with releasing_intermediates(rows.sparkSession):
+            return outer.run(store, operator(rows, *arguments, **options), operator.__name__.strip("_"))
+
+    return tidied
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -80,5 +123,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     All actions run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

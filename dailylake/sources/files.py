@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from dailylake.functions.sql import identifier
-from dailylake.runtime import scratch_path
+from dailylake.runtime import locate, scratch_path
 
 _LONGEST_FOLDER_NAME = 200
 
@@ -28,25 +28,20 @@ def folder_name(name: str) -> str:
     return folder
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as Spark reports it: absolute and with its scheme."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(located) or ()]
 
 
@@ -54,7 +49,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared scratch space that lasts for the `with` block."""
     path = scratch_path(spark, purpose)
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.mkdirs(located)
     try:
         yield path
