@@ -1,5 +1,6 @@
 """Shared scratch space, lineage cuts and concurrent Spark actions."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -7,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
+from pathlib import Path
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,8 @@ CONCURRENT_ACTIONS = 16
 _ROWS_PER_TASK = 200_000
 _FEWEST_ROWS_PER_TASK = 10_000
 
+_settings_lock = RLock()
+
 # The folders that `store` and `materialize` have made inside the innermost `releasing_intermediates`.
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
@@ -27,6 +32,31 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from wherever it lies.
+
+    On a cluster the package must be installed or given in `--py-files`.
+    """
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for the `with` block those of the `settings` that the session does not set itself."""
+    with _settings_lock:
+        added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        for key, value in added.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -1,7 +1,6 @@
 """Folders through which drops flow into streaming jobs, and how such jobs are run."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from dailylake.runtime import concurrently, cores, is_local
+from dailylake.runtime import concurrently, cores, is_local, unless_set
 from dailylake.sources.landing import arrived, periods
 
 # State lives on the executors' disks instead of their heaps, a batch saves only its changes,
@@ -49,7 +48,7 @@ def catch_up(spark: SparkSession, job: DataStreamWriter, more_to_come: bool = Fa
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(cores(spark))
-    with _unless_set(spark, settings):
+    with unless_set(spark, settings):
         query = job.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -65,15 +64,3 @@ def replay(history: Sequence[tuple[Feed, DataFrame]], job: Callable[..., DataStr
     for number, (first, last) in enumerate(spans, 1):
         concurrently(spark, (partial(feed.send, arrived(rows, first, last)) for feed, rows in history))
         catch_up(spark, job(*(feed.stream() for feed, _ in history)), more_to_come=number < len(spans))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
