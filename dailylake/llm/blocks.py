@@ -1,9 +1,7 @@
 """Running vectorised Python over texts in blocks of bounded size."""
 
 import math
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from dailylake.runtime import is_local
+from dailylake.runtime import share_package
 
 MEGABYTE = 1 << 20
 
@@ -29,17 +27,10 @@ _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2], np.uint8)
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound Arrow batches by bytes, unless the session sets that bound itself.
-
-    Workers of a local session are also told where this package lies. On a cluster it must be
-    installed or given in `--py-files`.
-    """
+    """Let Python workers import this package, and bound their batches by bytes unless the session does."""
+    share_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    if is_local(spark):
-        environment = spark.sparkContext.environment
-        folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def per_text(

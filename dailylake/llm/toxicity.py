@@ -3,8 +3,8 @@
 A few abusive words hardly move the cosine of two long texts over all their words, whose nearest
 neighbours share a topic and not a tone. The vector space therefore holds the terms that the
 labels single out: words and word beginnings that are several times as frequent among toxic
-documents, and significantly so. Examples of both labels are indexed in that space, so harmless
-uses of such terms get their vote too.
+documents, and significantly so. One more dimension stands for the rest of the text, which tells a
+passing use from a tirade. Examples of both labels are indexed, so harmless uses get their vote too.
 """
 
 from dataclasses import dataclass, replace
@@ -26,13 +26,19 @@ STEM = 4
 
 _BLOCK_BYTES = 4 * blocks.MEGABYTE
 
-# Every query has this much of a harmless vote, so that a few distant neighbours decide nothing.
-_PRIOR_VOTE = 0.25
+# A neighbour's vote is about halved at this cosine distance. Every query also gets a small harmless
+# vote, so that a few distant neighbours decide nothing.
+_NEAR = 0.1
+_PRIOR_VOTE = 0.05
+
+# When terms are chosen, repeats within one document are evidence up to this count.
+_TELLING_REPEATS = 3
 
 # ASCII letters in lower case, digits and all other scripts stay; ASCII signs become spaces.
 _FOLDED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + [*range(128, 256)], np.uint8)
 
-_VERDICT = "struct<score: double, terms: array<string>, neighbours: array<struct<doc_id: long, toxic: boolean, cosine: double>>>"
+_NEIGHBOUR = "struct<doc_id: long, toxic: boolean, cosine: double>"
+_VERDICT = f"struct<score: double, terms: array<string>, neighbours: array<{_NEIGHBOUR}>>"
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,15 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts as unit TF-IDF vectors: their offsets, and each entry's term and weight."""
+        """The texts as unit TF-IDF vectors: their offsets, and each entry's term and weight.
+
+        A text that holds any term ends in one more, numbered `len(terms)`, which weighs its damped length.
+        """
         owners, terms, counts, _ = _term_counts(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        holders = np.unique(owners)
+        ends = owners.searchsorted(holders, "right")
+        weights = np.insert(counts * self.idf[terms], ends, np.log(pc.binary_length(texts).to_numpy()[holders] + 1))
+        owners, terms = np.insert(owners, ends, holders), np.insert(terms, ends, len(self.terms))
         weights /= np.sqrt(np.bincount(owners, weights * weights))[owners]
         return owners.searchsorted(np.arange(len(texts) + 1)), terms, weights
 
@@ -68,7 +80,7 @@ class ToxicityModel:
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the neighbours, where near ones weigh more."""
-        weights = cosines * cosines
+        weights = cosines * _NEAR / (_NEAR + 1 - cosines)
         return weights @ self.toxic[found] / (weights.sum() + _PRIOR_VOTE)
 
     def judge(self, texts: pa.Array) -> pa.Array:
@@ -83,9 +95,10 @@ class ToxicityModel:
         neighbours = pa.StructArray.from_arrays(
             [self.doc_ids[found], self.toxic[found], cosines], ["doc_id", "toxic", "cosine"]
         )
+        named = terms < len(self.space.terms)
         fields = [
             pa.array(sigmoid(self.slope * votes + self.intercept)),
-            blocks.lists(self.space.terms.take(terms), offsets),
+            blocks.lists(self.space.terms.take(terms[named]), blocks.offsets_of(named)[offsets]),
             blocks.lists(neighbours, blocks.offsets_of(counts)),
         ]
         return pa.StructArray.from_arrays(fields, ["score", "terms", "neighbours"])
@@ -116,12 +129,13 @@ def fit_toxicity(
         space = TermSpace(terms, _inverse_document_frequencies(docs, terms))
         entries = blocks.per_text(spark, space.entries, "array<struct<term: long, value: double>>", _BLOCK_BYTES)
         examples = sample.withColumn("entries", entries).drop("text")
-        # Examples with the same heaviest term share blocks, which keeps the block maxima tight.
-        examples = examples.selectExpr("*", "array_max(transform(entries, e -> struct(e.value, e.term))).term AS lead")
-        examples = examples.toArrow().sort_by([("lead", "ascending"), ("doc_id", "ascending"), ("family", "ascending")])
+        # Examples with the same heaviest term and a similar rest share blocks, which keeps the maxima tight.
+        lead = "array_max(transform(slice(reverse(entries), 2, size(entries)), e -> struct(e.value, e.term))).term"
+        examples = examples.selectExpr("*", f"{lead} AS lead", "try_element_at(entries, -1).value AS rest").toArrow()
+    examples = examples.sort_by([(name, "ascending") for name in ("lead", "rest", "doc_id", "family")])
     entries = examples["entries"].combine_chunks()
     terms, values = (field.to_numpy() for field in entries.flatten().flatten())
-    index = BlockMaxIndex(entries.value_parent_indices().to_numpy(), terms, values, len(space.terms))
+    index = BlockMaxIndex(entries.value_parent_indices().to_numpy(), terms, values, len(space.terms) + 1)
     model = ToxicityModel(space, index, examples["doc_id"].to_numpy().astype(np.int64), examples["toxic"].to_numpy(), k)
     if not model.toxic.any():
         return model
@@ -173,9 +187,10 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.nda
     return keys >> 32, keys & 0xFFFFFFFF, counts, known
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    owners, terms, _, names = _term_counts(texts)
-    return blocks.lists(names.take(terms), owners.searchsorted(np.arange(len(texts) + 1)))
+def _counted_terms(texts: pa.Array) -> pa.Array:
+    owners, terms, counts, names = _term_counts(texts)
+    postings = pa.StructArray.from_arrays([names.take(terms), np.minimum(counts, _TELLING_REPEATS)], ["term", "uses"])
+    return blocks.lists(postings, owners.searchsorted(np.arange(len(texts) + 1)))
 
 
 def _family(texts: pa.Array) -> pa.Array:
@@ -187,14 +202,14 @@ def _family(texts: pa.Array) -> pa.Array:
 def _telling_terms(sample: DataFrame, max_terms: int, min_lift: float, false_terms: float) -> pa.Array:
     """The terms that are too frequent among toxic examples for chance. A family of copies counts once.
 
-    Long texts hold more terms, so chance is measured by the labels' shares of all postings.
+    Long texts hold more terms, so chance is measured by the labels' shares of all uses.
     """
     founders = sample.groupBy("family", "toxic").agg(F.expr("min(doc_id) AS doc_id")).select("doc_id")
-    terms = blocks.per_text(sample.sparkSession, _distinct_terms, "array<string>")
-    postings = sample.join(F.broadcast(founders), "doc_id").select("toxic", F.explode_outer(terms).alias("term"))
-    counts = [F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean")]
-    counted = store(postings.groupBy("term").agg(*counts).where("term IS NOT NULL"), "terms")
-    # One row for each frequency, of which there are no more than examples.
+    terms = blocks.per_text(sample.sparkSession, _counted_terms, "array<struct<term: string, uses: long>>")
+    postings = sample.join(F.broadcast(founders), "doc_id").select("toxic", F.inline_outer(terms))
+    counts = ["sum(if(toxic, uses, 0)) AS toxic", "sum(if(toxic, 0, uses)) AS clean", "count_if(toxic) AS examples"]
+    counted = store(postings.groupBy("term").agg(*map(F.expr, counts)).where("term IS NOT NULL"), "terms")
+    # One row for each frequency, of which there are at most a few per example.
     spectrum = counted.groupBy(F.expr("toxic + clean")).agg(F.count("*"), F.sum("toxic")).collect()
     frequency, term_count, toxic = np.array(sorted(spectrum), float).reshape(-1, 3).T
     share = (toxic.sum() + 1) / (frequency @ term_count + 2)
@@ -205,7 +220,7 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_lift: float, false_ter
     # The exponent of the Chernoff bound on the binomial tail.
     surprise = f"""toxic * ln(toxic / (toxic + clean) / {share}D)
                    + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D))"""
-    lifted = counted.where(f"toxic / {share}D >= {min_lift}D * clean / {1 - share}D AND toxic > 0")
+    lifted = counted.where(f"toxic / {share}D >= {min_lift}D * clean / {1 - share}D AND examples > 1")
     chosen = lifted.selectExpr("term", f"{surprise} AS surprise").where(F.col("surprise") >= float(needed))
     return pa.array(sorted(row.term for row in chosen.orderBy(F.desc("surprise"), "term").take(max_terms)), pa.string())
 

@@ -21,7 +21,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +32,7 @@ from dailylake.operators.ordering import running_total
 from dailylake.operators.skew import with_group_totals
 from dailylake.runtime import full_width, releasing_intermediates, store, tasks_for, tidy
 from dailylake.sources.files import exists, qualified
+from dailylake.sources.folders import open_folder, rows_in
 
 MANIFEST = pa.schema(
     {
@@ -153,10 +153,6 @@ def _revisits(index: DataFrame, revisit_from: int) -> DataFrame:
     return copies.where("page_id < original").select("page_id", "content", "original")
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder, safe=":/@"))
-
-
 def _record_id(*identity: object) -> str:
     return f"<{uuid.uuid5(_NAMESPACE, ' '.join(map(str, identity))).urn}>"
 
@@ -189,8 +185,8 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a shard and list its files. A file passes `file_bytes` only if a single record does."""
-    system, root = _open(folder)
-    members = _members((row for batch in batches for row in batch.to_pylist()), date, level)
+    system, root = open_folder(folder)
+    members = _members(rows_in(batches), date, level)
     page, member = next(members, (None, b""))
     for number in count():
         if page is None:
@@ -218,8 +214,8 @@ def _write_shard(
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = _open(folder)
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+    system, root = open_folder(folder)
+    for entry in rows_in(batches):
         rows, held, seen = [], 0, 0
         with system.open_input_stream(f"{root}/{entry['file']}", compression="gzip", buffer_size=MEGABYTE) as file:
             for fields, block in warc_records.records(io.BufferedReader(file, MEGABYTE)):
