@@ -130,7 +130,7 @@ def salted_join(
     """Inner join of two large tables, with the heavy keys of either side spread over tasks."""
     profile = profile or profile_join(left, right, key)
     if not profile.heavy:
-        return left.join(right.hint("merge"), [key, *also_on])
+        return left.join(right, [key, *also_on])
     return join_on_salt(*salt_both(left, right, key, profile), [key, *also_on], profile.multiplies)
 
 
@@ -148,14 +148,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits
     hot partitions, but only if both sides come straight from a shuffle, which a table that
     was just grouped by the same keys does not. Restating the keys gives it that shuffle.
+    Rows with a null id match nothing; where they are kept, they are spread instead of gathered.
     """
     restated = {f"looked_up_{i}": identifier(key) for i, key in enumerate(keys)}
     table = table.selectExpr(
         *(f"greatest({key}, {key}) AS {alias}" for alias, key in restated.items()),
         *(identifier(name) for name in table.columns if name not in keys),
     )
-    condition = " AND ".join(f"{key} = {alias}" for alias, key in restated.items())
-    return rows.join(table, F.expr(condition), how).drop(*restated)
+    conditions = [f"{key} = {alias}" for alias, key in restated.items()]
+    if how in ("left", "anti") and dict(rows.dtypes)[keys[0]] == "bigint" and rows.schema[keys[0]].nullable:
+        rows = rows.selectExpr("*", f"coalesce({identifier(keys[0])}, spark_partition_id()) AS spread_key")
+        conditions[0] = f"spread_key = looked_up_0 AND {identifier(keys[0])} IS NOT NULL"
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*restated, "spread_key")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:

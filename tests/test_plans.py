@@ -10,6 +10,9 @@ from tests.helpers import day, delivery, final_plan, frame, landed, settings
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
+# Lets the few thousand orders of the snapshot count as too many to broadcast.
+LARGE_FACTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "30k"}
+
 
 def test_a_range_of_days_prunes_partitions(zone):
     zone.write_drops("deliveries", landed(zone.spark, "deliveries", [delivery(1, 1), delivery(2, 2)]))
@@ -17,14 +20,15 @@ def test_a_range_of_days_prunes_partitions(zone):
 
 
 def test_reports_read_only_the_rows_and_columns_they_count(spark, data_dir):
-    with settings(spark, WHOLE_PLANS):
+    with settings(spark, {**WHOLE_PLANS, **LARGE_FACTS}):
         plan = final_plan(PAYMENT_REPORT.observe(Snapshot(spark, data_dir).tables(*PAYMENT_REPORT.inputs)))
     assert "EqualTo(order_status,FINISHED)" in plan and "EqualTo(payment_status,PAID)" in plan
     assert not re.search("order_note|order_amount|store_id|Python|Broadcast", plan)
 
 
 def test_only_the_channel_list_is_broadcast(spark, data_dir):
-    plan = final_plan(CHANNEL_REPORT.observe(Snapshot(spark, data_dir).tables(*CHANNEL_REPORT.inputs)))
+    with settings(spark, LARGE_FACTS):
+        plan = final_plan(CHANNEL_REPORT.observe(Snapshot(spark, data_dir).tables(*CHANNEL_REPORT.inputs)))
     assert re.findall(r"(\w+Join) \[(\w+)", plan) == [
         ("SortMergeJoin", "delivery_order_id"),
         ("BroadcastHashJoin", "channel_id"),
