@@ -3,57 +3,68 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dailylake.jobs.drain import drain
 from dailylake.jobs.ingest import ingest
 from dailylake.jobs.migrate import migrate_table
 from dailylake.jobs.nightly import bring_up_to_date, run_night
 from dailylake.jobs.refresh import Run, publish_all, refresh_window
-from dailylake.plans.code_pages import in_unicode, with_known_code_pages
-from dailylake.plans.reports import REPORTS
+from dailylake.jobs.withdraw import withdraw_resent
+from dailylake.plans.code_pages import with_guessed_code_pages, with_known_code_pages
+from dailylake.plans.reports import REPORTS, WINDOWED_REPORTS, DailyReport
 from dailylake.queries.catalog import QUERIES
+from dailylake.runtime import releasing_intermediates
 from dailylake.sources.inbox import read_inbox, read_inboxes
 from dailylake.sources.landing import LandingZone
 
-_LARGE_FILE_BYTES = 64 * 2**20
-
-_REFRESHES = {"all": publish_all, "late": bring_up_to_date, "window": refresh_window}
+# How each mode refreshes, and the editions of the reports that it publishes.
+_REFRESHES = {
+    "all": (publish_all, REPORTS),
+    "late": (bring_up_to_date, REPORTS),
+    "window": (refresh_window, WINDOWED_REPORTS),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print what it did as a line of JSON."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = (
-        SparkSession.builder.appName(f"dailylake {options.command}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    print(json.dumps(options.job(spark, options), sort_keys=True))
+    spark = SparkSession.builder.appName(f"dailylake {options.command}").getOrCreate()
+    with releasing_intermediates(spark):
+        print(json.dumps(options.job(spark, options), sort_keys=True))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
-    outcomes = ingest(_inbox(spark, options), LandingZone(spark, options.zone), options.run_date)
-    return {"files": _file_counts(outcomes)}
+    outcomes = _landing(options)(_inbox(spark, options), LandingZone(spark, options.zone), run_date=options.run_date)
+    return _file_counts(outcomes)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> dict:
     zone, folder = LandingZone(spark, options.zone), f"{options.reports}/{options.name}"
-    return {options.name: _describe(_REFRESHES[options.mode](REPORTS[options.name], zone, folder, options.run_date))}
+    refresh, editions = _REFRESHES[options.mode]
+    return {options.name: _describe(refresh(_reports(options, editions)[options.name], zone, folder, options.run_date))}
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> dict:
-    night = run_night(_inbox(spark, options), LandingZone(spark, options.zone), options.reports, options.run_date)
-    return {"files": _file_counts(night.files), **{name: _describe(run) for name, run in night.reports.items()}}
+    inbox, zone = _inbox(spark, options), LandingZone(spark, options.zone)
+    night = run_night(inbox, zone, options.reports, options.run_date, land=_landing(options), reports=_reports(options))
+    return {**_file_counts(night.files), **{name: _describe(run) for name, run in night.reports.items()}}
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> dict:
+    zone = LandingZone(spark, options.zone)
+    return _file_counts(withdraw_resent(zone, options.reports, options.run_date, _reports(options)))
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> dict:
     zone = LandingZone(spark, options.zone)
-    return {"migrated_days": {table: migrate_table(options.old_zone, zone, table) for table in options.tables}}
+    return {"drops": {table: _by_status(migrate_table(options.old_zone, zone, table)) for table in options.tables}}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -62,16 +73,29 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    read = partial(read_inbox, spark, options.inbox) if options.inbox else partial(read_inboxes, spark, options.inboxes)
+    return read_inbox(spark, options.inbox) if options.inbox else read_inboxes(spark, options.inboxes)
+
+
+def _landing(options: argparse.Namespace) -> Callable[..., DataFrame]:
+    land = partial(drain, archive_root=options.archive) if options.archive else ingest
     if options.code_page:
-        return with_known_code_pages(read(), dict(options.code_page))
-    return in_unicode(read()) if options.guess_code_pages else read(split_above=_LARGE_FILE_BYTES)
+        return partial(land, code_pages=partial(with_known_code_pages, by_table=dict(options.code_page)))
+    return partial(land, code_pages=with_guessed_code_pages if options.guess_code_pages else None)
+
+
+def _reports(options: argparse.Namespace, editions: dict[str, DailyReport] = REPORTS) -> dict[str, DailyReport]:
+    return {name: replace(report, guesses_dates=options.guess_dates) for name, report in editions.items()}
 
 
-def _file_counts(outcomes: DataFrame) -> dict[str, int]:
+def _by_status(outcomes: DataFrame) -> dict[str, int]:
     return dict(outcomes.groupBy("status").count().collect())
 
 
+def _file_counts(outcomes: DataFrame) -> dict:
+    doubtful = outcomes.where("doubtful").count()
+    return {"files": _by_status(outcomes), **({"doubtful_code_pages": doubtful} if doubtful else {})}
+
+
 def _describe(run: Run) -> dict:
     return {"status": run.status, "missing_inputs": run.missing_inputs, "unreadable_pairs": run.unreadable_pairs}
 
@@ -81,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     zone.add_argument("--zone", required=True, help="root folder of the landing zone")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
     reports.add_argument("--reports", required=True, help="folder that holds a folder per report")
+    reports.add_argument("--guess-dates", action="store_true", help="also read creation times in unlisted formats")
+    files.add_argument("--archive", help="move consumed files out of the inboxes into this folder, by inbox and day")
     source = files.add_mutually_exclusive_group(required=True)
     source.add_argument("--inbox", help="folder of <table>.csv files")
     source.add_argument("--inboxes", help="folder of such folders, each named by its inbox id")
@@ -110,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         default="late",
         help="all: rewrite everything; late: rewrite the affected days; window: use only the drops since the mark",
     )
+    command("withdraw", _withdraw, "take files that were loaded twice back out of the reports", zone, dated, reports)
     migrate = command("migrate", _migrate, "take over tables that are filed in YYYY/MM/DD folders", zone)
     migrate.add_argument("--old-zone", required=True, help="folder that holds <table>/YYYY/MM/DD/")
     migrate.add_argument("tables", nargs="+")

@@ -35,9 +35,9 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-_QUOTED = r'"(?:[^"]+|"")*+"'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_CELL = rf"({_QUOTED}|[^,]*),"
+QUOTED = r'"(?:[^"]+|"")*+"'
+RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
+_CELL = rf"({QUOTED}|[^,]*),"
 _WHOLE_NUMBER = r"^ *+[+-]?\d++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
@@ -58,12 +58,12 @@ TYPE_BY_EVIDENCE = {
 
 def records(text: str) -> str:
     """The records of a file, header included, without line ends and empty lines."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract_all({text}, r'{RECORD}', 0)"
 
 
 def first_record(text: str) -> str:
     """The header line; empty if the file has no record."""
-    return f"regexp_extract({text}, r'{_RECORD}', 0)"
+    return f"regexp_extract({text}, r'{RECORD}', 0)"
 
 
 def cells(record: str) -> str:
@@ -85,7 +85,7 @@ def fields(record: str) -> str:
 def plain_cell_pattern(data_type: str) -> str:
     """A regular expression for cells that fit `data_type` beyond doubt. Others may fit too."""
     if data_type not in _PLAIN_NUMBER:
-        return rf'(?>{_QUOTED}|[^,"]*)'
+        return rf'(?>{QUOTED}|[^,"]*)'
     value = "|".join([_PLAIN_NUMBER[data_type], *map(re.escape, MISSING_WORDS)])
     return f'(?:{value}|"(?:{value})")'
 

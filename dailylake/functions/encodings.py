@@ -7,6 +7,10 @@ BYTE_ORDER_MARKS = {"UTF-8": "EFBBBF", "UTF-16LE": "FFFE", "UTF-16BE": "FEFF"}
 
 FALLBACK = "ISO-8859-1"
 
+# While these are set, `decode` takes any Java charset and gives U+FFFD for bytes that do not fit.
+# An expression keeps that behaviour once it has been analysed.
+ALL_CHARSETS = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+
 # Well-formed UTF-16, byte by byte: plain code units, or a high surrogate and a low one.
 _WELL_FORMED = {
     "UTF-16LE": r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
@@ -37,3 +41,9 @@ def decoded(content: str) -> str:
              WHEN 'UTF-8' THEN try_validate_utf8(string(substr({content}, 4)))
              {utf_16}
              ELSE coalesce(try_validate_utf8(string({content})), {bytewise}) END"""
+
+
+def in_code_page(content: str, code_page: str) -> str:
+    """The text in a legacy code page; null if the bytes do not fit. Needs `ALL_CHARSETS`."""
+    text = f"decode({content}, {code_page})"
+    return rf"if(contains({text}, '\uFFFD'), NULL, {text})"

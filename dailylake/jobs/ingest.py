@@ -6,6 +6,7 @@ a file replaces whatever its inbox had in that table and day, so a run that stop
 is finished by running it again.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,18 +15,22 @@ from pyspark.sql import functions as F
 
 from dailylake.jobs.routing import land_tables, table_key
 from dailylake.operators.skew import broadcast_if_small
-from dailylake.runtime import concurrently, materialize
+from dailylake.runtime import concurrently, materialize, releasing_intermediates
 from dailylake.sources import csv_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.files import appending, staging_folder
-from dailylake.sources.inbox import FILE_IDENTITY, FILE_SLOT, table_files, with_last_of_slot
+from dailylake.sources.inbox import FILE_IDENTITY, FILE_SLOT, contents, table_files, with_last_of_slot
 from dailylake.sources.landing import LandingZone, arrived
 from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import RunLog
 
 JOB = "ingest"
 
-_ABOUT_FILE = ("file_path", "size_bytes", "modified_at", "encoding", "valid", "known")
+# Gives the contents of table files a `code_page`, like the functions of `plans.code_pages`.
+CodePages = Callable[[DataFrame], DataFrame]
+
+_UPLOAD = ("file_id", *FILE_SLOT, "file_path", "size_bytes", "modified_at")
+_READING = ("encoding", "doubtful")
 
 
 def ingest(
@@ -35,41 +40,46 @@ def ingest(
     *,
     consumed: DataFrame | None = None,
     run_log: RunLog | None = None,
+    code_pages: CodePages | None = None,
 ) -> DataFrame:
     """Land the table files of `inbox` that arrived up to `run_date`, and record the run.
 
-    `consumed` lists files that were loaded before the zone's own ledger began.
+    `consumed` lists files that were loaded before the zone's own ledger began. Without
+    `code_pages`, files that are not Unicode are read as ISO-8859-1.
 
-    Returns one row per table file with its `encoding`, `header`, `good_rows`, `bad_rows` and
-    `status`:
+    Returns one row per table file with its `encoding`, whether that is a `doubtful` guess,
+    `header`, `good_rows`, `bad_rows` and `status`:
 
-    * `skipped`: an earlier run consumed it;
+    * `skipped`: an earlier run consumed it, so it is not opened;
     * `failed`: it does not decode or lacks a required column, and the next run tries again;
     * `replaced`: its inbox sent the same table again later that day;
     * `landed`: its good records are in the table named after it.
     """
+    zone.journal.finish_interrupted()
     archive = Archive(zone)
-    files = arrived(table_files(inbox), last=run_date)
+    fresh, known = _without_known(arrived(table_files(inbox), last=run_date), archive, consumed)
+    parts = code_pages(contents(fresh)) if code_pages else contents(fresh)
     with staging_folder(zone.spark, "ingest") as folder:
-        staged = _stage(_with_known(files, archive, consumed), folder)
-        outcomes = materialize(_triage(staged, archive))
+        staged = _stage(parts, folder)
+        outcomes = materialize(_triage(staged, known, archive))
         new = outcomes.where("status IN ('landed', 'replaced')")
         if new_count := new.count():
             new_ids = broadcast_if_small(new.select("file_id", "status"), new_count)
             landing = staged.join(new_ids.where("status = 'landed'"), "file_id", "semi")
             steps = [
                 partial(land_tables, landing, outcomes.where("status = 'landed'"), zone),
-                partial(Quarantine(zone).add, _numbered_bad_records(staged)),
-                partial(archive.store, files.join(new_ids, "file_id", "semi")),
+                partial(Quarantine(zone).add, _numbered_bad_records(staged).join(new_ids, "file_id", "semi")),
+                partial(archive.store, parts.join(new_ids, "file_id", "semi")),
             ]
-            concurrently(zone.spark, steps)
+            with releasing_intermediates(zone.spark):
+                concurrently(zone.spark, steps)
             archive.record(new, run_date)
     (run_log or zone.run_log).record(JOB, run_date)
     return outcomes
 
 
-def _with_known(files: DataFrame, archive: Archive, consumed: DataFrame | None) -> DataFrame:
-    """Add `known` for the files that were consumed before, and blank their content."""
+def _without_known(files: DataFrame, archive: Archive, consumed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The files that are new, and those that were consumed before."""
     entries = archive.ledger().select(*FILE_IDENTITY)
     if consumed is not None:
         entries = entries.union(consumed.select(*FILE_IDENTITY))
@@ -77,19 +87,19 @@ def _with_known(files: DataFrame, archive: Archive, consumed: DataFrame | None)
     known = entries.join(files.select(*listing), listing, "semi").distinct()
     count = known.count()
     if not count:
-        return files.selectExpr("*", "false AS known")
-    return files.join(
-        broadcast_if_small(known.selectExpr("*", "true AS known"), count), list(FILE_IDENTITY), "left"
-    ).withColumns({"known": F.expr("known IS NOT NULL"), "file_bytes": F.expr("if(known, X'', file_bytes)")})
+        return files, files.where("false")
+    known = broadcast_if_small(known, count)
+    return files.join(known, list(FILE_IDENTITY), "anti"), files.join(known, list(FILE_IDENTITY), "semi")
 
 
-def _stage(files: DataFrame, folder: str) -> DataFrame:
+def _stage(parts: DataFrame, folder: str) -> DataFrame:
     """Parse and validate the files once, into a table of blocks that is partitioned by table."""
-    checked = csv_files.checked_blocks(files, _ABOUT_FILE).selectExpr(
+    checked = csv_files.checked_blocks(parts, ["file_path", "size_bytes", "modified_at", *_READING, "valid", "decodes"])
+    checked = checked.selectExpr(
         "*", "size(records) AS good_rows", "size(bad_records) AS bad_rows", f"{table_key('table_name')} AS table_key"
     )
     appending(checked, "table_key").option("compression", "snappy").save(folder)
-    return files.sparkSession.read.schema(checked.schema).parquet(folder)
+    return parts.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def _numbered_bad_records(staged: DataFrame) -> DataFrame:
@@ -107,13 +117,19 @@ def _numbered_bad_records(staged: DataFrame) -> DataFrame:
     )
 
 
-def _triage(staged: DataFrame, archive: Archive) -> DataFrame:
-    """One row per staged file, with its status and, if it is new and valid, its record counts."""
-    upload = [*FILE_SLOT, "modified_at", "file_id"]
-    contenders = staged.where("valid OR known").select(*upload).union(archive.ledger().select(*upload))
-    files = staged.groupBy("file_id", *FILE_SLOT, *_ABOUT_FILE, "header").agg(
-        *(F.expr(f"sum(if(valid, {count}, NULL)) AS {count}") for count in ("good_rows", "bad_rows"))
+def _triage(staged: DataFrame, known: DataFrame, archive: Archive) -> DataFrame:
+    """One row per file, with its status and, if it is new and valid, its record counts."""
+    is_valid = "any(valid) AND every(decodes)"
+    files = (
+        staged.groupBy(*_UPLOAD, *_READING)
+        .agg(
+            F.expr("max(header) AS header"),
+            F.expr(f"{is_valid} AS valid"),
+            *(F.expr(f"if({is_valid}, sum({count}), NULL) AS {count}") for count in ("good_rows", "bad_rows")),
+        )
+        .unionByName(known.selectExpr(*_UPLOAD, "true AS known"), allowMissingColumns=True)
     )
+    contenders = files.where("valid OR known").select(*_UPLOAD).union(archive.ledger().select(*_UPLOAD))
     status = """CASE WHEN known THEN 'skipped' WHEN NOT valid THEN 'failed'
                      WHEN is_last THEN 'landed' ELSE 'replaced' END"""
     return with_last_of_slot(files, contenders).withColumn("status", F.expr(status)).drop("known", "valid", "is_last")

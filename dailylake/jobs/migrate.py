@@ -1,77 +1,88 @@
 """Take over a landing zone that files its drops in bare `YYYY/MM/DD` folders.
 
-Spark cannot prune such folders, the arrival day is in the path only, and each day's column
-types were guessed from that day's file alone.
+Spark cannot prune such folders, the arrival day is in the path only, and each day's columns and
+types were guessed from that day's file alone: ids with gaps are doubles, and an empty column is
+a double too. Drops that would falsify a report are refused, without stopping the others.
 """
 
-from collections import defaultdict
+import re
+from datetime import date
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.csv import TYPE_BY_EVIDENCE
+from dailylake.functions.csv import TEXT_EVIDENCE, TYPE_BY_EVIDENCE
 from dailylake.functions.moments import day_folder
 from dailylake.functions.numbers import finite, merge_parts, rounded_sum, sum_parts
-from dailylake.functions.sql import identifier
+from dailylake.functions.sql import is_in, literal
 from dailylake.runtime import concurrently
-from dailylake.schemas import DECLARED
-from dailylake.sources.columns import ColumnCatalog, TableColumns
-from dailylake.sources.files import matching
+from dailylake.schemas import DECLARED, conformed, converted, required_columns, struct_of
+from dailylake.sources.columns import EVIDENCE, ColumnCatalog, TableColumns
+from dailylake.sources.files import appending, by_layout, exists, files_of, folder_name, small_table
 from dailylake.sources.landing import LandingZone
 
-_DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-_DAY_OF_FILE = r"date(regexp_replace(_metadata.file_path, r'.*/(\d{4})/(\d\d)/(\d\d)/[^/]+$', '$1-$2-$3'))"
+OUTCOMES = struct_of({"ingest_date": "date", "status": "string", "column_name": "string"})
+
+_DAY_OF_FILE = r"/(\d{4}/\d\d/\d\d)/[^/]+$"
 _EVIDENCE = {data_type: bits for bits, data_type in TYPE_BY_EVIDENCE.items()}
 
 
-def migrate_table(old_root: str, zone: LandingZone, table: str) -> int:
+def migrate_table(old_root: str, zone: LandingZone, table: str) -> DataFrame:
     """Copy `<old_root>/<table>/YYYY/MM/DD/` into `zone`; the old folders stay as they are.
 
-    All rows and columns are kept, under the types that the ingest would give them, so it can
-    carry on with the table. Migrate a table before its first ingest. Returns the number of days.
+    Rows and columns are kept under the types that the ingest would give them, so it can carry on
+    with the table; migrate a table before its first ingest. Columns bind by name, and NaN becomes
+    null. Returns each drop's `OUTCOMES`, which are also kept in `<zone>/migrations`. Its `status` is
+
+    * `missing_column` if it lacks the required column `column_name`;
+    * `lossy_id` if that column holds a value that its declared type would change;
+    * `loaded` otherwise. Only these drops enter the table.
     """
-    folders = matching(zone.spark, f"{old_root}/{table}/{_DAY_FOLDERS}")
-    if not folders:
-        return 0
-    parts = _read_by_schema(zone.spark, folders)
+    spark, root = zone.spark, f"{old_root}/{table}"
+    listing = spark.read.schema(OUTCOMES).option("recursiveFileLookup", "true")
+    files = [file for file in files_of(listing.parquet(root)) if _day_of(file)] if exists(spark, root) else []
+    inspected = concurrently(spark, (partial(_inspect, paths, zone, table) for paths in by_layout(spark, files)))
+    faults = {day: fault for day, *fault in sorted(fault for _, found in inspected for fault in found)}
     columns = TableColumns(table, {})
-    for part in parts:
-        columns = columns.widened(
-            {
-                name: _EVIDENCE[kind if kind in _EVIDENCE and table not in DECLARED else "string"]
-                for name, kind in part.dtypes
-                if name not in DECLARED.get(table, ())
-            }
-        )
-    ColumnCatalog(zone).save([columns])
-    zone.write_drops(table, reduce(DataFrame.union, (_conformed(part, columns) for part in parts)))
-    return len(folders)
-
-
-def _read_by_schema(spark: SparkSession, folders: list[str]) -> list[DataFrame]:
-    """The folders as one table or, if their types clash, as one table per schema."""
-    try:
-        return [spark.read.option("mergeSchema", "true").parquet(*folders)]
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-    alike = defaultdict(list)
-    for folder, day in zip(folders, concurrently(spark, (partial(spark.read.parquet, path) for path in folders))):
-        alike[day.schema].append(folder)
-    return [spark.read.schema(schema).parquet(*paths) for schema, paths in alike.items()]
-
-
-def _conformed(part: DataFrame, columns: TableColumns) -> DataFrame:
-    return part.selectExpr(
-        *(
-            f"cast({identifier(name) if name in part.columns else 'NULL'} AS {kind})"
-            f" AS {identifier(columns.stored_names.get(name, name))}"
-            for name, kind in columns.types.items()
-        ),
-        f"{_DAY_OF_FILE} AS ingest_date",
-    )
+    for part, _ in inspected:
+        added = {name: kind for name, kind in part.dtypes if name not in (*DECLARED.get(table, ()), "ingest_date")}
+        by_type = {} if table in DECLARED else _EVIDENCE
+        columns = columns.widened({name: by_type.get(kind, TEXT_EVIDENCE) for name, kind in added.items()})
+    days = sorted(set(map(_day_of, files)))
+    if set(days) - set(faults):
+        catalog, types = ColumnCatalog(zone), {**columns.types, "ingest_date": "date"}
+        catalog.save([columns])
+        if evidence := [(None, table, name, column.evidence) for name, column in columns.added.items()]:
+            catalog.add_evidence(small_table(spark, EVIDENCE, evidence))
+        parts = (conformed(part.where(f"NOT {is_in('ingest_date', faults)}"), types) for part, _ in inspected)
+        zone.write_drops(table, reduce(DataFrame.union, parts).toDF(*(columns.stored_names.get(n, n) for n in types)))
+    outcomes = small_table(spark, OUTCOMES, [(day, *faults.get(day, ("loaded", None))) for day in days])
+    appending(outcomes).save(zone.path(f"migrations/{folder_name(table)}"))
+    return outcomes
+
+
+def _day_of(file: str) -> date | None:
+    found = re.search(_DAY_OF_FILE, file)
+    return found and date.fromisoformat(found[1].replace("/", "-"))
+
+
+def _inspect(paths: list[str], zone: LandingZone, table: str) -> tuple[DataFrame, list[tuple[date, str, str]]]:
+    """The rows of files that share a schema, and the day, status and column of all that is wrong with them."""
+    day = f"date(replace(regexp_extract(_metadata.file_path, r'{_DAY_OF_FILE}'), '/', '-'))"
+    part = zone.spark.read.parquet(*paths).withColumn("ingest_date", F.expr(day))
+    stored = dict(part.dtypes)
+    if missing := [name for name in required_columns(table) if name not in stored]:
+        return part, [(day, "missing_column", missing[0]) for day in set(map(_day_of, paths))]
+    tests = [
+        f"WHEN {converted(name, stored[name], kind)[1]} THEN {literal(name)}"
+        for name, kind in DECLARED.get(table, {}).items()
+        if stored.get(name, kind) != kind
+    ]
+    if not tests:
+        return part, []
+    lossy = part.selectExpr("ingest_date", "'lossy_id'", f"CASE {' '.join(tests)} END AS name").dropna().distinct()
+    return part, list(map(tuple, lossy.collect()))
 
 
 def payment_control_totals(payments: DataFrame) -> DataFrame:
@@ -97,3 +108,14 @@ def payment_control_totals(payments: DataFrame) -> DataFrame:
             f"{rounded_sum('amount')} AS amount_sum",
         )
     )
+
+
+def payment_drop_report(outcomes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each migrated drop's status beside the figures of its rows in the new table, which are 0 without any."""
+    bills = payments.groupBy("ingest_date").agg(
+        F.expr("count(payment_method) AS method_count"), F.expr("count(DISTINCT payment_order_id) AS distinct_bills")
+    )
+    figures = outcomes.join(payment_control_totals(payments).join(bills, "ingest_date"), "ingest_date", "left")
+    return figures.fillna(0).select(
+        "ingest_date", "status", "row_count", "method_count", "distinct_payments", "distinct_bills", "amount_sum"
+    )

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -40,13 +40,16 @@ def run_night(
     reports_root: str,
     run_date: date,
     retry_seconds: float = RETRY_SECONDS,
+    land: Callable[..., DataFrame] = ingest,
+    reports: Mapping[str, DailyReport] = REPORTS,
 ) -> Night:
     """Run the night of `run_date`; the reports go to `<reports_root>/<report name>`.
 
+    `land` is `ingest` or `drain` with any options.
     The reports start once the ingest has finished and do not depend on each other. A job
     that fails is tried once more. After a stop, run the same or any later night.
     """
-    files = _with_one_retry(JOB, partial(ingest, inbox, zone, run_date), retry_seconds)
+    files = _with_one_retry(JOB, partial(land, inbox, zone, run_date=run_date), retry_seconds)
     refreshes = (
         partial(
             _with_one_retry,
@@ -54,9 +57,9 @@ def run_night(
             partial(bring_up_to_date, report, zone, f"{reports_root}/{name}", run_date),
             retry_seconds,
         )
-        for name, report in REPORTS.items()
+        for name, report in reports.items()
     )
-    return Night(files, dict(zip(REPORTS, concurrently(zone.spark, refreshes))))
+    return Night(files, dict(zip(reports, concurrently(zone.spark, refreshes))))
 
 
 def bring_up_to_date(report: DailyReport, zone: LandingZone, folder: str, run_date: date) -> Run:
@@ -64,17 +67,24 @@ def bring_up_to_date(report: DailyReport, zone: LandingZone, folder: str, run_da
 
     Normally only later drops have come since the last run. If a drop that it had already
     read was amended since, rows may also have vanished, and the report is published anew.
+    Windowed runs do not count as the last run, and the days they may have cut short are redone.
     """
-    mark, finished_at = (
+    complete = "FILTER (WHERE windowed IS NOT TRUE)"
+    latest, mark, finished_at, cut_short = (
         zone.run_log.runs()
         .where(f"job_name = {literal(report.name)}")
-        .agg(F.max("run_date"), F.expr("unix_micros(max(finished_at))"))
+        .selectExpr(
+            "max(run_date)",
+            f"max(run_date) {complete}",
+            f"unix_micros(max(finished_at) {complete})",
+            "max_by(windowed, finished_at)",
+        )
         .first()
     )
-    run_date = max(run_date, mark or run_date)
+    run_date = max(run_date, latest or run_date)
     if finished_at is None or _amended(zone, report, mark, finished_at):
         return publish_all(report, zone, folder, run_date)
-    return refresh_late(report, zone, folder, run_date, since=mark + timedelta(days=1))
+    return refresh_late(report, zone, folder, run_date, since=mark if cut_short else mark + timedelta(days=1))
 
 
 def _amended(zone: LandingZone, report: DailyReport, mark: date, since_micros: int) -> bool:

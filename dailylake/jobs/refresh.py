@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from dailylake.operators.pruning import near_keys_of
 from dailylake.operators.skew import lookup
-from dailylake.operators.statistics import summarize
 from dailylake.plans.facts import CREATED_DAY
 from dailylake.plans.reports import PAIR_COUNT, DailyReport
-from dailylake.runtime import concurrently, materialize
+from dailylake.runtime import concurrently, materialize, releasing_intermediates
 from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.files import exists
 from dailylake.sources.landing import LandingZone, Tables
@@ -65,8 +64,7 @@ def publish_all(
     tables = zone.read_all(report.inputs, last=run_date)
     if missing := _never_landed(zone, tables):
         return _waiting(report, missing)
-    rows, unreadable = _summarize(report, tables)
-    published(zone.spark, report, folder).rewrite(rows)
+    unreadable = republish(report, tables, folder)
     run_log.record(report.name, run_date)
     return Run(unreadable_pairs=unreadable)
 
@@ -82,19 +80,15 @@ def refresh_late(
     """Rewrite, from all history, just the days that the drops since the mark affect.
 
     Afterwards the report equals the one of `publish_all`, however late the rows were, as long
-    as no drop has lost rows; `nightly.bring_up_to_date` sees to that case. `since` overrides
-    the mark as the first day whose drops are new.
+    as no drop has lost rows; `nightly.bring_up_to_date` sees to that case. Drops are new from
+    the last run that was not windowed on, or else from `since`.
     """
     run_log = run_log or zone.run_log
     tables = zone.read_all(report.inputs, last=run_date)
     if missing := _never_landed(zone, tables):
         return _waiting(report, missing)
-    days = materialize(report.affected_days(tables, since or run_log.mark(report.name)))
-    if exists(zone.spark, folder):
-        orders = orders_on(tables["orders"], days)
-        tables = {**tables, "orders": orders, report.partner: near_keys_of(tables[report.partner], orders, report.link)}
-    rows, unreadable = _summarize(report, tables)
-    published(zone.spark, report, folder).rewrite(rows, days)
+    days = materialize(report.affected_days(tables, since or run_log.complete_mark(report.name)))
+    unreadable = republish(report, tables, folder, days)
     run_log.record(report.name, run_date)
     return Run(unreadable_pairs=unreadable, affected_days=days)
 
@@ -112,12 +106,25 @@ def refresh_window(
     tables = zone.read_all(report.inputs, run_log.mark(report.name), run_date)
     if missing := _without_rows(zone, tables):
         return _waiting(report, missing)
-    rows, unreadable = _summarize(report, tables)
-    published(zone.spark, report, folder).write_days(rows)
-    run_log.record(report.name, run_date)
+    with releasing_intermediates(zone.spark):
+        rows, unreadable = _summarize(report, tables)
+        published(zone.spark, report, folder).write_days(rows)
+    run_log.record(report.name, run_date, windowed=True)
     return Run(unreadable_pairs=unreadable)
 
 
+def republish(report: DailyReport, tables: Tables, folder: str, days: DataFrame | None = None) -> int:
+    """Write the given `days`, or the whole report, anew from `tables`; returns the number of undated pairs."""
+    spark = tables["orders"].sparkSession
+    if days is not None and exists(spark, folder):
+        orders = orders_on(tables["orders"], days)
+        tables = {**tables, "orders": orders, report.partner: near_keys_of(tables[report.partner], orders, report.link)}
+    with releasing_intermediates(spark):
+        rows, unreadable = _summarize(report, tables)
+        published(spark, report, folder).rewrite(rows, days)
+    return unreadable
+
+
 def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
     """The orders that are published under one of the distinct `(year, month, day)` rows."""
     days = days.select(*DAY)
@@ -130,8 +137,8 @@ def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
 def _summarize(report: DailyReport, tables: Tables) -> tuple[DataFrame, int]:
     """The report's rows and its number of undated pairs, from one pass over the inputs."""
     is_reported = " AND ".join(f"{key} IS NOT NULL" for key in report.keys)
-    observed = report.observe(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
-    summary = materialize(summarize(observed, report.keys, report.measures, may_be_null=report.keys, counts=PAIR_COUNT))
+    observed = report.observations(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
+    summary = materialize(report.summarize(observed, may_be_null=report.keys, counts=PAIR_COUNT))
     unreadable = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)").first()[0]
     if unreadable:
         log.warning("%s: %d pairs have no readable creation time", report.name, unreadable)

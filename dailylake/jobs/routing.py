@@ -1,8 +1,10 @@
 """The ingest's last step: write validated records into the table named after their file."""
 
+import hashlib
 from collections import defaultdict
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,13 @@ from pyspark.sql import functions as F
 from dailylake.functions.csv import TEXT_EVIDENCE
 from dailylake.functions.sql import identifier, is_in, literal
 from dailylake.operators.skew import lookup
-from dailylake.runtime import concurrently, materialize
+from dailylake.runtime import concurrently
 from dailylake.schemas import DECLARED
 from dailylake.sources import csv_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ORIGIN, ColumnCatalog, TableColumns
-from dailylake.sources.files import appending, exists
-from dailylake.sources.inbox import of_tables, table_files
+from dailylake.sources.files import appending, exists, matching, move_into, staging_folder
+from dailylake.sources.inbox import FILE_SLOT
 from dailylake.sources.landing import LandingZone, by_arrival_day
 
 # Within one table, a landed file replaces the rows with its values in these columns.
@@ -37,72 +39,107 @@ def land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> None
     catalog = ColumnCatalog(zone)
     headers = landed.selectExpr("table_name", "ingest_date", "explode(header) AS name")
     sent = headers.groupBy("table_name").agg(F.collect_set("ingest_date"), F.collect_set("name"))
-    before, inferred, tables = concurrently(zone.spark, [catalog.load, partial(_inferred, staged), sent.collect])
-    writes, extended, retyped = [], [], []
+    before, inferred, tables = concurrently(
+        zone.spark, [catalog.load, partial(_inferred, staged, landed, zone), sent.collect]
+    )
+    writes, extended, retyped, alike = [], [], [], defaultdict(list)
     for table, days, names in tables:
         earlier = before.get(table, TableColumns(table, {}))
-        added = set(names) - set(DECLARED.get(table, ()))
-        columns = earlier.widened({name: inferred[table].get(name, TEXT_EVIDENCE) for name in added})
-        own = staged.where(f"table_key = {table_key(literal(table))}")
-        slots = landed.where(f"table_name = {literal(table)}").select(*_SLOT)
+        if table in DECLARED:
+            columns = earlier.widened(dict.fromkeys(set(names) - set(DECLARED[table]), TEXT_EVIDENCE))
+        else:
+            columns = earlier.judged_anew(inferred[table])
         if columns.retypes(earlier):
-            writes.append(partial(_rebuild_table, own, slots, earlier, columns, zone))
+            writes.append(partial(_rebuild_table, staged, landed, earlier, columns, zone))
             retyped.append(columns)
+            continue
+        if columns != before.get(table):
+            extended.append(columns)
+        if begun := [day for day in days if exists(zone.spark, f"{zone.table_path(table)}/ingest_date={day}")]:
+            writes.append(partial(_amend_table, staged, landed, begun, columns, zone))
         else:
-            writes.append(partial(_extend_table, own, slots, days, columns, zone))
-            if columns != before.get(table):
-                extended.append(columns)
+            alike[tuple(columns.types.items()), tuple(columns.stored_names.items()), len(days) > 1].append(columns)
+    writes += [partial(_extend_tables, staged, group, many_days, zone) for (*_, many_days), group in alike.items()]
     catalog.save(extended)
     concurrently(zone.spark, writes)
     catalog.save(retyped)
 
 
-def _inferred(staged: DataFrame) -> dict[str, dict[str, int]]:
-    """Type evidence by table and column name for the tables that are not declared."""
-    undeclared = staged.where(f"table_key NOT IN ({', '.join(table_key(literal(table)) for table in DECLARED)})")
+def _inferred(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> dict[str, dict[str, int]]:
+    """Type evidence by table and column name, from all files that an undeclared table is going to hold.
+
+    Evidence is kept by file, so a replaced file leaves no trace, in whichever run it is replaced.
+    """
+    catalog, keys = ColumnCatalog(zone), ["table_name", "column_name"]
+    undeclared = staged.where(f"NOT {is_in('table_key', map(_key_of, DECLARED))}")
+    catalog.add_evidence(csv_files.column_evidence(undeclared, ["file_id", *keys]))
+    staying = Archive(zone).landed_files().join(landed, list(FILE_SLOT), "anti")
+    held = landed.select("file_id").union(staying.select("file_id"))
+    found = catalog.evidence().join(landed, "table_name", "semi")
+    counting = found.join(held, "file_id", "semi").unionByName(found.where("file_id IS NULL"))
     evidence = defaultdict(dict)
-    for column in csv_files.column_evidence(undeclared, ["table_name", "column_name"]).collect():
-        evidence[column.table_name][column.column_name] = column.evidence
+    for table, name, bits in counting.groupBy(*keys).agg(F.bit_or("evidence")).collect():
+        evidence[table][name] = bits
     return evidence
 
 
-def _rows(checked: DataFrame, columns: TableColumns) -> DataFrame:
-    return csv_files.bind(checked, columns.types, list(ORIGIN), columns.stored_names)
+def _key_of(table: str) -> str:
+    return hashlib.md5(table.encode(), usedforsecurity=False).hexdigest()
+
+
+def _share_of(table: str, staged: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One table's staged blocks, and the slots that they fill."""
+    slots = landed.where(f"table_name = {literal(table)}").select(*_SLOT)
+    return staged.where(f"table_key = '{_key_of(table)}'"), slots
 
 
-def _extend_table(
-    checked: DataFrame, slots: DataFrame, days: list[date], columns: TableColumns, zone: LandingZone
+def _rows(checked: DataFrame, columns: TableColumns, *keep: str) -> DataFrame:
+    return csv_files.bind(checked, columns.types, [*ORIGIN, *keep], columns.stored_names)
+
+
+def _extend_tables(staged: DataFrame, tables: list[TableColumns], many_days: bool, zone: LandingZone) -> None:
+    """Add new days to tables that have the same columns, in one write however many they are."""
+    paths = {_key_of(columns.table): zone.table_path(columns.table) for columns in tables}
+    taken = {name.lower() for name in tables[0].stored_names.values()}
+    key = next(name for name in map("table_{}".format, count()) if name not in taken)
+    rows = _rows(staged.where(is_in("table_key", paths)).withColumnRenamed("table_key", key), tables[0], key)
+    if len(tables) == 1:
+        # The rows of a single day, as on any ordinary night, need no shuffle to make few files.
+        appending((by_arrival_day(rows) if many_days else rows).drop(key), "ingest_date").save(*paths.values())
+        return
+    with staging_folder(zone.spark, "incoming", within=zone.root) as folder:
+        appending(rows.hint("rebalance", key, "ingest_date"), key, "ingest_date").save(folder)
+        for file in matching(zone.spark, f"{folder}/*/*/*.parquet"):
+            table, day, _ = file.split("/")[-3:]
+            move_into(zone.spark, file, f"{paths[table.partition('=')[2]]}/{day}")
+
+
+def _amend_table(
+    staged: DataFrame, landed: DataFrame, begun: list[date], columns: TableColumns, zone: LandingZone
 ) -> None:
-    """Append the new rows, rewriting only days that hold earlier rows of the same inboxes."""
-    path = zone.table_path(columns.table)
-    rows = _rows(checked, columns)
-    if begun := [day for day in days if exists(zone.spark, f"{path}/ingest_date={day}")]:
-        stored = columns.read(zone).where(is_in("ingest_date", begun))
-        clashes = stored.select(*_SLOT).distinct().join(slots, _SLOT, "semi")
-        if outdated := [row.ingest_date for row in clashes.select("ingest_date").distinct().collect()]:
-            is_outdated = is_in("ingest_date", outdated)
-            kept = lookup(stored.where(is_outdated), slots, _SLOT, "anti")
-            zone.write_drops(columns.table, kept.unionByName(rows.where(is_outdated)), outdated)
-            rows = rows.where(f"NOT {is_outdated}")
-    # The rows of a single day, as on any ordinary night, need no shuffle to make few files.
-    appending(rows if len(days) == 1 else by_arrival_day(rows), "ingest_date").save(path)
+    """Append the new rows, rewriting only those of the `begun` days that hold rows of the same inboxes."""
+    checked, slots = _share_of(columns.table, staged, landed)
+    rows, stored = _rows(checked, columns), columns.read(zone).where(is_in("ingest_date", begun))
+    clashes = stored.select(*_SLOT).distinct().join(slots, _SLOT, "semi")
+    if outdated := [row.ingest_date for row in clashes.select("ingest_date").distinct().collect()]:
+        is_outdated = is_in("ingest_date", outdated)
+        kept = lookup(stored.where(is_outdated), slots, _SLOT, "anti")
+        zone.rewrite_drops(columns.table, kept.unionByName(rows.where(is_outdated)), outdated)
+        rows = rows.where(f"NOT {is_outdated}")
+    appending(by_arrival_day(rows), "ingest_date").save(zone.table_path(columns.table))
 
 
 def _rebuild_table(
-    checked: DataFrame, slots: DataFrame, earlier: TableColumns, columns: TableColumns, zone: LandingZone
+    staged: DataFrame, landed: DataFrame, earlier: TableColumns, columns: TableColumns, zone: LandingZone
 ) -> None:
     """Land a table again from the archive because a column needs a wider type.
 
     Casting the stored values would not do, as a code such as 007 has lost its zeros by then.
     Only migrated rows, of which the archive has no file, are cast.
     """
-    archive = Archive(zone)
+    archive, (checked, slots) = Archive(zone), _share_of(columns.table, staged, landed)
     entries = archive.landed_files().where(f"table_name = {literal(columns.table)}")
-    archived = (
-        table_files(of_tables(archive.files(), [columns.table]))
-        .join(entries.join(slots, _SLOT, "anti"), "file_id", "semi")
-        .dropDuplicates(["file_id", "part"])
-    )
+    archived = archive.copies_of(entries.join(slots, _SLOT, "anti"), columns.table)
     recast = {
         column.stored_as: F.expr(f"cast({identifier(column.stored_as)} AS {columns.types[name]})")
         for name, column in earlier.added.items()
@@ -110,4 +147,4 @@ def _rebuild_table(
     migrated = earlier.read(zone).where("file_id IS NULL").withColumns(recast)
     rows = _rows(csv_files.checked_blocks(archived), columns).union(_rows(checked, columns))
     days = [row.ingest_date for row in entries.select("ingest_date").distinct().collect()]
-    zone.write_drops(columns.table, materialize(rows.unionByName(migrated, allowMissingColumns=True)), days)
+    zone.rewrite_drops(columns.table, rows.unionByName(migrated, allowMissingColumns=True), days)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dailylake.functions.sql import is_in
@@ -15,19 +16,21 @@ from dailylake.operators.versions import latest_rows
 from dailylake.plans.channels import merge_sightings, sightings
 from dailylake.runtime import concurrently
 from dailylake.schemas import DECLARED, landed_schema, struct_of
-from dailylake.sources.files import read_table, replacing
+from dailylake.sources.files import appending, matching, read_table, replacing
+from dailylake.sources.journal import Journal
 from dailylake.sources.landing import by_arrival_day
 
-# Every task writes a file per bucket; beyond this many, a further shuffle is the lesser evil.
-_FILES_PER_TASK = 4
+# A bucket is compacted once its pending rows reach this share of its rows.
+_PENDING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class CurrentTable:
     """A Parquet table that `merge` reduces to one row per integer `key`.
 
-    Ranges of keys are dealt out to a fixed number of bucket folders. Ids are issued in
-    ascending order, so a day's batch falls into few buckets and only those are rewritten.
+    Ranges of keys are dealt out to a fixed number of bucket folders. A batch only appends to
+    them, as `pending` rows that readers merge in, so it costs what it holds and not what the
+    table holds. A bucket with many pending rows is compacted through a journal.
     """
 
     spark: SparkSession
@@ -35,24 +38,34 @@ class CurrentTable:
     schema: StructType
     key: str
     merge: Callable[[DataFrame], DataFrame]
-    keys_per_range: int = 50_000_000
-    buckets: int = 256
+    keys_per_range: int = 4_000_000
+    buckets: int = 1024
 
     def read(self) -> DataFrame:
-        return self._stored().drop("bucket")
+        stored = self._stored()
+        mixed = stored.where("pending").select("bucket").distinct()
+        is_mixed = is_in("bucket", (row.bucket for row in mixed.collect()))
+        return stored.where(f"NOT {is_mixed}").select(*self.schema.names).union(self._merged(stored.where(is_mixed)))
 
     def upsert(self, batch: DataFrame) -> None:
+        journal = Journal(self.spark, f"{self.path}/_journal")
+        journal.finish_interrupted()
         bucket = f"int(pmod({self.key} DIV {self.keys_per_range}, {self.buckets})) AS bucket"
-        rows = batch.where(f"{self.key} IS NOT NULL").select(*self.schema.names)
-        touched = [row.bucket for row in rows.selectExpr(bucket).distinct().collect()]
-        stored = self._stored().where(is_in("bucket", touched)).drop("bucket")
-        merged = self.merge(rows.union(stored)).selectExpr(*self.schema.names, bucket)
-        if len(touched) > _FILES_PER_TASK:
-            merged = merged.hint("rebalance", "bucket")
-        replacing(merged, "bucket").save(self.path)
+        begun = [int(folder.rpartition("=")[2]) for folder in matching(self.spark, f"{self.path}/bucket=*")]
+        rows = self._merged(batch).selectExpr("*", bucket).selectExpr("*", f"{is_in('bucket', begun)} AS pending")
+        appending(rows.hint("rebalance", "bucket"), "bucket").save(self.path)
+        stored = self._stored().where(is_in("bucket", begun))
+        shares = stored.groupBy("bucket").agg(F.expr("avg(int(pending)) AS share"))
+        if due := [row.bucket for row in shares.where(f"share >= {_PENDING_SHARE}").collect()]:
+            compacted = self._merged(stored.where(is_in("bucket", due)))
+            journal.rewrite(self.path, compacted.selectExpr("*", bucket, "false AS pending"), ["bucket"])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows.where(f"{self.key} IS NOT NULL").select(*self.schema.names)).select(*self.schema.names)
 
     def _stored(self) -> DataFrame:
-        return read_table(self.spark, self.path, StructType([*self.schema, *struct_of({"bucket": "int"})]))
+        schema = StructType([*self.schema, *struct_of({"pending": "boolean", "bucket": "int"})])
+        return read_table(self.spark, self.path, schema)
 
 
 def current_orders(spark: SparkSession, folder: str) -> CurrentTable:

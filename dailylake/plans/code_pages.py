@@ -1,170 +1,126 @@
-"""Choose the most plausible legacy code page for files that are not Unicode.
+"""Choose the most plausible legacy code page for files that are not Unicode, from their bytes alone.
 
-The evidence is a file's words with non-ASCII bytes. Each different word is read once in
-every candidate code page, and each reading is scored: its characters by how common they are
-in the Unicode files of the same inboxes and in writing at large, and its spelling by a few
-things that real words avoid. A file takes the code page that reads all its words best.
+The evidence is a file's different words with non-ASCII bytes; a word that repeats proves nothing
+new. They are read in every candidate code page, and each reading is scored under every language
+that the page serves: its letters by how common they are there, and its spelling by a few things
+that real words avoid. The best reading wins, and one that wins narrowly or fits badly is doubtful.
 """
 
 from collections.abc import Mapping
+from math import log
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.encodings import FALLBACK, detected_encoding
+from dailylake.functions.encodings import ALL_CHARSETS, FALLBACK, in_code_page
+from dailylake.functions.languages import CODE_PAGES, LANGUAGES, letter_chances
 from dailylake.functions.sql import literal, literals
-from dailylake.operators.skew import lookup
-from dailylake.runtime import cores, materialize
-from dailylake.sources.csv_files import with_text
-from dailylake.sources.inbox import table_files
-
-# Python codec names, in the order of preference among equally good readings.
-CODE_PAGES = (
-    *(FALLBACK, "windows-1252", "ISO-8859-15", "cp850", "macintosh"),
-    *("windows-1250", "ISO-8859-2", "cp852", "windows-1254", "windows-1257"),
-    *("windows-1251", "KOI8-R", "cp866", "windows-1253", "windows-1255", "windows-1256"),
-    *("Shift_JIS", "EUC-JP", "EUC-KR", "GBK", "Big5"),
-)
-
-# The most frequent non-ASCII letters of the scripts that these code pages serve.
-COMMON_LETTERS = {
-    "Latin": "áàâãäåçéèêíñóôõöúüßąćčęěğıłńřśşšżž",
-    "Cyrillic": "оеаинтсрвлкмдпуяыьгзбчй",
-    "Greek": "αοετινσρκπμληάέίό",
-    "Hebrew": "יוהלארתבמש",
-    "Arabic": "اليمونرتبعدة",
-}
-
-# How likely one character of each kind is, before anything is learned from the inboxes.
-_PRIOR = (
-    (f"[{''.join(COMMON_LETTERS.values())}]", 2e-2),
-    (r"[ぁ-ヿ]", 4e-3),
-    (r"[\p{IsHangul}｡-ﾟ]", 2e-4),
-    (r"\p{IsHan}", 1e-4),
-    (r"[\p{L}€£°–—‘’“”«»\xA0]", 2e-3),
-    (r"\P{C}", 1e-4),
-)
-_CONTROL_PRIOR = 1e-9
-
-# What real words avoid: a symbol between letters, a capital after a small letter, a run of
-# accented letters, and Latin letters next to those of another script.
+from dailylake.operators.skew import broadcast_if_small
+from dailylake.runtime import full_width, materialize, unless_set
+from dailylake.schemas import struct_of
+from dailylake.sources.csv_files import with_encoding, with_text
+from dailylake.sources.files import small_table
+from dailylake.sources.inbox import contents, table_files
+
+# A guess is doubtful below this lead in log-likelihood per character, or with more strange characters.
+SAFE_MARGIN = 0.1
+STRANGE_SHARE = 0.1
+
+# How likely a character is that the language does not use: common signs, letters, other symbols.
+_COMMON_SIGN = r"[€£°ºª§©®–—‘’“”„«»…\xA0]"
+_FOREIGN_CHANCES = ((_COMMON_SIGN, 5e-3), (r"[\p{IsHan}\p{IsHangul}]", 2e-6), (r"\p{L}", 2e-4), (r"\P{C}", 2e-5))
+_CONTROL_CHANCE = 1e-9
+
+# What real words avoid: a symbol between letters, a capital after a small letter, a small letter
+# after capitals, a run of accented letters, and Latin letters next to those of another script.
 _MISSPELLINGS = (
-    r"\p{L}[^\p{L}\x00-\x7F’–—\xA0]++\p{L}",
-    r"\p{Ll}\p{Lu}",
+    r"\p{L}[^\p{L}\p{M}\x00-\x7F’–—\xA0、。，]++\p{L}",
+    r"\p{Ll}\p{Lu}|\p{Lu}{2}\p{Ll}",
     r"[\p{IsLatin}&&[^\x00-\x7F]]{3}",
     r"\p{IsLatin}[\p{L}&&\P{IsLatin}]|[\p{L}&&\P{IsLatin}]\p{IsLatin}",
 )
-_MISSPELLING_COST = 6
+_MISSPELLING_COST = 5
+
+# Most legacy files are in the fallback encoding, so another reading must be this much likelier.
+_HEAD_START = log(20)
+
+_CHANCES = struct_of({"language": "string", "letter": "string", "chance": "double"})
 
 
 def guess_code_pages(inbox: DataFrame) -> DataFrame:
-    """Each table file's `encoding` and its whole `text`.
+    """Each table file's `encoding` and its `text`; a large file from a folder has a row per `part`.
 
-    `guessed` is false where a byte-order mark or valid UTF-8 settles the matter. Otherwise
-    `margin` is the log-likelihood by which the choice beats the next different reading.
+    `guessed` is false where a byte-order mark or valid UTF-8 settles the matter. Otherwise `margin`
+    is the log-likelihood per character by which the choice beats the next different reading.
     """
-    return _decoded(inbox).select("file_id", "table_name", "encoding", "guessed", "margin", "text")
-
+    return with_text(with_guessed_code_pages(table_files(inbox))).selectExpr(
+        "file_id", "part", "table_name", "encoding", "code_page IS NOT NULL AS guessed", "margin", "doubtful", "text"
+    )
 
-def in_unicode(inbox: DataFrame) -> DataFrame:
-    """The table files of `inbox`, legacy ones re-encoded as UTF-8, ready to be ingested."""
-    content = F.expr("if(guessed, encode(text, 'UTF-8'), file_bytes)")
-    return _decoded(inbox).withColumn("file_bytes", content).select(*inbox.columns)
 
+def with_guessed_code_pages(files: DataFrame) -> DataFrame:
+    """The contents of table files, the legacy ones with a `code_page`, its `margin` and whether it is `doubtful`."""
+    parts = contents(files)
+    choices = materialize(_choices(_letters(with_encoding(parts).where(f"encoding = '{FALLBACK}'"))))
+    chosen = parts.drop("code_page", "doubtful").join(broadcast_if_small(choices, choices.count()), "file_id", "left")
+    return chosen.fillna({"doubtful": False})
 
-def with_known_code_pages(inbox: DataFrame, by_table: Mapping[str, str]) -> DataFrame:
-    """`in_unicode` without guessing, for tables whose legacy code page is known by its codec name."""
-    codec = " ".join(f"WHEN {literal(f'{table}.csv')} THEN {literal(name)}" for table, name in by_table.items())
-    is_legacy = f"{detected_encoding('file_bytes')} = '{FALLBACK}'"
-    files = inbox.selectExpr("*", f"CASE WHEN {is_legacy} THEN CASE file_path {codec} END END AS codec")
-    content = F.coalesce(F.encode(_decode("file_bytes", "codec"), "UTF-8"), "file_bytes")
-    recoded = files.where("codec IS NOT NULL").withColumn("file_bytes", content)
-    return files.where("codec IS NULL").union(recoded).drop("codec")
 
+def with_known_code_pages(files: DataFrame, by_table: Mapping[str, str]) -> DataFrame:
+    """The contents of table files with the `code_page`, a Java charset name, of their table's legacy files."""
+    pages = " ".join(f"WHEN {literal(table)} THEN {literal(name)}" for table, name in by_table.items())
+    return contents(files).withColumn("code_page", F.expr(f"CASE table_name {pages} END"))
 
-def _decoded(inbox: DataFrame) -> DataFrame:
-    files = with_text(table_files(inbox)).selectExpr("*", f"encoding = '{FALLBACK}' AS guessed")
-    legacy = (
-        files.where("guessed")
-        .drop("encoding")
-        .join(_choices(files), "file_id")
-        .withColumn("text", _decode("file_bytes", "encoding"))
-    )
-    return files.where("NOT guessed").unionByName(legacy, allowMissingColumns=True)
 
+def _letters(legacy: DataFrame) -> DataFrame:
+    """The `uses` of each non-ASCII `letter` per file and `preference`, the number of a code page.
 
-def _choices(files: DataFrame) -> DataFrame:
-    """The best `encoding` and its `margin` for each file that needs a guess."""
+    The empty letter counts misspellings, and the null letter words that the page cannot read.
+    """
     # No code page uses a byte below 0x40 inside a character, so these are safe to split at.
     word = r"(?<![\x40-\xFF])[\x40-\x7F]*+[\x40-\xFF]+"
-    doubtful = materialize(
-        files.where("guessed")
-        .selectExpr("file_id", f"explode(regexp_extract_all(text, r'{word}', 0)) AS word")
-        .groupBy("file_id", "word")
-        .count()
+    words = legacy.selectExpr("file_id", f"explode(regexp_extract_all(decode(file_bytes, '{FALLBACK}'), r'{word}', 0))")
+    tried = words.toDF("file_id", "word").distinct().repartition(full_width(legacy.sparkSession))
+    tried = tried.selectExpr("*", f"posexplode(array({literals(CODE_PAGES)})) AS (preference, page)")
+    with unless_set(legacy.sparkSession, ALL_CHARSETS):
+        read = tried.selectExpr("*", f"{in_code_page(f'encode(word, {FALLBACK!r})', 'page')} AS reading")
+    misspellings = " + ".join(f"regexp_count(reading, r'{pattern}')" for pattern in _MISSPELLINGS)
+    letters = rf"concat(regexp_extract_all(reading, r'[^\x00-\x7F]', 0), array_repeat('', {misspellings}))"
+    found = read.selectExpr("file_id", "preference", f"explode_outer({letters}) AS letter")
+    return found.groupBy(*found.columns).agg(F.expr("count(*) AS uses"))
+
+
+def _choices(letters: DataFrame) -> DataFrame:
+    known = [(name, *chance) for name in LANGUAGES for chance in letter_chances(name).items()]
+    chances = small_table(letters.sparkSession, _CHANCES, known)
+    served = ", ".join(f"array({literals(languages)})" for languages in CODE_PAGES.values())
+    foreign = " ".join(f"WHEN letter RLIKE r'{kind}' THEN {chance}D" for kind, chance in _FOREIGN_CHANCES)
+    cost = f"if(letter = '', {_MISSPELLING_COST}, -ln(coalesce(chance, CASE {foreign} ELSE {_CONTROL_CHANCE}D END)))"
+    is_strange = f"letter <> '' AND chance IS NULL AND NOT letter RLIKE r'{_COMMON_SIGN}'"
+    readings = (
+        letters.selectExpr("*", f"explode(array({served})[preference]) AS language")
+        .join(F.broadcast(chances), ["language", "letter"], "left")
+        .groupBy("file_id", "preference", "language")
+        .agg(
+            F.expr(f"sum(uses * cast({cost} AS decimal(8, 3))) AS cost"),
+            F.expr("sum(if(letter = '', 0, uses)) AS letters"),
+            F.expr(f"sum(if({is_strange}, uses, 0)) AS strange"),
+            F.expr("bit_xor(xxhash64(letter, uses)) AS reading"),
+            F.expr("every(letter IS NOT NULL) AS readable"),
+        )
+        .where("readable")
+        .withColumn("cost", F.expr(f"cost - if(preference = 0, {_HEAD_START:.3f}, 0)"))
     )
-    words = doubtful.select("word").distinct().repartition(cores(files.sparkSession))
-    scores = _scored_readings(words, _character_shares(files.where("NOT guessed")))
+    rival = "get(filter(ranked, other -> other.reading <> ranked[0].reading), 0)"
     return (
-        lookup(doubtful, scores, ["word"])
-        .groupBy("file_id", "preference", "encoding")
-        .agg(F.expr("sum(count * score) AS score"), F.expr("bool_and(readable) AS readable"))
-        .where("readable")
-        .groupBy("file_id")
-        .agg(F.expr("sort_array(collect_list(struct(-score AS cost, preference, encoding))) AS ranked"))
+        readings.groupBy("file_id")
+        .agg(F.expr("sort_array(collect_list(struct(cost, preference, reading, letters, strange))) AS ranked"))
+        .selectExpr("file_id", "ranked[0] AS best", f"{rival} AS rival")
+        .withColumn("margin", F.expr("try_divide(double(rival.cost - best.cost), best.letters)"))
         .selectExpr(
             "file_id",
-            "ranked[0].encoding AS encoding",
-            "double(get(array_distinct(ranked.cost), 1) - ranked[0].cost) AS margin",
+            f"array({literals(CODE_PAGES)})[best.preference] AS code_page",
+            "margin",
+            f"coalesce(margin < {SAFE_MARGIN}, false) OR best.strange > {STRANGE_SHARE} * best.letters AS doubtful",
         )
     )
-
-
-def _character_shares(files: DataFrame) -> DataFrame:
-    """The `share` of each non-ASCII character; at most one row per Unicode code point."""
-    return (
-        files.selectExpr(f"explode({_non_ascii('text')}) AS letter")
-        .groupBy("letter")
-        .agg(F.expr("count(*) AS uses"))
-        .selectExpr("letter", "uses / sum(uses) OVER (PARTITION BY length(letter)) AS share")
-    )
-
-
-def _scored_readings(words: DataFrame, shares: DataFrame) -> DataFrame:
-    """One row per word, given byte by byte, and code page: is it `readable`, and its `score`."""
-    prior = " ".join(f"WHEN letter RLIKE r'{kind}' THEN {chance}D" for kind, chance in _PRIOR)
-    likelihood = f"ln(coalesce(share, 0) + CASE {prior} WHEN letter IS NULL THEN 1 ELSE {_CONTROL_PRIOR}D END)"
-    misspellings = " + ".join(f"regexp_count(reading, r'{pattern}')" for pattern in _MISSPELLINGS)
-    return (
-        words.selectExpr("word", f"posexplode(array({literals(CODE_PAGES)})) AS (preference, encoding)")
-        .withColumn("reading", _decode(F.encode("word", FALLBACK), "encoding"))
-        .selectExpr("*", f"{misspellings} AS misspellings")
-        .selectExpr("*", f"explode_outer({_non_ascii('reading')}) AS letter")
-        .transform(lookup, shares, ["letter"], "left")
-        .groupBy("word", "preference", "encoding")
-        .agg(
-            F.expr("bool_and(reading IS NOT NULL) AS readable"),
-            F.expr(f"sum(cast({likelihood} AS decimal(8, 3))) - {_MISSPELLING_COST} * max(misspellings) AS score"),
-        )
-    )
-
-
-def _non_ascii(text: str) -> str:
-    return rf"regexp_extract_all(regexp_replace({text}, r'[\x00-\x7F]+', ''), '(?s).', 0)"
-
-
-def _decode(content: Column | str, encoding: str) -> Column:
-    """Decode with a Python codec, since Spark knows no legacy ones; null if the bytes do not fit."""
-
-    def strictly(data: bytes, codec: str) -> str | None:
-        try:
-            return data.decode(codec)
-        except UnicodeDecodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode(data: pa.Array, codecs: pa.Array) -> pa.Array:
-        return pa.array(map(strictly, data.to_pylist(), codecs.to_pylist()), pa.string())
-
-    return decode(content, encoding)

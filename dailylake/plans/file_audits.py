@@ -4,33 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.csv import inferred_type
-from dailylake.functions.encodings import marked_encoding
+from dailylake.functions.encodings import FALLBACK, decoded, marked_encoding
 from dailylake.operators.skew import lookup
 from dailylake.runtime import materialize
 from dailylake.schemas import DECLARED
 from dailylake.sources import csv_files
-from dailylake.sources.inbox import FILE_SLOT, of_tables, table_files, with_last_of_slot
+from dailylake.sources.inbox import FILE_SLOT, contents, of_tables, table_files, with_last_of_slot
 
 
 def encodings(inbox: DataFrame) -> DataFrame:
     """Each table file's encoding and, if it decodes, its characters and how many are not ASCII."""
-    return csv_files.with_text(table_files(inbox)).selectExpr(
-        "file_id",
-        "encoding",
-        f"{marked_encoding('file_bytes')} IS NOT NULL AS has_bom",
-        "bigint(length(text)) AS char_count",
-        r"bigint(length(regexp_replace(text, r'[\x00-\x7F]+', ''))) AS non_ascii_count",
+    own_text = "if(part = 0, text, substr(text, length(lead_text) + 1))"
+    lead_text = f"if(encoding = '{FALLBACK}', decode(lead, '{FALLBACK}'), {decoded('lead')})"
+    parts = (
+        csv_files.with_text(table_files(inbox))
+        .selectExpr("*", f"{lead_text} AS lead_text")
+        .withColumn("text", F.expr(own_text))
+    )
+    return parts.groupBy("file_id", "encoding").agg(
+        F.expr(f"any(part = 0 AND {marked_encoding('file_bytes')} IS NOT NULL) AS has_bom"),
+        F.expr("sum(length(text)) AS char_count"),
+        F.expr(r"sum(length(regexp_replace(text, r'[\x00-\x7F]+', ''))) AS non_ascii_count"),
     )
 
 
 def headers(inbox: DataFrame) -> DataFrame:
     """Lost and unexpected columns in each file of a declared table."""
-    return csv_files.opened(table_files(of_tables(inbox, DECLARED))).selectExpr(
-        "file_id",
-        "table_name",
-        "array_join(missing_columns, ',') AS missing_columns",
-        "array_join(extra_columns, ',') AS extra_columns",
-        "valid AS accepted",
+    parts = csv_files.opened(table_files(of_tables(inbox, DECLARED)))
+    # Parts that hold only empty lines may come before the header.
+    fullest = F.expr("max(struct(size(header), missing_columns, extra_columns, valid)) AS found")
+    return (
+        parts.groupBy("file_id", "table_name")
+        .agg(fullest)
+        .selectExpr(
+            "file_id",
+            "table_name",
+            "array_join(found.missing_columns, ',') AS missing_columns",
+            "array_join(found.extra_columns, ',') AS extra_columns",
+            "found.valid AS accepted",
+        )
     )
 
 
@@ -46,7 +58,7 @@ def inferred_schemas(inbox: DataFrame) -> DataFrame:
 def schema_drift(inbox: DataFrame) -> DataFrame:
     """Columns that appear, vanish or change type between an inbox's consecutive landed files."""
     valid = materialize(
-        csv_files.opened(table_files(inbox)).where("valid").select("file_id", "modified_at", *FILE_SLOT)
+        csv_files.opened(table_files(inbox)).where("valid").select("file_id", "modified_at", *FILE_SLOT).distinct()
     )
     previous = "lag(file_id) OVER (PARTITION BY inbox_id, table_name ORDER BY ingest_date)"
     compared = (
@@ -68,17 +80,22 @@ def schema_drift(inbox: DataFrame) -> DataFrame:
     )
 
 
+def digests(files: DataFrame) -> DataFrame:
+    """One row per table file with a `digest` that equal bytes share, if they are read in parts of one size."""
+    parts = contents(files).withColumn("digest", F.expr("sha2(file_bytes, 256)"))
+    in_order = "sort_array(collect_set(struct(part, digest))).digest"
+    return parts.groupBy("file_id", "modified_at", *FILE_SLOT).agg(
+        F.expr(f"sha2(array_join({in_order}, ''), 256) AS digest")
+    )
+
+
 def resent(inbox: DataFrame) -> DataFrame:
     """Files whose very bytes the same inbox had sent before under the same name.
 
     Only a SHA-256 digest of each file is shuffled.
     """
     content = ["inbox_id", "table_name", "digest"]
-    files = materialize(
-        table_files(inbox)
-        .where("size_bytes > 0")
-        .selectExpr("file_id", "modified_at", "inbox_id", "table_name", "sha2(file_bytes, 256) AS digest")
-    )
+    files = materialize(digests(table_files(inbox).where("size_bytes > 0")))
     originals = (
         files.groupBy(*content)
         .agg(F.expr("min(struct(modified_at, file_id)) AS original"), F.expr("count(*) AS uploads"))

@@ -9,7 +9,8 @@ the way its unambiguous neighbours show.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailylake.functions.sql import literals
+from dailylake.functions.moments import moment_date
+from dailylake.functions.sql import identifier, literals
 from dailylake.operators.skew import lookup
 from dailylake.plans.facts import dated
 from dailylake.runtime import materialize
@@ -20,39 +21,36 @@ MONTH_NAMES = (
     *"jan fev mar abr mai jun jul ago set out nov dez".split(),
 )
 
-PLAUSIBLE_DAYS = 366
+# A reading this close to the row's arrival earns its format a vote. It is read at any distance.
+NEAR_DAYS = 366
 
 _PART = r"(\d{1,4}|\p{L}{3,9})"
 _GAP = r"( de |[-/., ]{1,2})"
-_CLOCK = r"(?:(T|,? )(\d\d?):(\d\d)(?::(\d\d(?:\.\d{1,9})?))?( ?[AaPp][Mm])?Z?)?"
-_WRITTEN = rf"^{_PART}{_GAP}{_PART}{_GAP}{_PART}{_CLOCK}\z"
+_WEEKDAY = r"(?:(?i:mon|tue|wed|thu|fri|sat|sun)\p{L}{0,6}\.?,? )?"
+_ZONE = r"(?: ?(?:Z|UTC|GMT))?(?: ?[+-]\d\d(?::?\d\d)?)?"
+_CLOCK = rf"(?:(T|,? )(\d\d?):(\d\d)(?::(\d\d(?:\.\d{{1,9}})?))?( ?[AaPp][Mm])?{_ZONE})?"
+_WRITTEN = rf"^{_WEEKDAY}{_PART}{_GAP}{_PART}{_GAP}{_PART}{_CLOCK}\z"
 _TOKENS = ("part_0", "gap_0", "part_1", "gap_1", "part_2", "gap_2", "hours", "minutes", "seconds", "half_day")
 
 # In a shape, a short number or a fraction is one digit, while longer numbers keep their length.
 _SHAPE_DIGITS = r"(?<=\d{5}\.|:\d\d\.)\d+|(?<!\d)\d\d?(?!\d)|\d"
 
-# Clocks that count from an epoch: where they start, and the seconds in one step.
+# Clocks that count from an epoch: where they start, the seconds in one step, and their usual digits.
 _COUNTERS = {
-    "spreadsheet days": ("1899-12-30", "86400"),
-    "epoch seconds": ("1970-01-01", "1"),
-    "epoch milliseconds": ("1970-01-01", "0.001"),
+    "spreadsheet days": ("1899-12-30", "86400", "5"),
+    "epoch seconds": ("1970-01-01", "1", "9,10"),
+    "epoch milliseconds": ("1970-01-01", "0.001", "12,13"),
 }
 
 
 def guess_formats(orders: DataFrame) -> DataFrame:
     """One row per order with an unreadable creation time, read by the format of its shape.
 
-    `supporting_rows` counts the rows which that format reads plausibly. The guessed columns
-    are null for junk, for impossible dates and for dates far from the row's arrival.
+    `supporting_rows` counts the rows which that format reads. The guessed columns are null for
+    junk and for impossible dates. Weekdays and zones are passed over, so times stay as written.
     """
     shape = rf"regexp_replace(regexp_replace(text, r'{_SHAPE_DIGITS}', '9'), r'\p{{L}}+', 'a')"
-    rejected = (
-        dated(orders)
-        .where("date IS NULL AND order_moment_created IS NOT NULL")
-        .selectExpr("*", "trim(order_moment_created) AS text")
-        .selectExpr("*", *(f"regexp_extract(text, r'{_WRITTEN}', {i}) AS {name}" for i, name in enumerate(_TOKENS, 1)))
-    )
-    readings = [*map(_in_order, ("yMd", "dMy", "Mdy")), _compact(), *map(_counted, _COUNTERS)]
+    rejected = _with_tokens(dated(orders).where("date IS NULL AND order_moment_created IS NOT NULL"), "true")
     tried = materialize(
         rejected.selectExpr(
             "order_id",
@@ -60,36 +58,64 @@ def guess_formats(orders: DataFrame) -> DataFrame:
             "year",
             "month",
             "day",
+            "ingest_date",
             f"{shape} AS shape",
-            f"""transform(array({", ".join(readings)}), reading -> CASE
-                    WHEN abs(datediff(reading.moment, ingest_date)) <= {PLAUSIBLE_DAYS} THEN reading END
-                ) AS readings""",
+            f"array({', '.join(_readings('yMd', 'dMy', 'Mdy'))}) AS readings",
         )
     )
     agrees = "year(reading.moment) = year AND month(reading.moment) = month AND day(reading.moment) = day"
     winners = (
         tried.selectExpr("*", "posexplode(readings) AS (way, reading)")
-        .where("reading IS NOT NULL")
+        .where("reading.moment IS NOT NULL")
         .groupBy("shape", "way")
-        .agg(F.expr(f"count_if({agrees}) AS agreeing"), F.expr("count(*) AS plausible"))
+        .agg(
+            F.expr(f"count_if({agrees}) AS agreeing"),
+            F.expr(f"count_if(abs(datediff(reading.moment, ingest_date)) <= {NEAR_DAYS}) AS near"),
+            F.expr("count(*) AS readable"),
+        )
         .groupBy("shape")
-        .agg(F.expr("max(struct(agreeing, plausible, -way AS rank, way)) AS winner"))
+        .agg(F.expr("max(struct(agreeing, near, readable, -way AS rank, way)) AS winner"))
     )
     return (
         lookup(tried, winners, ["shape"], "left")
-        .selectExpr("*", "readings[winner.way] AS reading")
+        .selectExpr("*", "get(filter(readings, (r, way) -> way = winner.way AND r.moment IS NOT NULL), 0) AS reading")
         .selectExpr(
             "order_id",
             "order_moment_created",
             "reading.format AS guessed_format",
             "reading.moment AS created_at",
             "date(reading.moment) AS date",
-            "CASE WHEN reading IS NOT NULL THEN winner.plausible END AS supporting_rows",
+            "CASE WHEN reading IS NOT NULL THEN winner.readable END AS supporting_rows",
             f"{agrees} AS matches_day_columns",
         )
     )
 
 
+def with_guessed_moments(orders: DataFrame) -> DataFrame:
+    """Rewrite the creation times that only an unlisted format reads as plain dates, and flag them as `guessed`.
+
+    Each text is read on its own, the month first if it is ambiguous. A published date thus never
+    depends on which other rows a run happens to see.
+    """
+    tokens = _with_tokens(orders.withColumn("known_date", moment_date("order_moment_created")), "known_date IS NULL")
+    moments = ", ".join(f"{reading}.moment" for reading in _readings("Mdy", "dMy", "yMd"))
+    # Behind a generator, the guess is worked out once however many filters use the date.
+    read = tokens.selectExpr("*", f"explode(array(if(text IS NULL, NULL, date(coalesce({moments}))))) AS guess")
+    rewritten = read.withColumn("order_moment_created", F.expr("coalesce(string(guess), order_moment_created)"))
+    return rewritten.selectExpr(*map(identifier, orders.columns), "guess IS NOT NULL AS guessed")
+
+
+def _with_tokens(orders: DataFrame, condition: str) -> DataFrame:
+    texts = orders.selectExpr("*", f"CASE WHEN {condition} THEN trim(order_moment_created) END AS text")
+    return texts.selectExpr(
+        "*", *(f"regexp_extract(text, r'{_WRITTEN}', {i}) AS {n}" for i, n in enumerate(_TOKENS, 1))
+    )
+
+
+def _readings(*orders: str) -> list[str]:
+    return [*map(_in_order, orders), _compact(), *map(_counted, _COUNTERS)]
+
+
 def _in_order(order: str) -> str:
     """Read three separated parts as year, month and day in the given order, and any clock."""
     year, month, day = (f"part_{order.index(letter)}" for letter in "yMd")
@@ -98,9 +124,9 @@ def _in_order(order: str) -> str:
                    WHEN try_cast(hours AS int) BETWEEN 1 AND 12
                    THEN try_cast(hours AS int) % 12 + if(lower(trim(half_day)) = 'pm', 12, 0) END"""
     moment = f"""try_make_timestamp_ntz(
-        try_cast({year} AS int) + if(length({year}) = 2, 2000, 0),
-        coalesce(try_cast({month} AS int), int(({named_month} - 1) % 12 + 1)),
-        try_cast({day} AS int),
+        try_cast({year} AS int) + CASE length({year}) WHEN 2 THEN 2000 WHEN 4 THEN 0 END,
+        if(length({month}) < 3, try_cast({month} AS int), int(({named_month} - 1) % 12 + 1)),
+        if(length({day}) < 3, try_cast({day} AS int), NULL),
         {hour},
         coalesce(try_cast(minutes AS int), 0),
         coalesce(try_cast(nullif(seconds, '') AS decimal(8, 6)), 0))"""
@@ -123,8 +149,8 @@ def _compact() -> str:
 
 
 def _counted(name: str) -> str:
-    epoch, step = _COUNTERS[name]
+    epoch, step, digits = _COUNTERS[name]
     seconds = f"try_cast(text AS double) * {step}"
-    moment = rf"""CASE WHEN text RLIKE r'^\d{{1,13}}(\.\d+)?\z' AND {seconds} < 1e10
+    moment = rf"""CASE WHEN text RLIKE r'^\d{{{digits}}}(\.\d+)?\z' AND {seconds} < 1e10
                        THEN timestampadd(MILLISECOND, bigint(round({seconds} * 1000)), TIMESTAMP_NTZ '{epoch}') END"""
     return f"struct('{name}' AS format, {moment} AS moment)"

@@ -7,7 +7,7 @@ channel report, and a payment counts once for each finished order that shares it
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from dailylake.functions.sql import literal
 from dailylake.operators.pairing import Side, observe_pairs
 from dailylake.operators.pruning import near_keys_of
 from dailylake.operators.skew import lookup, profile_join
-from dailylake.operators.statistics import STATISTICS, summarize
-from dailylake.plans.channels import retyped_since
+from dailylake.operators.statistics import STATISTICS, histogram, summarize
+from dailylake.plans.channels import current_types, retyped_since
 from dailylake.plans.facts import (
     CREATED_DAY,
     DELIVERED,
@@ -31,6 +31,8 @@ from dailylake.plans.facts import (
     finished,
     with_channel_type,
 )
+from dailylake.plans.moment_formats import with_guessed_moments
+from dailylake.runtime import materialize
 from dailylake.schemas import struct_of
 from dailylake.sources.landing import Tables
 from dailylake.sources.published import DAY
@@ -43,7 +45,8 @@ class DailyReport:
     """Seven statistics of some measures per order day and one category.
 
     `observe` turns the input tables into observations of the pairs; `link` is the column on
-    which orders meet the rows of the `partner` table.
+    which orders meet the rows of the `partner` table. A report that `guesses_dates` also reads
+    creation times in unlisted formats, and counts the pairs that needed it as `guessed_pairs`.
     """
 
     name: str
@@ -53,6 +56,7 @@ class DailyReport:
     category: str
     measures: tuple[str, ...]
     observe: Callable[..., DataFrame]
+    guesses_dates: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -65,11 +69,36 @@ class DailyReport:
     @property
     def schema(self) -> StructType:
         keys = {**dict.fromkeys(DAY, "int"), "date": "date", self.category: "string"}
-        return struct_of({**keys, **dict.fromkeys(self.figures, "double")})
+        guessed = {"guessed_pairs": "bigint"} if self.guesses_dates else {}
+        return struct_of({**keys, **dict.fromkeys(self.figures, "double"), **guessed})
 
     def build(self, tables: Tables) -> DataFrame:
         """The report over `tables`. Pairs with a null in any key drop out."""
-        return summarize(self.observe(tables), self.keys, self.measures)
+        return self.summarize(self.observations(tables))
+
+    def observations(self, tables: Tables) -> DataFrame:
+        if not self.guesses_dates:
+            return self.observe(tables)
+        orders = with_guessed_moments(tables["orders"])
+        return self.observe({**tables, "orders": orders}, groups=[*ORDER_DAY, "guessed"])
+
+    def summarize(self, observed: DataFrame, **options) -> DataFrame:
+        if not self.guesses_dates:
+            return summarize(observed, self.keys, self.measures, **options)
+        counted = materialize(histogram(observed, [*self.keys, "guessed"]))
+        guessed = counted.where("guessed AND measure = 0").groupBy(*self.keys)
+        guessed = guessed.agg(F.expr("sum(weight) AS guessed_pairs"))
+        summary = summarize(counted, self.keys, self.measures, **options)
+        return summary.join(guessed, list(self.keys), "left").fillna({"guessed_pairs": 0})
+
+    def days_touched_by(self, removed: Tables, tables: Tables) -> DataFrame:
+        """The `(year, month, day)` whose figures may differ between `tables` with and without the `removed` rows."""
+        orders, links = tables["orders"], removed[self.partner].select(self.link).distinct()
+        touched = [removed["orders"], lookup(orders, links, [self.link], "semi")]
+        if "channels" in self.inputs:
+            before, after = map(current_types, (tables["channels"].union(removed["channels"]), tables["channels"]))
+            touched.append(lookup(orders, before.subtract(after).select("channel_id"), ["channel_id"], "semi"))
+        return reduce(DataFrame.union, (rows.select(*CREATED_DAY) for rows in touched)).toDF(*DAY).dropna().distinct()
 
     def affected_days(self, tables: Tables, mark: date) -> DataFrame:
         """The `(year, month, day)` whose figures the drops from `mark` on may have changed.
@@ -126,13 +155,13 @@ def observe_by_channel_type(tables: Tables, groups: Sequence[str] = ORDER_DAY) -
     )
 
 
-def observe_by_listing(tables: Tables, also_on: Sequence[str] = ()) -> DataFrame:
+def observe_by_listing(tables: Tables, also_on: Sequence[str] = (), groups: Sequence[str] = ORDER_DAY) -> DataFrame:
     """`observe_deliveries` with a pair counting once for every row that lists its channel."""
     listings = tables["channels"].groupBy("channel_id", "channel_type", *also_on).agg(F.expr("count(*) AS listings"))
     return observe_deliveries(
         tables["orders"],
         tables["deliveries"],
-        [*ORDER_DAY, "channel_type"],
+        [*groups, "channel_type"],
         enrich=lambda orders: lookup(orders, listings, ["channel_id", *also_on]),
         weight="listings",
         also_on=also_on,

@@ -10,15 +10,17 @@ from dailylake.functions.sql import identifier, literal
 from dailylake.jobs.ingest import JOB, ingest
 from dailylake.jobs.nightly import run_night
 from dailylake.jobs.refresh import Run, publish_all, published
+from dailylake.jobs.withdraw import withdraw_resent
 from dailylake.operators.versions import latest_rows
 from dailylake.plans.drops import column_totals
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT, REPORTS, DailyReport
-from dailylake.runtime import concurrently, scratch_path
+from dailylake.runtime import concurrently, materialize, scratch_path
 from dailylake.schemas import DECLARED, struct_of
 from dailylake.sources import csv_files
 from dailylake.sources.columns import ColumnCatalog, TableColumns
 from dailylake.sources.inbox import of_tables, table_files
 from dailylake.sources.landing import LandingZone, arrived, last_arrival
+from dailylake.sources.published import DAY
 from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import FIRST_DAY
 from dailylake.sources.snapshot import Snapshot
@@ -85,12 +87,12 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inbox_to_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the files that the channel report needs and publish it."""
+    """Ingest all inbox files and publish the channel report."""
     return _ingest_and_publish(CHANNEL_REPORT, Snapshot(spark, data_dir))
 
 
 def inbox_to_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the files that the payment report needs and publish it."""
+    """Ingest all inbox files and publish the payment report."""
     return _ingest_and_publish(PAYMENT_REPORT, Snapshot(spark, data_dir))
 
 
@@ -107,6 +109,29 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(diary, _NIGHTS)
 
 
+def withdraw_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and publish, then withdraw the files that were loaded twice; compare each report day before and after."""
+    zone, _ = _ingest_all(Snapshot(spark, data_dir).inbox())
+    run_date = zone.run_log.mark(JOB)
+    folders = {zone.path(f"reports/{name}"): report for name, report in REPORTS.items()}
+    concurrently(spark, (partial(publish_all, report, zone, folder, run_date) for folder, report in folders.items()))
+
+    def amounts(edition: str) -> DataFrame:
+        channel, payment = (
+            published(spark, report, folder).read().selectExpr(literal(report.name), *DAY, report.figures[0])
+            for folder, report in folders.items()
+        )
+        return channel.union(payment).toDF("job_name", *DAY, "amount").withColumn("edition", F.lit(edition))
+
+    before = materialize(amounts("old"))
+    withdraw_resent(zone, zone.path("reports"), run_date)
+    totals = [f"count_if(edition = '{name}') AS {name}_rows" for name in ("old", "new")]
+    totals += [part for name in ("old", "new") for part in sum_parts(name, f"if(edition = '{name}', amount, NULL)")]
+    days = before.union(amounts("new")).groupBy("job_name", *DAY).agg(*map(F.expr, totals))
+    sums = (f"{rounded_sum(name)} AS {name}_amount" for name in ("old", "new"))
+    return days.selectExpr("job_name", *DAY, "old_rows", "new_rows", *sums)
+
+
 def _ingest_note(outcomes: DataFrame) -> tuple:
     return JOB, "done", outcomes.where("status = 'landed'").selectExpr("coalesce(sum(good_rows), 0)").first()[0], None
 
@@ -134,7 +159,7 @@ def _land(snapshot: Snapshot, table: str) -> tuple[DataFrame, TableColumns]:
 
 
 def _ingest_and_publish(report: DailyReport, snapshot: Snapshot) -> DataFrame:
-    zone, _ = _ingest_all(of_tables(snapshot.inbox(), report.inputs))
+    zone, _ = _ingest_all(snapshot.inbox())
     folder = zone.path(f"reports/{report.name}")
     publish_all(report, zone, folder, zone.run_log.mark(JOB))
     return published(snapshot.spark, report, folder).read()

@@ -1,6 +1,6 @@
 """The four tables whose columns and types are agreed with the senders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from dailylake.functions.sql import identifier, literal
+
 DECLARED = {
     "orders": {
         "order_id": "bigint",
@@ -73,6 +75,9 @@ _SPARK_TYPES = {
     "binary": BinaryType(),
 }
 
+# From these magnitudes on, a floating-point number may stand for several whole numbers.
+_EXACT_BELOW = {"float": 2**24, "double": 2**53}
+
 
 class MissingColumnError(ValueError):
     """A landed table lacks a column that the reports need."""
@@ -93,9 +98,35 @@ def required_columns(table: str) -> list[str]:
     return [name for name in DECLARED.get(table, ()) if name not in OPTIONAL]
 
 
-def require(rows: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
-    """Return `rows`, or raise if any of `columns` is absent."""
-    missing = sorted(set(columns) - set(rows.columns))
-    if missing:
-        raise MissingColumnError(f"table {table} lacks {', '.join(missing)}")
-    return rows
+def require(rows: DataFrame, table: str, columns: Iterable[str], place: str) -> None:
+    """Raise if `rows`, which are stored at `place`, lack any of `columns`."""
+    if missing := sorted(set(columns) - set(rows.columns)):
+        raise MissingColumnError(f"table {table} lacks {', '.join(missing)} in {place}")
+
+
+def converted(name: str, stored_type: str | None, wanted_type: str) -> tuple[str, str]:
+    """SQL for a stored column in the wanted type, and SQL for whether that changes its value.
+
+    NaN, which old zones use for gaps in numbers, becomes null, as does an absent column.
+    """
+    value = identifier(name) if stored_type else "NULL"
+    if stored_type in _EXACT_BELOW:
+        value = f"nanvl({value}, NULL)"
+    result = f"try_cast({value} AS {wanted_type})"
+    if stored_type in (None, wanted_type):
+        return result, "false"
+    is_changed = f"{result} IS NULL"
+    if wanted_type in ("int", "bigint") and stored_type != "string":
+        is_changed += f" OR try_cast({result} AS {stored_type}) <> {value}"
+        is_changed += f" OR abs({value}) >= {_EXACT_BELOW[stored_type]}D" if stored_type in _EXACT_BELOW else ""
+    return result, f"{value} IS NOT NULL AND ({is_changed})"
+
+
+def conformed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The columns of `types`, found by name and `converted`. A value that would change raises an error."""
+    stored, columns = dict(rows.dtypes), []
+    for name, kind in types.items():
+        value, is_changed = converted(name, stored.get(name), kind)
+        refusal = f"raise_error({literal(f'{name} holds a value that is no {kind}')})"
+        columns.append(f"if({is_changed}, {refusal}, {value}) AS {identifier(name)}")
+    return rows.selectExpr(*columns)

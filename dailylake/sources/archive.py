@@ -1,7 +1,6 @@
 """What ingest keeps of the files it has consumed: a copy of each, and a ledger listing them.
 
-Inboxes belong to the senders and are never changed. It is the ledger that keeps a file from
-being loaded twice.
+It is the ledger that keeps a file from being loaded twice, so an inbox need not be emptied.
 """
 
 from dataclasses import dataclass
@@ -9,11 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dailylake.functions.sql import literal
 from dailylake.schemas import struct_of
 from dailylake.sources.files import appending, read_table
-from dailylake.sources.inbox import FILE_PARTS, with_last_of_slot
+from dailylake.sources.inbox import FILE_PARTS, of_tables, table_files, with_last_of_slot
 from dailylake.sources.landing import LandingZone
 
 LEDGER = struct_of(
@@ -26,6 +26,7 @@ LEDGER = struct_of(
         "table_name": "string",
         "ingest_date": "date",
         "encoding": "string",
+        "doubtful": "boolean",
         "status": "string",
         "good_rows": "bigint",
         "bad_rows": "bigint",
@@ -34,6 +35,8 @@ LEDGER = struct_of(
     }
 )
 
+_COPIES = StructType([*FILE_PARTS, LEDGER["ingest_date"]])
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -44,19 +47,26 @@ class Archive:
 
     def landed_files(self) -> DataFrame:
         """The ledger entries of the files whose rows are in the landed tables now."""
-        landed = self.ledger().where("status = 'landed'")
-        return with_last_of_slot(landed, landed).where("is_last").drop("is_last")
+        ledger = self.ledger()
+        landed = ledger.where("status = 'landed'")
+        latest = with_last_of_slot(landed, landed).where("is_last").drop("is_last")
+        return latest.join(ledger.where("status = 'withdrawn'").select("file_id"), "file_id", "anti")
 
     def files(self) -> DataFrame:
         """The copies, in the shape of an inbox. A run that was stopped may have left one twice."""
-        return read_table(self.zone.spark, self.zone.path("archive"), FILE_PARTS).select(*FILE_PARTS.names)
+        return read_table(self.zone.spark, self.zone.path("archive"), _COPIES)
+
+    def copies_of(self, entries: DataFrame, table: str) -> DataFrame:
+        """The contents of the files of one table that are among the ledger's `entries`."""
+        copies = table_files(of_tables(self.files(), [table])).join(entries.select("file_id"), "file_id", "semi")
+        return copies.dropDuplicates(["file_id", "part"])
 
     def store(self, files: DataFrame) -> None:
-        """Copy table files into the archive, by arrival day."""
-        copies = appending(files.select(*FILE_PARTS.names, "ingest_date"), "ingest_date")
+        """Copy the `contents` of table files into the archive, by arrival day and byte for byte."""
+        copies = appending(files.select(*_COPIES.names), "ingest_date")
         copies.option("compression", "zstd").save(self.zone.path("archive"))
 
     def record(self, outcomes: DataFrame, run_date: date) -> None:
-        """Enter files as consumed; call this only after their rows are written."""
+        """Enter what became of files; call this only after their rows are written or withdrawn."""
         entries = outcomes.withColumns({"consumed_at": F.now(), "archived_on": F.expr(literal(run_date))})
         appending(entries.select(*LEDGER.names).hint("rebalance"), "archived_on").save(self.zone.path("ledger"))

@@ -1,7 +1,7 @@
 """The catalog of landed columns, which lets all drops of a table be read under one schema.
 
 Declared tables start with their declared columns, and whatever senders add is kept as text.
-The columns of other tables get the narrowest type that fits every value seen so far.
+The columns of other tables get the narrowest type that fits every value of their landed files.
 """
 
 from collections import defaultdict
@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions.csv import TYPE_BY_EVIDENCE
-from dailylake.functions.sql import literals
 from dailylake.schemas import DECLARED, struct_of
-from dailylake.sources.files import appending, read_table
+from dailylake.sources.files import appending, read_table, small_table
 from dailylake.sources.landing import LandingZone
 
 # Where each landed row came from.
 ORIGIN = {"file_id": "bigint", "inbox_id": "bigint", "ingest_date": "date"}
 
-_ENTRIES = struct_of({"table_name": "string", "column_name": "string", "stored_as": "string", "evidence": "int"})
+_ENTRIES = struct_of(
+    {"table_name": "string", "column_name": "string", "stored_as": "string", "evidence": "int", "saved_at": "timestamp"}
+)
+
+# What the values of one file show of a column's type. Migrated rows have no `file_id`.
+EVIDENCE = struct_of({"file_id": "bigint", "table_name": "string", "column_name": "string", "evidence": "int"})
 
 
 @dataclass(frozen=True)
@@ -71,6 +75,11 @@ class TableColumns:
             added[name] = AddedColumn(added[name].stored_as, added[name].evidence | bits)
         return TableColumns(self.table, dict(sorted(added.items())))
 
+    def judged_anew(self, evidence: Mapping[str, int]) -> "TableColumns":
+        """These columns, and any new ones, with nothing but `evidence` to go by."""
+        blank = {name: AddedColumn(column.stored_as, 0) for name, column in self.added.items()}
+        return TableColumns(self.table, blank).widened(evidence)
+
     def retypes(self, earlier: "TableColumns") -> bool:
         """Whether drops stored under the `earlier` columns no longer fit these."""
         return any(self.types[name] != kind for name, kind in earlier.types.items())
@@ -92,7 +101,7 @@ class ColumnCatalog:
         return (
             read_table(self.zone.spark, self.zone.path("columns"), _ENTRIES)
             .groupBy("table_name", "column_name", "stored_as")
-            .agg(F.expr("bit_or(evidence) AS evidence"))
+            .agg(F.expr("max(struct(saved_at, evidence)).evidence AS evidence"))
         )
 
     def load(self) -> dict[str, TableColumns]:
@@ -103,12 +112,18 @@ class ColumnCatalog:
         return {table: TableColumns(table, dict(sorted(added.items()))) for table, added in tables.items()}
 
     def save(self, tables: list[TableColumns]) -> None:
-        entries = [f"({literals([columns.table])}, string(NULL), string(NULL), 0)" for columns in tables]
+        entries = [(columns.table, None, None, 0) for columns in tables]
         entries += [
-            f"({literals([columns.table, name, column.stored_as, column.evidence])})"
+            (columns.table, name, column.stored_as, column.evidence)
             for columns in tables
             for name, column in columns.added.items()
         ]
         if entries:
-            rows = self.zone.spark.sql(f"VALUES {', '.join(entries)}").toDF(*_ENTRIES.names)
-            appending(rows.coalesce(1)).save(self.zone.path("columns"))
+            rows = small_table(self.zone.spark, _ENTRIES[:-1], entries).withColumn("saved_at", F.now())
+            appending(rows).save(self.zone.path("columns"))
+
+    def evidence(self) -> DataFrame:
+        return read_table(self.zone.spark, self.zone.path("evidence"), EVIDENCE)
+
+    def add_evidence(self, evidence: DataFrame) -> None:
+        appending(evidence.select(*EVIDENCE.names)).save(self.zone.path("evidence"))

@@ -1,8 +1,8 @@
 """From table files to typed rows: decode, check the header, cut, validate and bind by name.
 
-A task reads a whole file only to decode it and find its record boundaries. The records then
-travel in *blocks* that carry their file's header, so the work on fields is spread evenly
-over the cluster however unequal the files are.
+A task holds a file, or a part of a large one, only to decode it and find its record boundaries.
+The records then travel in *blocks* that carry their file's header, so the work on fields is
+spread evenly over the cluster however unequal the files are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.functions import csv
-from dailylake.functions.encodings import decoded, detected_encoding
+from dailylake.functions.encodings import ALL_CHARSETS, FALLBACK, decoded, detected_encoding, in_code_page
 from dailylake.functions.sql import identifier, literal, literals
+from dailylake.runtime import unless_set
 from dailylake.schemas import DECLARED, required_columns
+from dailylake.sources.inbox import contents
 
 RECORDS_PER_BLOCK = 256
 
@@ -43,11 +45,25 @@ def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({cells})))")
 
 
+def with_encoding(files: DataFrame) -> DataFrame:
+    """The `contents` of files, with the `encoding` that the bytes of the whole file show."""
+    return contents(files).selectExpr("*", f"coalesce(file_encoding, {detected_encoding('file_bytes')}) AS encoding")
+
+
 def with_text(files: DataFrame) -> DataFrame:
-    """Add each file's `encoding` and its `text`, which is null if it does not decode."""
-    return _computed_once(files, text=decoded("file_bytes")).selectExpr(
-        "*", f"{detected_encoding('file_bytes')} AS encoding"
-    )
+    """Files `with_encoding` and each part's `text`, header included; null if the file does not decode.
+
+    A `code_page` takes the place of ISO-8859-1. Whether the bytes fit it is judged part by part.
+    """
+    parts = with_encoding(files).selectExpr("*", "if(part = 0, file_bytes, concat(lead, file_bytes)) AS content")
+    is_legacy = f"encoding = '{FALLBACK}'"
+    text = f"""CASE WHEN NOT decodes THEN NULL
+                    WHEN NOT {is_legacy} THEN {decoded("content")}
+                    WHEN code_page IS NULL THEN decode(content, '{FALLBACK}')
+                    ELSE {in_code_page("content", "code_page")} END"""
+    with unless_set(files.sparkSession, ALL_CHARSETS):
+        texts = _computed_once(parts, text=text).drop("content")
+    return texts.withColumn("encoding", F.expr(f"if({is_legacy}, coalesce(code_page, encoding), encoding)"))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -127,7 +143,8 @@ def checked_blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     unique_names = """transform(header, (name, i) ->
                           if(array_position(header, name) = i + 1, name, concat(name, '_', i + 1)))"""
-    readable = opened(files).withColumns({"header": F.expr(unique_names), "text": F.expr("if(valid, text, '')")})
+    changes = {"header": unique_names, "text": "if(valid, text, '')", "decodes": "text IS NOT NULL"}
+    readable = opened(files).withColumns({name: F.expr(sql) for name, sql in changes.items()})
     return validated(blocks(readable, ["inbox_id", "ingest_date", *keep]))
 
 

@@ -4,19 +4,28 @@ They go through Hadoop's API, so they work for every path that Spark itself can
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping
+import json
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
-from urllib.parse import quote
+from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from dailylake.functions.sql import identifier
-from dailylake.runtime import locate, scratch_path
+from dailylake.runtime import concurrently, locate, scratch_path
 
 _LONGEST_FOLDER_NAME = 200
 
+# The files of one Spark write differ only in their numbers, and they all have one schema.
+_FILE_OF_WRITE = re.compile(r"/part-\d+(-[0-9a-f-]{36})[^/]*$")
+
 
 def folder_name(name: str) -> str:
     """A folder for a non-empty name. Senders choose table names, so none may hide or escape."""
@@ -45,10 +54,44 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or ()]
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder of the same file system."""
+    system, located = locate(spark, path)
+    _, target = locate(spark, f"{folder}/{located.getName()}")
+    if not (system.mkdirs(target.getParent()) and system.rename(located, target)):
+        raise OSError(f"could not move {path} into {folder}")
+
+
+def files_of(table: DataFrame) -> list[str]:
+    """The paths of the files behind a table that was read from them."""
+    return sorted(map(unquote, table.inputFiles()))
+
+
+def by_layout(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
+    """Group Parquet files by their stored schema. One footer is read per folder and write."""
+    writes = defaultdict(list)
+    for path in paths:
+        writes[_FILE_OF_WRITE.sub(r"/\1", path)].append(path)
+    if len(writes) < 2:
+        return list(writes.values())
+    hadoop, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    read_footer, as_path = hadoop.ParquetFileReader.readFooter, spark._jvm.org.apache.hadoop.fs.Path
+
+    def layouts(some: list[list[str]]) -> list[tuple[str, list[str]]]:
+        footers = (read_footer(configuration, as_path(files[0])) for files in some)
+        return [(footer.getFileMetaData().getSchema().toString(), files) for footer, files in zip(footers, some)]
+
+    alike, groups = defaultdict(list), list(writes.values())
+    for found in concurrently(spark, (partial(layouts, groups[i : i + 32]) for i in range(0, len(groups), 32))):
+        for layout, files in found:
+            alike[layout] += files
+    return list(alike.values())
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared scratch space that lasts for the `with` block."""
-    path = scratch_path(spark, purpose)
+def staging_folder(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
+    """A new folder that lasts for the `with` block, `within` a given one or in the shared scratch space."""
+    path = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else scratch_path(spark, purpose)
     system, located = locate(spark, path)
     system.mkdirs(located)
     try:
@@ -63,6 +106,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*cells)
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a table of one partition, made without starting a Python worker."""
+    listed = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(schema))))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at `path`; empty if nothing was written there yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)

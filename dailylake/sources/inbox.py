@@ -1,19 +1,25 @@
-"""Inboxes as a table of files, one row per upload, with the columns of `FILES`."""
+"""Inboxes as a table of files, one row per upload.
+
+An inbox either holds its files' bytes, with the columns of `FILES`, or is a listing of folders
+from `read_inbox`, whose files are not opened until `contents` asks for them.
+"""
 
-import re
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dailylake.functions.moments import day_folder
-from dailylake.functions.sql import is_in
+from dailylake.functions.sql import is_in, literal
 from dailylake.operators.skew import lookup
+from dailylake.runtime import cores, materialize
 from dailylake.schemas import struct_of
-from dailylake.sources.files import exists, qualified
-from dailylake.sources.large_files import as_parts, read_chunks, utf_16_files
+from dailylake.sources.files import qualified
+from dailylake.sources.folders import entries
+from dailylake.sources.large_files import read_parts
+
+PART_BYTES = 16 * 2**20
 
 FILES = struct_of(
     {
@@ -25,8 +31,20 @@ FILES = struct_of(
     }
 )
 
-# The same for an inbox whose large files come in parts.
-FILE_PARTS = StructType([*FILES, *struct_of({"size_bytes": "bigint", "part": "bigint"})])
+# What a part needs to know of its file, as `large_files` gives it, and the values for a whole file.
+# A file that is not Unicode is read in its `code_page`, if it has one; a guessed one may be `doubtful`.
+_WHOLE_FILE = {
+    "part": ("bigint", "0"),
+    "lead": ("binary", "X''"),
+    "file_encoding": ("string", "NULL"),
+    "decodes": ("boolean", "NULL"),
+    "code_page": ("string", "NULL"),
+    "doubtful": ("boolean", "false"),
+}
+
+FILE_PARTS = StructType(
+    [*FILES, *struct_of({"size_bytes": "bigint", **{name: kind for name, (kind, _) in _WHOLE_FILE.items()}})]
+)
 
 # The same path comes every day, so only all of these together identify an upload.
 FILE_IDENTITY = ("inbox_id", "file_path", "size_bytes", "modified_at")
@@ -35,35 +53,41 @@ FILE_IDENTITY = ("inbox_id", "file_path", "size_bytes", "modified_at")
 FILE_SLOT = ("inbox_id", "table_name", "ingest_date")
 
 
-def read_inbox(spark: SparkSession, folder: str, inbox_id: int = 0, split_above: int | None = None) -> DataFrame:
-    """The `.csv` files that lie directly in `folder`.
-
-    Spark lists neither empty files nor names that start with `_` or `.`. Arrival times are
-    the modification times in the session's time zone.
+def read_inbox(spark: SparkSession, folder: str, inbox_id: int = 0, part_bytes: int = PART_BYTES) -> DataFrame:
+    """List the files that lie directly in `folder` now, empty and hidden ones too.
 
-    Files of more than `split_above` bytes are read in parallel and come as several rows, one
-    per `part`, each with the whole file's `size_bytes`. The ingest treats them as one file.
+    Arrival times are the modification times in the session's time zone. Files will be read in
+    parallel parts of about `part_bytes`, which changes no result.
     """
-    return _as_files(_read(spark, folder, "*.csv", split_above), f"bigint({inbox_id:d})")
+    return _listing(_folder(spark, folder, inbox_id), part_bytes)
 
 
-def read_inboxes(spark: SparkSession, root: str, split_above: int | None = None) -> DataFrame:
-    """`read_inbox` for every folder `<root>/<inbox id>/`, in one scan."""
-    inbox_id = r"try_cast(regexp_extract(uri, r'/(\d+)/[^/]+$', 1) AS bigint)"
-    return _as_files(_read(spark, root, "[0-9]*/*.csv", split_above), inbox_id).where("inbox_id IS NOT NULL")
+def read_inboxes(spark: SparkSession, root: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """`read_inbox` for every folder `<root>/<inbox id>/`; the folders are listed side by side."""
+    numbered = entries(_folder(spark, root, 0)).where(r"NOT is_file AND name RLIKE r'^-?\d+\z'")
+    folders = numbered.selectExpr("try_cast(name AS bigint) AS inbox_id", "concat(folder, '/', name) AS folder")
+    return _listing(folders.dropna().repartition(cores(spark)), part_bytes)
 
 
 def table_files(files: DataFrame) -> DataFrame:
-    """The files that feed a table, with `table_name`, `ingest_date`, `size_bytes` and `part`.
+    """The files that feed a table, with `table_name`, `size_bytes` and `ingest_date`.
 
-    These lie directly in the inbox and are named `<table>.csv`, the suffix in lower case.
+    These lie directly in the inbox and are named `<table>.csv`, the suffix in lower case. A file
+    belongs to the day of its arrival, unless it has an `ingest_date` already.
     """
-    whole = () if "part" in files.columns else ("bigint(length(file_bytes)) AS size_bytes", "0L AS part")
-    return files.where(
-        "endswith(file_path, '.csv') AND file_path <> '.csv' AND NOT contains(file_path, '/')"
-    ).selectExpr(
-        "*", "substr(file_path, 1, length(file_path) - 4) AS table_name", "date(modified_at) AS ingest_date", *whole
-    )
+    derived = {
+        "table_name": "substr(file_path, 1, length(file_path) - 4)",
+        "size_bytes": "bigint(length(file_bytes))",
+        "ingest_date": "date(modified_at)",
+    }
+    is_table_file = "endswith(file_path, '.csv') AND file_path <> '.csv' AND NOT contains(file_path, '/')"
+    return _completed(files.where(is_table_file), derived)
+
+
+def contents(files: DataFrame) -> DataFrame:
+    """One row per part of each file, with its `file_bytes`. A file that has them already is one part."""
+    parts = files if "file_bytes" in files.columns else read_parts(files)
+    return _completed(parts, {name: f"cast({value} AS {kind})" for name, (kind, value) in _WHOLE_FILE.items()})
 
 
 def of_tables(files: DataFrame, tables: Iterable[str]) -> DataFrame:
@@ -98,38 +122,27 @@ def with_last_of_slot(files: DataFrame, contenders: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, root: str, pattern: str, split_above: int | None) -> DataFrame:
-    """The files that match `pattern` under `root`, but not those in folders that match it."""
-    pattern = f"{qualified(spark, root).rstrip('/')}/{pattern}"
-    is_direct = f"regexp_count(_metadata.file_path, '/+') = {len(re.findall('/+', pattern))}"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    try:
-        listed = reader.load(pattern).where(is_direct)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND" or not exists(spark, root):
-            raise
-        listed = reader.load([])
-
-    def whole(files: DataFrame) -> DataFrame:
-        return files.selectExpr("_metadata.file_path AS uri", "modificationTime", "length", "0L AS part", "content")
-
-    is_large = f"_metadata.file_size > {split_above}"
-    if split_above is None or listed.where(is_large).isEmpty():
-        return whole(listed)
-    chunks = read_chunks(spark, pattern, f"{is_direct} AND {is_large}")
-    uncut = utf_16_files(chunks)
-    return whole(listed.where(f"NOT {is_large} OR {is_in('_metadata.file_path', uncut)}")).union(
-        as_parts(chunks.where(f"NOT {is_in('uri', uncut)}"))
-    )
+def _completed(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+    present = set(files.columns)
+    return files.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items() if name not in present))
+
 
+def _folder(spark: SparkSession, folder: str, inbox_id: int) -> DataFrame:
+    return spark.sql(f"SELECT bigint({inbox_id:d}) AS inbox_id, {literal(qualified(spark, folder))} AS folder")
 
-def _as_files(listed: DataFrame, inbox_id: str) -> DataFrame:
-    return listed.selectExpr(
-        "xxhash64(uri, modificationTime, length) AS file_id",
-        f"{inbox_id} AS inbox_id",
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_path",
-        "cast(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
-        "length AS size_bytes",
-        "part",
+
+def _listing(folders: DataFrame, part_bytes: int) -> DataFrame:
+    return materialize(
+        entries(folders)
+        .where("is_file")
+        .selectExpr(
+            "xxhash64(folder, name, modified_micros, size_bytes) AS file_id",
+            "inbox_id",
+            "name AS file_path",
+            "cast(timestamp_millis(modified_micros DIV 1000) AS timestamp_ntz) AS modified_at",
+            "size_bytes",
+            "folder",
+            "modified_micros",
+            f"bigint({part_bytes:d}) AS part_bytes",
+        )
     )

@@ -1,28 +1,31 @@
 """The landing zone: one gzip Parquet table per file name, partitioned by arrival day.
 
     <root>/tables/<table>/ingest_date=YYYY-MM-DD/   the rows; one day of a table is a *drop*
-    <root>/columns/                                 every column that a table has been sent
+    <root>/columns/, evidence/                      every column sent; what each file shows of its type
     <root>/archive/, ledger/, quarantine/           consumed files, their list, bad records
-    <root>/runs/                                    the run log
+    <root>/runs/, journal/                          the run log; rewrites that are under way
 """
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dailylake.functions.sql import literal
 from dailylake.runtime import concurrently
-from dailylake.schemas import landed_schema, require, required_columns, struct_of
-from dailylake.sources.files import exists, folder_name, no_rows, read_table, replacing, write_empty_partition
+from dailylake.schemas import conformed, landed_schema, require, required_columns, struct_of
+from dailylake.sources.files import by_layout, files_of, folder_name, read_table, replacing
+from dailylake.sources.journal import Journal
 from dailylake.sources.run_log import RunLog
 
 Tables = Mapping[str, DataFrame]
 
+_DROP = re.compile(r"/ingest_date=(\d{4}-\d\d-\d\d)/[^/]+$")
+
 
 def arrived(rows: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The drops from `first` to `last`, both included; other partitions are not read."""
@@ -70,6 +73,10 @@ class LandingZone:
     def run_log(self) -> RunLog:
         return RunLog(self.spark, self.path("runs"))
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.spark, self.path("journal"))
+
     def path(self, part: str) -> str:
         return f"{self.root.rstrip('/')}/{part}"
 
@@ -79,19 +86,22 @@ class LandingZone:
     def read(self, table: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The declared columns of a declared table, from the drops in a range of days.
 
-        Days without a drop add nothing. A missing required column is an error and a missing
-        optional one reads as null.
+        Days without a drop add nothing. Each drop is checked on its own: a missing required
+        column is an error and a missing optional one reads as null. A column stored under
+        another type is converted, and a value that this would change fails the job.
         """
-        stored = require(self._stored(table), table, [*required_columns(table), "ingest_date"])
-        present = set(stored.columns)
-        typed = stored.selectExpr(
-            *(
-                f"cast({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()})"
-                f" AS {f.name}"
-                for f in landed_schema(table)
-            )
-        )
-        return arrived(typed, first, last)
+        path, schema = self.table_path(table), landed_schema(table)
+        stored = read_table(self.spark, path, schema)
+        files = [file for file in files_of(stored) if _may_hold(file, first, last)]
+        reader = self.spark.read.options(**({"basePath": path} if any(map(_DROP.search, files)) else {}))
+        layouts = [(reader.parquet(paths[0]), paths) for paths in by_layout(self.spark, files)]
+        for example, paths in layouts:
+            require(example, table, [*required_columns(table), "ingest_date"], paths[0])
+        declared = dict(stored.dtypes)
+        if any(declared.get(name, kind) != kind for example, _ in layouts for name, kind in example.dtypes):
+            parts = (reader.schema(example.schema).parquet(*paths) for example, paths in layouts)
+            stored = reduce(DataFrame.union, (conformed(part, declared) for part in parts))
+        return arrived(stored.select(*schema.names), first, last)
 
     def read_all(self, tables: Iterable[str], first: date | None = None, last: date | None = None) -> Tables:
         """`read` for several tables, whose files are listed side by side."""
@@ -104,23 +114,18 @@ class LandingZone:
         days = struct_of({"ingest_date": "date"})
         return last_arrival(*(read_table(self.spark, self.table_path(table), days) for table in tables))
 
-    def write_drops(self, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Store whole drops. Each day in `rows` replaces that day; other days stay.
+    def write_drops(self, table: str, rows: DataFrame) -> None:
+        """Store whole drops. Each day in `rows` replaces that day; other days stay."""
+        replacing(by_arrival_day(rows), "ingest_date").save(self.table_path(table))
+
+    def rewrite_drops(self, table: str, rows: DataFrame, days: Iterable[date]) -> None:
+        """`write_drops` for rows that come from the very drops they replace, so that a stop must not lose them.
 
         Any of `days` for which there are no rows is replaced by an empty drop.
         """
-        path, emptied = self.table_path(table), set(days)
-        if emptied:
-            emptied -= {row.ingest_date for row in rows.select("ingest_date").distinct().collect()}
-        replacing(by_arrival_day(rows), "ingest_date").save(path)
-        for day in emptied:
-            write_empty_partition(self.spark, path, rows.schema, {"ingest_date": day})
-
-    def _stored(self, table: str) -> DataFrame:
-        if exists(self.spark, self.table_path(table)):
-            try:
-                return self.spark.read.parquet(self.table_path(table))
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-        return no_rows(self.spark, landed_schema(table))
+        self.journal.rewrite(self.table_path(table), rows, ["ingest_date"], [(day,) for day in days])
+
+
+def _may_hold(file: str, first: date | None, last: date | None) -> bool:
+    found = _DROP.search(file)
+    return not found or (first or date.min) <= date.fromisoformat(found[1]) <= (last or date.max)

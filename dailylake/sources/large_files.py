@@ -1,96 +1,210 @@
-"""Cut CSV files of any size into *parts*: small files with the header and some whole records.
+"""Read CSV files of any size, in any encoding, as *parts*: runs of whole records in their original bytes.
 
-No task reads a whole file. Spark's text source deals out byte ranges and returns their lines,
-which are packed into chunks. A quoted field may hold line breaks, so a chunk can begin in the
-middle of a record; it does if the quotes before it are odd in number. Such a chunk hands its
-first lines, up to the one that closes the quote, back to the chunk in which the record began.
+No task reads a whole file. A quoted field may hold line breaks, so a range of lines does not show
+where its records begin. Each range is therefore surveyed twice over: as if it began between two
+records and as if it began inside quotes. Chaining these small summaries tells which is true (Ge et
+al., "Speculative distributed CSV data parsing for big data analytics", SIGMOD 2019).
+
+Byte-order mark, encoding, validity and header are settled once per file, and the quoting rule is
+that of `functions.csv`, so the parts of a file read exactly as the whole file does. Only a single
+record has to fit in memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from dailylake.functions.encodings import FALLBACK, marked_encoding
-from dailylake.runtime import materialize
-
-LINES_PER_CHUNK = 20_000
-
-# A quote that stays open for longer than this many chunks is taken for a stray one.
-LONGEST_FIELD_IN_CHUNKS = 8
-
-_FILE = ("uri", "modificationTime", "length")
-_CHUNK = ("uri", "start", "chunk")
-
-
-def read_chunks(spark: SparkSession, pattern: str, condition: str) -> DataFrame:
-    """Runs of consecutive `lines`, as raw bytes, of the files that meet a `condition` on `_metadata`."""
-    has_odd_quotes = """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1"""
-    return materialize(
-        spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
-        .where(condition)
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_modification_time AS modificationTime",
-            "_metadata.file_size AS length",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS serial",
-            "value",
-        )
-        .groupBy(*_FILE, "start", F.expr(f"serial DIV {LINES_PER_CHUNK} AS chunk"))
-        .agg(F.expr("sort_array(collect_list(struct(serial, value))).value AS lines"))
-        .selectExpr("*", f"transform(lines, line -> {has_odd_quotes}) AS odd")
-    )
+from dailylake.functions.csv import QUOTED, RECORD
+from dailylake.functions.encodings import BYTE_ORDER_MARKS, FALLBACK
+from dailylake.runtime import cores, materialize, share_package
+from dailylake.sources.folders import is_as_listed, open_folder
 
+# Put before a part's bytes, `lead` makes it a file of its own. `file_encoding` and `decodes` hold
+# for the whole file; they are null where the part is the whole file and speaks for itself.
+_PARTS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "part": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "lead": pa.binary(),
+        "file_encoding": pa.string(),
+        "decodes": pa.bool_(),
+    }
+)
+
+# `ends_open` holds if the range begins between records. If it begins inside quotes and `closes`
+# them, `resumed_ends_open` holds instead, and its first whole record begins at `resumed_at`.
+_SURVEYS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "folder": pa.string(),
+        "file_path": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "fits": pa.bool_(),
+        "ends_open": pa.bool_(),
+        "closes": pa.bool_(),
+        "resumed_at": pa.int64(),
+        "resumed_ends_open": pa.bool_(),
+    }
+)
+
+_CLOSED = rf'(?<![^,\n]){QUOTED}|(?<=[^,\n])"'
+_UNTIL_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{_CLOSED})*+')
+_REST_OF_RECORD = re.compile(rf'(?:[^"\n]++|{_CLOSED})*+\n')
+_REST_OF_QUOTED = re.compile(QUOTED.removeprefix('"'))
+
+_PEEK_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 22
+_TASK_BYTES = 1 << 27
 
-def utf_16_files(chunks: DataFrame) -> list[str]:
-    """The files that cannot be cut into lines by single bytes."""
-    marked = chunks.where(f"start = 0 AND {marked_encoding('binary(lines[0])')} LIKE 'UTF-16%'")
-    return [row.uri for row in marked.select("uri").distinct().collect()]
-
-
-def as_parts(chunks: DataFrame) -> DataFrame:
-    """One row per `part` of each UTF-8 or ISO-8859-1 file, with its `content` in UTF-8."""
-    handed_back = "if(home IS NULL, 0, coalesce(nullif(int(array_position(odd, true)), 0), size(lines)))"
-    pieces = (
-        chunks.join(_places(chunks), list(_CHUNK))
-        .selectExpr("*", f"{handed_back} AS cut")
-        .selectExpr(
-            *_FILE,
-            "is_utf_8",
-            f"""stack(3, number, -1L, if(follows_header, array(header), array()),
-                         number, number, slice(lines, cut + 1, size(lines)),
-                         home, number, slice(lines, 1, cut)) AS (part, place, lines)""",
-        )
-    )
-    text = r"concat(array_join(flatten(sort_array(collect_list(struct(place, lines))).lines), '\n'), '\n')"
-    return (
-        pieces.where("part IS NOT NULL")
-        .groupBy(*_FILE, "is_utf_8", "part")
-        .agg(F.expr(f"{text} AS text"))
-        .selectExpr(*_FILE, "part", f"binary(if(is_utf_8, text, decode(binary(text), '{FALLBACK}'))) AS content")
-    )
 
+def read_parts(listed: DataFrame) -> DataFrame:
+    """One row per part of each `listed` file, with `file_bytes`, the part's own bytes.
 
-def _places(chunks: DataFrame) -> DataFrame:
-    """What each chunk must know of its file; `home` is where its first record began, if earlier."""
-    in_order = "PARTITION BY uri ORDER BY start, chunk ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    before, overall = f"OVER ({in_order} 1 PRECEDING)", f"OVER ({in_order} UNBOUNDED FOLLOWING)"
-    last_opening = f"max(if(odd_lines > 0, number, NULL)) {before}"
-    return (
-        chunks.selectExpr(
-            *_CHUNK,
-            "size(array_remove(odd, false)) AS odd_lines",
-            "forall(lines, line -> is_valid_utf8(line)) AS is_utf_8",
-            r"get(filter(lines, line -> line NOT IN ('', '\r')), 0) AS first_line",
-        )
-        .selectExpr("*", f"count(*) {before} AS number", f"count(first_line) {before} > 0 AS follows_header")
-        .where("follows_header OR first_line IS NOT NULL")
-        .selectExpr(
-            *_CHUNK,
-            "number",
-            f"bool_and(is_utf_8) {overall} AS is_utf_8",
-            f"first(first_line, true) {overall} AS header",
-            "follows_header",
-            f"""CASE WHEN sum(odd_lines) {before} % 2 = 1 AND number - {last_opening} <= {LONGEST_FIELD_IN_CHUNKS}
-                     THEN {last_opening} END AS home""",
-        )
+    A part has about `part_bytes` bytes. Parts are numbered from 0, and together they are the file.
+    """
+    spark = listed.sparkSession
+    share_package(spark)
+    total, any_large = listed.selectExpr("sum(size_bytes)", "any(size_bytes > part_bytes)").first()
+    tasks = max(cores(spark), (total or 0) // _TASK_BYTES)
+    parts = listed.where("size_bytes <= part_bytes").selectExpr(
+        "*", "0L AS part", "0L AS start", "size_bytes AS end", "X'' AS lead"
     )
+    parts = parts.selectExpr("*", "string(NULL) AS file_encoding", "boolean(NULL) AS decodes")
+    if any_large:
+        large = listed.where("size_bytes > part_bytes")
+        ranges = large.selectExpr("*", "explode(sequence(0, size_bytes - 1, part_bytes)) AS start")
+        surveys = ranges.repartition(tasks).mapInArrow(_survey, from_arrow_schema(_SURVEYS))
+        planned = materialize(surveys.groupBy("file_id").applyInArrow(_plan, from_arrow_schema(_PARTS)))
+        parts = parts.unionByName(large.join(planned, "file_id"))
+    schema = parts.withColumn("file_bytes", F.lit(None).cast("binary")).schema
+    return parts.repartition(tasks).mapInArrow(_load, schema).drop("start", "end")
+
+
+class _File:
+    """An open file. As `text`, every code unit keeps its width, whether or not the file decodes."""
+
+    def __init__(self, handle: pa.NativeFile):
+        self.handle = handle
+        opening = self.read(0, 3)
+        marks = {name: bytes.fromhex(mark) for name, mark in BYTE_ORDER_MARKS.items()}
+        self.marked = next((name for name, mark in marks.items() if opening.startswith(mark)), None)
+        self.mark = marks.get(self.marked, b"")
+        self.codec = self.marked if len(self.mark) == 2 else FALLBACK
+
+    def read(self, start: int, end: int) -> bytes:
+        return self.handle.read_at(end - start, start)
+
+    def text(self, data: bytes) -> str:
+        return data[: len(data) - len(data) % len(self.bytes_of("\n"))].decode(self.codec, "surrogatepass")
+
+    def bytes_of(self, text: str) -> bytes:
+        return text.encode(self.codec, "surrogatepass")
+
+    def line_start(self, position: int, size: int) -> int:
+        """Where the line after the one at `position` begins; the first line for position 0."""
+        if not position:
+            return len(self.mark)
+        position -= position % len(self.bytes_of("\n"))
+        for start in range(position, size, _PEEK_BYTES):
+            line, line_end, _ = self.text(self.read(start, min(start + _PEEK_BYTES, size))).partition("\n")
+            if line_end:
+                return start + len(self.bytes_of(line + line_end))
+        return size
+
+    def fits(self, data: bytes) -> bool:
+        try:
+            data.decode(self.marked or "UTF-8")
+        except UnicodeDecodeError:
+            return False
+        return True
+
+
+def _open(row: dict) -> pa.NativeFile:
+    system, folder = open_folder(row["folder"])
+    return system.open_input_file(f"{folder}/{row['file_path']}")
+
+
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(map(_survey_range, batch.to_pylist())), _SURVEYS)
+
+
+def _survey_range(row: dict) -> dict:
+    with _open(row) as handle:
+        file = _File(handle)
+        start, end = (file.line_start(row["start"] + step, row["size_bytes"]) for step in (0, row["part_bytes"]))
+        data = file.read(start, end)
+    text = file.text(data)
+
+    def ends_open(position: int) -> bool:
+        return _UNTIL_OPEN_QUOTE.match(text, position).end() < len(text)
+
+    closing = _REST_OF_QUOTED.match(text)
+    record = closing and _REST_OF_RECORD.match(text, closing.end())
+    return row | {
+        "start": start,
+        "end": end,
+        "fits": file.fits(data),
+        "ends_open": ends_open(0),
+        "closes": bool(closing),
+        "resumed_at": record and start + len(file.bytes_of(text[: record.end()])),
+        "resumed_ends_open": not closing or ends_open(closing.end()),
+    }
+
+
+def _plan(surveys: pa.Table) -> pa.Table:
+    """The parts of one file, from the surveys of all its ranges."""
+    ranges = surveys.sort_by([("start", "ascending"), ("end", "ascending")]).to_pylist()
+    last_closing = max((survey["start"] for survey in ranges if survey["closes"]), default=-1)
+    cuts, is_open = {ranges[-1]["end"]}, False
+    for survey in ranges:
+        # A quote that is never closed is plain text.
+        if is_open and survey["start"] <= last_closing:
+            cut, is_open = survey["resumed_at"], survey["resumed_ends_open"]
+        else:
+            cut, is_open = survey["start"], survey["ends_open"]
+        cuts.add(cut)
+    spans = list(pairwise(sorted(cuts - {None}))) or [(ranges[0]["start"], ranges[0]["end"])]
+    fits, parts, header = all(survey["fits"] for survey in ranges), [], ""
+    with _open(ranges[0]) as handle:
+        file = _File(handle)
+        about_file = {
+            "file_id": ranges[0]["file_id"],
+            "file_encoding": file.marked or ("UTF-8" if fits else FALLBACK),
+            "decodes": fits or not file.marked,
+        }
+        for part, (start, end) in enumerate(spans):
+            lead = file.mark + file.bytes_of(header + "\r\n") if part else b""
+            parts.append(about_file | {"part": part, "start": start if part else 0, "end": end, "lead": lead})
+            if not header and (record := re.search(RECORD, file.text(file.read(start, end)))):
+                header = record[0]
+    return pa.Table.from_pylist(parts, _PARTS)
+
+
+def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, held = [], 0
+        for end, row in enumerate(batch.to_pylist(), 1):
+            contents.append(_read_unchanged(row))
+            held += len(contents[-1])
+            if held >= _BATCH_BYTES or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def _read_unchanged(part: dict) -> bytes:
+    system, folder = open_folder(part["folder"])
+    path = f"{folder}/{part['file_path']}"
+    with system.open_input_file(path) as handle:
+        data = handle.read_at(part["end"] - part["start"], part["start"])
+    if not is_as_listed(system.get_file_info(path), part):
+        raise OSError(f"{path} has changed since it was listed; run the job again")
+    return data

@@ -65,6 +65,8 @@ class PublishedReport:
             return
         filled, _ = concurrently(self.spark, [rows.select(*DAY).distinct().collect, partial(self.write_days, rows)])
         emptied = published - set(map(tuple, filled))
+        if emptied:
+            emptied = set(map(tuple, self.read().where(on_days(emptied)).select(*DAY).distinct().collect()))
         if emptied and days is not None:
             emptied = set(map(tuple, days.where(on_days(emptied)).select(*DAY).collect()))
         write_empty = partial(write_empty_partition, self.spark, self.path, self.schema)

@@ -13,7 +13,8 @@ from dailylake.sources.files import appending, folder_name, read_table
 # The first day of business: where a job that has never run starts reading.
 FIRST_DAY = date(2021, 8, 14)
 
-RUNS = struct_of({"job_name": "string", "run_date": "date", "finished_at": "timestamp"})
+# A `windowed` run saw only the drops since the run before it, so the days it wrote may be incomplete.
+RUNS = struct_of({"job_name": "string", "run_date": "date", "finished_at": "timestamp", "windowed": "boolean"})
 
 
 def marks(runs: DataFrame) -> DataFrame:
@@ -43,9 +44,13 @@ class RunLog:
     def mark(self, job: str) -> date:
         return mark_of(self.runs(), job)
 
-    def record(self, job: str, run_date: date) -> None:
+    def complete_mark(self, job: str) -> date:
+        """The mark that the job would have without its windowed runs."""
+        return mark_of(self.runs().where("windowed IS NOT TRUE"), job)
+
+    def record(self, job: str, run_date: date, windowed: bool = False) -> None:
         """Log a run; call this only after its output is written."""
-        run = self.spark.sql(f"SELECT {literal(job)}, {literal(run_date)}, now()").toDF(*RUNS.names)
+        run = self.spark.sql(f"SELECT {literal(job)}, {literal(run_date)}, now(), {windowed}").toDF(*RUNS.names)
         appending(run).save(f"{self.path}/writer={folder_name(job)}")
 
     def extend(self, runs: DataFrame) -> None:

@@ -1,11 +1,13 @@
 """Sessions, small tables and comparisons for the tests."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -15,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dailylake.schemas import landed_schema
+from dailylake.sources import journal
+from dailylake.sources.files import write_empty_partition
 from dailylake.sources.inbox import FILES
 
 
@@ -70,6 +74,29 @@ def stopping(owner: object, name: str, times: int = 1, after: bool = False) -> I
         yield
 
 
+@contextmanager
+def stopping_inside_commit() -> Iterator[None]:
+    """Make a journalled rewrite stop at the worst moment: the old rows are gone and the new ones not yet there."""
+
+    def half_done(rows: DataFrame, *partitions: str) -> SimpleNamespace:
+        def save(path: str) -> None:
+            for values in rows.select(*partitions).distinct().collect():
+                write_empty_partition(rows.sparkSession, path, rows.schema, values.asDict())
+            raise Stop
+
+        return SimpleNamespace(save=save)
+
+    with patch.object(journal, "replacing", half_done):
+        yield
+
+
+def put(path: Path, content: bytes, arrived: int = 1) -> None:
+    """Write a file that arrives at noon of a `day`."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (datetime(2021, 9, arrived, 12, tzinfo=UTC).timestamp(),) * 2)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a snapshot."""
     connection = duckdb.connect()

@@ -1,23 +1,36 @@
+from dailylake.functions.languages import CODE_PAGES
 from dailylake.plans.code_pages import guess_code_pages, with_known_code_pages
 from dailylake.queries import files
+from dailylake.sources.csv_files import with_text
+from dailylake.sources.inbox import table_files
 from tests import plain_csv
-from tests.helpers import assert_same_rows, inbox, upload
+from tests.helpers import assert_same_rows, final_plan, inbox, upload
 
 # Made-up store names, and the code pages in which each is sent.
 NAMES = {
-    "Pão de Açúcar, São João, Café Três Irmãos, Balcão": ["iso-8859-1", "cp850", "macintosh"],
-    "“Promoção” de verão – 5 € no cartão": ["cp1252"],
-    "Bäckerei Müller, Große Straße, Köln": ["iso-8859-1", "cp850"],
-    "Piekarnia Łódź, Świeże pieczywo, Żółta łąka": ["cp1250", "iso-8859-2", "cp852"],
-    "Şişli Fırını, Öğle yemeği": ["cp1254"],
-    "Пекарня на Тверской, Доставка обедов, Москва": ["cp1251", "koi8-r", "cp866"],
-    "Φούρνος της γειτονιάς, Αθήνα, Παράδοση": ["cp1253"],
-    "さくらベーカリー, 東京のおいしいパン": ["shift_jis", "euc_jp"],
+    "Pão de Açúcar, São João, Café Três Irmãos, Balcão": ["ISO-8859-1", "cp850", "cp860", "MacRoman"],
+    "“Promoção” de verão – 5 € no cartão": ["windows-1252"],
+    "Crêperie du Cœur, Œufs à 5 €, Bœuf braisé": ["ISO-8859-15"],
+    "Bäckerei Müller, Große Straße, Köln": ["ISO-8859-1", "cp850", "cp437"],
+    "Piekarnia Łódź, Świeże pieczywo, Żółta łąka": ["windows-1250", "ISO-8859-2", "cp852"],
+    "Şişli Fırını, Öğle yemeği": ["windows-1254"],
+    "Kepyklėlė prie ežero, šviežių pyragų pristatymas į namus": ["windows-1257"],
+    "Rīgas maiznīca, piegāde uz mājām": ["windows-1257"],
+    "Пекарня на Тверской, Доставка обедов, Москва": ["windows-1251", "KOI8-R", "cp866", "ISO-8859-5"],
+    "Φούρνος της γειτονιάς, Άρτος, Αθήνα, Παράδοση": ["windows-1253", "ISO-8859-7"],
+    "מאפיית השכונה, משלוח עד הבית, תל אביב": ["windows-1255"],
+    "مخبز المدينة, توصيل إلى المنزل, القاهرة": ["windows-1256"],
+    "ร้านขนมปังสดใหม่, ส่งถึงบ้านทุกวัน": ["cp874"],
+    "北京烤鸭饭馆, 免费送货上门, 欢迎光临": ["GBK"],
+    "台北牛肉麵店, 免費外送到家, 歡迎光臨": ["Big5"],
+    "さくらベーカリー, 東京のおいしいパン": ["Shift_JIS", "EUC-JP"],
+    "서울 빵집, 신선한 빵을 집으로 배달해 드립니다": ["EUC-KR"],
 }
 
 
-def test_text_survives_a_trip_through_legacy_code_pages(spark):
+def test_text_survives_a_trip_through_every_code_page(spark):
     sent = [(f"name\n{names}\n", codec) for names, codecs in NAMES.items() for codec in codecs]
+    assert {codec for _, codec in sent} == set(CODE_PAGES)
     sent += [("name\nCafé São José, Conceição\n", "utf-8"), ("name\nPraça\n", "utf-16"), ("", "ascii")]
     uploads = [upload(number, "stores.csv", text.encode(codec)) for number, (text, codec) in enumerate(sent)]
     read = guess_code_pages(inbox(spark, uploads)).select("file_id", "guessed", "text")
@@ -25,17 +38,26 @@ def test_text_survives_a_trip_through_legacy_code_pages(spark):
     assert_same_rows(read, expected)
 
 
+def test_a_guess_that_fits_no_language_is_doubtful(spark):
+    # Made-up noise.
+    noise = b"name\n" + bytes(range(0x80, 0x100, 3))
+    uploads = [upload(1, "a.csv", noise), upload(2, "a.csv", "name\nДоставка обедов по Москве".encode("cp866"))]
+    assert_same_rows(guess_code_pages(inbox(spark, uploads)).select("file_id", "doubtful"), [(1, True), (2, False)])
+
+
 def test_a_known_code_page_applies_to_the_legacy_files_of_its_table(spark):
     legacy = "Pão".encode("cp850")
     sent = inbox(spark, [upload(1, "stores.csv", legacy), upload(2, "stores.csv", "Pão"), upload(3, "x.csv", legacy)])
-    recoded = with_known_code_pages(sent, {"stores": "cp850"}).select("file_id", "file_bytes")
-    assert_same_rows(recoded, [(1, "Pão".encode()), (2, "Pão".encode()), (3, legacy)])
+    read = with_text(with_known_code_pages(table_files(sent), {"stores": "cp850"}))
+    read = read.select("file_id", "encoding", "text")
+    assert_same_rows(read, [(1, "cp850", "Pão"), (2, "UTF-8", "Pão"), (3, "ISO-8859-1", "PÆo")])
+    assert "Python" not in final_plan(read)
 
 
 def test_latin_1_files_keep_their_reading(spark, data_dir):
     texts = dict(files.guess_legacy_encodings(spark, data_dir).select("file_id", "text").collect())
-    table_files = plain_csv.table_files(data_dir)
-    assert len(texts) == len(table_files)
-    for file in table_files:
+    sent = plain_csv.table_files(data_dir)
+    assert len(texts) == len(sent)
+    for file in sent:
         has_control_codes = any("\x80" <= letter <= "\x9f" for letter in file.text or "")
         assert (texts[file.file_id] == file.text) != has_control_codes

@@ -1,21 +1,19 @@
 """What the ingest leaves behind over several runs, stops included. The broken files are made up."""
 
-from datetime import date
-from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from dailylake.jobs import routing
 from dailylake.jobs.ingest import ingest
-from dailylake.sources import large_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.files import folder_name
-from dailylake.sources.inbox import read_inboxes
 from dailylake.sources.quarantine import Quarantine
 from dailylake.sources.run_log import FIRST_DAY
-from tests.helpers import Stop, assert_same_rows, data_files, day, inbox, settings, stopping, upload
+from tests.helpers import Stop, assert_same_rows, data_files, day, inbox, stopping, stopping_inside_commit, upload
 
 CHANNELS = "channel_id,channel_type\n"
 
@@ -109,23 +107,26 @@ def test_table_folders_are_plain_visible_names(name):
     assert not set(folder) & set("/*[]{}?:\\")
 
 
-@pytest.mark.parametrize("lines_per_chunk", [2, 50])
-def test_files_that_are_read_in_parts_land_like_whole_ones(zone, tmp_path, monkeypatch, lines_per_chunk):
-    monkeypatch.setattr(large_files, "LINES_PER_CHUNK", lines_per_chunk)
-    kinds = {i: "a\r\n\n" * (i % 3) + ('"é"' if i == 90 else "b,") for i in range(1, 101)}
-    records = [f'''{"?" if i % 40 == 0 else i},"{kind.replace('"', '""')}"\r\n''' for i, kind in kinds.items()]
-    encodings = ["utf-8", "utf-8-sig", "latin-1", "utf-16"]
-    for inbox_id, encoding in enumerate(encodings):
-        (tmp_path / str(inbox_id)).mkdir()
-        (tmp_path / f"{inbox_id}/channels.csv").write_bytes("".join(["\n\n", CHANNELS, *records]).encode(encoding))
-    with settings(zone.spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        files = read_inboxes(zone.spark, str(tmp_path), split_above=100)
-    assert files.count() > 10
-    outcomes = ingest(files, zone, date.max).select("inbox_id", "status", "good_rows", "bad_rows")
-    inboxes = range(len(encodings))
-    assert_same_rows(outcomes, [(inbox_id, "landed", 98, 2) for inbox_id in inboxes])
-    assert_same_rows(
-        table(zone, "channels", "inbox_id", "channel_id", "channel_type"),
-        [(inbox_id, i, kind) for inbox_id in inboxes for i, kind in kinds.items() if i % 40],
-    )
-    assert_same_rows(Quarantine(zone).read().select("inbox_id", "record_no"), product(inboxes, (40, 80)))
+def test_types_do_not_depend_on_the_number_of_runs(zone):
+    run(zone, [upload(1, "zones.csv", "code\nA1\n"), upload(3, "zones.csv", "code\n8\n", inbox_id=2)], 1)
+    run(zone, [upload(2, "zones.csv", "code\n7\n", hour=9)], 1)
+    assert_same_rows(table(zone, "zones", "code"), [(7,), (8,)])
+
+
+def test_tables_with_the_same_columns_share_one_write(zone, monkeypatch):
+    writes = Mock(wraps=routing.appending)
+    monkeypatch.setattr(routing, "appending", writes)
+    run(zone, [upload(n, f"_site {n}.csv", f"table_0\n{n}\n", arrived=1 + n % 2) for n in range(40)], 2)
+    assert writes.call_count == 1
+    assert_same_rows(table(zone, "_site 7", "table_0", "ingest_date"), [(7, day(2))])
+    assert len(data_files(zone.path("tables"))) == 40
+
+
+def test_a_stop_inside_the_commit_of_a_replacement_loses_no_row(zone):
+    run(zone, [upload(n, "channels.csv", f"{CHANNELS}{n},A\n", inbox_id=n) for n in (1, 2)], 1)
+    correction = [upload(3, "channels.csv", CHANNELS + "1,B\n", hour=9)]
+    with stopping_inside_commit(), pytest.raises(Stop):
+        run(zone, correction, 1)
+    assert table(zone, "channels", "channel_id").isEmpty()
+    run(zone, correction, 1)
+    assert_same_rows(table(zone, "channels", "channel_id", "channel_type"), [(1, "B"), (2, "A")])

@@ -45,6 +45,9 @@ def test_unlisted_formats_are_inferred(spark):
     guesses = [
         (3, "03.09.2021 08:15", "d.M.yyyy H:mm", datetime(2021, 9, 3, 8, 15)),
         (20, "04.09.2021 08:15", "d.M.yyyy H:mm", datetime(2021, 9, 4, 8, 15)),
+        (23, "23.09.2019 08:15", "d.M.yyyy H:mm", datetime(2019, 9, 23, 8, 15)),
+        (3, "2021-09-03T08:15:00-03:00", "yyyy-M-dTH:mm:ss", datetime(2021, 9, 3, 8, 15)),
+        (3, "Fri, 03 Sep 2021 08:15:00", "d MMM yyyy H:mm:ss", datetime(2021, 9, 3, 8, 15)),
         (3, "09-03-2021", "M-d-yyyy", datetime(2021, 9, 3)),
         (3, "2021/09/03", "yyyy/M/d", datetime(2021, 9, 3)),
         (3, "3/9/21", "d/M/yy", datetime(2021, 9, 3)),

@@ -1,17 +1,30 @@
 """Whole nights, from folders of CSV files to published reports."""
 
 import json
-import os
-from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from dailylake.cli import main
+from dailylake.jobs import withdraw
+from dailylake.jobs.ingest import ingest
 from dailylake.jobs.nightly import run_night
 from dailylake.sources.archive import Archive
 from dailylake.sources.inbox import manifest, read_inbox, read_inboxes
-from tests.helpers import Stop, assert_same_rows, day, inbox, stopping, upload
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    channel,
+    day,
+    delivery,
+    inbox,
+    landed,
+    order,
+    payment,
+    put,
+    stopping,
+    upload,
+)
 from tests.plain_csv import table_files
 
 ORDERS = (
@@ -22,12 +35,6 @@ ORDERS = (
 PAYMENTS = "payment_order_id,payment_amount,payment_fee,payment_method,payment_status\n1,{},0,{},PAID\n"
 
 
-def put(path, content, arrived=1):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (datetime(2021, 9, arrived, 12, tzinfo=UTC).timestamp(),) * 2)
-
-
 def payment_sums(reports):
     rows = pq.read_table(f"{reports}/payment_report", columns=["date", "payment_method", "payment_amount_sum"])
     return [tuple(row.values()) for row in rows.to_pylist()]
@@ -89,5 +96,62 @@ def test_the_command_line_runs_single_jobs_and_queries(spark, data_dir, tmp_path
     assert run("ingest", inboxes, zone, "--code-page", "payments", "cp850") == {"files": {"landed": 2}}
     assert run("report", "payment_report", zone, reports, "--mode=window")["payment_report"]["status"] == "done"
     assert payment_sums(tmp_path / "reports") == [(day(1), "CARTÃO", 11.0)]
-    assert run("migrate", "stores", zone, f"--old-zone={tmp_path}") == {"migrated_days": {"stores": 0}}
+    assert run("migrate", "stores", zone, f"--old-zone={tmp_path}") == {"drops": {"stores": {}}}
     assert run("query", "inbox_manifest", f"--snapshot={data_dir}", out) == {"rows": len(table_files(data_dir))}
+
+
+def report(zone, name, mode, run_day, *flags):
+    places = [f"--zone={zone.root}", f"--reports={zone.path('reports')}"]
+    main(["report", name, *places, f"--mode={mode}", f"--run-date={day(run_day)}", *flags])
+    return pq.read_table(zone.path(f"reports/{name}")).sort_by("date")
+
+
+def test_a_window_run_of_the_command_line_joins_every_channel_row(zone):
+    tables = {
+        "orders": [order(1, 1, 1)], "deliveries": [delivery(1, 1)], "channels": [channel(1, "OWN", n) for n in (1, 2)]
+    }
+    for name, rows in tables.items():
+        zone.write_drops(name, landed(zone.spark, name, rows))
+    assert report(zone, "channel_report", "window", 2)["order_amount_sum"].to_pylist() == [20.0]
+
+
+def test_a_late_run_mends_the_days_that_a_window_run_cut_short(zone):
+    zone.write_drops(
+        "orders", landed(zone.spark, "orders", [order(1, 1, 1), order(2, 1, 3), order(3, 2, 1), order(4, 2, 5)])
+    )
+    zone.write_drops(
+        "payments", landed(zone.spark, "payments", [payment(1, 1), payment(2, 3), payment(3, 1), payment(4, 5)])
+    )
+    sums = [
+        report(zone, "payment_report", mode, run_day)["payment_amount_sum"].to_pylist()
+        for mode, run_day in [("late", 3), ("window", 5), ("late", 6)]
+    ]
+    assert sums == [[22.0, 11.0], [11.0, 11.0], [22.0, 22.0]]
+
+
+def test_a_report_can_opt_into_guessed_dates(zone):
+    moments = ["Wed, 01 Sep 2021 08:15:00", "09-01-2021", "2021-09-01", "23.09.2019 08:15", "soon"]
+    zone.write_drops("orders", landed(zone.spark, "orders", [order(1, 1, 1, order_moment_created=m) for m in moments]))
+    zone.write_drops("payments", landed(zone.spark, "payments", [payment(1, 1)]))
+    rows = report(zone, "payment_report", "all", 1, "--guess-dates").to_pylist()
+    found = [(row["date"], row["payment_amount_sum"], row["guessed_pairs"]) for row in rows]
+    assert found == [(day(23).replace(year=2019), 11.0, 1), (day(1), 33.0, 2)]
+
+
+def test_withdrawing_a_resent_file_corrects_the_report_even_across_a_stop(zone):
+    reports, paid = zone.path("reports"), PAYMENTS.format(11, "CASH")
+    uploads = [
+        upload(1, "orders.csv", ORDERS.format(1)),
+        upload(2, "payments.csv", paid),
+        upload(3, "payments.csv", PAYMENTS.format(500, "CASH"), arrived=2),
+        upload(4, "payments.csv", paid, arrived=2, hour=9),
+        upload(5, "payments.csv", paid, arrived=2, inbox_id=2),
+    ]
+    run_night(inbox(zone.spark, uploads), zone, reports, day(2))
+    assert payment_sums(reports) == [(day(1), "CASH", 33.0)]
+    with stopping(withdraw, "_correct", times=2), pytest.raises(Stop):
+        withdraw.withdraw_resent(zone, reports, day(3))
+    assert_same_rows(withdraw.withdraw_resent(zone, reports, day(3)).select("file_id"), [(4,)])
+    assert payment_sums(reports) == [(day(1), "CASH", 22.0)]
+    assert withdraw.withdraw_resent(zone, reports, day(3)).isEmpty()
+    assert ingest(inbox(zone.spark, uploads), zone, day(3)).where("status <> 'skipped'").isEmpty()

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -175,6 +176,18 @@ def test_inbox_to_payment_report(spark, data_dir, landed):
     assert_same_rows(ingest.inbox_to_payment_report(spark, data_dir), report_over(landed, "payment_report"))
 
 
+def test_withdraw_resent_files(spark, data_dir, landed):
+    first_days = {(file.inbox_id, file.file_path, file.file_bytes): file.day for file in reversed(landed)}
+    remaining = [file for file in landed if first_days[file.inbox_id, file.file_path, file.file_bytes] == file.day]
+    assert len(remaining) < len(landed)
+    amounts = defaultdict(lambda: ([], []))
+    for job, (edition, files) in product(REPORTS, enumerate([landed, remaining])):
+        for row in report_over(files, job):
+            amounts[job, *row[:3]][edition].append(Decimal(str(row[5])))
+    expected = [(*day, len(old), len(new), float(sum(old)), float(sum(new))) for day, (old, new) in amounts.items()]
+    assert_same_rows(ingest.withdraw_resent_files(spark, data_dir), expected)
+
+
 def test_nightly_run(spark, data_dir, files, landed):
     expected = []
     for night in {file.day for file in files}:

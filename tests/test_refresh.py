@@ -79,6 +79,24 @@ def test_a_missing_required_column_is_an_error_and_an_optional_one_is_not(zone,
         publish_all(PAYMENT_REPORT, zone, folder, day(1))
 
 
+def test_a_later_drop_without_a_required_column_publishes_nothing_and_keeps_the_mark(zone, folder):
+    drop(zone, orders=[order(1, 1, 1), order(2, 2, 2)], payments=[payment(1, 1)])
+    zone.write_drops("payments", landed(zone.spark, "payments", [payment(2, 2)]).drop("payment_amount"))
+    with pytest.raises(MissingColumnError, match="lacks payment_amount in .*ingest_date=2021-09-02"):
+        publish_all(PAYMENT_REPORT, zone, folder, day(2))
+    assert not Path(folder).exists()
+    assert zone.run_log.mark("payment_report") == FIRST_DAY
+    assert zone.read("payments", last=day(1)).count() == 1
+
+
+def test_a_report_run_leaves_no_intermediates(zone, folder):
+    drop(zone, orders=[order(1, 1, 1)], payments=[payment(1, 1)])
+    shared = Path(zone.spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    publish_all(PAYMENT_REPORT, zone, folder, day(1))
+    assert set(shared.glob("*/*")) <= before
+
+
 @pytest.mark.parametrize("job", [publish_all, refresh_late, refresh_window])
 def test_a_report_waits_for_its_inputs_and_keeps_its_mark(zone, folder, job):
     drop(zone, orders=[order(1, 1, 1)])

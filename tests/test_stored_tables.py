@@ -2,12 +2,25 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from dailylake.jobs.ingest import ingest
 from dailylake.jobs.migrate import migrate_table
 from dailylake.jobs.upsert import channel_list, current_orders, upsert_channels, upsert_orders
 from dailylake.sources.columns import ColumnCatalog
-from tests.helpers import assert_same_rows, channel, data_files, day, delivery, inbox, landed, order, upload
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    channel,
+    data_files,
+    day,
+    delivery,
+    inbox,
+    landed,
+    order,
+    stopping_inside_commit,
+    upload,
+)
 
 
 def test_writing_a_day_again_replaces_only_that_day(zone):
@@ -32,7 +45,7 @@ def test_order_batches_may_repeat_and_come_in_any_order(spark, tmp_path):
     upsert_orders(newer, str(tmp_path))
     current = current_orders(spark, str(tmp_path)).read().select("order_id", "order_amount")
     assert_same_rows(current, [(1, None), *((row["order_id"], 10.0) for row in far)])
-    assert len(before - data_files(tmp_path / "current")) == 1
+    assert {path.parent.name for path in before - data_files(tmp_path / "current")} == {"bucket=0"}
     assert pq.read_table(tmp_path / "without_id").num_rows == 1
 
 
@@ -61,3 +74,46 @@ def test_old_day_folders_migrate_although_their_types_drift(zone, tmp_path):
     ingest(inbox(zone.spark, [upload(1, "stores.csv", "store_id\nS3\n", 3)]), zone, day(3))
     stores = ColumnCatalog(zone).load()["stores"].read(zone)
     assert_same_rows(stores.select("store_id"), [("1",), ("1",), ("2",), ("S3",)])
+
+
+def test_ids_with_gaps_migrate_and_drops_that_would_change_are_refused(zone, tmp_path):
+    drops = {
+        "01": {"channel_id": [1.0, float("nan")]}, "02": {"channel_id": [1.5, 2.0]}, "03": {"channel_name": ["a", "b"]}
+    }
+    drops["04"] = {"channel_id": [2.0**53, 1.0]}
+    for name, columns in drops.items():
+        folder = tmp_path / "old/channels/2021/09" / name
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"channel_type": ["A", "B"], **columns}), folder / "channels.parquet.gzip")
+    refused = [(day(2), "lossy_id"), (day(3), "missing_column"), (day(4), "lossy_id")]
+    assert_same_rows(
+        migrate_table(str(tmp_path / "old"), zone, "channels"),
+        [(day(1), "loaded", None), *((*outcome, "channel_id") for outcome in refused)],
+    )
+    assert_same_rows(zone.read("channels"), [(1, None, "A", day(1)), (None, None, "B", day(1))])
+
+
+def test_each_drop_keeps_the_optional_columns_that_it_has(zone):
+    zone.write_drops("deliveries", landed(zone.spark, "deliveries", [delivery(1, 1)]).drop("delivery_id"))
+    zone.write_drops("deliveries", landed(zone.spark, "deliveries", [delivery(2, 2)]))
+    assert_same_rows(zone.read("deliveries").select("delivery_id"), [(None,), (2,)])
+    drifted = landed(zone.spark, "deliveries", [delivery(3, 3)])
+    zone.write_drops("deliveries", drifted.withColumn("delivery_id", drifted.delivery_id / 1))
+    assert_same_rows(zone.read("deliveries").select("delivery_id"), [(None,), (2,), (3,)])
+
+
+def test_a_small_batch_rewrites_nothing_and_a_stopped_compaction_loses_nothing(spark, tmp_path):
+    def amounts():
+        return current_orders(spark, str(tmp_path)).read().select("order_id", "order_amount")
+
+    upsert_orders(landed(spark, "orders", [order(i, 1, 1) for i in range(10)]), str(tmp_path))
+    before = data_files(tmp_path / "current")
+    upsert_orders(landed(spark, "orders", [order(0, 1, 2, order_amount=5.0)]), str(tmp_path))
+    assert before < data_files(tmp_path / "current")
+    assert_same_rows(amounts(), [(i, 10.0 if i else 5.0) for i in range(10)])
+
+    large = landed(spark, "orders", [order(i, 1, 3, order_amount=5.0) for i in range(1, 5)])
+    with stopping_inside_commit(), pytest.raises(Stop):
+        upsert_orders(large, str(tmp_path))
+    upsert_orders(large, str(tmp_path))
+    assert_same_rows(amounts(), [(i, 5.0 if i < 5 else 10.0) for i in range(10)])
