@@ -1,95 +1,47 @@
 """Sigma clipping: remove values far from their group's mean until none is left to remove."""
 
+from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.operators.skew import lookup
-from dailylake.operators.statistics import VALUES_PER_TASK
-from dailylake.operators.totals import merged, of_values, with_statistics
-from dailylake.runtime import materialize
+from dailylake.operators.totals import totals_by, with_statistics
+from dailylake.runtime import store, tidy
 
 # A value exactly on the limit stays, even if floating point puts it a hair beyond.
 _SLACK = 1 + 1e-12
 
-_FIGURES = "kept_count bigint, rounds int, mean double, std double, min double, max double"
 
-
-def clipped_statistics(
-    values: DataFrame, key: str, deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+@tidy
+def clipped_statistics(values: DataFrame, key: str, deviations: float = 3.0) -> DataFrame:
     """Clip the finite `value` column within each group of the non-null column `key`.
 
     A pass removes all values more than `deviations` sample standard deviations from the mean
     of those still kept. The result has `kept_count`, `removed_count`, the number of `rounds`
     that removed something, and `mean`, `std`, `min` and `max` of the kept values.
 
-    Equal values are counted first. A group with at most `values_per_task` different ones,
-    which for money is any group, runs all its passes in one task. Longer groups take one
-    distributed pass after another.
+    Equal values are counted first. Each pass adds up exact totals inside the bounds of the
+    groups that are still open and then narrows them, so no task ever holds a group.
     """
-    limit = deviations * _SLACK
-    counted = materialize(values.groupBy(key, "value").agg(F.expr("count(*) AS weight")))
-    sizes = materialize(
-        counted.groupBy(key).agg(F.expr("sum(weight) AS size"), F.expr(f"count(*) > {values_per_task} AS is_long"))
-    )
-    long_groups = sizes.where("is_long").select(key)
-    if long_groups.isEmpty():
-        figures = _within_tasks(counted, key, limit)
-    else:
-        figures = _within_tasks(lookup(counted, long_groups, [key], "anti"), key, limit).union(
-            _across_tasks(lookup(counted, long_groups, [key], "semi"), key, limit)
-        )
-    return figures.join(sizes, key).selectExpr(
-        key, "kept_count", "size - kept_count AS removed_count", "rounds", "mean", "std", "min", "max"
-    )
-
-
-def _within_tasks(counted: DataFrame, key: str, limit: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        value, weight = group["value"].to_numpy(), group["weight"].to_numpy()
-        for passes in count():
-            size, mean = weight.sum(), np.average(value, weights=weight)
-            std = np.sqrt(weight @ (value - mean) ** 2 / (size - 1)) if len(value) > 1 else 0.0
-            far = np.abs(value - mean) > limit * std
-            if not std or not far.any():
-                break
-            value, weight = value[~far], weight[~far]
-        return pa.table(
-            {
-                key: group[key][:1],
-                "kept_count": [size],
-                "rounds": pa.array([passes], pa.int32()),
-                "mean": [mean],
-                "std": pa.array([std if size > 1 else None], pa.float64()),
-                "min": value[:1],
-                "max": value[-1:],
-            }
-        )
-
-    return counted.groupBy(key).applyInArrow(clip, f"{key} {dict(counted.dtypes)[key]}, {_FIGURES}")
-
-
-def _across_tasks(counted: DataFrame, key: str, limit: float) -> DataFrame:
-    """Each pass totals the values inside each open group's bounds and then narrows them."""
-    reach = f"{limit}D * std"
+    counted = store(values.groupBy(key, "value").agg(F.expr("count(*) AS weight")), "values")
+    reach = f"{deviations * _SLACK}D * std"
     is_open = f"coalesce(std > 0 AND (mean - min > {reach} OR max - mean > {reach}), false)"
-    kept, finished = counted, None
+    kept, states = counted, []
     for passes in count():
-        totals = of_values(kept, [key]).groupBy(key).agg(*merged())
-        state = materialize(
-            with_statistics(totals, rounded=False).selectExpr(
-                key, "value_count AS kept_count", f"{passes} AS rounds", "mean", "std", "min", "max"
-            )
+        figures = with_statistics(totals_by(kept, [key]), rounded=False)
+        figures = figures.selectExpr(
+            key, "value_count AS kept_count", f"{passes} AS rounds", "mean", "std", "min", "max"
         )
-        done = state.where(f"NOT {is_open}")
-        finished = done if finished is None else finished.union(done)
-        if state.where(is_open).isEmpty():
-            return finished
-        kept = lookup(counted, state.where(is_open), [key]).where(
+        states.append(store(figures, "clipped"))
+        if states[-1].where(is_open).isEmpty():
+            break
+        kept = lookup(counted, states[-1].where(is_open), [key]).where(
             f"value BETWEEN min AND max AND abs(value - mean) <= {reach}"
         )
+    sizes = counted.groupBy(key).agg(F.expr("sum(weight) AS size"))
+    finished = reduce(DataFrame.union, states).where(f"NOT {is_open}").join(sizes, key)
+    return finished.selectExpr(
+        key, "kept_count", "size - kept_count AS removed_count", "rounds", "mean", "std", "min", "max"
+    )

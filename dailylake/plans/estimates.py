@@ -1,8 +1,12 @@
 """Models of delivery cost and cancellation, learned from older drops and tried on recent ones.
 
 Nothing of a recent row's outcome reaches a model, so the results double as a held-out test.
+
+No value is dropped or clamped as wild. Amounts and distances enter through bounded curves whose
+last piece is left to the slips of unit or finger, and costs are fitted under a robust loss.
 """
 
+import sys
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -22,12 +26,9 @@ from dailylake.sources.landing import last_arrival
 
 RECENT_DAYS = 14
 
-# A value beyond this multiple of the geometric mean is taken for a slip of unit or finger.
-WILD_FACTOR = 25
-_LARGEST_LIMIT = 1e15
-
-# A delivery id with more order rows than this says nothing about the way to any one of them.
-ORDERS_PER_TRIP = 10
+# Errors beyond about this share of a cost count by their size and not by its square (Huber's loss).
+ROBUST_FROM = 0.2
+_REWEIGHTINGS = 2
 
 # A channel or store starts out with this many orders' worth of the overall cancel rate.
 PRIOR_ORDERS = 100
@@ -38,40 +39,41 @@ _TIMES = (*(f"int(watch = {watch})" for watch in range(8)), "weekend")
 def estimate_delivery_costs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The `actual_cost` and `estimated_cost` of every recent finished, delivered pair.
 
-    Cost is linear in the distance driven for the order, with a base and a rate per kilometre
-    that depend on the time of day and on the weekend. Where the distance is missing, wild
-    or that of a whole tour of orders, the delivery fee stands in for it.
+    The logarithm of the cost is a curve of the distance driven for the order, plus one of the
+    delivery fee, plus effects of the time of day and the weekend. How far the distance can be
+    trusted is learned from the number of orders that share it.
     """
     link = "delivery_order_id"
     orders = _with_time_and_age(orders).where(FINISHED).withColumn("cost", F.expr(finite("order_delivery_cost")))
     legs = deliveries.where(DELIVERED)
-    (top_cost, top_fee), (top_distance,) = concurrently(
+    (usual_fee,), (usual_distance,) = concurrently(
         orders.sparkSession,
-        [
-            lambda: _wild_limits(orders.where("NOT recent"), ["cost", "order_delivery_fee"]),
-            lambda: _wild_limits(legs, [DISTANCE]),
-        ],
-    )
-    ways = legs.groupBy(link).agg(F.expr(f"sum(DISTINCT {_plausible(DISTANCE, top_distance)}) AS way"))
-    tours = orders.groupBy(link).count().where(f"count > {ORDERS_PER_TRIP}")
-    ways = ways.join(tours, link, "left").selectExpr(
-        link, f"if(count IS NULL, round({_plausible('way', top_distance)} / 1000, 1), NULL) AS km"
+        [lambda: _usual(orders.where("NOT recent"), ["order_delivery_fee"]), lambda: _usual(legs, [DISTANCE])],
     )
-    fee = f"if(km IS NULL, round({_plausible('order_delivery_fee', top_fee)}), NULL) AS fee"
+    driven = legs.selectExpr(link, "delivery_id", f"{finite(DISTANCE)} AS way").distinct()
+    tours = orders.select(link, "order_id").distinct().groupBy(link).agg(F.expr("round(1 / count(*), 1) AS share"))
+    ways = driven.groupBy(link).agg(F.expr("sum(way) AS way")).join(tours, link)
+    inputs = ["way", "fee", "share", "watch", "weekend"]
     known = materialize(
-        lookup(orders, ways, [link]).selectExpr("order_id", link, "recent", "cost", "km", fee, "watch", "weekend")
+        lookup(orders, ways, [link])
+        .withColumns({"way": _place("way", usual_distance), "fee": _place("order_delivery_fee", usual_fee)})
+        .select("order_id", link, "recent", "cost", *inputs)
     )
-    terms = ["km", "int(km IS NULL)", "fee", "int(fee IS NULL)", *_TIMES, *(f"km * {time}" for time in _TIMES)]
+    ways, fees = _curve("way", 12), _curve("fee", 6)
+    terms = [*ways, *(f"{way} * share" for way in ways), *fees, *(f"{fee} * int(way IS NULL)" for fee in fees), *_TIMES]
     training = materialize(
         known.where("NOT recent AND cost IS NOT NULL")
-        .groupBy("km", "fee", "watch", "weekend")
-        .agg(F.expr(f"avg(least(greatest(cost, 0), {top_cost}D)) AS label"), F.expr("count(*) AS weight"))
+        .groupBy(*inputs, F.expr("round(asinh(cost), 1)"))
+        .agg(F.expr("avg(asinh(cost)) AS label"), F.expr("count(*) AS orders"))
         .withColumn("features", _vector(terms))
     )
     estimate = "double(NULL)"
     if not training.isEmpty():
-        model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-2).fit(training)
-        estimate = f"round(least(greatest({_linear(model, terms)}, 0), {top_cost}D), 2)"
+        regression, fitted = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3), "label"
+        for _ in range(1 + _REWEIGHTINGS):
+            weight = f"orders / greatest(1, abs(label - ({fitted})) / {ROBUST_FROM})"
+            fitted = _linear(regression.fit(training.withColumn("weight", F.expr(weight))), terms)
+        estimate = f"round(least(greatest(sinh({fitted}), 0), {sys.float_info.max}D), 2)"
     return salted_join(
         known.where("recent").selectExpr(link, "order_id", "cost AS actual_cost", f"{estimate} AS estimated_cost"),
         legs.select(link, "delivery_id"),
@@ -92,30 +94,30 @@ def estimate_cancellations(orders: DataFrame) -> DataFrame:
         .selectExpr("*", "int(order_status = 'CANCELED') AS label")
     )
     past = decided.where("NOT recent")
-    (top_amount, top_fee), (base_rate,) = concurrently(
+    (usual_amount, usual_fee), (base_rate,) = concurrently(
         orders.sparkSession,
-        [lambda: _wild_limits(past, ["order_amount", "order_delivery_fee"]), past.agg(F.avg("label")).first],
+        [lambda: _usual(past, ["order_amount", "order_delivery_fee"]), past.agg(F.avg("label")).first],
     )
     result = ["order_id", "ingest_date", "label = 1 AS canceled"]
     if base_rate in (None, 0, 1):
         return decided.where("recent").selectExpr(*result).withColumn("probability", F.lit(base_rate).cast("double"))
 
     described = materialize(
-        decided.selectExpr(
+        decided.select(
             "order_id",
             "ingest_date",
             "recent",
             "label",
             "channel_id",
             "store_id",
-            f"{_plausible('order_amount', top_amount)} AS amount",
-            f"{_plausible('order_delivery_fee', top_fee)} AS fee",
+            _place("order_amount", usual_amount).alias("amount"),
+            _place("order_delivery_fee", usual_fee).alias("fee"),
             "watch",
             "weekend",
         )
     )
     past = described.where("NOT recent")
-    terms = ["ln(amount)", "int(amount IS NULL)", "fee", *_TIMES]
+    terms = [*_curve("amount", 3), *_curve("fee", 2), *_TIMES]
     for key in ("channel_id", "store_id"):
         record = past.groupBy(key).agg(F.expr(f"count(*) AS {key}_orders"), F.expr(f"sum(label) AS {key}_canceled"))
         described = lookup(described, store(record, "cancel-rates"), [key], "left")
@@ -139,13 +141,20 @@ def _with_time_and_age(orders: DataFrame) -> DataFrame:
     )
 
 
-def _wild_limits(rows: DataFrame, columns: Sequence[str]) -> list[float]:
-    limits = (f"coalesce(round({WILD_FACTOR} * exp(avg(ln({finite(name)}))), 2), 0)" for name in columns)
-    return [min(limit, _LARGEST_LIMIT) for limit in rows.selectExpr(*limits).first()]
+def _usual(rows: DataFrame, columns: Sequence[str]) -> list[float]:
+    """The geometric means of the columns' positive values, to three digits."""
+    means = rows.selectExpr(*(f"coalesce(exp(avg(ln({finite(name)}))), 1)" for name in columns)).first()
+    return [float(f"{mean:.3g}") for mean in means]
+
+
+def _place(column: str, usual: float) -> Column:
+    """Where a value lies between 0 and 1: the `usual` one at 0.5, and ever larger ones ever nearer to 1."""
+    return F.expr(f"CASE WHEN nanvl({column}, NULL) >= 0 THEN round(1 - 1 / (1 + {column} / {usual}D), 2) END")
 
 
-def _plausible(column: str, limit: float) -> str:
-    return f"CASE WHEN {column} > 0 AND {column} <= {limit}D THEN {column} END"
+def _curve(place: str, pieces: int) -> list[str]:
+    """Terms whose weighted sum is any broken line over a `_place`; all are 0 where it is missing."""
+    return [f"greatest(0, 1 - abs({place} * {pieces} - {knot}))" for knot in range(pieces + 1)]
 
 
 def _or_zero(term: str) -> str:

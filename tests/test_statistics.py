@@ -121,8 +121,7 @@ def clipped(values: list[float]) -> tuple:
         kept, passes = near, passes + 1
 
 
-@pytest.mark.parametrize("options", [{}, {"values_per_task": 2}], ids=["within tasks", "across tasks"])
-def test_clipping_repeats_until_nothing_is_far(spark, options):
+def test_clipping_repeats_until_nothing_is_far(spark):
     dice = random.Random(3)
     groups = [
         [5.0],
@@ -132,7 +131,7 @@ def test_clipping_repeats_until_nothing_is_far(spark, options):
     ]
     values = frame(spark, "g bigint, value double", [(g, value) for g, group in enumerate(groups) for value in group])
     expected = [(g, *clipped(group)) for g, group in enumerate(groups)]
-    assert_same_rows(clipped_statistics(values, "g", **options), expected, 1e-9)
+    assert_same_rows(clipped_statistics(values, "g"), expected, 1e-9)
 
 
 def test_clipped_order_statistics(spark, duck, data_dir):
