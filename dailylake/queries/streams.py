@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailylake.operators.skew import profile_join
 from dailylake.plans.reports import PAYMENT_REPORT
 from dailylake.runtime import scratch_path
 from dailylake.schemas import landed_schema
@@ -54,16 +53,14 @@ def stream_distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match finished orders with their deliveries, whichever arrives first."""
     tables, folder = Snapshot(spark, data_dir).tables("orders", "deliveries"), scratch_path(spark, "matches")
-    profile = profile_join(*tables.values(), "delivery_order_id")
-    replay(_feeds(tables, folder), partial(match_deliveries, folder=folder, profile=profile))
+    replay(_feeds(tables, folder), partial(match_deliveries, folder=folder))
     return read_output(spark, folder, MATCHES)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each finished order that is unpaid a week after it arrived."""
     tables, folder = Snapshot(spark, data_dir).tables("orders", "payments"), scratch_path(spark, "alerts")
-    profile = profile_join(*tables.values(), "payment_order_id")
-    replay(_feeds(tables, folder), partial(alert_unpaid_orders, folder=folder, profile=profile))
+    replay(_feeds(tables, folder), partial(alert_unpaid_orders, folder=folder))
     return read_output(spark, folder, ALERTS)
 
 

@@ -1,22 +1,26 @@
 """Match orders with the deliveries and payments that arrive within a week of them.
 
-Event time is the arrival day, and the streams must come in that order. Watermarks then free
-a row's state as soon as its week has passed on both streams.
-
-Adaptive execution does not apply to streaming joins, so ids known to be hot, such as
-standing accounts, are salted according to a `JoinProfile`. The salt is part of the state's
-key: keep the profile fixed for the life of a checkpoint.
+A stream-to-stream join pins each key to one state task for the life of its checkpoint, so an id
+that turns hot later cannot be split. Here both streams meet in one micro-batch instead. It files
+its rows by arrival day and joins them with the neighbouring days by the library's batch joins,
+which look for hot ids afresh each time. A batch reads two weeks of rows, however long the history.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from dailylake.functions.numbers import finite
-from dailylake.operators.skew import JoinProfile, salt_both, with_salt
+from dailylake.operators.skew import lookup, salted_join
 from dailylake.plans.facts import DELIVERED, DISTANCE, FINISHED, PAID
 from dailylake.schemas import struct_of
-from dailylake.streaming.sinks import to_table
+from dailylake.sources.files import matching, no_rows
+from dailylake.streaming.sinks import append_batch, output_path, to_batches
 
 WAIT_DAYS = 7
 
@@ -42,82 +46,96 @@ ALERTS = struct_of(
     }
 )
 
-# Event times are UTC midnights. A few hours of slack keep every limit clear of them, so a
-# day may span batches and no change of clocks in the session's zone can move a row across.
-_SLACK_HOURS = 6
 
-
-def match_deliveries(
-    orders: DataFrame, deliveries: DataFrame, folder: str, profile: JoinProfile = JoinProfile()
-) -> DataStreamWriter:
+def match_deliveries(orders: DataFrame, deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Append each pair of a finished order and a delivered leg to a table of `MATCHES`."""
     link = "delivery_order_id"
-    orders, legs = salt_both(
-        orders.where(FINISHED).select("order_id", link, "order_amount", "ingest_date"),
-        deliveries.where(DELIVERED).select("delivery_id", link, DISTANCE, "ingest_date"),
-        link,
-        profile,
-    )
-    pairs = _timed(orders, "o").join(_timed(legs, "p"), _within_a_week(link)).selectExpr(
-        "order_id",
-        "delivery_id",
-        f"o.{link}",
-        "o.ingest_date AS order_ingest_date",
-        "datediff(p.ingest_date, o.ingest_date) AS wait_days",
-        *(f"{finite(name)} AS {name}" for name in ("order_amount", DISTANCE)),
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrivals = _Arrivals.filed(batch.where("counts"), folder, batch_id)
+        days = _week_around(arrivals.new_days())
+        near = arrivals.read("order", days).selectExpr(
+            "order_id", link, "order_amount", "ingest_date AS order_ingest_date", "batch_id AS order_batch"
+        )
+        legs = arrivals.read("partner", days).select("delivery_id", link, DISTANCE, "ingest_date", "batch_id")
+        pairs = salted_join(near, legs, link).withColumn("wait_days", F.datediff("ingest_date", "order_ingest_date"))
+        new = pairs.where(f"greatest(order_batch, batch_id) = {batch_id} AND abs(wait_days) <= {WAIT_DAYS}")
+        new = new.withColumns({name: F.expr(finite(name)) for name in ("order_amount", DISTANCE)})
+        append_batch(new.select(*MATCHES.names), output_path(folder), batch_id)
+
+    sides = (
+        orders.selectExpr("order_id", link, "order_amount", "ingest_date", f"{FINISHED} AS counts"),
+        deliveries.selectExpr("delivery_id", link, DISTANCE, "ingest_date", f"{DELIVERED} AS counts"),
     )
-    return to_table(pairs, folder)
+    return to_batches(_together(*sides), folder, write)
 
 
-def alert_unpaid_orders(
-    orders: DataFrame, payments: DataFrame, folder: str, profile: JoinProfile = JoinProfile()
-) -> DataStreamWriter:
+def alert_unpaid_orders(orders: DataFrame, payments: DataFrame, folder: str) -> DataStreamWriter:
     """Append each finished order without a paid payment to a table of `ALERTS`.
 
-    An alert is raised once both streams have gone past the order's deadline.
+    An alert is raised once both streams, which must come in arrival order, have gone past the
+    order's deadline. Rows of any status move a stream on.
     """
-    link, heavy = "payment_order_id", list(profile.heavy)
-    waiting = with_salt(
-        _counting(_timed(orders, "o"), FINISHED, "order_id", link, "order_amount", "ingest_date"),
-        link,
-        profile,
-        split=heavy,
-    ).withColumn("salt", F.expr(f"if({link} IS NULL, hash(order_id, spark_partition_id()), salt)"))
-    paid_days = _counting(_timed(payments, "p"), PAID, link).dropDuplicates([link, "arrived_at"])
-    unpaid = (
-        waiting.alias("o")
-        .join(with_salt(paid_days, link, profile, copy=heavy).alias("p"), _within_a_week(link), "left")
-        .where(f"p.{link} IS NULL")
-        .selectExpr(
-            "order_id",
-            f"o.{link}",
-            f"{finite('order_amount')} AS order_amount",
-            "ingest_date",
-            f"date_add(ingest_date, {WAIT_DAYS}) AS deadline",
-        )
+    link = "payment_order_id"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrivals = _Arrivals.filed(batch, folder, batch_id)
+        before, now = arrivals.horizon(batch_id - 1), arrivals.horizon(batch_id)
+        due = {day for _, day, _ in arrivals.folders if before <= day + timedelta(WAIT_DAYS) < now}
+        paid = arrivals.read("partner", _week_around(due)).groupBy(link).agg(F.expr("collect_set(ingest_date) AS paid"))
+        in_time = f"exists(paid, day -> abs(datediff(day, ingest_date)) <= {WAIT_DAYS})"
+        unpaid = lookup(arrivals.read("order", due), paid, [link], "left").where(f"{in_time} IS NOT TRUE")
+        deadline = F.date_add("ingest_date", WAIT_DAYS)
+        alerts = unpaid.withColumns({"order_amount": F.expr(finite("order_amount")), "deadline": deadline})
+        append_batch(alerts.select(*ALERTS.names), output_path(folder), batch_id)
+
+    sides = (
+        orders.selectExpr("order_id", link, "order_amount", "ingest_date", f"{FINISHED} AS counts"),
+        payments.selectExpr(link, "ingest_date", f"{PAID} AS counts"),
     )
-    return to_table(unpaid, folder)
-
-
-def _timed(rows: DataFrame, alias: str) -> DataFrame:
-    return (
-        rows.selectExpr("*", "timestamp_seconds(unix_date(ingest_date) * 86400L) AS arrived_at")
-        .withWatermark("arrived_at", f"{_SLACK_HOURS} hours")
-        .alias(alias)
+    return to_batches(_together(*sides), folder, write)
+
+
+@dataclass(frozen=True)
+class _Arrivals:
+    """The rows of both streams so far, and the side, arrival day and batch of each of their `folders`."""
+
+    batch: DataFrame
+    batch_id: int
+    path: str
+    folders: list[tuple[str, date, int]]
+
+    @classmethod
+    def filed(cls, batch: DataFrame, folder: str, batch_id: int) -> "_Arrivals":
+        path = f"{folder}/arrivals"
+        append_batch(batch.hint("rebalance", "side", "ingest_date"), path, batch_id, "side", "ingest_date")
+        found = matching(batch.sparkSession, f"{path}/side=*/ingest_date=*/batch_id=*")
+        values = ([level.partition("=")[2] for level in name.split("/")[-3:]] for name in found)
+        return cls(batch, batch_id, path, [(side, date.fromisoformat(day), int(n)) for side, day, n in values])
+
+    def new_days(self) -> set[date]:
+        return {day for _, day, batch_id in self.folders if batch_id == self.batch_id}
+
+    def horizon(self, last_batch: int) -> date:
+        """The day that both streams had reached after a batch."""
+        seen = [(side, day) for side, day, batch_id in self.folders if batch_id <= last_batch]
+        return min(max((day for side, day in seen if side == name), default=date.min) for name in ("order", "partner"))
+
+    def read(self, side: str, days: set[date]) -> DataFrame:
+        """The rows of one side that count, from some days. No other folder is opened."""
+        spark, schema = self.batch.sparkSession, StructType([*self.batch.schema, *struct_of({"batch_id": "bigint"})])
+        paths = {
+            f"{self.path}/side={side}/ingest_date={day}" for s, day, _ in self.folders if s == side and day in days
+        }
+        reader = spark.read.schema(schema).option("basePath", self.path)
+        return (reader.parquet(*paths) if paths else no_rows(spark, schema)).where("counts")
+
+
+def _together(orders: DataFrame, partners: DataFrame) -> DataFrame:
+    return orders.selectExpr("*", "'order' AS side").unionByName(
+        partners.selectExpr("*", "'partner' AS side"), allowMissingColumns=True
     )
 
 
-def _counting(timed: DataFrame, condition: str, *columns: str) -> DataFrame:
-    """The rows that meet `condition`, while rows of any status still move the watermark.
-
-    Spark would push a plain filter below the watermark; it cannot push a generator.
-    """
-    row = f"CASE WHEN {condition} THEN array(struct({', '.join(columns)})) END"
-    return timed.selectExpr("arrived_at", f"inline({row})")
-
-
-def _within_a_week(link: str) -> Column:
-    reach = f"INTERVAL {WAIT_DAYS * 24 + _SLACK_HOURS} HOURS"
-    return F.expr(f"""o.{link} = p.{link} AND o.salt = p.salt
-                      AND p.arrived_at >= o.arrived_at - {reach}
-                      AND p.arrived_at <= o.arrived_at + {reach}""")
+def _week_around(days: Iterable[date]) -> set[date]:
+    return {day + timedelta(offset) for day in days for offset in range(-WAIT_DAYS, WAIT_DAYS + 1)}

@@ -3,6 +3,8 @@
 Orders and channels are known in full, and no row is ever too late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,9 +17,9 @@ from dailylake.plans.facts import DELIVERED, DISTANCE, finished, with_channel_ty
 from dailylake.plans.reports import PAYMENT_REPORT
 from dailylake.runtime import materialize
 from dailylake.schemas import struct_of
-from dailylake.sources.files import read_table, replacing
-from dailylake.sources.published import DAY, on_days
-from dailylake.streaming.sinks import append_batch, output_path, to_batches
+from dailylake.sources.files import replacing
+from dailylake.sources.published import DAY
+from dailylake.streaming.sinks import merge_batch, output_path, to_batches
 
 _TOTAL_KEYS = ("date", "channel_type")
 _TOTAL_MEASURES = ("order_amount", DISTANCE)
@@ -36,8 +38,8 @@ CHANNEL_TOTALS = struct_of(
 def keep_payment_report(payments: DataFrame, orders: DataFrame, folder: str) -> DataStreamWriter:
     """After each batch of payments, republish the days of the payment report that it touches.
 
-    Medians cannot be merged, but histograms can. Each batch leaves the histogram of its pairs
-    in `<folder>/histograms`, so earlier payments are never read or joined again.
+    Medians cannot be merged, but histograms can. `<folder>/histograms` has one per day, and a
+    batch merges its pairs into those of its days, so earlier payments and batches are never read again.
     """
     report, histograms = PAYMENT_REPORT, f"{folder}/histograms"
 
@@ -45,9 +47,7 @@ def keep_payment_report(payments: DataFrame, orders: DataFrame, folder: str) ->
         spark = orders.sparkSession
         observed = report.observe({"orders": near_keys_of(orders, batch, report.link), "payments": batch})
         counted = materialize(histogram(observed, report.keys)).dropna(subset=report.keys)
-        append_batch(counted.sortWithinPartitions(*DAY), histograms, batch_id)
-        days = map(tuple, counted.select(*DAY).distinct().collect())
-        so_far = read_table(spark, histograms, counted.schema).where(on_days(days))
+        so_far = merge_batch(counted, histograms, batch_id, DAY, partial(histogram, keys=report.keys))
         published(spark, report, output_path(folder)).write_days(summarize(so_far, report.keys, report.measures))
 
     return to_batches(payments, folder, write)
@@ -57,20 +57,21 @@ def keep_channel_totals(deliveries: DataFrame, orders: DataFrame, channels: Data
     """Keep a table of `CHANNEL_TOTALS`, the running figures per order date and channel type.
 
     The state is one row of exact totals per day, type and measure. Each batch adds its pairs
-    to the totals that the batch before it left in `<folder>/totals`. A streaming aggregate
-    could not do the join with the same care for hot delivery ids.
+    to the totals in `<folder>/totals`. A streaming aggregate could not do the join with the same
+    care for hot delivery ids.
     """
     link, series, states = "delivery_order_id", [*_TOTAL_KEYS, "measure"], f"{folder}/totals"
 
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("year", *series).agg(*merged())
+
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = with_channel_type(finished(near_keys_of(orders, batch, link)), channels)
         observed = observe_pairs(
             Side(typed, _TOTAL_KEYS, ["order_amount"]), Side(batch.where(DELIVERED), measures=[DISTANCE]), link
         )
-        added = totals_by(observed.dropna(subset=_TOTAL_KEYS), series)
-        before = read_table(orders.sparkSession, f"{states}/batch_id={batch_id - 1}", added.schema)
-        totals = materialize(added.union(before).groupBy(*series).agg(*merged()))
-        append_batch(totals, states, batch_id)
+        added = totals_by(observed.dropna(subset=_TOTAL_KEYS), series).selectExpr("*", "year(date) AS year")
+        totals = merge_batch(materialize(added), states, batch_id, ["year"], add_up)
         figures = one_row_per_group(
             with_statistics(totals), _TOTAL_KEYS, _TOTAL_MEASURES, _TOTAL_STATISTICS, {"pair_count": "row_count"}
         )

@@ -1,13 +1,16 @@
 """Where streaming jobs write. Each job owns a folder with its `checkpoint` and its tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from dailylake.functions.sql import is_in
+from dailylake.runtime import releasing_intermediates
 from dailylake.sources.files import read_table, replacing
+from dailylake.sources.journal import Journal
 
 
 def output_path(folder: str) -> str:
@@ -19,18 +22,40 @@ def read_output(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return read_table(spark, output_path(folder), schema).select(*schema.names)
 
 
-def to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Append a stream to the job's table; Spark's file sink makes that exactly once."""
-    return rows.writeStream.format("parquet").options(
-        path=output_path(folder), checkpointLocation=f"{folder}/checkpoint", compression="gzip"
-    )
-
-
 def to_batches(rows: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch to `write`, which after a stop may get the last batch a second time."""
-    return rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_intermediates(batch.sparkSession):
+            write(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(write_and_release).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Add a batch to a table in partitions of its own, so that adding it again changes nothing."""
     replacing(rows.withColumn("batch_id", F.lit(batch_id)), *partitions, "batch_id").save(path)
+
+
+def merge_batch(
+    added: DataFrame, path: str, batch_id: int, partitions: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`merge` a batch into the partitions of a state table that it touches, and return their new rows.
+
+    Each partition notes the last batch that it has taken in, so a repeated batch changes nothing.
+    """
+    spark, journal = added.sparkSession, Journal(added.sparkSession, f"{path}/_journal")
+    journal.finish_interrupted()
+    # As many as the batch is about to write folders.
+    name = f"concat_ws('/', {', '.join(partitions)})"
+    is_touched = is_in(name, (row[0] for row in added.selectExpr(name).distinct().collect()))
+    schema = added.withColumn("batch_id", F.lit(batch_id)).schema
+
+    def state() -> DataFrame:
+        return read_table(spark, path, schema).where(is_touched)
+
+    before = state()
+    if before.where(f"batch_id = {batch_id}").isEmpty():
+        after = merge(added.unionByName(before.drop("batch_id")))
+        journal.rewrite(path, after.withColumn("batch_id", F.lit(batch_id)).to(schema.toNullable()), partitions)
+    return state().drop("batch_id")

@@ -1,21 +1,32 @@
 """Streaming jobs at the edges of their windows, with hot keys, and with a batch run twice."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dailylake.operators.skew import JoinProfile
+from dailylake.operators import skew
 from dailylake.plans.reports import PAYMENT_REPORT
 from dailylake.schemas import landed_schema
 from dailylake.sources.inbox import FILES
-from dailylake.streaming import ingest, payments, reports
+from dailylake.streaming import ingest, matching, payments, reports
 from dailylake.streaming.feeds import Feed, catch_up
 from dailylake.streaming.matching import ALERTS, MATCHES, alert_unpaid_orders, match_deliveries
-from dailylake.streaming.sinks import read_output
-from tests.helpers import assert_same_rows, channel, day, delivery, frame, landed, order, payment, stopping, upload
-
-HOT = JoinProfile({1: (100_000, 1), 2: (1, 100_000)})
+from dailylake.streaming.sinks import merge_batch, read_output
+from tests.helpers import (
+    assert_same_rows,
+    channel,
+    data_files,
+    day,
+    delivery,
+    frame,
+    landed,
+    order,
+    payment,
+    stopping,
+    upload,
+)
 
 
 class Trial:
@@ -38,14 +49,14 @@ class Trial:
 
 
 def test_deliveries_match_within_a_week_on_either_side(spark, tmp_path):
-    trial = Trial(spark, tmp_path, partial(match_deliveries, profile=HOT), "orders", "deliveries")
+    trial = Trial(spark, tmp_path, match_deliveries, "orders", "deliveries")
     trial.batch([order(1, 9, 9), order(2, 9, 9), order(9, 16, 16)], [delivery(1, 1), delivery(1, 2), delivery(9, 16)])
     trial.batch([], [delivery(2, 16), delivery(2, 16), delivery(2, 17)])
     assert_same_rows(trial.output(MATCHES, "order_id", "wait_days"), [(1, -7), (2, 7), (2, 7), (9, 0)])
 
 
 def test_alerts_wait_until_both_streams_have_passed_the_deadline(spark, tmp_path):
-    trial = Trial(spark, tmp_path, partial(alert_unpaid_orders, profile=HOT), "orders", "payments")
+    trial = Trial(spark, tmp_path, alert_unpaid_orders, "orders", "payments")
     unlinked = order(3, 1, 1, payment_order_id=None)
     trial.batch([order(1, 1, 1), order(2, 1, 1), unlinked, unlinked, order(4, 2, 2), order(9, 8, 8)], [payment(9, 8)])
     assert trial.output(ALERTS, "order_id").isEmpty()
@@ -55,7 +66,8 @@ def test_alerts_wait_until_both_streams_have_passed_the_deadline(spark, tmp_path
 
 
 def stop_after_writing(trial, module, *rows):
-    with stopping(module, "append_batch", after=True), pytest.raises(StreamingQueryException):
+    writer = "merge_batch" if module is reports else "append_batch"
+    with stopping(module, writer, after=True), pytest.raises(StreamingQueryException):
         trial.batch(*rows)
     trial.batch()
 
@@ -92,3 +104,25 @@ def test_a_repeated_batch_loads_no_file_twice(spark, tmp_path):
     stop_after_writing(trial, ingest, files)
     assert_same_rows(trial.output(ingest.ingested_schema("channels"), "file_id", "channel_id"), [(1, 1)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/consumed").select("file_id", "valid"), [(1, True), (2, False)])
+
+
+def test_an_id_that_turns_hot_later_is_spread_and_a_repeated_batch_adds_no_pair(spark, tmp_path, monkeypatch):
+    salting = Mock(wraps=skew.salt_both)
+    for name, value in {"salt_both": salting, "_PROBE_STEP": 1, "WORK_PER_SALT": 50}.items():
+        monkeypatch.setattr(skew, name, value)
+    trial = Trial(spark, tmp_path, match_deliveries, "orders", "deliveries")
+    trial.batch([order(1, 1, 1)], [delivery(1, 1)])
+    salting.assert_not_called()
+    stop_after_writing(trial, matching, [order(i, 2, 2, delivery_order_id=1) for i in range(2, 202)], [])
+    assert salting.call_args.args[-1].salts(1) > 1
+    assert_same_rows(trial.output(MATCHES, "order_id"), [(i,) for i in range(1, 202)])
+
+
+def test_the_state_of_a_day_stays_one_file_however_many_batches_touch_it(spark, tmp_path):
+    def merge(rows):
+        return rows.groupBy("day").sum("total").toDF("day", "total")
+
+    for batch_id in range(5):
+        state = merge_batch(frame(spark, "day int, total bigint", [(1, 1)]), str(tmp_path), batch_id, ["day"], merge)
+        assert len(data_files(tmp_path)) == 1
+    assert_same_rows(state.select("day", "total"), [(1, 5)])
