@@ -1,5 +1,6 @@
 """Every query that is also stated in SQL gives the very rows that DuckDB gives."""
 
+from datetime import date, datetime
 from importlib import import_module
 
 import pytest
@@ -10,6 +11,14 @@ from tests.helpers import assert_same_rows
 # Results that are not rounded, and so may differ in their last digits.
 UNROUNDED = {"cost_per_km_summary", "daily_total_anomalies", "payment_fee_rates", "arrival_lag_profile"}
 
+# The types of Spark and of DuckDB, by the kind of value that they hold.
+KINDS = {
+    **dict.fromkeys(["int", "bigint", "integer", "hugeint"], int),
+    **dict.fromkeys(["string", "varchar"], str),
+    **dict.fromkeys(["timestamp_ntz", "timestamp"], datetime),
+    **{"double": float, "boolean": bool, "date": date},
+}
+
 # One query for each way in which large tables are joined.
 JOINING = {
     "channel_run_replay",
@@ -34,7 +43,10 @@ def stated_queries():
 def check(spark, duck, data_dir, query, sql):
     result, expected = query(spark, data_dir), duck.sql(sql)
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall(), 1e-9 if query.__name__ in UNROUNDED else 0.0)
+    assert [KINDS[kind] for _, kind in result.dtypes] == [KINDS[str(kind).lower()] for kind in expected.types]
+    rows = expected.fetchall()
+    assert rows, "two empty results would prove nothing"
+    assert_same_rows(result, rows, 1e-9 if query.__name__ in UNROUNDED else 0.0)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
