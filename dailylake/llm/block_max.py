@@ -44,7 +44,8 @@ class BlockMaxIndex:
             sizes = self.run_sizes[runs[inside]]
             postings = ranges(self.run_starts[runs[inside]], sizes)
             block, place = np.divmod(self.examples[postings], self.block_size)
-            sums = np.bincount(slot[block] * self.block_size + place, self.weights[postings] * factors[inside].repeat(sizes))
+            products = self.weights[postings] * factors[inside].repeat(sizes)
+            sums = np.bincount(slot[block] * self.block_size + place, products)
             cells = np.flatnonzero(sums)
             found = np.append(found, visited[cells // self.block_size] * self.block_size + cells % self.block_size)
             cosines = np.append(cosines, sums[cells])

@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     a source like any other. A source without a positive weight gets nothing; repeated weights add up.
     """
     totals = sizes.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("count(*) AS source_rows"))
-    weights = weights.where("weight > 0").groupBy(F.expr("source AS named")).agg(F.expr("sum(double(weight)) AS weight"))
+    weights = weights.where("weight > 0").groupBy("source").agg(F.expr("sum(double(weight))")).toDF("named", "weight")
     sources = totals.join(weights, F.expr("source <=> named"), "left").drop("named").fillna({"weight": 0.0})
     sources = store(sources.withColumn("cap", F.col("source_size") * float(max_repeats)), "sources")
     # The level is the target per unit of weight. It only rises as sources reach their caps.
@@ -57,12 +57,19 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
         if raised is None or raised <= level * (1 + 1e-15):
             break
         level = raised
-    return sources.select("source", "source_size", "source_rows", F.least("cap", F.col("weight") * level).alias("target"))
+    return sources.select(
+        "source", "source_size", "source_rows", F.least("cap", F.col("weight") * level).alias("target")
+    )
 
 
 @tidy
 def plan_mix(
-    sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0, shard_rows: int = 4096
+    sizes: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    shard_rows: int = 4096,
 ) -> DataFrame:
     """Decide how many `copies` of each row of `sizes` (see `word_counts`) the mix takes.
 
@@ -79,10 +86,8 @@ def plan_mix(
     targets = source_targets(sizes, weights, share, max_repeats).withColumn("source", F.struct("source"))
     source_count, most_rows = targets.selectExpr("count(*)", "coalesce(max(source_rows), 0)").first()
     rows = lookup(sizes.withColumn("source", F.struct("source")), broadcast_if_small(targets, source_count), ["source"])
-    rows = rows.selectExpr(
-        "doc_id", "source.source", "size", "source_size", "target", "source_rows AS undecided",
-        f"least(coalesce(try_divide(target, source_size), 0), {max_repeats}) AS copies",
-    )
+    rate = f"least(coalesce(try_divide(target, source_size), 0), {max_repeats}) AS copies"
+    rows = rows.selectExpr("doc_id", "source.source", "size", "source_size", "target", "source_rows AS undecided", rate)
 
     decided = []
     while most_rows > shard_rows:

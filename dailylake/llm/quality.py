@@ -49,7 +49,8 @@ class Lines:
         _, same, copies = np.unique(keys, return_inverse=True, return_counts=True)
         shapes = np.concatenate([_shapes(some) for some in (lines[:0], *blocks.blocks(lines, blocks.MEGABYTE))])
         features = np.column_stack([shapes, np.log(copies[same], dtype=np.float32)])
-        return cls(blocks.offsets_of(filled)[starts], np.flatnonzero(filled) - starts[owners], lengths[filled], features)
+        numbers = np.flatnonzero(filled) - starts[owners]
+        return cls(blocks.offsets_of(filled)[starts], numbers, lengths[filled], features)
 
     def opening(self, every: int = 1) -> np.ndarray:
         """Which lines open a chain, if each chain has `every` texts."""

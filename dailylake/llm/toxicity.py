@@ -114,7 +114,7 @@ def fit_toxicity(
     min_lift: float = 4.0,
     false_terms: float = 0.5,
 ) -> ToxicityModel:
-    """Index a `labelled_sample`, of at most `max_examples` and `max_bytes`, of `labels` (`doc_id`, `label`; 1 is toxic).
+    """Index a `labelled_sample` of `labels` (`doc_id`, `label`; 1 is toxic), within `max_examples` and `max_bytes`.
 
     The space has the `max_terms` most significant terms that are `min_lift` times as frequent in
     toxic examples; about `false_terms` of them may be there by chance. Document frequencies are

@@ -99,7 +99,8 @@ def write_warc(
             .repartitionById(max(len(ends), 1), "shard")
             .sortWithinPartitions("page_id", "content", F.col("original").asc_nulls_last(), "url")
         )
-        write = partial(_write_shard, folder=folder, date=f"{date:%Y-%m-%dT%H:%M:%SZ}", file_bytes=file_bytes, level=level)
+        captured = f"{date:%Y-%m-%dT%H:%M:%SZ}"
+        write = partial(_write_shard, folder=folder, date=captured, file_bytes=file_bytes, level=level)
         rows.mapInArrow(write, from_arrow_schema(MANIFEST)).write.mode("append").json(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -127,7 +128,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     sized = records.withColumn("payload_bytes", F.expr("bigint(length(payload))")).drop("payload")
     linked = store(sized, "records").selectExpr("*", "coalesce(refers_to_record, record_id, '') AS origin")
-    of_response = {f"origin_{name}": ("max", f"if(record_id = origin, {name}, NULL)") for name in ("page_id", "payload_bytes")}
+    of_response = {
+        f"origin_{name}": ("max", f"if(record_id = origin, {name}, NULL)") for name in ("page_id", "payload_bytes")
+    }
     resolved = with_group_totals(linked, ["origin"], "record_id", **of_response).withColumns(
         {
             "payload_bytes": F.expr("coalesce(payload_bytes, origin_payload_bytes)"),
@@ -207,7 +210,9 @@ def _write_shard(
             while page is not None and (not entry["records"] or entry["bytes"] + len(member) <= file_bytes):
                 file.write(member)
                 checksum.update(member)
-                entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(member), last_page_id=page["page_id"])
+                entry["records"] += 1
+                entry["bytes"] += len(member)
+                entry["last_page_id"] = page["page_id"]
                 page, member = next(members, (None, b""))
         system.move(temporary, f"{root}/{name}")
         yield pa.RecordBatch.from_pylist([{**entry, "sha256": checksum.hexdigest()}], MANIFEST)
