@@ -1,113 +1,132 @@
 """Links among the nodes of long posting lists, without listing their pairs.
 
-Nodes that share long lists are gathered in families, and families are cut into blocks of bounded
-size. A task compares one block, or two, and returns only enough links to connect what is connected.
+Nodes that share long lists come in families, and families are cut into blocks of bounded size.
+A task compares one block, or two, and returns only enough links to connect what is connected.
 
 1. Every block is compared within itself and with a few pivots that all blocks of its family get.
    A group of near copies of any size comes out under one label, at a cost linear in its size.
 2. Lists that still hold different labels in different blocks are settled by comparing the blocks
-   of their families with each other. The nodes of a large label form a family of their own, whose
-   blocks need no comparison among themselves, so only stragglers meet everyone.
+   of their families with each other. The nodes of a prevailing label now form a family of their
+   own, whose blocks need no comparison among themselves, so only stragglers meet everyone.
+
+How nodes are assigned to families decides only the cost. Any two that share a list get to meet.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.llm import blocks
 from dailylake.llm.shingles import NearCopyRule
-from dailylake.operators.skew import lookup, with_group_totals
+from dailylake.operators.skew import lookup
 from dailylake.runtime import full_width, store
 
 _PIVOTS = 8
 
+_HOME_BLOCK = "pmod(xxhash64(node, 1), blocks)"
+
 
 def crowd_links(postings: DataFrame, sets: DataFrame, rule: NearCopyRule, block_shingles: int) -> DataFrame:
-    """Edges `(a, b)` that connect any two nodes which `rule` links and which share an `entry` of `postings`."""
+    """Edges `(a, b)` that connect any two nodes which `rule` links and which share an `entry` of `postings`.
+
+    `sets` has the full sketch and the `family`, which is not negative, of each of these nodes.
+    """
     if postings.isEmpty():
         return postings.selectExpr("node AS a", "node AS b")
-    led = with_group_totals(postings, ["entry"], "node", leader=("min", "node"))
-    weights = sets.selectExpr("node", f"n_shingles + {rule.coordinates} AS weight")
-    members = led.groupBy("node").agg(F.expr("min(leader) AS family")).join(weights, "node")
-    members = store(_in_blocks(members, block_shingles), "members")
-    links = store(_compare(_with_pivots(members), sets, rule), "links")
-
-    labels = links.groupBy(F.expr("a AS node")).agg(F.expr("min(b) AS label"))
-    members = members.join(labels, "node", "left").withColumn("label", F.expr("coalesce(label, node)"))
-    members = store(with_group_totals(members, ["label"], "node", label_weight=("sum", "weight")), "members")
-    spans = {f"{end}_{name}": (end, name) for name in ("label", "family", "block") for end in ("min", "max")}
-    lists = with_group_totals(postings.join(members, "node"), ["entry"], "node", **spans)
-    # Node numbers are not negative, so negative families can stand for those of a single label.
-    family = f"if(label_weight > {block_shingles}, -1 - label, family) AS family"
-    unsettled = lists.where("min_label < max_label AND (min_family < max_family OR min_block < max_block)")
-    unsettled = store(unsettled.selectExpr("entry", "node", "label", "weight", family), "unsettled")
-    if unsettled.isEmpty():
+    block_count = F.expr(f"ceil(sum(n_shingles + {rule.coordinates}) / {block_shingles}) AS blocks")
+    labelled = store(_within_blocks(sets.where("family IS NOT NULL"), rule, block_count), "labelled")
+    links, members = labelled.selectExpr("node AS a", "label AS b"), labelled.where("at_home")
+    meetings = store(_unsettled_families(postings.join(members, "node")), "meetings")
+    if meetings.isEmpty():
         return links
-    return links.union(_compare(_across_blocks(unsettled, block_shingles), sets, rule))
-
-
-def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each member the number of `blocks` in its family and its own `block`."""
-    weighed = with_group_totals(members, ["family"], "node", blocks=("sum", "weight"))
-    counted = weighed.withColumn("blocks", F.expr(f"ceil(blocks / {block_shingles})"))
-    return counted.withColumn("block", F.expr("pmod(xxhash64(node, 1), blocks)"))
-
-
-def _with_pivots(members: DataFrame) -> DataFrame:
-    pivots = members.groupBy("family", "blocks", F.expr(f"pmod(xxhash64(node, 2), {_PIVOTS})"))
-    pivots = pivots.agg(F.expr("min(node) AS node"), F.expr("min_by(block, node) AS home"))
-    guests = pivots.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").where("block <> home")
-    seats = members.select("node", "family", "block").union(guests.select("node", "family", "block"))
-    return seats.selectExpr("array(family, block) AS tile", "node", "node AS label", "0 AS side")
-
-
-def _across_blocks(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat each node once with every block of the families that share a list with its own."""
-    members = store(_in_blocks(unsettled.drop("entry").distinct(), block_shingles), "members")
-    sizes = members.select("family", "blocks").distinct()
-    present = unsettled.select("entry", "family").distinct().join(sizes, "family")
-    meetings = (
-        present.join(present.selectExpr("entry", "family AS other", "blocks AS other_blocks"), "entry")
-        .where("family <> other OR family >= 0")
-        .drop("entry")
-        .distinct()
-        .selectExpr("family", "other", "other_blocks", "explode(sequence(0, blocks - 1)) AS block")
+    return links.union(store(_across_blocks(members, meetings, sets.drop("family"), rule, block_count), "links"))
+
+
+def _within_blocks(members: DataFrame, rule: NearCopyRule, block_count: Column) -> DataFrame:
+    """Each node's `label` in every `tile` that it sat in, and its `family` from now on."""
+
+    def label(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        labels = _least_connected(tile, tile["node"].to_numpy(), np.zeros(len(tile)), rule)
+        _, same, counts = np.unique(labels, return_inverse=True, return_counts=True)
+        # A negative family stands for the nodes of a single label.
+        families = np.where(4 * counts[same] > max(len(tile), 4 * _PIVOTS), -1 - labels, tile["family"].to_numpy())
+        kept = tile.select(["node", "n_shingles", "tile", "at_home"])
+        return kept.append_column("label", pa.array(labels)).append_column("family", pa.array(families))
+
+    pivots = ", ".join(f"min(if(pmod(xxhash64(node, 2), {_PIVOTS}) = {n}, node, NULL))" for n in range(_PIVOTS))
+    families = members.groupBy("family").agg(block_count, F.expr(f"array({pivots}) AS pivots"))
+    visited = f"if(array_contains(pivots, node), sequence(0, blocks - 1), array({_HOME_BLOCK}))"
+    seats = (
+        lookup(members, families, ["family"])
+        .selectExpr("*", f"explode({visited}) AS block")
+        .selectExpr(*members.columns, "concat(family, '/', block) AS tile", f"block = {_HOME_BLOCK} AS at_home")
     )
-    seats = members.join(meetings, ["family", "block"]).selectExpr(
-        "node",
-        "label",
-        "array(family, block) AS own",
-        "explode(transform(sequence(0, other_blocks - 1), n -> array(other, n))) AS met",
+    return _by_tile(seats, label, "node long, n_shingles long, tile string, at_home boolean, label long, family long")
+
+
+def _unsettled_families(postings: DataFrame) -> DataFrame:
+    """Each `family` with every `other` one, itself included, that it shares an unsettled list with."""
+    ends = [(end, name) for name in ("label", "tile") for end in ("min", "max")]
+    present = (
+        postings.groupBy("entry", "family")
+        .agg(*(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends))
+        .withColumns({f"{end}_{name}": F.expr(f"{end}({end}_{name}) OVER (PARTITION BY entry)") for end, name in ends})
+        .where("min_label < max_label AND min_tile < max_tile")
     )
-    side = "CASE WHEN own < met THEN -1 WHEN own > met THEN 1 ELSE 0 END AS side"
-    return seats.selectExpr("concat(least(own, met), greatest(own, met)) AS tile", "node", "label", side)
+    together = present.select("entry", "family").join(present.selectExpr("entry", "family AS other"), "entry")
+    return together.where("family <> other OR family >= 0").drop("entry").distinct()
+
 
+def _across_blocks(
+    members: DataFrame, meetings: DataFrame, sets: DataFrame, rule: NearCopyRule, block_count: Column
+) -> DataFrame:
+    """Seat each node once with every block of the families that its own meets, and link the labels that connect."""
 
-def _compare(seats: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataFrame:
     def connect(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile.sort_by("node"), rule)
+        given = tile["label"].to_numpy()
+        labels, first = np.unique(given, return_index=True)
+        least = _least_connected(tile, given, tile["side"].to_numpy(), rule)[first]
+        return pa.table({"a": labels[labels != least], "b": least[labels != least]})
+
+    sizes = store(members.groupBy("family").agg(block_count), "families")
+    invitations = lookup(lookup(meetings, sizes, ["family"]), sizes.toDF("other", "other_blocks"), ["other"])
+    invitations = invitations.selectExpr("family", "other", "other_blocks", "explode(sequence(0, blocks - 1)) AS block")
+    seats = (
+        lookup(members, sizes, ["family"])
+        .withColumn("block", F.expr(_HOME_BLOCK))
+        .join(invitations, ["family", "block"])
+        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
+        .selectExpr("node", "label", "concat(family, '/', block) AS own", "concat(other, '/', other_block) AS met")
+        .withColumn("side", F.expr("int(own > met) - int(own < met)"))
+        .selectExpr("node", "label", "side", "concat(least(own, met), ' ', greatest(own, met)) AS tile")
+    )
+    return _by_tile(lookup(seats, sets, ["node"]), connect, "a long, b long")
+
 
-    tiles = lookup(seats, sets, ["node"]).repartition(full_width(seats.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(connect, "a long, b long")
+def _by_tile(seats: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Tiles cost more than their bytes suggest, so they are spread over all tasks."""
+    return seats.repartition(full_width(seats.sparkSession), "tile").groupBy("tile").applyInArrow(compare, schema)
 
 
-def _spanning_links(tile: pa.Table, rule: NearCopyRule) -> pa.Table:
-    """Lead each label of a tile to the least label that its nodes are connected with.
+def _least_connected(tile: pa.Table, labels: np.ndarray, sides: np.ndarray, rule: NearCopyRule) -> np.ndarray:
+    """For each node of a tile, the least of the `labels` that it is connected with.
 
-    In a tile of two blocks only nodes of opposite `side` are compared. Pairs that are connected
-    already are skipped, and so are those whose sizes or signatures rule a link out.
+    In a tile of two blocks, `sides` are 1 and -1 and only opposite nodes are compared. Pairs that
+    are connected already are skipped, and so are those whose sizes or signatures rule a link out.
     """
-    sides, sizes = tile["side"].to_numpy(), tile["n_shingles"].to_numpy()
-    names, given = np.unique(tile["label"].to_numpy(), return_inverse=True)
+    labels, sizes = labels.copy(), tile["n_shingles"].to_numpy()
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     coded = tile["shingles"].combine_chunks().flatten().dictionary_encode()
     shingles, offsets = coded.indices.to_numpy(), blocks.offsets_of(sizes)
-    labels, is_own = given.copy(), np.zeros(len(coded.dictionary), bool)
+    is_own = np.zeros(len(coded.dictionary), bool)
     for node in range(len(tile) - 1):
         later = slice(node + 1, None)
-        fits = rule.is_reached(np.minimum(sizes[later], sizes[node]), sizes[later] + sizes[node])
-        others = node + 1 + np.flatnonzero(fits & (labels[later] != labels[node]) & (sides[later] == -sides[node]))
+        others = node + 1 + np.flatnonzero((labels[later] != labels[node]) & (sides[later] == -sides[node]))
+        others = others[rule.is_reached(np.minimum(sizes[others], sizes[node]), sizes[others] + sizes[node])]
         others = others[np.count_nonzero(signatures[others] == signatures[node], axis=1) >= rule.matches]
         if not len(others):
             continue
@@ -118,6 +137,4 @@ def _spanning_links(tile: pa.Table, rule: NearCopyRule) -> pa.Table:
         shared = np.add.reduceat(hits, blocks.offsets_of(sizes[others])[:-1], dtype=np.int64)
         joined = np.append(labels[others[rule.is_reached(shared, sizes[others] + sizes[node])]], labels[node])
         labels[np.isin(labels, joined)] = joined.min()
-    roots = np.empty(len(names), np.int64)
-    roots[given] = names[labels]
-    return pa.table({"a": names[roots != names], "b": roots[roots != names]})
+    return labels

@@ -48,13 +48,15 @@ def near_duplicates(
 
     signatures = sketches.selectExpr("serial AS node", "signature").join(nodes.select("node"), "node")
     prefixes = store(_prefixes(signatures, rule, short_list), "prefixes")
-    crowded = prefixes.where(f"length > {short_list} AND rank >= {rule.matches}").select("node", "entry")
+    crowded = prefixes.where(f"length > {short_list} AND rank >= {rule.matches}")
     pairs = store(_colliding_pairs(prefixes.where(f"length <= {short_list}"), rule), "pairs")
-    compared = pairs.selectExpr("explode(array(a, b)) AS node").union(crowded.select("node"))
-    sets = store(_full_sets(docs, store(nodes.join(compared, "node", "left_semi"), "compared"), rule), "sets")
-    links = _confirmed(pairs, sets, rule).union(crowd_links(crowded, sets, rule, block_shingles))
+    compared = crowded.select("node", "family").union(pairs.selectExpr("explode(array(a, b))", "NULL"))
+    compared = nodes.join(compared.groupBy("node").agg(F.expr("max(family) AS family")), "node")
+    sets = store(_full_sets(docs, store(compared, "compared"), rule), "sets")
+    links = crowd_links(crowded.select("node", "entry"), sets, rule, block_shingles)
+    components = connected_components(links.union(_confirmed(pairs, sets, rule)))
 
-    labelled = lookup(rows, connected_components(links), ["node"], "left")
+    labelled = lookup(rows, components, ["node"], "left")
     labelled = labelled.selectExpr("serial", "doc_id", "n_shingles", "coalesce(component, node) AS component")
     led = with_group_totals(store(labelled, "labelled"), ["component"], "serial", component_id=("min", "doc_id"))
     return led.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
@@ -66,19 +68,22 @@ def drop_near_duplicates(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), *
 
 
 def _prefixes(signatures: DataFrame, rule: NearCopyRule, short_list: int) -> DataFrame:
-    """The postings that are not skipped, with their list's `length`, its `rank` from the node's longest,
-    and the node's number of `long_lists`. Lists of one node hold no partner and are left out.
+    """The postings that are not skipped, with their list's `length` and its `rank` from the node's longest.
+
+    Lists of one node hold no partner and are left out. Each node's `long_lists` are counted, and
+    the node that leads most of them names its `family`, which near copies therefore share.
     """
     postings = signatures.selectExpr("node", "explode(signature) AS entry")
-    lengths = postings.groupBy("entry").agg(F.expr("count(*) AS length")).where("length > 1")
+    lengths = postings.groupBy("entry").agg(F.expr("count(*) AS length"), F.expr("min(node) AS leader"))
     by_length = "PARTITION BY node ORDER BY length DESC, entry"
     whole = f"{by_length} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    ranked = lookup(postings, lengths, ["entry"]).selectExpr(
+    ranked = lookup(postings, lengths.where("length > 1"), ["entry"]).selectExpr(
         "*",
         f"row_number() OVER ({by_length}) AS rank",
         f"count_if(length > {short_list}) OVER ({whole}) AS long_lists",
+        f"mode(if(length > {short_list}, leader, NULL), true) OVER ({whole}) AS family",
     )
-    return ranked.where(f"rank >= {rule.matches - _EXTRA_LISTS}")
+    return ranked.where(f"rank >= {rule.matches - _EXTRA_LISTS}").drop("leader")
 
 
 def _colliding_pairs(postings: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -93,11 +98,13 @@ def _colliding_pairs(postings: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, rule: NearCopyRule) -> DataFrame:
     """Shingle the texts of `nodes` once more, which is cheaper than storing the sets of all documents."""
-    wanted = broadcast_if_small(nodes.selectExpr("doc_id AS wanted", "digest", "node"), nodes.count())
+    wanted = broadcast_if_small(
+        nodes.selectExpr("doc_id AS wanted", "digest AS expected", "node", "family"), nodes.count()
+    )
     sketch = blocks.per_text(docs.sparkSession, partial(rule.sketch, with_shingles=True), FULL_SKETCH)
     texts = docs.select("doc_id", "text").join(wanted, F.expr("doc_id <=> wanted"))
-    sets = texts.select("node", F.expr("digest AS expected"), F.inline_outer(F.array(sketch)))
-    return sets.where("digest = expected").select("node", "n_shingles", "signature", "shingles").dropDuplicates(["node"])
+    sets = texts.select("node", "family", "expected", F.inline_outer(F.array(sketch)))
+    return sets.where("digest = expected").drop("digest", "expected").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate
 from math import comb
 
@@ -65,7 +66,7 @@ class NearCopyRule:
         if not (self.words > 0 and 0 < self.similarity <= 1 and 0 < self.coordinates <= 256 and self.matches > 0):
             raise ValueError("need words, a similarity in (0, 1] and enough coordinates for it, 256 at most")
 
-    @property
+    @cached_property
     def matches(self) -> int:
         total, p = self.coordinates, self.similarity
         chances = accumulate(comb(total, n) * p**n * (1 - p) ** (total - n) for n in range(total))
@@ -73,8 +74,11 @@ class NearCopyRule:
 
     def is_reached(self, shared, sizes):
         """Whether two sets with `shared` members and `sizes` in sum are linked; for arrays and columns alike."""
-        ratio = Fraction(self.similarity).limit_denominator(1_000_000)
-        return shared * ratio.denominator >= (sizes - shared) * ratio.numerator
+        return shared * self._ratio.denominator >= (sizes - shared) * self._ratio.numerator
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(1_000_000)
 
     def sketch(self, texts: pa.Array, with_shingles: bool = False) -> pa.Array:
         """Each text as a `SKETCH` or `FULL_SKETCH`. A text without shingles has an empty signature."""
