@@ -28,6 +28,9 @@ _PUNCTUATION = {_STOP: ".。।", _PAUSE: ",;:'\"()-‘’“”«»–—，、
 
 _SHORT_WORD = 3
 
+# Inherited labels make a line's neighbours look as telling as the line, so their weights cost more.
+_NEIGHBOUR_PENALTY = 30
+
 
 @dataclass(frozen=True)
 class Lines:
@@ -107,16 +110,17 @@ def fit_quality(
     centre, spread = lines.features.mean(axis=0, dtype=float), lines.features.std(axis=0, dtype=float) + 0.05
     features, opens = _standardized(lines.features, centre, spread), lines.opening(every=2)
     agreements = np.sum((good[1:] == good[:-1]) & ~opens[1:])
+    penalties = penalty * np.append(np.tile([1, _NEIGHBOUR_PENALTY, _NEIGHBOUR_PENALTY], width + 1), 1)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         evidence, coupling = _evidence(features @ parameters[:-1].reshape(-1, 3), opens), parameters[-1]
         marginals, expected_agreements, log_partition = forward_backward(evidence, opens, coupling)
         errors = marginals - good
         by_role = np.column_stack([errors, np.roll(errors * ~opens, -1), np.roll(errors, 1) * ~opens])
-        gradient = np.append(features.T @ by_role, expected_agreements - agreements) + penalty * parameters
-        return log_partition - evidence @ good - coupling * agreements + penalty * parameters @ parameters / 2, gradient
+        gradient = np.append(features.T @ by_role, expected_agreements - agreements) + penalties * parameters
+        return log_partition - evidence @ good - coupling * agreements + penalties @ parameters**2 / 2, gradient
 
-    fitted = minimize(loss, np.zeros(3 * (width + 1) + 1))
+    fitted = minimize(loss, np.zeros(len(penalties)))
     return QualityModel(centre, spread, fitted[:-1].reshape(-1, 3), float(fitted[-1]))
 
 
