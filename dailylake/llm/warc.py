@@ -59,8 +59,9 @@ RECORDS = pa.schema(
     }
 )
 
-# Shards grow beyond their usual size rather than pass this number, which bounds the list of their ends.
-MAX_SHARDS = 50_000
+# Unless told otherwise, n shards hold n times this many bytes each, so their number and their size
+# both grow with the root of the input: 300 MB make 34 shards, and 100 TB make 20,000 of 5 GB.
+_SHARD_UNIT = MEGABYTE // 4
 
 _NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:dailylake:warc")
 
@@ -71,7 +72,7 @@ def write_warc(
     date: datetime = datetime(1970, 1, 1),
     revisit_from: int = 1000,
     file_bytes: int = 1000 * MEGABYTE,
-    shard_bytes: int = 8 * MEGABYTE,
+    shard_bytes: int | None = None,
     level: int = 4,
 ) -> DataFrame:
     """Archive `pages` (`page_id`, `url`, `html`), captured at `date` (UTC), and return the manifest.
@@ -140,13 +141,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return resolved.select(*sized.columns, "refers_to")
 
 
-def _shard_ends(index: DataFrame, shard_bytes: int) -> list[int]:
+def _shard_ends(index: DataFrame, shard_bytes: int | None) -> list[int]:
     """The last id of each shard. They follow from exact running sizes, so no sampling can move them."""
     header_bytes = 512
     sizes = index.dropna(subset="page_id").groupBy("page_id").agg(F.expr(f"sum(size + {header_bytes}) AS size"))
     slices = tasks_for(index.sparkSession, index.count())
     placed = running_total(sizes.selectExpr("*", "0 AS archive"), ["archive"], "page_id", "size", slices=slices)
-    shards = placed.groupBy(F.expr(f"(running - size) DIV greatest({shard_bytes}, total DIV {MAX_SHARDS} + 1)"))
+    shard_size = shard_bytes or f"ceil(sqrt(total * {_SHARD_UNIT}D))"
+    shards = placed.groupBy(F.expr(f"(running - size) DIV {shard_size}"))
     return sorted(row.last for row in shards.agg(F.expr("max(page_id) AS last")).collect())
 
 
