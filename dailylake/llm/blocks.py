@@ -44,6 +44,7 @@ def per_text(
         for texts in batches:
             for block in blocks(texts, block_bytes):
                 yield compute(block)
+        pa.default_memory_pool().release_unused()
 
     return in_blocks(F.expr(WHOLE_TEXT))
 

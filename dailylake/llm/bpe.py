@@ -25,6 +25,8 @@ from dailylake.llm import blocks
 # The words within which tokens merge: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 4 * blocks.MEGABYTE
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -67,7 +69,7 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._merged[found], _NO_MERGE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * blocks.MEGABYTE) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add `token_ids`, the ids of each whole `text`; none for a null or empty one.
 
     The strings of special tokens are ordinary text. Of pairs with equal rank the leftmost merges
@@ -89,6 +91,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary, block_bytes)
+        return pa.StructArray.from_arrays([ids, _decode_lists(ids, vocabulary.tokens)], ["token_ids", "decoded"])
+
+    both = blocks.per_text(docs.sparkSession, round_trip, "struct<token_ids: array<int>, decoded: binary>", block_bytes)
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, block_bytes: int) -> pa.ListArray:
     """The ids of each text. Texts longer than a block are replayed in parts."""
     parts, offsets = blocks.safe_spans(texts, block_bytes // 8)

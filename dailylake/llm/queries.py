@@ -39,9 +39,7 @@ def cycling_weights(sizes: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the token count and digests of ids and bytes."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).selectExpr(
+    return bpe.encode_and_decode(read(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",
