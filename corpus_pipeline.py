@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row as `doc_id`, `source`, `n_tokens` and `token_ids`; `round_trip` says that these decode to its text."""
-    vocabulary = read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    """Give every row as `doc_id`, `source` and its tokens; `round_trip` says that these decode to its text."""
+    return bpe.encode_and_decode(docs, read_vocabulary()).selectExpr(
         "doc_id",
         "source",
         "bigint(size(token_ids)) AS n_tokens",
