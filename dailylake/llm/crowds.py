@@ -37,7 +37,8 @@ def crowd_links(postings: DataFrame, sets: DataFrame, rule: NearCopyRule, block_
     if postings.isEmpty():
         return postings.selectExpr("node AS a", "node AS b")
     block_count = F.expr(f"ceil(sum(n_shingles + {rule.coordinates}) / {block_shingles}) AS blocks")
-    labelled = store(_within_blocks(sets.where("family IS NOT NULL"), rule, block_count), "labelled")
+    sets = sets.where("family IS NOT NULL")
+    labelled = store(_within_blocks(sets, rule, block_count), "labelled")
     links, members = labelled.selectExpr("node AS a", "label AS b"), labelled.where("at_home")
     meetings = store(_unsettled_families(postings.join(members, "node")), "meetings")
     if meetings.isEmpty():
