@@ -48,9 +48,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS serial")
     )
-    sizes, first_serials = [0] * count, [0] * count
-    for index, size, first in slices.groupBy("slice").agg(F.count("*"), F.min("serial")).collect():
-        sizes[index], first_serials[index] = size, first
+    found = {row[0]: row[1:] for row in slices.groupBy("slice").agg(F.count("*"), F.min("serial")).collect()}
+    sizes, first_serials = zip(*(found.get(index, (0, 0)) for index in range(max(found, default=0) + 1)))
     shifts = [start - first for start, first in zip(accumulate(sizes, initial=1), first_serials)]
     return slices.selectExpr(
         *map(identifier, rows.columns),
