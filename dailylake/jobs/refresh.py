@@ -5,8 +5,10 @@ A run that stops anywhere is therefore finished by running it again.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +108,7 @@ def refresh_window(
     tables = zone.read_all(report.inputs, run_log.mark(report.name), run_date)
     if missing := _without_rows(zone, tables):
         return _waiting(report, missing)
-    with releasing_intermediates(zone.spark):
-        rows, unreadable = _summarize(report, tables)
-        published(zone.spark, report, folder).write_days(rows)
+    unreadable = _publish(report, tables, published(zone.spark, report, folder).write_days)
     run_log.record(report.name, run_date, windowed=True)
     return Run(unreadable_pairs=unreadable)
 
@@ -119,10 +119,7 @@ def republish(report: DailyReport, tables: Tables, folder: str, days: DataFrame
     if days is not None and exists(spark, folder):
         orders = orders_on(tables["orders"], days)
         tables = {**tables, "orders": orders, report.partner: near_keys_of(tables[report.partner], orders, report.link)}
-    with releasing_intermediates(spark):
-        rows, unreadable = _summarize(report, tables)
-        published(spark, report, folder).rewrite(rows, days)
-    return unreadable
+    return _publish(report, tables, partial(published(spark, report, folder).rewrite, days=days))
 
 
 def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
@@ -134,15 +131,17 @@ def orders_on(orders: DataFrame, days: DataFrame) -> DataFrame:
     return lookup(orders, days.toDF(*CREATED_DAY), list(CREATED_DAY), "semi")
 
 
-def _summarize(report: DailyReport, tables: Tables) -> tuple[DataFrame, int]:
-    """The report's rows and its number of undated pairs, from one pass over the inputs."""
-    is_reported = " AND ".join(f"{key} IS NOT NULL" for key in report.keys)
-    observed = report.observations(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
-    summary = materialize(report.summarize(observed, may_be_null=report.keys, counts=PAIR_COUNT))
-    unreadable = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)").first()[0]
+def _publish(report: DailyReport, tables: Tables, write: Callable[[DataFrame], None]) -> int:
+    """Hand the report's rows to `write` and return its number of undated pairs, from one pass over the inputs."""
+    spark, is_reported = tables["orders"].sparkSession, " AND ".join(f"{key} IS NOT NULL" for key in report.keys)
+    with releasing_intermediates(spark):
+        observed = report.observations(tables).withColumn("value", F.expr(f"if({is_reported}, value, NULL)"))
+        summary = materialize(report.summarize(observed, may_be_null=report.keys, counts=PAIR_COUNT))
+        undated = summary.where("date IS NULL").selectExpr("coalesce(sum(pair_count), 0)")
+        (unreadable,), _ = concurrently(spark, [undated.first, partial(write, summary.dropna(subset=report.keys))])
     if unreadable:
         log.warning("%s: %d pairs have no readable creation time", report.name, unreadable)
-    return summary.dropna(subset=report.keys), unreadable
+    return unreadable
 
 
 def _without_rows(zone: LandingZone, tables: Tables) -> tuple[str, ...]:

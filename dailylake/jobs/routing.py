@@ -39,16 +39,38 @@ def land_tables(staged: DataFrame, landed: DataFrame, zone: LandingZone) -> None
     catalog = ColumnCatalog(zone)
     headers = landed.selectExpr("table_name", "ingest_date", "explode(header) AS name")
     sent = headers.groupBy("table_name").agg(F.collect_set("ingest_date"), F.collect_set("name"))
-    before, inferred, tables = concurrently(
-        zone.spark, [catalog.load, partial(_inferred, staged, landed, zone), sent.collect]
-    )
-    writes, extended, retyped, alike = [], [], [], defaultdict(list)
-    for table, days, names in tables:
+    before, tables = concurrently(zone.spark, [catalog.load, sent.collect])
+    days = {table: days for table, days, _ in tables}
+
+    def so_far(table: str) -> TableColumns:
+        return before.get(table, TableColumns(table, {}))
+
+    def declared() -> None:
+        added = {table: set(names) - set(DECLARED[table]) for table, _, names in tables if table in DECLARED}
+        wanted = [so_far(table).widened(dict.fromkeys(names, TEXT_EVIDENCE)) for table, names in added.items()]
+        _write_tables(wanted, before, days, staged, landed, zone)
+
+    def undeclared() -> None:
+        if others := sorted(days.keys() - DECLARED.keys()):
+            inferred = _inferred(staged, landed, zone)
+            wanted = [so_far(table).judged_anew(inferred[table]) for table in others]
+            _write_tables(wanted, before, days, staged, landed, zone)
+
+    concurrently(zone.spark, [declared, undeclared])
+
+
+def _write_tables(
+    wanted: list[TableColumns],
+    before: dict[str, TableColumns],
+    days_by_table: dict[str, list[date]],
+    staged: DataFrame,
+    landed: DataFrame,
+    zone: LandingZone,
+) -> None:
+    catalog, writes, extended, retyped, alike = ColumnCatalog(zone), [], [], [], defaultdict(list)
+    for columns in wanted:
+        table, days = columns.table, days_by_table[columns.table]
         earlier = before.get(table, TableColumns(table, {}))
-        if table in DECLARED:
-            columns = earlier.widened(dict.fromkeys(set(names) - set(DECLARED[table]), TEXT_EVIDENCE))
-        else:
-            columns = earlier.judged_anew(inferred[table])
         if columns.retypes(earlier):
             writes.append(partial(_rebuild_table, staged, landed, earlier, columns, zone))
             retyped.append(columns)

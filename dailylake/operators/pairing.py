@@ -107,7 +107,7 @@ def _by_weight(left: Side, right: Side, key: str, also_on: Sequence[str], profil
         values = histogram(observations(side.rows, keys, side.measures, side.weight, first_measure), keys)
         partners = other.rows.groupBy(*on, *other.groups).agg(F.expr(f"sum({other.weight}) AS partners"))
         salted = with_salt(values, key, profile, split=heavy), with_salt(partners, key, profile, copy=heavy)
-        return join_on_salt(*salted, on, multiplies=True).selectExpr(
+        return join_on_salt(*salted, on, profile, multiplies=True).selectExpr(
             *map(identifier, [*also_on, *left.groups, *right.groups]), "measure", "value", "weight * partners AS weight"
         )
 

@@ -131,13 +131,18 @@ def salted_join(
     profile = profile or profile_join(left, right, key)
     if not profile.heavy:
         return left.join(right, [key, *also_on])
-    return join_on_salt(*salt_both(left, right, key, profile), [key, *also_on], profile.multiplies)
+    return join_on_salt(*salt_both(left, right, key, profile), [key, *also_on], profile, profile.multiplies)
 
 
-def join_on_salt(left: DataFrame, right: DataFrame, keys: Sequence[str], multiplies: bool) -> DataFrame:
-    """Join salted sides. Spark sizes tasks by their input, so a join that `multiplies` is kept wide."""
+def join_on_salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], profile: JoinProfile, multiplies: bool
+) -> DataFrame:
+    """Join salted sides. Spark sizes tasks by their input, so a join that `multiplies` is kept wide.
+
+    That would keep adaptive execution from splitting, which it must if there were too many keys to salt.
+    """
     on = [*keys, "salt"]
-    if multiplies:
+    if multiplies and len(profile.heavy) < MAX_HEAVY_KEYS:
         left, right = (side.repartition(full_width(side.sparkSession), *on) for side in (left, right))
     return left.join(right.hint("merge"), on).drop("salt")
 

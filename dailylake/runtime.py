@@ -121,13 +121,14 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator, whose first argument is a DataFrame, leave only its result in the shared folder."""
+    """Make an operator on DataFrames leave only its result in the shared folder."""
 
     @wraps(operator)
-    def tidied(rows: DataFrame, *arguments, **options) -> DataFrame:
+    def tidied(*arguments, **options) -> DataFrame:
+        rows = next(value for value in (*arguments, *options.values()) if isinstance(value, DataFrame))
         outer = copy_context()
         with releasing_intermediates(rows.sparkSession):
-            return outer.run(store, operator(rows, *arguments, **options), operator.__name__.strip("_"))
+            return outer.run(store, operator(*arguments, **options), operator.__name__.strip("_"))
 
     return tidied
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain, count
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _ENTRIES = struct_of(
 # What the values of one file show of a column's type. Migrated rows have no `file_id`.
 EVIDENCE = struct_of({"file_id": "bigint", "table_name": "string", "column_name": "string", "evidence": "int"})
 
+# Appends to one folder share its staging place, so they must take turns.
+_saving = Lock()
+
 
 @dataclass(frozen=True)
 class AddedColumn:
@@ -120,7 +124,8 @@ class ColumnCatalog:
         ]
         if entries:
             rows = small_table(self.zone.spark, _ENTRIES[:-1], entries).withColumn("saved_at", F.now())
-            appending(rows).save(self.zone.path("columns"))
+            with _saving:
+                appending(rows).save(self.zone.path("columns"))
 
     def evidence(self) -> DataFrame:
         return read_table(self.zone.spark, self.zone.path("evidence"), EVIDENCE)

@@ -1,7 +1,7 @@
 """Read CSV files of any size, in any encoding, as *parts*: runs of whole records in their original bytes.
 
 No task reads a whole file. A quoted field may hold line breaks, so a range of lines does not show
-where its records begin. Each range is therefore surveyed twice over: as if it began between two
+where its records begin. Each range is therefore scanned twice over: as if it began between two
 records and as if it began inside quotes. Chaining these small summaries tells which is true (Ge et
 al., "Speculative distributed CSV data parsing for big data analytics", SIGMOD 2019).
 
@@ -40,7 +40,7 @@ _PARTS = pa.schema(
 
 # `ends_open` holds if the range begins between records. If it begins inside quotes and `closes`
 # them, `resumed_ends_open` holds instead, and its first whole record begins at `resumed_at`.
-_SURVEYS = pa.schema(
+_SCANS = pa.schema(
     {
         "file_id": pa.int64(),
         "folder": pa.string(),
@@ -81,8 +81,8 @@ def read_parts(listed: DataFrame) -> DataFrame:
     if any_large:
         large = listed.where("size_bytes > part_bytes")
         ranges = large.selectExpr("*", "explode(sequence(0, size_bytes - 1, part_bytes)) AS start")
-        surveys = ranges.repartition(tasks).mapInArrow(_survey, from_arrow_schema(_SURVEYS))
-        planned = materialize(surveys.groupBy("file_id").applyInArrow(_plan, from_arrow_schema(_PARTS)))
+        scans = ranges.repartition(tasks).mapInArrow(_scan, from_arrow_schema(_SCANS))
+        planned = materialize(scans.groupBy("file_id").applyInArrow(_plan, from_arrow_schema(_PARTS)))
         parts = parts.unionByName(large.join(planned, "file_id"))
     schema = parts.withColumn("file_bytes", F.lit(None).cast("binary")).schema
     return parts.repartition(tasks).mapInArrow(_load, schema).drop("start", "end")
@@ -132,12 +132,12 @@ def _open(row: dict) -> pa.NativeFile:
     return system.open_input_file(f"{folder}/{row['file_path']}")
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(_survey_range, batch.to_pylist())), _SURVEYS)
+        yield pa.RecordBatch.from_pylist(list(map(_scan_range, batch.to_pylist())), _SCANS)
 
 
-def _survey_range(row: dict) -> dict:
+def _scan_range(row: dict) -> dict:
     with _open(row) as handle:
         file = _File(handle)
         start, end = (file.line_start(row["start"] + step, row["size_bytes"]) for step in (0, row["part_bytes"]))
@@ -160,20 +160,20 @@ def _survey_range(row: dict) -> dict:
     }
 
 
-def _plan(surveys: pa.Table) -> pa.Table:
-    """The parts of one file, from the surveys of all its ranges."""
-    ranges = surveys.sort_by([("start", "ascending"), ("end", "ascending")]).to_pylist()
-    last_closing = max((survey["start"] for survey in ranges if survey["closes"]), default=-1)
+def _plan(scans: pa.Table) -> pa.Table:
+    """The parts of one file, from the scans of all its ranges."""
+    ranges = scans.sort_by([("start", "ascending"), ("end", "ascending")]).to_pylist()
+    last_closing = max((scan["start"] for scan in ranges if scan["closes"]), default=-1)
     cuts, is_open = {ranges[-1]["end"]}, False
-    for survey in ranges:
+    for scan in ranges:
         # A quote that is never closed is plain text.
-        if is_open and survey["start"] <= last_closing:
-            cut, is_open = survey["resumed_at"], survey["resumed_ends_open"]
+        if is_open and scan["start"] <= last_closing:
+            cut, is_open = scan["resumed_at"], scan["resumed_ends_open"]
         else:
-            cut, is_open = survey["start"], survey["ends_open"]
+            cut, is_open = scan["start"], scan["ends_open"]
         cuts.add(cut)
     spans = list(pairwise(sorted(cuts - {None}))) or [(ranges[0]["start"], ranges[0]["end"])]
-    fits, parts, header = all(survey["fits"] for survey in ranges), [], ""
+    fits, parts, header = all(scan["fits"] for scan in ranges), [], ""
     with _open(ranges[0]) as handle:
         file = _File(handle)
         about_file = {

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from dailylake.runtime import concurrently, materialize, scratch_path, shared_folder
+from dailylake.runtime import concurrently, materialize, scratch_path, shared_folder, store, tidy
 from dailylake.sources.files import staging_folder
 
 
@@ -15,6 +15,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Path(scratch_path(spark, "trial")).parent == folder
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    @tidy
+    def doubled(rows):
+        return store(materialize(rows), "step").selectExpr("2 * id AS id")
+
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.rglob("part-*"))
+    assert sorted(row.id for row in doubled(spark.range(3)).collect()) == [0, 2, 4]
+    assert {path.parent.name.partition("-")[0] for path in set(folder.rglob("part-*")) - before} == {"doubled"}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ import pytest
 
 from dailylake.operators.components import connected_components
 from dailylake.operators.pairing import Side, observe_pairs, sum_pairs
-from dailylake.operators.skew import JoinProfile, lookup, profile_join, salted_join, with_salt
+from dailylake.operators.skew import JoinProfile, lookup, profile_join, salted_join, with_group_totals, with_salt
 from dailylake.operators.statistics import histogram
 from tests.helpers import assert_same_rows, final_plan, frame, rows_of, settings
 
@@ -93,6 +93,22 @@ def test_a_lookup_in_a_grouped_table_can_be_split_at_run_time(spark):
         assert "skew=true" in final_plan(joined.selectExpr("max(payload)", "max(count)"))
 
 
+def test_group_totals_equal_those_of_a_window(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id DIV 2) AS k")
+    expected = rows.selectExpr("k", "id", "max(id) OVER (PARTITION BY k)", "count(*) OVER (PARTITION BY k)")
+    assert_same_rows(with_group_totals(rows, ["k"], "id", last=("max", "id"), size=("sum", "1")), rows_of(expected))
+
+
+def test_null_ids_match_nothing_and_do_not_meet_in_one_task(spark):
+    rows = spark.range(800, numPartitions=16).selectExpr("if(id = 0, id, NULL) AS k")
+    table = spark.range(16).selectExpr("id AS k", "true AS found")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = rows_of(lookup(rows, table, ["k"], "left").selectExpr("found", "spark_partition_id()"))
+    assert Counter(found for found, _ in joined) == {True: 1, None: 799}
+    assert max(Counter(task for _, task in joined).values()) < 400
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 3000)]
