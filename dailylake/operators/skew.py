@@ -174,7 +174,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     of the column `spread_by`, and only one row per part meets in a task. Keys must not be null.
     """
     part = [*map(identifier, keys), "group_part"]
-    parts = 8 * full_width(rows.sparkSession)
+    parts = full_width(rows.sparkSession)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({identifier(spread_by)}), {parts})) AS group_part")
     whole = f"OVER (PARTITION BY {identifiers(keys)})"
     merged = (
