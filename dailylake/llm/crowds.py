@@ -117,17 +117,19 @@ def _least_connected(tile: pa.Table, labels: np.ndarray, sides: np.ndarray, rule
     """For each node of a tile, the least of the `labels` that it is connected with.
 
     In a tile of two blocks, `sides` are 1 and -1 and only opposite nodes are compared. Pairs that
-    are connected already are skipped, and so are those whose sizes or signatures rule a link out.
+    are connected already are skipped, and so are those with too few matching coordinates or too
+    many shingles that no other node of the tile has.
     """
     labels, sizes = labels.copy(), tile["n_shingles"].to_numpy()
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     coded = tile["shingles"].combine_chunks().flatten().dictionary_encode()
     shingles, offsets = coded.indices.to_numpy(), blocks.offsets_of(sizes)
+    shareable = blocks.sums_between(np.bincount(shingles)[shingles] > 1, offsets)
     is_own = np.zeros(len(coded.dictionary), bool)
     for node in range(len(tile) - 1):
         later = slice(node + 1, None)
         others = node + 1 + np.flatnonzero((labels[later] != labels[node]) & (sides[later] == -sides[node]))
-        others = others[rule.is_reached(np.minimum(sizes[others], sizes[node]), sizes[others] + sizes[node])]
+        others = others[rule.is_reached(np.minimum(shareable[others], shareable[node]), sizes[others] + sizes[node])]
         others = others[np.count_nonzero(signatures[others] == signatures[node], axis=1) >= rule.matches]
         if not len(others):
             continue
