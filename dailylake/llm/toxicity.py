@@ -132,6 +132,23 @@ def fit_toxicity(
         # Examples with the same heaviest term and a similar rest share blocks, which keeps the maxima tight.
         lead = "array_max(transform(slice(reverse(entries), 2, size(entries)), e -> struct(e.value, e.term))).term"
         examples = examples.selectExpr("*", f"{lead} AS lead", "try_element_at(entries, -1).value AS rest").toArrow()
+    return _indexed(examples, space, k)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add each whole `text`'s `toxicity_score`, from 0 to 1, and as evidence `toxic_terms` and `neighbours`.
+
+    A text without any term of the model, such as a null or empty one, has no neighbours and gets
+    the rate at which such examples are toxic. Ties between neighbours fall the same way in every
+    run, and equal texts score alike.
+    """
+    verdict = blocks.per_text(docs.sparkSession, model.judge, _VERDICT, _BLOCK_BYTES)
+    added = {"toxicity_score": "score", "toxic_terms": "terms", "neighbours": "neighbours"}
+    return docs.withColumns({name: verdict[field] for name, field in added.items()})
+
+
+def _indexed(examples: pa.Table, space: TermSpace, k: int) -> ToxicityModel:
+    """The calibrated model over the examples' vectors."""
     examples = examples.sort_by([(name, "ascending") for name in ("lead", "rest", "doc_id", "family")])
     entries = examples["entries"].combine_chunks()
     terms, values = (field.to_numpy() for field in entries.flatten().flatten())
@@ -148,36 +165,16 @@ def fit_toxicity(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole `text`'s `toxicity_score`, from 0 to 1, and as evidence `toxic_terms` and `neighbours`.
-
-    A text without any term of the model, such as a null or empty one, has no neighbours and gets
-    the rate at which such examples are toxic. Ties between neighbours fall the same way in every
-    run, and equal texts score alike.
-    """
-    verdict = blocks.per_text(docs.sparkSession, model.judge, _VERDICT, _BLOCK_BYTES)
-    added = {"toxicity_score": "score", "toxic_terms": "terms", "neighbours": "neighbours"}
-    return docs.withColumns({name: verdict[field] for name, field in added.items()})
-
-
 def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Triples of text, term and count, ordered by text, and the terms' names: the `known` ones, or else all."""
     data, offsets = blocks.raw_bytes(texts)
     codes, offsets, spellings = blocks.words(blocks.from_bytes(_FOLDED[data], offsets))
-    spellings = pc.utf8_lower(spellings)
-    plain = pc.utf8_is_alnum(spellings).to_numpy(zero_copy_only=False)
-    split = pc.split_pattern_regex(spellings.filter(~plain), r"[^\pL\pN\pM]+")
-    words = pa.concat_arrays([spellings.filter(plain), split.flatten()])
-    origins = np.append(np.flatnonzero(plain), np.flatnonzero(~plain)[split.value_parent_indices().to_numpy()])
-
-    lengths = pc.utf8_length(words).to_numpy()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(lengths > STEM), 0, STEM), "*", "")
-    names = pa.concat_arrays([words.filter(lengths > 0), stems])
-    origins = np.append(origins[lengths > 0], origins[lengths > STEM])
+    names, origins = _terms_in(spellings)
     known = pc.unique(names) if known is None else known
     terms = pc.index_in(names, known).fill_null(-1).to_numpy()
     terms, origins = terms[terms >= 0], origins[terms >= 0]
 
+    # Each use of a spelling stands for all its terms.
     per_spelling = np.bincount(origins, minlength=len(spellings))
     places = np.flatnonzero((per_spelling > 0)[codes])
     sizes = per_spelling[codes[places]]
@@ -187,6 +184,19 @@ def _term_counts(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.nda
     return keys >> 32, keys & 0xFFFFFFFF, counts, known
 
 
+def _terms_in(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words and word beginnings in some strings without spaces, and the string that each comes from."""
+    spellings = pc.utf8_lower(spellings)
+    plain = pc.utf8_is_alnum(spellings).to_numpy(zero_copy_only=False)
+    split = pc.split_pattern_regex(spellings.filter(~plain), r"[^\pL\pN\pM]+")
+    words = pa.concat_arrays([spellings.filter(plain), split.flatten()])
+    origins = np.append(np.flatnonzero(plain), np.flatnonzero(~plain)[split.value_parent_indices().to_numpy()])
+    lengths = pc.utf8_length(words).to_numpy()
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(lengths > STEM), 0, STEM), "*", "")
+    names = pa.concat_arrays([words.filter(lengths > 0), stems])
+    return names, np.append(origins[lengths > 0], origins[lengths > STEM])
+
+
 def _counted_terms(texts: pa.Array) -> pa.Array:
     owners, terms, counts, names = _term_counts(texts)
     postings = pa.StructArray.from_arrays([names.take(terms), np.minimum(counts, _TELLING_REPEATS)], ["term", "uses"])
