@@ -17,7 +17,6 @@ WHOLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * MEGABYTE
-_MEMO_BYTES = 12 * MEGABYTE
 
 # Spark closes a batch just after it has passed its bound; such a batch is not worth halving.
 _LEEWAY = 1.1
@@ -44,7 +43,9 @@ def per_text(
         for texts in batches:
             for block in blocks(texts, block_bytes):
                 yield compute(block)
-        pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
+        # A worker outlives its task. This makes the C allocator hand back what NumPy has freed, too.
+        pa.system_memory_pool().release_unused()
 
     return in_blocks(F.expr(WHOLE_TEXT))
 
@@ -132,10 +133,10 @@ def safe_spans(texts: pa.Array, span_bytes: int = 1) -> tuple[pa.Array, np.ndarr
 
 
 class Memo:
-    """Computes a value once per distinct span and remembers the earliest spans, which are the common ones."""
+    """Computes a value once per distinct span and remembers `limit` bytes of the earliest, mostly common ones."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType):
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, limit: int = 12 * MEGABYTE):
+        self._compute, self._limit = compute, limit
         self._spans, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
     def __call__(self, spans: pa.Array) -> pa.Array:
@@ -143,6 +144,6 @@ class Memo:
         coded = pa.concat_arrays([self._spans, spans.cast(pa.string())]).dictionary_encode()
         fresh = coded.dictionary[known:]
         values = pa.concat_arrays([self._values, self._compute(fresh)]) if len(fresh) else self._values
-        if coded.dictionary.nbytes <= _MEMO_BYTES:
+        if coded.dictionary.nbytes <= self._limit:
             self._spans, self._values = coded.dictionary, values
         return values.take(coded.indices[known:])

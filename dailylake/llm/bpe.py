@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token ids and back, with the ids that tiktoken gives.
 
-Words are not merged one at a time. Each task gathers the new words of a block of thousands
+Words are not merged one at a time. Each task gathers the new words of a block of hundreds
 of documents and replays the merges over all of them at once, in rank order. An inverted index
 leads from each pending token pair to its positions, so a merge costs only the places where it
 applies and their two neighbours. No text is shuffled.
@@ -25,7 +25,7 @@ from dailylake.llm import blocks
 # The words within which tokens merge: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 4 * blocks.MEGABYTE
+BLOCK_BYTES = 2 * blocks.MEGABYTE
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -119,7 +119,7 @@ def _span_encoder(vocabulary: Vocabulary) -> blocks.Memo:
         words = words.dictionary_encode()
         return _joined(_Replay(words.dictionary, vocabulary).run().take(words.indices), offsets)
 
-    return blocks.Memo(replayed, pa.list_(pa.int32()))
+    return blocks.Memo(replayed, pa.list_(pa.int32()), 4 * blocks.MEGABYTE)
 
 
 def _split(spans: pa.Array) -> tuple[pa.Array, np.ndarray]:
