@@ -130,7 +130,8 @@ def salted_join(
     """Inner join of two large tables, with the heavy keys of either side spread over tasks."""
     profile = profile or profile_join(left, right, key)
     if not profile.heavy:
-        return left.join(right, [key, *also_on])
+        # A broadcast would leave all the work on the pairs to however few tasks scan the other side.
+        return left.join(right.hint("merge"), [key, *also_on])
     return join_on_salt(*salt_both(left, right, key, profile), [key, *also_on], profile, profile.multiplies)
 
 
