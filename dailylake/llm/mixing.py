@@ -105,11 +105,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that share a `doc_id` and `source` cannot be told apart and get the rounded mean of their copies.
     """
-    taken = plan.groupBy("doc_id", "source").agg(F.expr("int(round(avg(copies))) AS copies")).where("copies > 0")
-    taken = store(taken, "taken")
+    taken = plan.groupBy("doc_id", F.expr("xxhash64(source) AS source"))
+    taken = store(taken.agg(F.expr("int(round(avg(copies))) AS copies")).where("copies > 0"), "taken")
     taken = broadcast_if_small(taken, taken.count())
     packed = docs.select(F.struct(*map(identifier, docs.columns)).alias("row"))
-    joined = packed.join(taken, F.expr("row.doc_id <=> doc_id AND row.source <=> source"))
+    joined = packed.join(taken, F.expr("row.doc_id <=> doc_id AND xxhash64(row.source) = source"))
     return joined.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
