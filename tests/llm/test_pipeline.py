@@ -7,8 +7,9 @@ import pytest
 
 import corpus_pipeline
 from dailylake.llm import queries
+from dailylake.operators import skew
 from dailylake.runtime import store
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, settings
 from tests.llm.corpora import ODD_TEXTS, lowered, near_groups_by_all_pairs, with_clashing_columns, words_of
 from tests.llm.test_mixing import exact_targets
 
@@ -43,8 +44,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, documen
     assert [(row.doc_id, row.round_trip) for row in encoded] == [(doc.doc_id, True) for doc in mixed]
 
 
-def test_reruns_of_the_pipeline_agree(spark, data_root):
-    first, second = (corpus_pipeline.run(spark, str(data_root / "sf0.001")) for _ in range(2))
+def test_a_rerun_agrees_even_if_nothing_is_small_enough_to_broadcast(spark, data_root, monkeypatch):
+    first = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        second = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     assert first.count() > 100
     assert_same_rows(first, rows_of(second))
 
