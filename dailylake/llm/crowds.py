@@ -5,7 +5,10 @@ A task compares one block, or two, and returns only enough links to connect what
 
 1. Every block is compared within itself and with a few pivots that all blocks of its family get.
    A group of near copies of any size comes out under one label, at a cost linear in its size.
-2. Lists that still hold different labels in different blocks are settled by comparing the blocks
+2. Nodes with too many shingles that no other has cannot be linked and leave their lists. Pages
+   filled into one template thus cost linear time too: they either leave, or are linked with the
+   shortest of them, which is a pivot.
+3. Lists that still hold different labels in different blocks are settled by comparing the blocks
    of their families with each other. The nodes of a prevailing label now form a family of their
    own, whose blocks need no comparison among themselves, so only stragglers meet everyone.
 
@@ -43,6 +46,12 @@ def crowd_links(postings: DataFrame, sets: DataFrame, rule: NearCopyRule, block_
     meetings = store(_unsettled_families(postings.join(members, "node")), "meetings")
     if meetings.isEmpty():
         return links
+    unsettled = lookup(members, meetings.select("family").distinct(), ["family"])
+    postings = store(_linkable_postings(postings, unsettled, sets, rule), "linkable")
+    meetings = store(_unsettled_families(postings), "meetings")
+    if meetings.isEmpty():
+        return links
+    members = postings.drop("entry").distinct()
     return links.union(store(_across_blocks(members, meetings, sets.drop("family"), rule, block_count), "links"))
 
 
@@ -50,8 +59,9 @@ def _within_blocks(members: DataFrame, rule: NearCopyRule, block_count: Column)
     """Each node's `label` in every `tile` that it sat in, and its `family` from now on."""
 
     def label(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        labels = _least_connected(tile, tile["node"].to_numpy(), np.zeros(len(tile)), rule)
+        # Pivots come first, so that what is connected with one bears the same label in every tile.
+        tile = tile.sort_by([("is_pivot", "descending"), ("node", "ascending")])
+        labels = tile["node"].to_numpy()[_least_connected(tile, np.arange(len(tile)), np.zeros(len(tile)), rule)]
         _, same, counts = np.unique(labels, return_inverse=True, return_counts=True)
         # A negative family stands for the nodes of a single label.
         families = np.where(4 * counts[same] > max(len(tile), 4 * _PIVOTS), -1 - labels, tile["family"].to_numpy())
@@ -59,16 +69,34 @@ def _within_blocks(members: DataFrame, rule: NearCopyRule, block_count: Column)
         return kept.append_column("label", pa.array(labels)).append_column("family", pa.array(families))
 
     pivots = ", ".join(f"min(if(pmod(xxhash64(node, 2), {_PIVOTS}) = {n}, node, NULL))" for n in range(_PIVOTS))
-    families = members.groupBy("family").agg(block_count, F.expr(f"array({pivots}) AS pivots"))
-    visited = f"if(array_contains(pivots, node), sequence(0, blocks - 1), array({_HOME_BLOCK}))"
+    shortest = "min_by(node, shiftleft(n_shingles, 31) + pmod(xxhash64(node), shiftleft(1L, 31)))"
+    families = members.groupBy("family").agg(block_count, F.expr(f"array({pivots}, {shortest}) AS pivots"))
+    visited = f"if(is_pivot, sequence(0, blocks - 1), array({_HOME_BLOCK}))"
     seats = (
         lookup(members, families, ["family"])
+        .selectExpr("*", "array_contains(pivots, node) <=> true AS is_pivot")
         .selectExpr("*", f"explode({visited}) AS block")
-        .selectExpr(*members.columns, "concat(family, '/', block) AS tile", f"block = {_HOME_BLOCK} AS at_home")
+        .selectExpr("*", "concat(family, '/', block) AS tile", f"block = {_HOME_BLOCK} AS at_home")
+        .select(*members.columns, "is_pivot", "tile", "at_home")
     )
     return _by_tile(seats, label, "node long, n_shingles long, tile string, at_home boolean, label long, family long")
 
 
+def _linkable_postings(postings: DataFrame, members: DataFrame, sets: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """The postings of `members`, with their columns, under which they may still find a partner.
+
+    A node shares at most the shingles that are not its `own`, and its partner adds to their union
+    at least as many as the list's node with the fewest of its own. No linked pair fails this bound.
+    """
+    held = sets.join(members.select("node"), "node").selectExpr("node", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders"))
+    own = holders.where("holders = 1").groupBy("node").agg(F.expr("count(*) AS own"))
+    posted = postings.join(store(members.join(own, "node", "left").fillna({"own": 0}), "members"), "node")
+    fewest = posted.groupBy("entry").agg(F.expr("min(own) AS fewest"))
+    may_link = rule.is_reached(F.expr("n_shingles - own"), F.expr("2 * n_shingles - own + fewest"))
+    return lookup(posted, fewest, ["entry"]).where(may_link).drop("own", "fewest")
+
+
 def _unsettled_families(postings: DataFrame) -> DataFrame:
     """Each `family` with every `other` one, itself included, that it shares an unsettled list with."""
     ends = [(end, name) for name in ("label", "tile") for end in ("min", "max")]

@@ -88,6 +88,17 @@ def test_a_large_group_of_near_copies_is_settled_without_comparing_its_blocks(sp
     assert_same_rows(found.groupBy("component_id").count(), [(0, 1500)])
 
 
+@pytest.mark.parametrize("fewest_words", [20, 3], ids=["none linked", "the shorter ones linked"])
+def test_pages_from_one_template_are_settled_without_comparing_their_blocks(spark, monkeypatch, fewest_words):
+    monkeypatch.setattr(crowds, "_across_blocks", None)
+    dice = random.Random(5)
+    template = prose(dice, 150)
+    fillings = [[f"{page}-{word}" for word in range(dice.randint(fewest_words, 90))] for page in range(600)]
+    texts = [" ".join([template, *filling]) for filling in fillings]
+    found = near_duplicates(corpus(spark, texts), block_shingles=12_000)
+    assert_same_rows(found, near_groups_by_all_pairs(texts, 5, "0.8"))
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     dice, rule = random.Random(4), NearCopyRule(1, 0.8)
     pairs = [[f"{number}-{i}" for i in range(100)] for number in range(400)]
