@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailylake.llm.blocks import WHOLE_TEXT
-from dailylake.llm.selection import without_ids
+from dailylake.llm.selection import one_per_group
 from dailylake.operators.skew import lookup, with_group_totals
 from dailylake.runtime import store, tidy
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LOWERED = f"translate({WHOLE_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 # A sentence or line, or 512 characters of a longer one. The matches cover every text completely.
 _SENTENCE = r"(?s)[^.\n]{0,511}."
@@ -40,8 +40,10 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 2048, digest_bits: int
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that `exact_duplicates` keeps, with all their columns."""
-    return without_ids(docs, exact_duplicates(docs, **options))
+    """One whole row of `docs` for each group of `exact_duplicates`, even if its largest id is on several."""
+    groups = exact_duplicates(docs, **options)
+    decisions = groups.selectExpr("doc_id", "kept", "text_sha256 AS group_key", "text_sha256 AS text_key")
+    return one_per_group(docs, decisions, f"sha2({_LOWERED}, 256)")
 
 
 def _chunked(docs: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -54,7 +56,7 @@ def _chunked(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     # A capital letter cannot occur in the lower-cased text, so it can mark the cuts.
     marked = f"array_join(transform(sentences, sentence -> if({ends_chunk}, sentence || 'X', sentence)), '')"
     return (
-        docs.selectExpr("doc_id", f"translate({WHOLE_TEXT}, '{_UPPER}', '{_LOWER}') AS text")
+        docs.selectExpr("doc_id", f"{_LOWERED} AS text")
         .withColumn("sentences", F.regexp_extract_all("text", F.lit(_SENTENCE), 0))
         .selectExpr("doc_id", "text", f"split({marked}, 'X') AS chunks")
     )

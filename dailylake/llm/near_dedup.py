@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dailylake.llm import blocks
 from dailylake.llm.crowds import crowd_links
-from dailylake.llm.selection import without_ids
+from dailylake.llm.selection import one_per_group
 from dailylake.llm.shingles import FULL_SKETCH, SKETCH, NearCopyRule
 from dailylake.operators.components import connected_components
 from dailylake.operators.skew import broadcast_if_small, lookup, with_group_totals
@@ -27,21 +27,35 @@ from dailylake.runtime import store, tidy
 # Short lists are merged this far beyond the prefix, so that chance collisions make no candidates.
 _EXTRA_LISTS = 3
 
+_TEXT_KEY = "xxhash64(text)"
 
-@tidy
-def near_duplicates(
-    docs: DataFrame, rule: NearCopyRule = NearCopyRule(), short_list: int = 16, block_shingles: int = 250_000
-) -> DataFrame:
+
+def near_duplicates(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), **options) -> DataFrame:
     """Group the documents that `rule` links, directly or through others.
 
     Every row gives `doc_id`, `n_shingles`, `component_id` (the least id in its group) and `kept`
     (that id is its own). A null text or one without words is linked with nothing. Repeated rows
     are each returned, with equal results. A null id never leads a group that has another.
-    `short_list` and `block_shingles` only choose how pairs are met, not which are linked.
+    The options `short_list` and `block_shingles` only choose how pairs are met, not which are linked.
+    """
+    return _near_groups(docs, rule, **options).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), **options) -> DataFrame:
+    """One whole row of `docs` for each group of `near_duplicates`, even if its least id is on several.
+
+    Rows without words all stay, unless they repeat both the id and the text of another.
     """
-    spark = docs.sparkSession
-    sketches = docs.select("doc_id", blocks.per_text(spark, rule.sketch, SKETCH, 2 * blocks.MEGABYTE).alias("sketch"))
-    sketches = store(sketches.selectExpr("monotonically_increasing_id() AS serial", "doc_id", "sketch.*"), "sketches")
+    return one_per_group(docs, _near_groups(docs, rule, **options), _TEXT_KEY)
+
+
+@tidy
+def _near_groups(docs: DataFrame, rule: NearCopyRule, short_list: int = 16, block_shingles: int = 250_000) -> DataFrame:
+    """The result of `near_duplicates`, with a `group_key` and a `text_key` that hold where ids repeat."""
+    sketch = blocks.per_text(docs.sparkSession, rule.sketch, SKETCH, 2 * blocks.MEGABYTE)
+    sketches = docs.select("doc_id", F.expr(_TEXT_KEY).alias("text_key"), sketch.alias("sketch"))
+    sketches = sketches.selectExpr("monotonically_increasing_id() AS serial", "doc_id", "text_key", "sketch.*")
+    sketches = store(sketches, "sketches")
     rows = with_group_totals(sketches.drop("signature"), ["digest"], "serial", node=("min", "serial"))
     rows = store(rows.withColumn("node", F.expr("if(n_shingles = 0, serial, node)")), "rows")
     nodes = rows.where("serial = node")
@@ -56,15 +70,10 @@ def near_duplicates(
     links = crowd_links(crowded.select("node", "entry"), sets, rule, block_shingles)
     components = connected_components(links.union(_confirmed(pairs, sets, rule)))
 
-    labelled = lookup(rows, components, ["node"], "left")
-    labelled = labelled.selectExpr("serial", "doc_id", "n_shingles", "coalesce(component, node) AS component")
-    led = with_group_totals(store(labelled, "labelled"), ["component"], "serial", component_id=("min", "doc_id"))
-    return led.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
-
-
-def drop_near_duplicates(docs: DataFrame, rule: NearCopyRule = NearCopyRule(), **options) -> DataFrame:
-    """The rows of `docs` that `near_duplicates` keeps, with all their columns."""
-    return without_ids(docs, near_duplicates(docs, rule, **options))
+    labelled = lookup(rows, components, ["node"], "left").withColumn("group_key", F.coalesce("component", "node"))
+    labelled = store(labelled.select("serial", "doc_id", "text_key", "n_shingles", "group_key"), "labelled")
+    led = with_group_totals(labelled, ["group_key"], "serial", component_id=("min", "doc_id"))
+    return led.selectExpr("*", "doc_id <=> component_id AS kept").drop("serial")
 
 
 def _prefixes(signatures: DataFrame, rule: NearCopyRule, short_list: int) -> DataFrame:

@@ -6,16 +6,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailylake.functions.sql import identifier
 from dailylake.operators.skew import broadcast_if_small
 from dailylake.runtime import store
 
 
-def without_ids(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Remove the documents whose `doc_id` is `kept` in no row of `decisions`; rows without id stay."""
-    verdicts = decisions.groupBy("doc_id").agg(F.expr("any(kept) AS kept"))
-    dropped = store(verdicts.where("NOT kept").select("doc_id"), "dropped")
-    dropped = broadcast_if_small(dropped, dropped.count())
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+def one_per_group(docs: DataFrame, decisions: DataFrame, text_key: str) -> DataFrame:
+    """One whole row of `docs` for each `group_key` of `decisions`, out of those that are `kept`.
+
+    `decisions` has a row for each row of `docs`, with its `doc_id` and its value of the SQL
+    expression `text_key`. An id settles nearly every row. Only rows that share an id, or have
+    none, are told apart by their text, and where that is the same too, by a hash of all columns.
+    """
+    verdicts = decisions.groupBy("doc_id").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS uses"))
+    set_aside = store(verdicts.where("NOT kept OR uses > 1 OR doc_id IS NULL").drop("uses"), "verdicts")
+    count, contested = set_aside.selectExpr("count(*)", "count_if(kept)").first()
+    ids = broadcast_if_small(set_aside.select("doc_id"), count)
+    settled = docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    if not contested:
+        return settled
+    winners = decisions.where("kept").groupBy("group_key").agg(F.expr("min(struct(doc_id, text_key)) AS winner"))
+    winners = store(winners.join(set_aside.where("kept"), F.expr("winner.doc_id <=> doc_id"), "semi"), "winners")
+    packed = docs.select(
+        F.struct(*map(identifier, docs.columns)).alias("row"),
+        F.expr(f"struct(doc_id, {text_key} AS text_key) AS winner"),
+    )
+    won = packed.join(broadcast_if_small(winners.select("winner"), winners.count()), "winner", "semi")
+    return settled.union(won.groupBy("winner").agg(F.expr("min_by(row, md5(to_json(row))) AS row")).select("row.*"))
 
 
 def range_number(value: str, upper_ends: Sequence[int]) -> str:

@@ -43,11 +43,28 @@ def test_dropping_keeps_whole_rows_and_empty_tables_stay_empty(spark):
     docs = with_ids(spark, [(1, "A b"), (2, "a B"), (2, "a B"), (3, None), (4, ""), (None, "other")])
     exact, near = drop_exact_duplicates(docs), drop_near_duplicates(docs)
     assert exact.columns == near.columns == docs.columns
-    assert_same_rows(exact.select("doc_id"), [(2,), (2,), (4,), (None,)])
+    assert_same_rows(exact.select("doc_id"), [(2,), (4,), (None,)])
     assert_same_rows(near.select("doc_id"), [(1,), (3,), (4,), (None,)])
     assert exact_duplicates(corpus(spark, [])).isEmpty() and near_duplicates(corpus(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "drop, expected",
+    [
+        (drop_exact_duplicates, [(5, "own"), (9, "shared"), (7, "twice"), (None, "nameless")]),
+        (drop_near_duplicates, [(5, "own"), (1, "shared"), (7, "twice"), (None, "nameless")]),
+    ],
+    ids=["exact", "near"],
+)
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark, drop, expected):
+    rows = [(1, "shared"), (5, "shared"), (5, "own"), (9, "shared"), (None, "shared"), (7, "TWICE")]
+    docs = with_ids(spark, rows + [(7, "twice"), (None, "nameless")] * 2)
+    docs = docs.selectExpr("*", "map(1, 2) AS winner", "0 AS text_key")
+    left = drop(docs)
+    assert left.dtypes == docs.dtypes
+    assert_same_rows(left.selectExpr("doc_id", "lower(text)"), expected)
+
+
 def near_copies() -> list[str | None]:
     """A crowd around the threshold, a drifting chain, a shared passage, pairs and odd texts."""
     dice = random.Random(2)

@@ -35,7 +35,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, documen
     passed = {doc.doc_id for doc in good}
     verdicts = Counter((doc["quality"], doc["doc_id"] in passed) for doc in documents)
     assert verdicts[1, False] + verdicts[0, True] <= 2 < verdicts[0, False]
-    assert {doc.doc_id for doc in distinct} == set({lowered(doc.text): doc.doc_id for doc in good}.values())
+    assert [doc.doc_id for doc in distinct] == sorted({lowered(doc.text): doc.doc_id for doc in good}.values())
     groups = near_groups_by_all_pairs([doc.text for doc in distinct], 5, "0.8")
     assert {doc.doc_id for doc in unlike} == {doc.doc_id for doc, (*_, kept) in zip(distinct, groups) if kept}
     assert len(good) > len(distinct) > len(unlike)
