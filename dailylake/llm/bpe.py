@@ -25,6 +25,16 @@ from dailylake.llm import blocks
 # The words within which tokens merge: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits after Unicode 16.0. To tiktoken they are still other signs.
+_NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
 BLOCK_BYTES = 2 * blocks.MEGABYTE
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -122,9 +132,19 @@ def _span_encoder(vocabulary: Vocabulary) -> blocks.Memo:
     return blocks.Memo(replayed, pa.list_(pa.int32()), 4 * blocks.MEGABYTE)
 
 
+@lru_cache(maxsize=1)
+def _splitter() -> regex.Pattern:
+    """The split pattern with the letters and digits of Unicode 16.0. ASCII is tried first, which is quicker."""
+    pattern = SPLIT_PATTERN
+    for kind, common, newer in ((r"\p{L}", "a-zA-Z", _NEWER_LETTERS), (r"\p{N}", "0-9", _NEWER_DIGITS)):
+        ranges = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in newer.split())
+        pattern = pattern.replace(kind, f"[{common}[{kind}--[{ranges}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _split(spans: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The matches of the split pattern as bytes, and the offsets of the spans among them."""
-    find = regex.compile(SPLIT_PATTERN).findall
+    find = _splitter().findall
     words, counts = [], []
     for some in blocks.blocks(spans, blocks.MEGABYTE // 16):
         found = list(map(find, some.to_numpy(zero_copy_only=False)))

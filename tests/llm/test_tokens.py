@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,16 @@ def test_ids_equal_those_of_tiktoken(encoders, name, texts, block_bytes):
     assert bpe.encode_texts(pa.array(texts), vocabulary, block_bytes).to_pylist() == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("lead", ["a", "1", "\t"], ids=["letters", "digits", "white space"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(lead):
+    # In this vocabulary `lead` merges with any byte after it, so the ids show whether both lie in one word.
+    singles = [bytes([byte]) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*singles, *(lead.encode() + byte for byte in singles)])}
+    text = "".join(f"{lead}{chr(point)}\n." for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    found = bpe.encode_texts(pa.array([text]), bpe.Vocabulary(ranks), 1 << 20)
+    assert np.array_equal(found.flatten(), by_tiktoken(ranks)(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_replay_is_exact_when_later_merges_open_earlier_ones(seed):
     dice = random.Random(seed)
