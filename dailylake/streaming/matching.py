@@ -84,7 +84,8 @@ def alert_unpaid_orders(orders: DataFrame, payments: DataFrame, folder: str) ->
         due = {day for _, day, _ in arrivals.folders if before <= day + timedelta(WAIT_DAYS) < now}
         paid = arrivals.read("partner", _week_around(due)).groupBy(link).agg(F.expr("collect_set(ingest_date) AS paid"))
         in_time = f"exists(paid, day -> abs(datediff(day, ingest_date)) <= {WAIT_DAYS})"
-        unpaid = lookup(arrivals.read("order", due), paid, [link], "left").where(f"{in_time} IS NOT TRUE")
+        # Spark would size `paid` by its compressed files, and so broadcast millions of ids through the driver.
+        unpaid = lookup(arrivals.read("order", due), paid.hint("merge"), [link], "left").where(f"{in_time} IS NOT TRUE")
         deadline = F.date_add("ingest_date", WAIT_DAYS)
         alerts = unpaid.withColumns({"order_amount": F.expr(finite("order_amount")), "deadline": deadline})
         append_batch(alerts.select(*ALERTS.names), output_path(folder), batch_id)

@@ -20,6 +20,7 @@ from tests.helpers import (
     data_files,
     day,
     delivery,
+    final_plan,
     frame,
     landed,
     order,
@@ -65,6 +66,16 @@ def test_alerts_wait_until_both_streams_have_passed_the_deadline(spark, tmp_path
     assert_same_rows(trial.output(ALERTS, "order_id", "deadline"), [(2, day(8)), (3, day(8)), (3, day(8))])
 
 
+def test_payments_are_not_broadcast_however_small_their_files_are(spark, tmp_path, monkeypatch):
+    appending = Mock(wraps=matching.append_batch)
+    monkeypatch.setattr(matching, "append_batch", appending)
+    trial = Trial(spark, tmp_path, alert_unpaid_orders, "orders", "payments")
+    trial.batch([order(1, 1, 1), order(2, 1, 1), order(9, 9, 9)], [payment(1, 2), payment(9, 9)])
+    assert_same_rows(trial.output(ALERTS, "order_id"), [(2,)])
+    plan = final_plan(appending.call_args.args[0])
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def stop_after_writing(trial, module, *rows):
     writer = "merge_batch" if module is reports else "append_batch"
     with stopping(module, writer, after=True), pytest.raises(StreamingQueryException):
