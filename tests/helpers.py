@@ -204,6 +204,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_metric(result: DataFrame, name: str) -> int:
+    """The greatest value of a metric, such as `numOutputRows`, in any step of a `result` that has run."""
+
+    def values(plan) -> Iterator[int]:
+        if plan.metrics().contains(name):
+            yield plan.metrics().apply(name).value()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from values(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from values(plan.plan())
+        for child in range(plan.children().size()):
+            yield from values(plan.children().apply(child))
+
+    return max(values(result._jdf.queryExecution().executedPlan()))
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
