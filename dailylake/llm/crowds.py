@@ -88,8 +88,7 @@ def _linkable_postings(postings: DataFrame, members: DataFrame, sets: DataFrame,
     A node shares at most the shingles that are not its `own`, and its partner adds to their union
     at least as many as the list's node with the fewest of its own. No linked pair fails this bound.
     """
-    held = sets.join(members.select("node"), "node").selectExpr("node", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders"))
+    holders = _shingle_holders(sets.join(members.select("node", "tile"), "node"))
     own = holders.where("holders = 1").groupBy("node").agg(F.expr("count(*) AS own"))
     posted = postings.join(store(members.join(own, "node", "left").fillna({"own": 0}), "members"), "node")
     fewest = posted.groupBy("entry").agg(F.expr("min(own) AS fewest"))
@@ -97,6 +96,23 @@ def _linkable_postings(postings: DataFrame, members: DataFrame, sets: DataFrame,
     return lookup(posted, fewest, ["entry"]).where(may_link).drop("own", "fewest")
 
 
+def _shingle_holders(seats: DataFrame) -> DataFrame:
+    """Each distinct `shingle` with the number of its `holders`, and the `node` of one of them.
+
+    The nodes of a tile have most shingles in common, so each tile is counted first. What its nodes
+    share then makes one row per tile instead of one per node.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        sets = tile["shingles"].combine_chunks()
+        shingles, first, holders = np.unique(sets.flatten().to_numpy(), return_index=True, return_counts=True)
+        nodes = tile["node"].take(sets.value_parent_indices().take(first))
+        return pa.table({"shingle": shingles, "node": nodes, "holders": holders})
+
+    counted = _by_tile(seats.select("tile", "node", "shingles"), count, "shingle long, node long, holders long")
+    return counted.groupBy("shingle").agg(F.expr("min(node) AS node"), F.expr("sum(holders) AS holders"))
+
+
 def _unsettled_families(postings: DataFrame) -> DataFrame:
     """Each `family` with every `other` one, itself included, that it shares an unsettled list with."""
     ends = [(end, name) for name in ("label", "tile") for end in ("min", "max")]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from dailylake.llm import crowds, exact_dedup, queries, queries_sql
 from dailylake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from dailylake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from dailylake.llm.shingles import NearCopyRule
-from tests.helpers import assert_same_rows, connect, final_plan, rows_of
+from tests.helpers import assert_same_rows, connect, final_plan, frame, largest_metric, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, lowered, near_groups_by_all_pairs, prose, with_ids
 
 
@@ -116,6 +117,22 @@ def test_pages_from_one_template_are_settled_without_comparing_their_blocks(spar
     assert_same_rows(found, near_groups_by_all_pairs(texts, 5, "0.8"))
 
 
+def test_shingles_that_a_crowd_shares_do_not_become_a_row_for_each_member(spark, monkeypatch):
+    storing = Mock(wraps=crowds.store)
+    monkeypatch.setattr(crowds, "store", storing)
+    # All have a template of 100 shingles. Two in one tile also share their filling, and so do two in different tiles.
+    fillings = {node: node for node in range(200)} | {4: 0, 2: 1}
+    rows = [(node, str(node % 4), 130, [*range(-100, 0), *range(30 * n, 30 * n + 30)]) for node, n in fillings.items()]
+    nodes = frame(spark, "node bigint, tile string, n_shingles bigint, shingles array<bigint>", rows)
+    postings, members = nodes.selectExpr("node", "0L AS entry"), nodes.drop("shingles")
+    linkable = crowds._linkable_postings(postings, members, nodes.drop("tile"), NearCopyRule())
+    assert_same_rows(linkable.select("node"), [(0,), (1,), (2,), (4,)])
+    counted = storing.call_args.args[0]
+    counted.collect()
+    assert largest_metric(counted, "numOutputRows") <= 4 * 100 + 200 * 30
+    assert largest_metric(counted, "pythonNumRowsReceived") <= 4 * 100 + 200 * 30
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     dice, rule = random.Random(4), NearCopyRule(1, 0.8)
     pairs = [[f"{number}-{i}" for i in range(100)] for number in range(400)]
