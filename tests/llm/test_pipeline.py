@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from dailylake.llm import queries
+from dailylake.llm import crowds, queries
 from dailylake.operators import skew
 from dailylake.runtime import store
-from tests.helpers import assert_same_rows, frame, rows_of, settings
-from tests.llm.corpora import ODD_TEXTS, lowered, near_groups_by_all_pairs, with_clashing_columns, words_of
+from tests.helpers import assert_same_rows, frame, largest_metric, rows_of, settings
+from tests.llm.corpora import ODD_TEXTS, corpus, lowered, near_groups_by_all_pairs, with_clashing_columns, words_of
 from tests.llm.test_mixing import exact_targets
 
 
@@ -53,6 +53,23 @@ def test_a_rerun_agrees_even_if_nothing_is_small_enough_to_broadcast(spark, data
     assert_same_rows(first, rows_of(second))
 
 
+def test_pages_from_one_template_cost_rows_only_for_what_is_their_own(spark, monkeypatch):
+    rows_made = []
+
+    def measuring_store(rows, purpose):
+        if purpose == "members":
+            rows.collect()
+            rows_made.extend(largest_metric(rows, name) for name in ("numOutputRows", "shuffleRecordsWritten"))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(crowds, "store", measuring_store)
+    template = [f"w{word}" for word in range(400)]
+    pages = [" ".join([*template, *(f"{page}-{word}" for word in range(60))]) for page in range(700)]
+    left = corpus_pipeline.remove_near_copies(spark, corpus(spark, [*pages, f"{pages[0]} again"]), "")
+    assert_same_rows(left.select("doc_id"), [(page,) for page in range(700)])
+    assert max(rows_made) < 700 * 100
+
+
 JOBS = [
     queries.quality_scores,
     queries.warc_round_trip,
