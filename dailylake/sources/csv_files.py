@@ -95,9 +95,11 @@ def blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cut `opened` files into blocks of `records`, spread over the cluster.
 
     Every file gives at least one block. `first_record_no` numbers a block's first record,
-    counting from 1 after the header.
+    counting from 1 after the header. More records make more tasks, even beyond the session's
+    shuffle partitions, since a task that writes blocks by table sorts all that it gets.
     """
     carried = ["file_id", "part", "table_name", "header", *keep]
+    block_key = ["file_id", "part", "first_record_no"]
     starts = f"sequence(1, greatest(size(records) - 1, 1), {RECORDS_PER_BLOCK})"
     return (
         files.selectExpr(*carried, f"{csv.records('text')} AS records")
@@ -107,7 +109,9 @@ def blocks(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                     bigint(start) AS first_record_no,
                     slice(records, start + 1, {RECORDS_PER_BLOCK}) AS records)))""",
         )
-        .repartition("file_id", "part", "first_record_no")
+        # Adaptive execution makes one shuffle of these two; without it the hint is ignored.
+        .repartition(*block_key)
+        .hint("rebalance", *block_key)
     )
 
 

@@ -1,6 +1,7 @@
 """Real inbox folders: one answer at any part size, and draining. The broken files are made up."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,13 +10,13 @@ from dailylake.jobs import drain
 from dailylake.jobs.ingest import ingest
 from dailylake.plans import file_audits
 from dailylake.plans.code_pages import with_guessed_code_pages
-from dailylake.sources import csv_files
+from dailylake.sources import csv_files, large_files
 from dailylake.sources.archive import Archive
 from dailylake.sources.columns import ColumnCatalog
 from dailylake.sources.inbox import contents, manifest, read_inbox, read_inboxes, table_files
 from dailylake.sources.landing import LandingZone
 from dailylake.sources.quarantine import Quarantine
-from tests.helpers import Stop, assert_same_rows, day, put, rows_of, stopping
+from tests.helpers import Stop, assert_same_rows, day, final_plan, put, rows_of, settings, stopping
 from tests.test_csv_files import random_file
 
 CHANNELS = "channel_id,channel_type\n"
@@ -78,6 +79,30 @@ def test_stray_quotes_are_cut_into_the_same_records_at_any_part_size(spark, tmp_
     assert records(5) == records(16) == records(WHOLE)
 
 
+def test_a_larger_file_gets_more_tasks_and_not_more_records_per_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "_TASK_BYTES", 2**16)
+
+    def most_in_a_task(count):
+        sent = [f"{number},BALCÃO" for number in range(10**6, 10**6 + count)]
+        put(tmp_path / f"{count}/channels.csv", (CHANNELS + "\n".join(sent)).encode())
+        files = table_files(read_inbox(spark, str(tmp_path / str(count)), part_bytes=2**14))
+        found = rows_of(csv_files.checked_blocks(files).selectExpr("spark_partition_id()", "records"))
+        assert sorted(record for _, block in found for record in block) == sent
+        return max(Counter(task for task, block in found for _ in block).values())
+
+    narrow = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}
+    with settings(spark, narrow):
+        assert most_in_a_task(200_000) < 2 * most_in_a_task(40_000)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_blocks_are_spread_by_exactly_one_shuffle(spark, tmp_path, adaptive):
+    put(tmp_path / "channels.csv", (CHANNELS + ROWS).encode())
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        plan = final_plan(csv_files.checked_blocks(table_files(read_inbox(spark, str(tmp_path)))))
+    assert plan.count("Exchange hashpartitioning(file_id") == 1
+
+
 def test_a_file_in_a_guessed_code_page_is_read_in_parts_too(zone, tmp_path):
     put(tmp_path / "in/channels.csv", (CHANNELS + "1,免费送货上门\n" * 20).encode("gbk"))
     files = read_inbox(zone.spark, str(tmp_path / "in"), part_bytes=SPLIT)
