publish_with_guessed_dates: guess each creation time once

Symptom: A report with guessed dates spent most of its CPU reading creation times.
Evidence: Two scans took 75 of about 125 JVM CPU seconds on 0.06 GB. Each matched the same pattern ten times per text, in a method too long for the JIT, and one of them needed only the join keys.
Fix: One match gives all tokens, all readings share the numbers made from them, and without the generator Spark leaves the guess out of the key scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1547 -> 791 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.96 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8360 -> 3196 s, shuffle 15.05 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.54 GB, longest task 216 -> 44 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1757 -> 938 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.96 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -96,20 +96,52 @@ def with_guessed_moments(orders: DataFrame) -> DataFrame:
 
     Each text is read on its own, the month first if it is ambiguous. A published date thus never
     depends on which other rows a run happens to see.
+
+    A plan that uses neither the time nor the flag guesses nothing. Materialize before filtering
+    on either, since Spark gives each filter its own copy of the guess.
     """
     tokens = _with_tokens(orders.withColumn("known_date", moment_date("order_moment_created")), "known_date IS NULL")
     moments = ", ".join(f"{reading}.moment" for reading in _readings("Mdy", "dMy", "yMd"))
-    # Behind a generator, the guess is worked out once however many filters use the date.
-    read = tokens.selectExpr("*", f"explode(array(if(text IS NULL, NULL, date(coalesce({moments}))))) AS guess")
+    read = tokens.selectExpr("*", f"if(text IS NULL, NULL, date(coalesce({moments}))) AS guess")
     rewritten = read.withColumn("order_moment_created", F.expr("coalesce(string(guess), order_moment_created)"))
     return rewritten.selectExpr(*map(identifier, orders.columns), "guess IS NOT NULL AS guessed")
 
 
 def _with_tokens(orders: DataFrame, condition: str) -> DataFrame:
+    """Add the `text` of the rows that meet `condition`, its tokens and the numbers that they may stand for.
+
+    One match gives all tokens. Those that a text lacks are empty, and so are all if it does not match.
+    """
     texts = orders.selectExpr("*", f"CASE WHEN {condition} THEN trim(order_moment_created) END AS text")
-    return texts.selectExpr(
-        "*", *(f"regexp_extract(text, r'{_WRITTEN}', {i}) AS {n}" for i, n in enumerate(_TOKENS, 1))
-    )
+    groups = ";".join(f"${i}" for i, _ in enumerate(_TOKENS, 1))
+    matched = texts.selectExpr("*", f"split(regexp_replace(text, r'{_WRITTEN}|(?s)^.*', '{groups}'), ';') AS tokens")
+    named = matched.selectExpr("*", *(f"tokens[{i}] AS {name}" for i, name in enumerate(_TOKENS)))
+    return named.selectExpr("*", *_numbers())
+
+
+def _numbers() -> list[str]:
+    """What each of the three parts is as a year, a month and a day, and the time on the clock.
+
+    All readings share these. Spelled out in each, they make a method too long for the JVM to compile.
+    Only digits are cast and no month exceeds 12, since Spark pays for each failure with an exception.
+    """
+    number = "if(part BETWEEN '0' AND '9999', int(part), NULL)"
+    named_month = f"nullif(array_position(array({literals(MONTH_NAMES)}), lower(left(part, 3))), 0)"
+    meanings = {
+        "as_year": f"CASE length(part) WHEN 2 THEN 2000 WHEN 4 THEN 0 END + {number}",
+        "as_month": f"""CASE WHEN part >= 'A' THEN int(({named_month} - 1) % 12 + 1)
+                             WHEN length(part) < 3 AND {number} <= 12 THEN int(part) END""",
+        "as_day": f"if(length(part) < 3, {number}, NULL)",
+    }
+    hours = "int(concat('0', hours))"
+    return [
+        *(f"transform(array(part_0, part_1, part_2), part -> {sql}) AS {name}" for name, sql in meanings.items()),
+        f"""CASE WHEN half_day = '' THEN {hours}
+                 WHEN {hours} BETWEEN 1 AND 12
+                 THEN {hours} % 12 + if(lower(trim(half_day)) = 'pm', 12, 0) END AS clock_hour""",
+        "int(concat('0', minutes)) AS clock_minute",
+        "coalesce(try_cast(nullif(seconds, '') AS decimal(8, 6)), 0) AS clock_second",
+    ]
 
 
 def _readings(*orders: str) -> list[str]:
@@ -119,17 +151,9 @@ def _readings(*orders: str) -> list[str]:
 def _in_order(order: str) -> str:
     """Read three separated parts as year, month and day in the given order, and any clock."""
     year, month, day = (f"part_{order.index(letter)}" for letter in "yMd")
-    named_month = f"nullif(array_position(array({literals(MONTH_NAMES)}), lower(left({month}, 3))), 0)"
-    hour = """CASE WHEN half_day = '' THEN coalesce(try_cast(hours AS int), 0)
-                   WHEN try_cast(hours AS int) BETWEEN 1 AND 12
-                   THEN try_cast(hours AS int) % 12 + if(lower(trim(half_day)) = 'pm', 12, 0) END"""
     moment = f"""try_make_timestamp_ntz(
-        try_cast({year} AS int) + CASE length({year}) WHEN 2 THEN 2000 WHEN 4 THEN 0 END,
-        if(length({month}) < 3, try_cast({month} AS int), int(({named_month} - 1) % 12 + 1)),
-        if(length({day}) < 3, try_cast({day} AS int), NULL),
-        {hour},
-        coalesce(try_cast(minutes AS int), 0),
-        coalesce(try_cast(nullif(seconds, '') AS decimal(8, 6)), 0))"""
+        as_year[{order.index("y")}], as_month[{order.index("M")}], as_day[{order.index("d")}],
+        clock_hour, clock_minute, clock_second)"""
     letters = {
         "y": f"repeat('y', length({year}))",
         "M": f"CASE WHEN length({month}) < 3 THEN 'M' WHEN length({month}) = 3 THEN 'MMM' ELSE 'MMMM' END",

@@ -1,9 +1,15 @@
+import re
+from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from dailylake.functions.moments import day_folder, days_between, moment_date, parse_moment
-from dailylake.plans.moment_formats import guess_formats
+from dailylake.plans.moment_formats import guess_formats, with_guessed_moments
+from dailylake.plans.reports import REPORTS
 from dailylake.queries import sql_parts, tables
-from tests.helpers import assert_same_rows, frame, landed, order, rows_of
+from dailylake.sources.snapshot import Snapshot
+from tests.helpers import assert_same_rows, final_plan, frame, landed, order, rows_of
 
 READABLE = {
     "2021-09-05": datetime(2021, 9, 5),
@@ -70,3 +76,38 @@ def test_every_rejected_moment_gets_a_row(spark, duck, data_dir):
     rejected = duck.sql(f"""SELECT order_id, order_moment_created FROM {sql_parts.dated()}
                             WHERE date IS NULL AND order_moment_created IS NOT NULL""")
     assert_same_rows(tables.guess_moment_formats(spark, data_dir).select(*rejected.columns), rejected.fetchall())
+
+
+def test_odd_texts_are_guessed_or_left_as_they_are(spark):
+    # Made-up borderline times and junk.
+    guesses = {
+        " 03.09.21 ": "2021-03-09",
+        "13.09.2021": "2021-09-13",
+        "31.2.03": "2031-02-03",
+        "July 4, 2021 12:05 am": "2021-07-04",
+        "Fri, 3 de março de 2021": "2021-03-03",
+        "2021/09/30 23:59:60": "2021-10-01",
+        "20210903T2015": "2021-09-03",
+        "1630627200": "2021-09-03",
+    }
+    kept = [None, "", ";;;", "3;9;2021", "$1", "3.9.2021\n", "soon\n3.9.2021", "003.9.2021", "3.9.202", "3.9.July"]
+    kept += ["0.0.2021", "3.9.2021 24:00", "3.9.2021 0:15 PM", "2021-09-03 10:00:00"]
+    ids = [None, 1, 1]
+    orders = landed(spark, "orders", [order(i, 1, 1, order_moment_created=t) for t in [*guesses, *kept] for i in ids])
+    expected = [(i, guesses.get(text, text), text in guesses) for text in [*guesses, *kept] for i in ids]
+    assert_same_rows(with_guessed_moments(orders).select("order_id", "order_moment_created", "guessed"), expected)
+    assert with_guessed_moments(landed(spark, "orders", [])).isEmpty()
+
+
+def test_a_scan_of_the_join_keys_guesses_nothing(spark, data_dir):
+    orders = with_guessed_moments(Snapshot(spark, data_dir).table("orders"))
+    assert "order_moment_created" not in final_plan(orders.select("payment_order_id"))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_matches_each_text_once_in_methods_that_the_jvm_compiles(spark, data_dir, name):
+    report = replace(REPORTS[name], guesses_dates=True)
+    observed = report.observations(Snapshot(spark, data_dir).tables(*report.inputs))
+    assert final_plan(observed).count("mon|tue") == 1
+    code = spark._jvm.PythonSQLUtils.explainString(observed._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
