landing_column_profile: hold fewer distinct values in each task

Symptom: Profiling large drops filled the tasks' memory and spilled to disk.
Evidence: On 0.08 GB a scan task held 302 MB and a merge task 269 MB. One hash table took the values of all columns, mostly row ids, each with its table and column name.
Fix: Each row id column is counted in its own pass, keyed by day and value alone. The other columns share one pass and go by number, not by name.
Effect: at 1 GB of input CPU 830 -> 597 s, shuffle 1.79 -> 1.67 GB, spill 2.06 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 973 -> 436 MB; at 6 GB of input CPU 5315 -> 2402 s, shuffle 9.04 -> 9.33 GB, spill 15.14 -> 4.48 GB, read 4.64 -> 4.66 GB, longest task 102 -> 14 s, peak JVM execution memory of a task 1812 -> 805 MB; with hot keys, at 1 GB of input CPU 1024 -> 583 s, shuffle 1.79 -> 1.65 GB, spill 2.14 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 973 -> 403 MB.

@@ -19,6 +19,11 @@ DROP = ("table_name", "ingest_date")
 # 2^14 registers give a standard error of 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
 
+# Ids of single orders, deliveries and payments: unlike stores or amounts, a drop has about as many as it has rows.
+_ROW_IDS = frozenset({*RECORD_ID.values(), "delivery_order_id", "payment_order_id"})
+
+_VALUE = ("ingest_date", "place", "id", "number", "text")
+
 
 def _for_each_table(tables: Tables, describe: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     return reduce(
@@ -55,35 +60,57 @@ def column_profile(tables: Tables) -> DataFrame:
     """Missing values, exact distinct values and extremes of every column of every drop.
 
     Text is measured by its length. Ids have no meaningful extremes.
+
+    A task holds every distinct value that it meets, so each of the `_ROW_IDS` is counted in a
+    pass of its own. A pass reads only its own columns and the arrival day.
     """
 
-    def cell(name: str, kind: str) -> str:
-        column = identifier(name)
-        id_ = column if kind == "bigint" else "bigint(NULL)"
-        number = finite(f"double({column})") if kind in ("int", "double") else "double(NULL)"
-        text = column if kind == "string" else "string(NULL)"
-        return f"{literal(name)}, {id_}, {number}, {text}"
-
-    def cells(_: str, rows: DataFrame) -> DataFrame:
-        listed = [cell(name, kind) for name, kind in rows.dtypes if name != "ingest_date"]
-        return rows.selectExpr(
-            "ingest_date", f"stack({len(listed)}, {', '.join(listed)}) AS (column_name, id, number, text)"
-        )
+    def profile(_: str, rows: DataFrame) -> DataFrame:
+        parts = [_profiled(_id_counts(rows, name), [name]) for name in rows.columns if name in _ROW_IDS]
+        if others := [name for name in rows.columns if name not in (*_ROW_IDS, "ingest_date")]:
+            parts.append(_profiled(_value_counts(rows, others), others))
+        return reduce(DataFrame.union, parts)
+
+    return _for_each_table(tables, profile)
+
+
+def _cell(name: str, kind: str) -> list[str]:
+    """A column's value as an id, a finite number or a text; the other two are null."""
+    column = identifier(name)
+    id_ = column if kind == "bigint" else "bigint(NULL)"
+    number = finite(f"double({column})") if kind in ("int", "double") else "double(NULL)"
+    text = column if kind == "string" else "string(NULL)"
+    return [id_, number, text]
+
+
+def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each value occurs in each drop. Its column goes by its `place`, which is shorter than its name."""
+    kinds = dict(rows.dtypes)
+    listed = [", ".join([literal(place), *_cell(name, kinds[name])]) for place, name in enumerate(columns)]
+    cells = rows.selectExpr("ingest_date", f"stack({len(listed)}, {', '.join(listed)})").toDF(*_VALUE)
+    return cells.groupBy(*_VALUE).count()
+
+
+def _id_counts(rows: DataFrame, name: str) -> DataFrame:
+    """`_value_counts` of one column, of which a task holds just the day and the value."""
+    counts = rows.groupBy("ingest_date", name).count()
+    return counts.selectExpr("ingest_date", "0", *_cell(name, dict(rows.dtypes)[name]), "count").toDF(*_VALUE, "count")
+
 
+def _profiled(counts: DataFrame, columns: list[str]) -> DataFrame:
     size = "coalesce(number, double(length(text)))"
     return (
-        _for_each_table(tables, cells)
-        .groupBy(*DROP, "column_name", "id", "number", "text")
-        .count()
-        .selectExpr("*", "id IS NULL AND number IS NULL AND text IS NULL AS missing")
-        .groupBy(*DROP, "column_name")
+        counts.selectExpr("*", "id IS NULL AND number IS NULL AND text IS NULL AS missing")
+        .groupBy("ingest_date", "place")
         .agg(
+            F.expr(f"array({literals(columns)})[place] AS column_name"),
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(missing, count, 0)) AS missing_count"),
             F.expr("count_if(NOT missing) AS distinct_count"),
             F.expr(f"min({size}) AS min_value"),
             F.expr(f"max({size}) AS max_value"),
         )
+        .drop("place")
     )
 
 
