@@ -151,9 +151,8 @@ def _without_rows(zone: LandingZone, tables: Tables) -> tuple[str, ...]:
 
 def _never_landed(zone: LandingZone, tables: Tables) -> tuple[str, ...]:
     """Inputs of which no file has landed; a file with only a header counts as landed."""
-    empty = _without_rows(zone, tables)
-    known = ColumnCatalog(zone).load() if empty else {}
-    return tuple(name for name in empty if name not in known)
+    known = ColumnCatalog(zone).load()
+    return _without_rows(zone, {name: rows for name, rows in tables.items() if name not in known})
 
 
 def _waiting(report: DailyReport, missing: tuple[str, ...]) -> Run:

@@ -13,7 +13,8 @@ from dailylake.runtime import cores
 
 MAX_RANGES = 32
 
-_CELL_BITS = 14
+# A cell's width as a share of its distance from the first key. Any 64-bit keys fill under 100,000 cells.
+_CELL_WIDTH = 0.001
 
 # A scan of up to this many waves of tasks costs less than finding out what it could skip.
 _CHEAP_WAVES = 2
@@ -32,13 +33,18 @@ def near_keys_of(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
 
 
 def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
-    """At most `MAX_RANGES` ranges that cover all values of `key` and leave out the widest gaps."""
+    """At most `MAX_RANGES` ranges that cover all values of `key` and leave out the widest gaps.
+
+    Keys are gathered in cells that widen with their distance from the first key found. Every cell
+    is thus narrow beside the span of all keys, which takes no pass of its own to measure.
+    """
     keys = rows.selectExpr(f"bigint({identifier(key)}) AS key").dropna()
-    least, greatest = keys.selectExpr("min(key)", "max(key)").first()
-    if least is None:
+    first = keys.first()
+    if first is None:
         return []
-    shift = max((greatest - least).bit_length() - _CELL_BITS, 0)
-    cells = keys.groupBy(F.shiftright("key", shift)).agg(F.min("key"), F.max("key")).collect()
+    distance = F.col("key").cast("double") - float(first.key)
+    cell = F.floor(F.signum(distance) * F.log1p(F.abs(distance)) / _CELL_WIDTH)
+    cells = keys.groupBy(cell).agg(F.min("key"), F.max("key")).collect()
     _, lows, highs = zip(*sorted(cells))
     widest_first = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
     starts = [0, *sorted(widest_first[: MAX_RANGES - 1])]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from dailylake.functions.sql import literal
 from dailylake.operators.pairing import Side, observe_pairs
 from dailylake.operators.pruning import near_keys_of
-from dailylake.operators.skew import lookup, profile_join
+from dailylake.operators.skew import broadcast_if_small, lookup, profile_join
 from dailylake.operators.statistics import STATISTICS, histogram, summarize
 from dailylake.plans.channels import current_types, retyped_since
 from dailylake.plans.facts import (
@@ -115,8 +115,11 @@ class DailyReport:
         relinked = lookup(near_keys_of(earlier, new_links, self.link), new_links.distinct(), [self.link], "semi")
         touched = orders.where(is_new).union(relinked).selectExpr(*DAY, "true AS changed")
         if "channels" in self.inputs:
-            retyped = lookup(earlier, retyped_since(tables["channels"], mark), ["channel_id"])
-            touched = touched.union(retyped.select(*DAY, "changed"))
+            retyped = retyped_since(tables["channels"], mark)
+            # A channel's orders lie all over the history, and on most nights no channel has changed.
+            if count := retyped.count():
+                reclassed = lookup(earlier, broadcast_if_small(retyped, count), ["channel_id"])
+                touched = touched.union(reclassed.select(*DAY, "changed"))
         return touched.dropna().groupBy(*DAY).agg(F.expr("bool_or(changed) AS changed"))
 
 

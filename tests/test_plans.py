@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
+
 from dailylake.jobs.refresh import orders_on
 from dailylake.operators import pruning
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT
 from dailylake.sources.snapshot import Snapshot
-from tests.helpers import day, delivery, final_plan, frame, landed, settings
+from tests.helpers import channel, day, delivery, final_plan, frame, landed, order, rows_of, rows_read, settings
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -53,3 +55,37 @@ def test_the_keys_of_recent_rows_reach_the_scan_of_a_long_history(spark, tmp_pat
         near = pruning.near_keys_of(spark.read.parquet(str(tmp_path / "history")), recent, "id")
         assert "GreaterThanOrEqual(id,99998)" in final_plan(near)
     assert sorted(row.id for row in near.collect()) == [7, 99_998, 99_999]
+
+
+def test_key_ranges_take_one_pass_over_the_keys(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    assert 100_000 <= rows_read(spark, lambda: pruning.key_ranges(keys, "id")) < 150_000
+
+
+@pytest.mark.parametrize("start", [-(10**15), -50, 10**15])
+def test_key_ranges_find_gaps_among_null_and_repeated_keys_of_any_magnitude(spark, start):
+    keys = [None, start + 50, start, start, start + 100]
+    ranges = pruning.key_ranges(frame(spark, "k bigint", [(key,) for key in keys]), "k")
+    assert ranges == [(start + step, start + step) for step in (0, 50, 100)]
+    assert pruning.key_ranges(frame(spark, "k bigint", [(None,)]), "k") == []
+
+
+@pytest.mark.parametrize(
+    ("later_types", "changed"),
+    [([], None), (["OWN"], None), ([None], True), (["MARKET", "OWN"], False)],
+    ids=["not resent", "resent", "type lost", "changed back"],
+)
+def test_earlier_orders_are_read_for_their_channels_only_if_one_has_changed(zone, later_types, changed):
+    drops = {
+        "orders": [*[order(1, 1, 1)] * 2, order(None, 2, 2, channel_id=None), order(3, 3, 3), order(5, 5, 5)],
+        "deliveries": [delivery(3, 5), delivery(None, 5)],
+        "channels": [channel(None, "OWN", 5), *(channel(1, t, n) for n, t in enumerate(["OWN", *later_types], 4))],
+    }
+    for table, rows in drops.items():
+        zone.write_drops(table, landed(zone.spark, table, rows))
+    days = CHANNEL_REPORT.affected_days(zone.read_all(drops), day(5))
+    first_day = [] if changed is None else [(2021, 9, 1, changed)]
+    assert sorted(rows_of(days)) == [*first_day, (2021, 9, 3, True), (2021, 9, 5, True)]
+    scans = days._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[channel_id#\w+,order_created", scans)) == len(first_day)

@@ -10,6 +10,7 @@ from dailylake.jobs.refresh import publish_all, published, refresh_late, refresh
 from dailylake.operators import pruning
 from dailylake.plans.reports import CHANNEL_REPORT, PAYMENT_REPORT
 from dailylake.schemas import MissingColumnError
+from dailylake.sources.columns import ColumnCatalog, TableColumns
 from dailylake.sources.run_log import FIRST_DAY, RunLog
 from tests.helpers import (
     Stop,
@@ -22,6 +23,7 @@ from tests.helpers import (
     landed,
     order,
     payment,
+    rows_read,
     stopping,
 )
 
@@ -106,6 +108,13 @@ def test_a_report_waits_for_its_inputs_and_keeps_its_mark(zone, folder, job):
     assert zone.run_log.mark("payment_report") == FIRST_DAY
 
 
+def test_a_table_that_the_catalog_lists_is_not_read_to_see_whether_it_has_landed(zone, folder):
+    drop(zone, orders=[order(number, 1, 1) for number in range(100)])
+    ColumnCatalog(zone).save([TableColumns("orders", {})])
+    assert publish_all(PAYMENT_REPORT, zone, folder, day(1)).missing_inputs == ("payments",)
+    assert rows_read(zone.spark, lambda: publish_all(PAYMENT_REPORT, zone, folder, day(1))) < 100
+
+
 def test_publishing_again_adds_no_rows_and_cannot_go_back_in_time(zone, folder):
     drop(zone, orders=[order(1, 1, 2)], payments=[payment(1, 2)])
     for _ in range(2):
